@@ -1,0 +1,52 @@
+"""The frequent words of a corpus as numbered terms, and files as vectors of term counts."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wordfall.functions.aggregates import total
+from wordfall.functions.text import words_of
+from wordfall.operators.common.lineage import materialize_with
+from wordfall.operators.text.words import word_counts
+from wordfall.sources.tables import literal_table
+
+
+def frequent_terms(corpus: DataFrame, one_in: int = 100_000, min_count: int = 5) -> list[str]:
+    """The words with `min_count` occurrences and one in `one_in` of all, most frequent first.
+
+    At most `one_in` words can have that share, which bounds the size of every model over them
+    whatever the size of the corpus.
+    """
+    counts, occurrences = materialize_with(word_counts(corpus), total("n"))
+    frequent = counts.where(F.col("n") >= max(min_count, occurrences / one_in)).toArrow()
+    return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
+
+
+def with_term(rows: DataFrame, terms: list[str], word: str = "word", term: str = "term") -> DataFrame:
+    """Add the index of the column `word` in `terms` as `term`, null for any other word."""
+    index = literal_table(rows.sparkSession, enumerate(terms), f"{term} int, {word} string")
+    return rows.join(F.broadcast(index), word, "left")
+
+
+def file_vectors(corpus: DataFrame, terms: list[str]) -> DataFrame:
+    """One row per `file_id` with its counts of `terms` as the sparse MLlib vector `features`."""
+    words = corpus.select("file_id", F.explode_outer(words_of("line")).alias("word"))
+    counts = with_term(words, terms).groupBy("file_id", "term").count()
+    # However large a file is, it has at most one entry per term.
+    entry = F.when(F.col("term").isNotNull(), F.struct("term", "count"))
+    files = counts.groupBy("file_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    features = _sparse_vector(max(len(terms), 1), F.col("entries.term"), F.col("entries.count"))
+    return files.select("file_id", features.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON parser reads its storage format."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    as_json = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
