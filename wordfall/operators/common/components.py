@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize, materialize_counted
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
 
 # A graph is contracted until it has no more edges than this (16 MB), then finished in one task.
@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     contractions is logarithmic (Bögeholz, Brand and Todor, 2020).
     """
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    edges, n_edges = materialize_counted(edges.where("a != b").select(*ends).distinct())
-    if n_edges <= EDGES_PER_TASK:
+    edges = materialize(edges.where("a != b").select(*ends).distinct())
+    if edges.count() <= EDGES_PER_TASK:
         return edges.coalesce(1).mapInArrow(_label_nodes, "node bigint, component bigint")
 
     directions = F.inline(F.array(F.struct("a", "b"), F.expr("struct(b AS a, a AS b)")))

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -35,18 +34,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
-    """Materialize `rows` and compute one aggregate over them in the same pass."""
-    observation = Observation()
-    kept = materialize(rows.observe(observation, figure.alias("figure")))
-    return kept, observation.get["figure"]
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize `rows` and count them in the same pass."""
-    return materialize_with(rows, F.count("*"))
-
-
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, but each value is computed once however many filters then read it.
 

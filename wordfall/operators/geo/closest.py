@@ -21,11 +21,12 @@ from wordfall.functions.sphere import (
     ranked_distance,
     z_order,
 )
-from wordfall.operators.common.lineage import materialize, materialize_counted, materialize_with
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.common.skew import SALT, hot_keys, lookup_join, salted, salted_join
 from wordfall.operators.geo import grid
 from wordfall.operators.geo.points import POSITION, suffixed, thin_poles
+from wordfall.sources.tables import literal_table
 
 CLOSEST_PAIRS = 15
 
@@ -46,8 +47,8 @@ def closest_pairs(points: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
     earlier = suffixed(contenders, "1", POSITION)
     later = suffixed(contenders.where("id_rank > 1"), "2", POSITION)
     coincident = earlier.join(later, list(POSITION)).withColumn("distance", F.lit(0.0))
-    pairs, n_coincident = materialize_counted(_first_point_pairs(coincident, k))
-    if n_coincident < k:
+    pairs = materialize(_first_point_pairs(coincident, k))
+    if pairs.count() < k:
         pairs = _near_point_pairs(contenders.withColumns(cartesian()), k)
     return _first_point_pairs(pairs, k)
 
@@ -81,10 +82,9 @@ def update_closest_sites(
     The best k of the pairs inside either set limit how far apart a pair across the two can be.
     Neither set is crowded at that distance, so the join between them is linear.
     """
-    inside, limit_km = materialize_with(
-        _first_site_pairs(pairs.unionByName(closest_sites(added, k)).distinct(), k),
-        F.when(F.count("*") == k, F.max("distance") + SLACK_KM).otherwise(math.inf),
-    )
+    best = _first_site_pairs(pairs.unionByName(closest_sites(added, k)).distinct(), k).collect()
+    inside = literal_table(pairs.sparkSession, best, pairs.schema)
+    limit_km = best[-1].distance + SLACK_KM if len(best) == k else math.inf
     one, other = (F.expr(f"struct(lat{side} AS lat, lon{side} AS lon)") for side in "12")
     across = (
         grid.radius_join(known, added, limit_km)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.sphere import AXES, cartesian, chord_km
 from wordfall.operators.common.components import connected_components, label_components
-from wordfall.operators.common.lineage import materialize, materialize_counted
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.geo.kdtree import KdTree
 from wordfall.operators.geo.points import POSITION
@@ -72,8 +72,8 @@ def density_clusters(sites: DataFrame, step_km: float = 1.0, min_sites: int = 5)
 
 def _tile_and_route(sites: DataFrame, step: float) -> tuple[DataFrame, DataFrame]:
     """The sites, numbered in `site` and tiled, and their visits to the tiles within a step."""
-    numbered = sites.withColumns({"site": F.monotonically_increasing_id(), **cartesian()})
-    tiling = Tiling.of(*materialize_counted(numbered))
+    sites = materialize(sites.withColumns({"site": F.monotonically_increasing_id(), **cartesian()}))
+    tiling = Tiling.of(sites, sites.count())
     origins = tiling.sites.select("site", *AXES)
     return tiling.sites, tiling.route(origins, lambda queries: np.full(len(queries), step))
 

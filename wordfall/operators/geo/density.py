@@ -9,7 +9,7 @@ from wordfall.functions.aggregates import total
 from wordfall.functions.numbers import number
 from wordfall.functions.records import FELL
 from wordfall.functions.sphere import EARTH_RADIUS_KM, haversine_km
-from wordfall.operators.common.lineage import materialize, materialize_counted
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import with_running_totals
 from wordfall.operators.geo.grid import radius_join
 from wordfall.operators.geo.points import POSITION, sites, suffixed, usable_locations
@@ -55,7 +55,8 @@ def distance_histogram(
     of the next ones to give `min_pairs`. Every site thus weighs exactly the same, and a share's
     standard error is at most 0.5 / sqrt(min_pairs). With fewer pairs than that it is exact.
     """
-    sites, n_sites = materialize_counted(sites.select(*POSITION))
+    sites = materialize(sites.select(*POSITION))
+    n_sites = sites.count()
     ring = with_running_totals(sites, [F.xxhash64(*POSITION), *POSITION], seat=F.lit(1))
     partners = max(1, min(math.ceil(min_pairs / max(n_sites, 1)), n_sites // 2))
     looking = (

@@ -23,7 +23,7 @@ LANDMARKS = (
 def as_locations(rows: DataFrame) -> DataFrame:
     """Conform a table to the location schema, leaving out the rows that lack a coordinate."""
     columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(LOCATION)]
-    return rows.select(*columns).dropna(subset=["longitude", "latitude"])
+    return rows.select(*columns).where("longitude IS NOT NULL AND latitude IS NOT NULL")
 
 
 def record_locations(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordfall.functions.sphere import AXES, SLACK_KM, cartesian, haversine_km, ranked_distance
-from wordfall.operators.common.lineage import materialize, materialize_counted
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.geo.kdtree import LEAF_SIZE, KdTree, kth_smallest
 from wordfall.operators.geo.points import POSITION, suffixed, thin_poles
@@ -64,7 +64,8 @@ def candidates(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     the result. If there are no targets, each query is listed once, with nulls.
     """
     queries = suffixed(queries.withColumns(cartesian()), "1", AXES)
-    targets, n_targets = materialize_counted(suffixed(targets.withColumns(cartesian()), "2", AXES))
+    targets = materialize(suffixed(targets.withColumns(cartesian()), "2", AXES))
+    n_targets = targets.count()
     first, second = queries.drop(*AXES), targets.drop(*AXES)
     schema = StructType([*first.schema, *second.schema])
     search = _Search(k, first.columns, second.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.numbers import number
 from wordfall.functions.records import FELL, FOUND, year_number
-from wordfall.operators.common.lineage import materialize_with
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.records.quality import repair_coordinates
 
 N_FEATURES = 1024
@@ -86,16 +86,16 @@ def _examples(
         **own_inputs,
     }
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=N_FEATURES)
-    examples, n_labels = materialize_with(
+    examples = materialize(
         hasher.transform(repair_coordinates(records).withColumns(inputs)).select(
             *keep,
             "features",
             is_held_out().alias("held_out"),
             F.when(~is_held_out(), label).alias("label"),
-        ),
-        F.count("label"),
+        )
     )
-    return examples, examples.dropna(subset="label") if n_labels else None
+    training = examples.dropna(subset="label")
+    return examples, None if training.isEmpty() else training
 
 
 def _positive_mass() -> Column:

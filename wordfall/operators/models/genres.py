@@ -5,7 +5,7 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize_with
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.models.terms import file_vectors, frequent_terms
 
 
@@ -17,16 +17,14 @@ def classify_genres(corpus: DataFrame, hold_out_every: int = 5) -> DataFrame:
     and is not swayed by one genre having far more text than the others.
     """
     genres = corpus.groupBy("file_id").agg(F.min("genre").alias("genre"))
-    is_training = F.col("genre").isNotNull() & ~F.col("held_out")
-    files, n_training = materialize_with(
+    files = materialize(
         file_vectors(corpus, frequent_terms(corpus))
         .join(genres, "file_id")
-        .withColumn("held_out", F.col("file_id") % hold_out_every == 0),
-        F.count_if(is_training),
+        .withColumn("held_out", F.col("file_id") % hold_out_every == 0)
     )
+    training = files.where("genre IS NOT NULL AND NOT held_out")
     predicted = F.lit(None).cast("string")
-    if n_training:
-        training = files.where(is_training)
+    if not training.isEmpty():
         labels = StringIndexer(inputCol="genre", outputCol="label").fit(training)
         files = NaiveBayes(modelType="complement").fit(labels.transform(training)).transform(files)
         predicted = F.lit(labels.labels)[F.col("prediction").cast("int")]

@@ -5,9 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordfall.functions.aggregates import total
 from wordfall.functions.text import words_of
-from wordfall.operators.common.lineage import materialize_with
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.text.words import word_counts
 from wordfall.sources.tables import literal_table
 
@@ -18,8 +17,9 @@ def frequent_terms(corpus: DataFrame, one_in: int = 100_000, min_count: int = 5)
     At most `one_in` words can have that share, which bounds the size of every model over them
     whatever the size of the corpus.
     """
-    counts, occurrences = materialize_with(word_counts(corpus), total("n"))
-    frequent = counts.where(F.col("n") >= max(min_count, occurrences / one_in)).toArrow()
+    counts = materialize(word_counts(corpus))
+    threshold = counts.agg(F.greatest(F.sum("n") / one_in, F.lit(min_count))).scalar()
+    frequent = counts.where(F.col("n") >= threshold).toArrow()
     return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 

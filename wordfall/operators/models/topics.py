@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize_counted
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.models.terms import file_vectors, frequent_terms
 from wordfall.operators.text.words import LIST_SEPARATOR
 from wordfall.sources.tables import literal_table, on_all_cores
@@ -37,12 +37,11 @@ def discover_topics(
     """
     terms = frequent_terms(corpus)
     terms = terms[int(len(terms) * stop_share) :]
-    files, n_files = materialize_counted(file_vectors(corpus, terms))
-    files = on_all_cores(files)
+    files = on_all_cores(materialize(file_vectors(corpus, terms)))
     leading, shares = [""] * n_topics, F.array_repeat(F.lit(1 / n_topics), n_topics)
     if terms:
         # The steps together see as many files as there are, and more for a small corpus.
-        rate = min(1.0, max(1 / steps, FILES_PER_STEP / n_files))
+        rate = min(1.0, max(1 / steps, FILES_PER_STEP / files.count()))
         lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=0)
         model = lda.fit(files)
         leading = _leading_words(model.topicsMatrix().toArray(), terms, n_leading)

@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.functions.aggregates import total
 from wordfall.functions.text import bigram, followers_of, lines_of, pairs_of, words_of
-from wordfall.operators.common.lineage import materialize_with
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.common.skew import hot_keys, lookup_join
 
@@ -60,12 +59,13 @@ def collocations(counts: DataFrame, more_than: int = FREQUENT_ABOVE) -> DataFram
 
     The rate expected by chance comes from all bigrams, including the rare ones.
     """
-    counts, occurrences = materialize_with(counts, total("n"))
+    counts = materialize(counts)
+    occurrences = counts.agg(F.sum("n").cast("double")).scalar()
     scored = frequent = counts.where(F.col("n") > more_than)
     for word in ("word1", "word2"):
         margin = counts.groupBy(word).agg(F.sum("n").cast("double").alias(f"n_{word}"))
         scored = lookup_join(scored, margin, [word], hot=hot_keys(frequent, [word]))
-    lift = F.col("n") * float(occurrences) / (F.col("n_word1") * F.col("n_word2"))
+    lift = F.col("n") * occurrences / (F.col("n_word1") * F.col("n_word2"))
     return scored.select("word1", "word2", "n", F.log2(lift).alias("pmi"))
 
 

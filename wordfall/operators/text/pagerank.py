@@ -1,45 +1,78 @@
-"""PageRank of the words in the graph whose edges are the bigrams."""
+"""PageRank of the words in the graph whose edges are the bigrams.
+
+A word's score is what it has received along edges plus a part that is the same for all words. One
+extra node holds that common part. It makes a step a plain join and sum, with no global total to
+wait for, so several steps run as one plan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize, materialize_counted, materialize_with
-from wordfall.operators.common.skew import SALT, hot_keys, replicated, salted
+from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.skew import SALT, hot_keys, lookup_join, replicated, salted
 from wordfall.operators.text.bigrams import follower_counts
 
+STEPS_PER_CHECKPOINT = 5
+
+# The name of the extra node. No word is empty.
+_EVERY_WORD = ""
+
 
 def word_pagerank(
-    texts: DataFrame, text: str = "line", iterations: int = 20, damping: float = 0.85
+    texts: DataFrame, text: str = "line", steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Every word's `score` after exactly `iterations` steps. The scores add up to 1.
+    """Every word's `score` after exactly `steps` steps from equal scores. They add up to 1.
 
-    A word passes its score on in proportion to its bigrams' occurrences, or evenly to all words if
-    it starts none. The edges are partitioned once, with hubs cut into slices, so that a step
-    shuffles only scores.
+    A word passes the share `damping` of its score on in proportion to its bigrams' occurrences and
+    the rest evenly to all words. If it starts no bigram, all of its score is spread evenly.
     """
-    counts = materialize(follower_counts(texts, text).withColumnRenamed("word1", "word"))
-    outgoing = F.sum(F.when(F.col("word2").isNotNull(), F.col("n"))).alias("outgoing")
-    words, n_words = materialize_counted(counts.groupBy("word").agg(outgoing))
-
-    hubs = hot_keys(counts, ["word"])
-    edges = salted(counts.dropna(), ["word"], hubs).repartition("word", SALT).persist()
-    idle = words.withColumn("received", F.lit(0.0))
-    # A score is what the word received along edges plus `even`, the part that all words share.
-    state, even = idle, 1 / max(n_words, 1)
+    counts = materialize(follower_counts(texts, text).toDF("word", "target", "n"))
+    outgoing = F.sum(F.when(F.col("target").isNotNull(), F.col("n"))).alias("outgoing")
+    words = materialize(counts.groupBy("word").agg(outgoing))
+    equal_share = 1 / max(words.count(), 1)
+
+    edges = _weighted_edges(counts.dropna(), words, damping, equal_share)
+    start = words.limit(1).select(F.lit(_EVERY_WORD).alias("word"), F.lit(equal_share).alias("held"))
+    state = _propagate(edges, start, steps)
+
+    common = state.where(F.col("word") == _EVERY_WORD).select("held").scalar()
+    score = F.nvl("held", F.lit(0.0)) + common
+    return words.join(state, "word", "left").select("word", score.alias("score"))
+
+
+def _weighted_edges(
+    bigrams: DataFrame, words: DataFrame, damping: float, equal_share: float
+) -> DataFrame:
+    """(word, target, weight): how much `target` gets for each unit that `word` holds."""
+    followed = lookup_join(bigrams, words, ["word"]).select(
+        "word", "target", (damping * F.col("n") / F.col("outgoing")).alias("weight")
+    )
+    spread = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping) * equal_share
+    from_words = materialize(followed.union(words.select("word", F.lit(_EVERY_WORD), spread)))
+    # A unit that every word holds travels along every word's edges.
+    from_all = from_words.groupBy(F.lit(_EVERY_WORD), "target").sum("weight")
+    return from_words.union(materialize(from_all))
+
+
+def _propagate(edges: DataFrame, state: DataFrame, steps: int) -> DataFrame:
+    """Move what the nodes hold along the edges, `steps` times.
+
+    The edges are partitioned once, with hubs cut into slices, so a step shuffles only sums.
+    """
+    hubs = hot_keys(edges, ["word"])
+    keys = ["word", SALT] if hubs else ["word"]
+    edges = salted(edges, ["word"], hubs).repartition(*keys).persist()
     try:
-        for _ in range(iterations if n_words else 0):
-            per_occurrence = (F.col("received") + even) * damping / F.col("outgoing")
-            senders = replicated(state.select("word", per_occurrence.alias("rate")), ["word"], hubs)
-            sent = edges.join(senders.hint("shuffle_hash"), ["word", SALT]).selectExpr(
-                "word2 AS word", "rate * n AS received"
-            )
-            state, passed_on = materialize_with(
-                idle.unionByName(sent, allowMissingColumns=True)
-                .groupBy("word")
-                .agg(F.max("outgoing").alias("outgoing"), F.sum("received").alias("received")),
-                F.sum("received"),
+        edges.count()
+        for step in range(1, steps + 1):
+            senders = replicated(state, ["word"], hubs).hint("shuffle_hash")
+            state = (
+                edges.join(senders, keys)
+                .groupBy(F.col("target").alias("word"))
+                .agg(F.sum(F.col("weight") * F.col("held")).alias("held"))
             )
-            even = (1 - passed_on) / n_words
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                state = materialize(state)
     finally:
         edges.unpersist()
-    return state.select("word", (F.col("received") + even).alias("score"))
+    return state

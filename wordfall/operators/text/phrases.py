@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize, materialize_with
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import with_running_totals
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.bigrams import FREQUENT_ABOVE, line_words
@@ -56,16 +56,15 @@ def _contexts(lines: DataFrame, more_than: int) -> DataFrame:
     settled, width = [], 2
     while True:
         cut = _cut_contexts(places, width)
-        frequent, n_open = materialize_with(
-            _frequent_contexts(cut, more_than), F.count_if("is_open")
-        )
-        if settled and not n_open:
+        frequent = materialize(_frequent_contexts(cut, more_than))
+        is_last = frequent.where("is_open").isEmpty()
+        if settled and is_last:
             settled.append(cut)
             break
         how = "left" if settled else "inner"
         judged = materialize(lookup_join(cut, frequent, ["context"], how))
         settled.append(judged.where("is_open IS NOT TRUE"))
-        if not n_open:
+        if is_last:
             break
         starts = judged.where("is_open").groupBy("line").agg(F.array_agg("start").alias("starts"))
         places = materialize(lines.join(starts, "line"))
@@ -110,13 +109,12 @@ def _longest_frequent_phrases(contexts: DataFrame, more_than: int) -> DataFrame:
     """The longest frequent `phrase` that each context starts with, and whether it `grows_right`.
 
     With one row per occurrence, a phrase is frequent if a row shares it with the row `more_than`
-    places further down. Copies beyond that many tell nothing, so their count stays in `n`.
+    places further down. Copies beyond that many tell nothing, so the first copy carries the count.
     """
     counted = contexts.groupBy("context", "before").agg(F.sum("n").alias("n"))
     copy = F.explode(F.sequence(F.lit(0), F.least(F.col("n") - 1, F.lit(more_than))))
-    ordered = with_running_totals(
-        counted.withColumn("copy", copy), ["context", "before", "copy"], row=F.lit(1)
-    )
+    copies = counted.withColumn("copy", copy).withColumn("n", F.expr("if(copy = 0, n, 0)"))
+    ordered = with_running_totals(copies, ["context", "before"], row=F.lit(1))
     in_order = Window.partitionBy("block").orderBy("row")
     words, phrase = F.split("context", " "), F.col("phrase")
     longer = F.concat(phrase, F.lit(" "))
@@ -131,7 +129,7 @@ def _longest_frequent_phrases(contexts: DataFrame, more_than: int) -> DataFrame:
             "grows_right", (above.startswith(longer) | below.startswith(longer)).eqNullSafe(True)
         )
         .where(F.col("block") == _block_of(F.col("row")))
-        .where("copy = 0 AND n_words > 1")
+        .where("n_words > 1")
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.aggregates import total
 from wordfall.functions.text import bigram, followers_of
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.text.bigrams import bigrams, line_words
 from wordfall.operators.text.words import tokens
 
@@ -16,8 +17,8 @@ HLL_LOG_REGISTERS = 14
 COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 2**16
 
-# How many partitions' frequent-item summaries are merged in one task before the final merge.
-SUMMARIES_PER_MERGE = 1024
+# How many partitions one frequent-item summary covers, which bounds what a task has to merge.
+PARTITIONS_PER_SUMMARY = 256
 
 
 def vocabulary_sketches(texts: DataFrame, group: str, text: str = "line") -> DataFrame:
@@ -44,25 +45,26 @@ def vocabulary_sizes(sketches: DataFrame, group: str) -> DataFrame:
 def heavy_bigrams(texts: DataFrame, text: str = "line", one_in: int = 2000) -> DataFrame:
     """The bigrams that make up at least one in `one_in` of all, as (bigram, n_estimate, total).
 
-    None is missed. An estimate is never too low and at most total / (2 * one_in) too high, so
+    An estimate is off by less than a quarter of that threshold, so none of them is missed and
     nothing under half the threshold is reported.
     """
-    # The sketch errs by at most 3.5 / capacity of the total.
-    capacity = 8 * one_in
-    merge_group = F.floor(F.spark_partition_id() / SUMMARIES_PER_MERGE)
-    merged = (
+    # A summary overcounts by at most 2.7 / capacity of its rows, and omits only items that have
+    # less than twice that.
+    capacity = 22 * one_in
+    summaries = materialize(
         bigrams(texts, text)
-        .select("bigram", merge_group.alias("merge_group"))
-        .groupBy("merge_group")
+        .groupBy(F.floor(F.spark_partition_id() / PARTITIONS_PER_SUMMARY))
         .agg(
-            F.expr(f"approx_top_k_accumulate(bigram, {capacity})").alias("summary"),
+            F.expr(f"approx_top_k(bigram, {capacity}, {capacity})").alias("items"),
             F.count("*").alias("n"),
         )
-        .selectExpr(f"approx_top_k_combine(summary, {capacity}) AS summary", "sum(n) AS total")
     )
-    items = merged.selectExpr(f"inline(approx_top_k_estimate(summary, {2 * one_in}))", "total")
-    return items.toDF("bigram", "n_estimate", "total").where(
-        F.col("n_estimate") >= F.col("total") / one_in
+    return (
+        summaries.select(F.inline("items").alias("bigram", "n"))
+        .groupBy("bigram")
+        .agg(F.sum("n").alias("n_estimate"))
+        .withColumn("total", summaries.agg(F.sum("n")).scalar())
+        .where(F.col("n_estimate") >= 0.75 * F.col("total") / one_in)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.aggregates import best, total
 from wordfall.functions.text import length_of, signature_of, words_of
-from wordfall.operators.common.lineage import materialize_with
+from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group, with_running_totals
 
 LIST_SEPARATOR = ", "
@@ -93,20 +93,21 @@ def top_words_by(texts: DataFrame, group: str, text: str = "line", k: int = 10)
 
 def word_length_histogram(counts: DataFrame) -> DataFrame:
     """Occurrences, distinct words and the top word per length, with the share up to that length."""
-    lengths, occurrences = materialize_with(
+    lengths = materialize(
         counts.groupBy(length_of("word").alias("length")).agg(
             F.sum("n").alias("n"),
             F.count("*").alias("n_words"),
             best("word", F.col("n")).alias("top_word"),
-        ),
-        total("n"),
+        )
     )
     running = with_running_totals(lengths, ["length"], cumulative_share=F.col("n"))
+    occurrences = lengths.agg(F.sum("n")).scalar()
     return running.withColumn("cumulative_share", F.col("cumulative_share") / occurrences)
 
 
 def word_rank_coverage(counts: DataFrame) -> DataFrame:
     """Every word's frequency rank `pos`, and the share of the text that ranks up to it cover."""
-    counts, occurrences = materialize_with(counts.select("word", "n"), total("n"))
+    counts = materialize(counts.select("word", "n"))
+    occurrences = counts.agg(F.sum("n")).scalar()
     ranked = with_running_totals(counts, [F.desc("n"), "word"], pos=F.lit(1), coverage=F.col("n"))
     return ranked.withColumn("coverage", F.col("coverage") / occurrences)
