@@ -7,6 +7,7 @@ from tests.support.sessions import local_session, settings
 from tests.support.tables import ODD_TABLES, write_tables
 from wordfall.operators.common import components, skew
 from wordfall.operators.geo import distance_tables, grid, nearest, tiles
+from wordfall.operators.models import word_vectors
 from wordfall.operators.text import phrases, sketches
 
 
@@ -41,6 +42,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(tiles, "QUERIES_PER_CHUNK", 16)
     monkeypatch.setattr(phrases, "CONTEXTS_PER_BLOCK", 17)
     monkeypatch.setattr(sketches, "PARTITIONS_PER_SUMMARY", 2)
+    monkeypatch.setattr(word_vectors, "VECTORS_PER_BLOCK", 3)
     uncombined = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

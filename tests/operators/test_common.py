@@ -11,7 +11,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import table
 from wordfall.operators.common import lineage, skew
 from wordfall.operators.common.components import connected_components
-from wordfall.operators.common.ranking import top_per_group, with_running_totals
+from wordfall.operators.common.ranking import top_per_group, with_row_numbers, with_running_totals
 
 
 @pytest.fixture
@@ -61,6 +61,12 @@ def test_running_totals_carry_across_partitions(spark):
     assert_rows(result.drop("amount"), [(i, i + 1, so_far) for i, so_far in enumerate(sums)])
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_row_numbers_carry_across_partitions(skewed):
+    numbered = with_row_numbers(skewed, [F.desc("i")], "place")
+    assert_rows(numbered.select("i", "place"), [(i, 300 - i) for i in range(300)])
+
+
 @pytest.mark.usefixtures("any_limits")
 def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(1)

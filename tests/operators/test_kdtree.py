@@ -5,40 +5,46 @@ from hypothesis import strategies as st
 from wordfall.operators.geo.kdtree import KdTree
 
 # Coordinates from a few scales, so that crowds, ties and coincident points all occur.
-COORDINATES = st.builds(lambda n, scale: n * scale, st.integers(-4, 4), st.sampled_from([0.25, 1, 64]))
-CLOUDS = st.lists(st.tuples(*[COORDINATES] * 3), min_size=1, max_size=120).map(
-    lambda rows: np.array(rows, float)
-)
+COORDINATES = st.sampled_from([n * scale for n in range(-4, 5) for scale in (0.25, 1.0, 64.0)])
+CLOUDS = st.lists(st.tuples(*[COORDINATES] * 3), min_size=1, max_size=120).map(np.transpose)
+RADII = st.sampled_from([0.0, 1.1, 70.3, 1000.0])
 
 
 def all_distances(queries, tree):
-    return np.linalg.norm(queries[:, None] - tree.points, axis=2)
+    return np.linalg.norm(queries[:, :, None] - tree.points[:, None, :], axis=0)
+
+
+def as_pairs(first, second):
+    return sorted(zip(first.tolist(), second.tolist(), strict=True))
 
 
 @settings(deadline=None, database=None)
-@given(CLOUDS, CLOUDS, st.integers(1, 3))
-def test_nearest_finds_the_k_nearest_and_their_ties(points, queries, k):
+@given(CLOUDS, CLOUDS, st.integers(1, 3), RADII)
+def test_nearest_finds_the_k_nearest_within_the_limit_and_their_ties(points, queries, k, limit):
     tree = KdTree(points, leaf_size=3)
-    query, point, _ = tree.nearest(queries, k, np.full(len(queries), np.inf), 1e-9)
+    query, point, _ = tree.nearest(queries, k, 1e-9, limit)
 
     distances = all_distances(queries, tree)
-    kth = np.sort(distances)[:, min(k, len(points)) - 1, None]
-    assert np.array_equal(tree.points, points[tree.order])
-    assert sorted(np.column_stack([query, point]).tolist()) == np.argwhere(distances <= kth + 1e-9).tolist()
+    kth = np.sort(distances)[:, min(k, tree.size) - 1, None]
+    assert np.array_equal(tree.points, points[:, tree.order])
+    assert as_pairs(query, point) == as_pairs(*np.nonzero(distances <= (kth + 1e-9).clip(max=limit)))
 
 
 @settings(deadline=None, database=None)
-@given(CLOUDS, CLOUDS, st.sampled_from([0.0, 1.1, 70.3, 1000.0]))
-def test_within_covers_the_radius_with_ranges_of_mutually_near_points(points, queries, radius):
+@given(CLOUDS, CLOUDS, RADII)
+def test_counts_within_a_radius(points, queries, radius):
     tree = KdTree(points, leaf_size=2)
-    covered = np.zeros((len(queries), len(points)), int)
-    for query, start, stop in zip(*tree.within(queries, radius), strict=True):
-        covered[query, start:stop] += 1
-        assert all_distances(tree.points[start:stop], tree)[:, start:stop].max() <= radius
-    assert np.array_equal(covered, all_distances(queries, tree) <= radius)
+    expected = (all_distances(queries, tree) <= radius).sum(axis=1)
+    assert np.array_equal(tree.count_within(queries, radius), expected)
+
 
+@settings(deadline=None, database=None)
+@given(CLOUDS, CLOUDS, RADII)
+def test_huddles_are_narrow_and_every_one_in_reach_is_met(points, queries, radius):
+    tree = KdTree(points, leaf_size=2)
+    huddles = tree.huddles(radius)
+    assert all_distances(tree.points, tree)[huddles == huddles[:, None]].max() <= radius
 
-def test_a_crowd_is_one_range_per_query():
-    crowd = np.random.default_rng(0).random((5000, 3))
-    query, _, _ = KdTree(crowd).within(crowd, 2.0)
-    assert len(query) == len(crowd)
+    query, point = np.nonzero(all_distances(queries, tree) <= radius)
+    expected = sorted(set(as_pairs(query, huddles[point])))
+    assert as_pairs(*tree.labels_within(queries, radius, huddles)) == expected

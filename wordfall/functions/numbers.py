@@ -25,3 +25,8 @@ def number(value: Column | str, strict: bool = False) -> Column:
         return finite(parsed)
     failure = F.raise_error(F.format_string("Malformed number: '%s'", text))
     return F.coalesce(finite(parsed), F.when(text.isNotNull(), failure))
+
+
+def rounded_key(name: str, decimals: int) -> Column:
+    """A key that sorts like a column rounded to `decimals`, at a fraction of `round`'s cost."""
+    return F.floor(F.col(name) * 10.0**decimals + 0.5)

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from wordfall.functions.numbers import rounded_key
+
 EARTH_RADIUS_KM = 6371.0
 
 # Distances that agree to this many decimals are tied, so float noise never decides a ranking.
@@ -44,9 +46,9 @@ def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"if(isnan({h}), NULL, {2 * EARTH_RADIUS_KM}D * {half_angle})"
 
 
-def ranked_distance(distance: Column | str = "distance") -> Column:
-    """A distance at the precision at which rankings compare it."""
-    return F.round(distance, RANKING_DECIMALS)
+def ranked_distance(distance: str = "distance") -> Column:
+    """The sort key by which rankings compare a distance."""
+    return rounded_key(distance, RANKING_DECIMALS)
 
 
 def is_placeholder(lat: Column, lon: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordfall.operators.records.deliveries import with_validity
+from wordfall.operators.records.deliveries import valid_files
 from wordfall.operators.records.json_fields import infer_schema
 from wordfall.sources.files import read_lines, read_whole_files
 
@@ -16,4 +16,4 @@ def count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The leaves (path, data_type) of the schema of the JSON array files. Broken ones are ignored."""
-    return infer_schema(with_validity(read_whole_files(spark, folder)).where("is_valid"))
+    return infer_schema(valid_files(read_whole_files(spark, folder, with_empty=False)))

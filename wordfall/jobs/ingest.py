@@ -6,8 +6,9 @@ from wordfall.operators.common.lineage import materialize
 from wordfall.operators.records.deliveries import (
     delivery_log,
     flatten_records,
-    parse_records,
-    with_validity,
+    records_of,
+    rejected_files,
+    unpack,
 )
 from wordfall.sources.files import read_deliveries
 from wordfall.sources.store import Store
@@ -29,8 +30,8 @@ def load_json_folder(spark: SparkSession, input_folder: str, output_folder: str)
 
 def add_deliveries(store: Store, deliveries: DataFrame) -> None:
     """Within a commit, store the records of the valid files, the other files whole, and the log."""
-    checked = materialize(with_validity(deliveries))
-    records = materialize(parse_records(checked.where("is_valid"), ["delivery_id"]))
-    store.append("records", flatten_records(records))
-    store.append("quarantine", checked.where("NOT is_valid").drop("is_valid"))
-    store.append("deliveries", delivery_log(checked, records))
+    # Rebalancing keeps many small deliveries from turning into as many small Parquet files.
+    unpacked = materialize(unpack(deliveries).hint("rebalance"))
+    store.append("records", flatten_records(records_of(unpacked, ["delivery_id"])))
+    store.append("quarantine", rejected_files(unpacked))
+    store.append("deliveries", delivery_log(unpacked))

@@ -8,7 +8,7 @@ from wordfall.operators.common.lineage import materialize
 from wordfall.operators.geo.closest import closest_pairs
 from wordfall.operators.geo.locations import append_locations
 from wordfall.operators.geo.points import points
-from wordfall.operators.records.deliveries import parse_records, with_validity
+from wordfall.operators.records.deliveries import records_of, rejected_files, unpack, valid_files
 from wordfall.operators.records.json_fields import infer_schema
 from wordfall.operators.records.quality import coordinate_mismatches, missing_coordinates
 from wordfall.operators.records.summaries import average_mass, category_counts
@@ -35,14 +35,14 @@ def run_record_report(spark: SparkSession, input_folder: str, output_folder: str
     nothing and are listed in the table `skipped_files`. Returns an overview of what was written,
     as rows (section, n_rows, figure).
     """
-    files = materialize(with_validity(read_whole_files(spark, input_folder)))
-    valid = files.where("is_valid")
-    records = materialize(parse_records(valid))
+    files = read_whole_files(spark, input_folder)
+    unpacked = materialize(unpack(files).hint("rebalance"))
+    records = records_of(unpacked)
 
     store = Store(spark, output_folder)
     with store.commit():
-        store.replace("skipped_files", files.where("NOT is_valid").select("path"))
-        store.replace("schema", infer_schema(valid))
+        store.replace("skipped_files", rejected_files(unpacked).select("path"))
+        store.replace("schema", infer_schema(valid_files(files)))
         store.replace("average_mass", average_mass(records))
         store.replace("fall_counts", category_counts(records))
         store.replace("missing_coordinates", missing_coordinates(records))

@@ -9,7 +9,7 @@ from wordfall.functions.aggregates import total
 from wordfall.operators.common.lineage import materialize
 from wordfall.sources.tables import literal_table
 
-_RANGE = "_range"
+_RANGE, _BEFORE = "_range", "_before"
 
 
 def top_per_group(
@@ -25,26 +25,38 @@ def top_per_group(
     return ranked.withColumn("pos", F.col("pos").cast("bigint"))
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in `order`."""
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    ranged = _in_ranges(rows, order).sortWithinPartitions(*order).withColumn(name, place)
+    shifted = _with_totals_before(materialize(ranged), [F.lit(1)])
+    return shifted.withColumn(name, F.col(_BEFORE)[0] + F.col(name)).drop(_RANGE, _BEFORE)
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
-    """Add, for each integer amount, its sum over all rows up to and including this one.
+    """Add, for each integer amount, its sum over all rows up to and including this one."""
+    shifted = _with_totals_before(materialize(_in_ranges(rows, order)), list(amounts.values()))
+    so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        name: F.col(_BEFORE)[index] + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
+        for index, (name, amount) in enumerate(amounts.items())
+    }
+    return shifted.withColumns(running).drop(_RANGE, _BEFORE)
 
-    The rows are cut into consecutive ranges of `order`. Each range is summed up on its own and
-    shifted by the totals of the ranges before it, which take one row per partition.
-    """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
-    range_totals = ranged.groupBy(_RANGE).agg(F.array(*map(total, amounts.values()))).collect()
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into consecutive ranges of `order`, which can be worked on side by side."""
+    return rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
+
+
+def _with_totals_before(ranged: DataFrame, amounts: Sequence[Column]) -> DataFrame:
+    """Add the sums of `amounts` over all earlier ranges. They take one row per partition."""
     offsets, before = [], [0] * len(amounts)
-    for range_id, sums in sorted(range_totals):
+    for range_id, sums in sorted(ranged.groupBy(_RANGE).agg(F.array(*map(total, amounts))).collect()):
         offsets.append((range_id, before))
         before = [earlier + own for earlier, own in zip(before, sums, strict=True)]
-    shifts = literal_table(rows.sparkSession, offsets, f"{_RANGE} int, _before array<bigint>")
-
-    so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.col("_before")[index] + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
-        for index, (name, amount) in enumerate(amounts.items())
-    }
-    return ranged.join(F.broadcast(shifts), _RANGE).withColumns(running).drop(_RANGE, "_before")
+    schema = f"{_RANGE} int, {_BEFORE} array<bigint>"
+    return ranged.join(F.broadcast(literal_table(ranged.sparkSession, offsets, schema)), _RANGE)

@@ -19,7 +19,7 @@ from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.geo.kdtree import KdTree
 from wordfall.operators.geo.points import POSITION
-from wordfall.operators.geo.tiles import Tiling, chunks, positions, search_tiles
+from wordfall.operators.geo.tiles import chunks, positions, route, search_tiles, tile_sites
 
 
 def strewn_fields(sites: DataFrame, step_km: float = 1.0) -> DataFrame:
@@ -73,9 +73,8 @@ def density_clusters(sites: DataFrame, step_km: float = 1.0, min_sites: int = 5)
 def _tile_and_route(sites: DataFrame, step: float) -> tuple[DataFrame, DataFrame]:
     """The sites, numbered in `site` and tiled, and their visits to the tiles within a step."""
     sites = materialize(sites.withColumns({"site": F.monotonically_increasing_id(), **cartesian()}))
-    tiling = Tiling.of(sites, sites.count())
-    origins = tiling.sites.select("site", *AXES)
-    return tiling.sites, tiling.route(origins, lambda queries: np.full(len(queries), step))
+    tiling = tile_sites(sites, sites.count())
+    return tiling.sites, route(tiling.sites.select("site", *AXES), tiling.boxes, lambda _: step)
 
 
 def _touched_chains(visits: DataFrame, linking_sites: DataFrame, step: float) -> DataFrame:
@@ -93,34 +92,27 @@ def _touched_chains(visits: DataFrame, linking_sites: DataFrame, step: float) ->
 
 
 def _count_near(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[pa.Table]:
-    tree = KdTree(positions(sites))
-    for chunk in chunks(visits):
-        query, start, stop = tree.within(positions(chunk), step)
-        near = np.bincount(query, stop - start, chunk.num_rows).astype(np.int64)
-        yield pa.table({"site": chunk["site"], "n": near})
+    tree, origins = KdTree(positions(sites)), positions(visits)
+    near = [tree.count_within(origins[:, chunk], step) for chunk in chunks(visits.num_rows)]
+    yield pa.table({"site": visits["site"], "n": np.concatenate(near)})
 
 
 def _touch_pieces(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[pa.Table]:
     """The pieces of a tile that each visitor touches. A piece is named by its lowest `site`."""
-    tree = KdTree(positions(sites))
-    label = _label_pieces(tree, step)
-    lowest = np.full(len(label), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, label, sites["site"].to_numpy()[tree.order])
-    for chunk in chunks(visits):
-        query, start, _ = tree.within(positions(chunk), step)
-        query, touched = np.divmod(np.unique(query * len(label) + label[start]), len(label))
-        visitors = chunk.select(["site", "links"]).take(query)
-        yield visitors.append_column("piece", pa.array(lowest[touched]))
+    tree, origins = KdTree(positions(sites)), positions(visits)
+    pieces = _label_pieces(tree, step)
+    names = np.full(tree.size, np.iinfo(np.int64).max)
+    np.minimum.at(names, pieces, sites["site"].to_numpy()[tree.order])
+    for chunk in chunks(visits.num_rows):
+        query, piece = tree.labels_within(origins[:, chunk], step, pieces)
+        visitors = visits.select(["site", "links"]).take(chunk[query])
+        yield visitors.append_column("piece", pa.array(names[piece]))
 
 
 def _label_pieces(tree: KdTree, step: float) -> np.ndarray:
-    """For each point of a tree, the first point that steps within the tree lead to."""
-    label = np.arange(len(tree.points))
-    furthest = label.copy()
-    for chunk in np.array_split(np.arange(len(label)), len(label) // 4096 + 1):
-        query, start, stop = tree.within(tree.points[chunk], step)
-        label = label_components(len(label), label[chunk[query]], label[start])[label]
-        np.maximum.at(furthest, start, stop - 1)
-    # A range was linked through its first point only; now each of its points joins the next.
-    inside = np.flatnonzero(np.maximum.accumulate(furthest) > np.arange(len(label)))
-    return label_components(len(label), label[inside], label[inside + 1])[label]
+    """A label per point of a tree that is the same for all points which steps connect."""
+    huddles, links = tree.huddles(step), []
+    for chunk in chunks(tree.size):
+        query, other = tree.labels_within(tree.points[:, chunk], step, huddles)
+        links.append(np.stack([huddles[chunk[query]], other]))
+    return label_components(tree.size, *np.concatenate(links, axis=1))[huddles]

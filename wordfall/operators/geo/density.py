@@ -10,9 +10,10 @@ from wordfall.functions.numbers import number
 from wordfall.functions.records import FELL
 from wordfall.functions.sphere import EARTH_RADIUS_KM, haversine_km
 from wordfall.operators.common.lineage import materialize
-from wordfall.operators.common.ranking import with_running_totals
+from wordfall.operators.common.ranking import with_row_numbers
+from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.geo.grid import radius_join
-from wordfall.operators.geo.points import POSITION, sites, suffixed, usable_locations
+from wordfall.operators.geo.points import POSITION, sites, suffixed, usable, usable_locations
 from wordfall.sources.tables import literal_table
 
 
@@ -37,13 +38,13 @@ def station_catchments(
 
 def nearby_sites(locations: DataFrame, sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Per `location_id`: the `n_sites` within `radius_km`, and the `distance` to the nearest."""
-    # Entries at one position are joined one by one, which spreads them over the sites' slices.
-    in_reach = radius_join(sites, usable_locations(locations, "location_id"), radius_km)
-    matches = in_reach.groupBy(F.col("location_id2").alias("location_id")).agg(
-        F.count("*").alias("n_sites"), F.min("distance").alias("distance")
+    entries = locations.selectExpr("location_id", "latitude AS lat", "longitude AS lon")
+    matches = (
+        radius_join(sites, usable(entries).select(*POSITION).distinct(), radius_km)
+        .groupBy(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"))
+        .agg(F.count("*").alias("n_sites"), F.min("distance").alias("distance"))
     )
-    everyone = locations.select("location_id").join(matches, "location_id", "left")
-    return everyone.fillna(0, ["n_sites"])
+    return lookup_join(entries, matches, POSITION, "left").drop(*POSITION).fillna(0, ["n_sites"])
 
 
 def distance_histogram(
@@ -57,7 +58,7 @@ def distance_histogram(
     """
     sites = materialize(sites.select(*POSITION))
     n_sites = sites.count()
-    ring = with_running_totals(sites, [F.xxhash64(*POSITION), *POSITION], seat=F.lit(1))
+    ring = with_row_numbers(sites, [F.xxhash64(*POSITION), *POSITION], "seat")
     partners = max(1, min(math.ceil(min_pairs / max(n_sites, 1)), n_sites // 2))
     looking = (
         suffixed(ring, "1")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordfall.functions.aggregates import best
 from wordfall.functions.sphere import haversine_km
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
@@ -22,30 +23,40 @@ def pair_distances(points: DataFrame, block_by: Sequence[str] = ()) -> DataFrame
     """The `distance` of every two points (id, lat, lon, ...) of a block for which id1 < id2.
 
     A block is the points with equal, non-null `block_by` columns. The other columns are returned
-    for both points, ending in 1 and 2. A large block is tiled over as many tasks as it needs.
+    for both points, ending in 1 and 2. Each two strips of a block meet under a join key of their
+    own, so the work is proportional to the result and spread over as many tasks as it needs.
     """
     details = [name for name in points.columns if name not in block_by]
-    distinct = materialize(
-        points.dropna(subset=["id", *block_by])
-        .groupBy(F.struct(F.lit(0), *block_by).alias("block"), *details)
-        .agg(F.count("*").alias("copies"))
-    )
-    blocks = distinct.groupBy("block").agg(
-        F.count("*").alias("n_points"), F.ceil(F.sum("copies") / POINTS_PER_STRIP).alias("strips")
-    )
-    members = lookup_join(distinct, blocks.where("n_points > 1"), ["block"])
-
-    # Numbering the copies of a row lets them fall into different strips.
-    restored = members.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    own_strip = F.pmod(F.xxhash64(*details, "copy"), "strips")
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    tile = ["block", "row", "column"]
-    first = restored.select("block", own_strip.alias("row"), every_strip.alias("column"), *details)
-    second = restored.select("block", every_strip.alias("row"), own_strip.alias("column"), *details)
+    identified = points.dropna(subset=["id", *block_by])
+    stripped = _in_strips(identified.select(F.struct(F.lit(0), *block_by).alias("block"), *details))
 
+    tile, own, other = ["block", "row", "column"], F.col("strip"), F.explode("partner_strips")
+    first = stripped.select("block", own.alias("row"), other.alias("column"), *details)
+    second = stripped.select("block", other.alias("row"), own.alias("column"), *details)
     pairs = suffixed(first, "1", tile).join(suffixed(second, "2", tile), tile).where("id1 < id2")
     return pairs.select(
         *(F.col("block")[name].alias(name) for name in block_by),
         *(name + side for side in "12" for name in details),
         haversine_km("lat1", "lon1", "lat2", "lon2").alias("distance"),
     )
+
+
+def _in_strips(points: DataFrame) -> DataFrame:
+    """The points of blocks with several ids, each with its `strip` and its `partner_strips`.
+
+    A block's commonest id gets strips of its own that do not meet each other, since equal ids
+    never pair.
+    """
+    points = materialize(points.withColumn("serial", F.monotonically_increasing_id()))
+    n, ids = F.col("count"), points.groupBy("block", "id").count()
+    blocks = ids.groupBy("block").agg(
+        best("id", n).alias("top_id"),
+        F.ceil(F.max(n) / POINTS_PER_STRIP).alias("top_strips"),
+        F.ceil((F.sum(n) - F.max(n)) / POINTS_PER_STRIP).alias("other_strips"),
+    )
+    members = materialize(lookup_join(points, blocks.where("other_strips > 0"), ["block"]))
+
+    is_top, draw, others = F.col("id") == F.col("top_id"), F.xxhash64("serial"), F.col("other_strips")
+    strip = F.when(is_top, others + F.pmod(draw, "top_strips")).otherwise(F.pmod(draw, others))
+    n_partners = F.when(is_top, others).otherwise(others + F.col("top_strips"))
+    return members.withColumns({"strip": strip, "partner_strips": F.sequence(F.lit(0), n_partners - 1)})

@@ -1,9 +1,11 @@
 """A k-d tree that answers a whole array of queries at once. Tasks use it to search one tile.
 
-Nodes are numbered per level, so the children of node i are 2i and 2i + 1 on the next. Searches
-return parallel arrays in which `query` indexes the queries.
+Points and queries are matrices with one row per axis. Nodes are numbered per level, so the children
+of node i are 2i and 2i + 1. Searches return parallel arrays in which `query` indexes the queries.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 LEAF_SIZE = 8
@@ -14,121 +16,158 @@ class BoxTree:
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
         self.levels = [(low, high)]
-        while len(low) > 1:
-            low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+        while low.shape[1] > 1:
+            low = np.minimum(low[:, ::2], low[:, 1::2])
+            high = np.maximum(high[:, ::2], high[:, 1::2])
             self.levels.insert(0, (low, high))
 
-    def leaves_reached(
-        self, queries: np.ndarray, radii: np.ndarray, shrink: bool = False
+    def descend(
+        self, queries: np.ndarray, enter: Callable[..., np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """(query, leaf) for every box that comes within a query's radius.
+        """Walk all queries down from the root and return the (query, leaf) that they arrive at.
 
-        With `shrink`, a radius narrows on the way down to the smallest that covers a whole box.
+        `enter(depth, query, node, near, far)` says which nodes to enter, given the least and the
+        greatest distance between each query and the node's box.
         """
-        radii = radii.copy()
-        query, node = np.arange(len(queries)), np.zeros(len(queries), int)
+        query = np.arange(queries.shape[1])
+        node = np.zeros_like(query)
         for depth, (low, high) in enumerate(self.levels):
             if depth:
-                query, node = _to_children(query, node)
-            below, above = low[node] - queries[query], queries[query] - high[node]
-            if shrink:
-                np.minimum.at(radii, query, _norm(np.minimum(below, above)) * (1 + 1e-9) + 1e-6)
-            reached = _norm(np.maximum(below, above).clip(min=0)) <= radii[query]
-            query, node = query[reached], node[reached]
+                query, node = np.tile(query, 2), np.concatenate([2 * node, 2 * node + 1])
+            origin = queries.take(query, axis=1)
+            below, above = low.take(node, axis=1) - origin, origin - high.take(node, axis=1)
+            near, far = _norm(np.maximum(below, above).clip(min=0)), _norm(np.minimum(below, above))
+            entered = enter(depth, query, node, near, far)
+            query, node = query[entered], node[entered]
         return query, node
 
+    def leaves_within(self, queries: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(query, leaf) for every leaf whose box comes within the query's radius."""
+        return self.descend(queries, lambda depth, query, node, near, far: near <= radii[query])
+
 
 class KdTree:
-    """Points halved at the median of their widest axis until a leaf has about `leaf_size`.
+    """Points halved at the median of their widest axis while a half has `leaf_size` of them.
 
     `points` are in tree order, so a node is a range of them. `order` maps back to the input.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int = LEAF_SIZE):
-        self.points, self.order = points, np.arange(len(points))
-        self.depth = max(len(points) // leaf_size, 1).bit_length() - 1
+        self.size = points.shape[1]
+        self.depth = max(self.size // leaf_size, 1).bit_length() - 1
+        self.points, self.order = points, np.arange(self.size)
         self._splits = []
         for depth in range(self.depth):
             low, high = self._node_boxes(depth)
-            axis = (high - low).argmax(axis=1)
-            node = np.repeat(np.arange(len(axis)), np.diff(self._bounds(depth)))
-            by_axis = np.lexsort((self.points[np.arange(len(node)), axis[node]], node))
-            self.points, self.order = self.points[by_axis], self.order[by_axis]
-            self._splits.append((axis, self.points[self._bounds(depth + 1)[1::2], axis]))
+            axis, (members, is_filler) = (high - low).argmax(axis=0), self._members(depth)
+            values = np.where(is_filler, np.inf, self.points[axis[:, None], members])
+            by_axis = np.take_along_axis(members, values.argsort(kind="stable"), axis=1)[~is_filler]
+            self.points, self.order = self.points.take(by_axis, axis=1), self.order[by_axis]
+            self._splits.append((axis, self.points[axis, self._bounds(depth + 1)[1::2]]))
         self.boxes = BoxTree(*self._node_boxes(self.depth))
+        self._leaf_members, is_filler = self._members(self.depth)
+        self._leaf_points = np.where(is_filler, np.nan, self.points.take(self._leaf_members, axis=1))
 
     def leaf_of(self, queries: np.ndarray) -> np.ndarray:
         """The leaf whose side of every split each query is on."""
-        node, row = np.zeros(len(queries), int), np.arange(len(queries))
+        query = np.arange(queries.shape[1])
+        node = np.zeros_like(query)
         for axis, median in self._splits:
-            node = 2 * node + (queries[row, axis[node]] >= median[node])
+            node = 2 * node + (queries[axis[node], query] >= median[node])
         return node
 
     def nearest(
-        self, queries: np.ndarray, k: int, radii: np.ndarray, slack: float
+        self, queries: np.ndarray, k: int, slack: float, limit: np.ndarray | float = np.inf
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, point, distance) for the `k` nearest points in each radius, and ties in `slack`.
+        """(query, point) for the `k` nearest points within `limit`, and each query's final radius.
 
-        The tree's `leaf_size` must be at least `k`.
+        Points within `slack` of the k-th are included. `leaf_size` must be at least `k`.
         """
-        query, _, distance = self._scan_leaves(queries, np.arange(len(queries)), self.leaf_of(queries))
-        radii = np.minimum(radii, kth_smallest(query, distance, k, len(queries)) + slack)
-        leaves = self.boxes.leaves_reached(queries, radii, shrink=True)
-        query, point, distance = self._scan_leaves(queries, *leaves)
-        near = distance <= radii[query]
-        query, point, distance = query[near], point[near], distance[near]
-        best = distance <= kth_smallest(query, distance, k, len(queries))[query] + slack
-        return query[best], point[best], distance[best]
-
-    def within(self, queries: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
-        """(query, start, stop) for ranges that hold exactly the points within `radius`.
-
-        The points of a range are also within `radius` of each other. A crowd is thus reported as
-        a few ranges instead of point by point.
+        at_home = self._leaf_distances(queries, np.arange(queries.shape[1]), self.leaf_of(queries))
+        radius = np.full(queries.shape[1], limit)
+        if self.size >= k:
+            radius = np.minimum(radius, np.partition(at_home, k - 1)[:, k - 1] + slack)
+
+        def enter(depth, query, node, near, far):
+            np.minimum.at(radius, query, far + slack)
+            return near <= radius[query]
+
+        query, point, distance = self._scan(queries, *self.boxes.descend(queries, enter), radius)
+        found = np.bincount(query, minlength=len(radius))
+        kth = distance[np.lexsort((distance, query))][(found.cumsum() - found + k - 1)[found >= k]]
+        radius[found >= k] = kth + slack
+        best = distance <= radius[query]
+        return query[best], point[best], np.where(found >= k, radius, limit)
+
+    def count_within(self, queries: np.ndarray, radius: float) -> np.ndarray:
+        """How many points lie within `radius` of each query. Enclosed nodes are counted whole."""
+        counts = np.zeros(queries.shape[1], np.int64)
+
+        def enter(depth, query, node, near, far):
+            inside = far <= radius
+            np.add.at(counts, query[inside], np.diff(self._bounds(depth))[node[inside]])
+            return ~inside & (near <= radius)
+
+        query, leaf = self.boxes.descend(queries, enter)
+        np.add.at(counts, query, (self._leaf_distances(queries, query, leaf) <= radius).sum(axis=1))
+        return counts
+
+    def labels_within(
+        self, queries: np.ndarray, radius: float, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct (query, label) of the points within `radius`. Labels are point indexes.
+
+        A node whose points all have a label that the query has already met is not entered.
         """
-        ranges = []
-        query, node = np.arange(len(queries)), np.zeros(len(queries), int)
+        changes, met = np.cumsum(np.diff(labels, prepend=0) != 0), [np.empty(0, np.int64)]
+
+        def enter(depth, query, node, near, far):
+            bounds, entered = self._bounds(depth), near <= radius
+            alike = np.flatnonzero(entered & (changes[bounds[:-1]] == changes[bounds[1:] - 1])[node])
+            query, first = query[alike], bounds[node[alike]]
+            meeting = query * self.size + labels[first]
+            met.append(meeting[_norm(self.points[:, first] - queries[:, query]) <= radius])
+            entered[alike] = ~np.isin(meeting, np.concatenate(met))
+            return entered
+
+        radii = np.full(queries.shape[1], radius)
+        query, point, _ = self._scan(queries, *self.boxes.descend(queries, enter), radii)
+        met.append(query * self.size + labels[point])
+        return np.divmod(np.unique(np.concatenate(met)), self.size)
+
+    def huddles(self, diameter: float) -> np.ndarray:
+        """A label per point that the points of a node no wider than `diameter` have in common."""
+        labels = np.arange(self.size)
         for depth, (low, high) in enumerate(self.boxes.levels):
-            if depth:
-                query, node = _to_children(query, node)
-            below, above = low[node] - queries[query], queries[query] - high[node]
-            whole = (_norm(high - low) <= radius)[node] & (_norm(np.minimum(below, above)) <= radius)
             bounds = self._bounds(depth)
-            ranges.append((query[whole], bounds[node[whole]], bounds[node[whole] + 1]))
-            partly = ~whole & (_norm(np.maximum(below, above).clip(min=0)) <= radius)
-            query, node = query[partly], node[partly]
-        query, point, distance = self._scan_leaves(queries, query, node)
-        near = distance <= radius
-        ranges.append((query[near], point[near], point[near] + 1))
-        return tuple(map(np.concatenate, zip(*ranges, strict=True)))
+            shared = np.where(_norm(high - low) <= diameter, bounds[:-1], self.size)
+            labels = np.minimum(labels, np.repeat(shared, np.diff(bounds)))
+        return labels
 
     def _bounds(self, depth: int) -> np.ndarray:
-        return (np.arange(2**depth + 1) * len(self.points)) >> depth
+        return (np.arange(2**depth + 1) * self.size) >> depth
+
+    def _members(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's points as a row of a matrix, and which entries only fill up a shorter row."""
+        bounds = self._bounds(depth)
+        members = bounds[:-1, None] + np.arange(np.diff(bounds).max())
+        return members.clip(max=self.size - 1), members >= bounds[1:, None]
 
     def _node_boxes(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         starts = self._bounds(depth)[:-1]
-        return np.minimum.reduceat(self.points, starts), np.maximum.reduceat(self.points, starts)
+        return tuple(edge.reduceat(self.points, starts, axis=1) for edge in (np.minimum, np.maximum))
 
-    def _scan_leaves(
-        self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bounds = self._bounds(self.depth)
-        sizes = bounds[leaf + 1] - bounds[leaf]
-        point = np.arange(sizes.sum()) + np.repeat(bounds[leaf + 1] - sizes.cumsum(), sizes)
-        query = np.repeat(query, sizes)
-        return query, point, _norm(self.points[point] - queries[query])
-
-
-def kth_smallest(query: np.ndarray, values: np.ndarray, k: int, n_queries: int) -> np.ndarray:
-    """The `k`-th smallest value of each query, or infinity if it has fewer."""
-    counts = np.bincount(query, minlength=n_queries)
-    ascending = np.append(values[np.lexsort((values, query))], np.inf)
-    return ascending[np.where(counts >= k, counts.cumsum() - counts + k - 1, -1)]
+    def _leaf_distances(self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        return _norm(self._leaf_points.take(leaf, axis=1) - queries.take(query, axis=1)[:, :, None])
 
-
-def _to_children(query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(query, 2), (2 * node[:, None] + (0, 1)).ravel()
+    def _scan(
+        self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, point, distance) for the points of the given leaves within the query's radius."""
+        distances = self._leaf_distances(queries, query, leaf)
+        visit, place = np.nonzero(distances <= radius[query, None])
+        return query[visit], self._leaf_members[leaf[visit], place], distances[visit, place]
 
 
 def _norm(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    return np.sqrt(np.einsum("i...,i...->...", vectors, vectors))

@@ -1,6 +1,8 @@
 """Exact nearest neighbours on the globe, however far away they are."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,9 @@ from pyspark.sql.types import StructType
 from wordfall.functions.sphere import AXES, SLACK_KM, cartesian, haversine_km, ranked_distance
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
-from wordfall.operators.geo.kdtree import LEAF_SIZE, KdTree, kth_smallest
+from wordfall.operators.geo.kdtree import LEAF_SIZE, KdTree
 from wordfall.operators.geo.points import POSITION, suffixed, thin_poles
-from wordfall.operators.geo.tiles import Tiling, chunks, positions, search_tiles
+from wordfall.operators.geo.tiles import chunks, positions, route, search_tiles, tile_sites
 
 # Up to this many targets are sent to every task, which spares the queries a shuffle.
 BROADCAST_TARGETS = 2000
@@ -68,56 +70,37 @@ def candidates(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     n_targets = targets.count()
     first, second = queries.drop(*AXES), targets.drop(*AXES)
     schema = StructType([*first.schema, *second.schema])
-    search = _Search(k, first.columns, second.columns)
     if not n_targets:
         pairs = first.unionByName(second, allowMissingColumns=True)
     elif n_targets <= BROADCAST_TARGETS:
-        pairs = queries.mapInArrow(search.everywhere(targets.toArrow()), schema)
+        search = partial(_search_batches, k, schema.names, targets.toArrow())
+        pairs = queries.withColumn("reach", F.lit(math.inf)).mapInArrow(search, schema)
     else:
-        tiling = Tiling.of(targets, n_targets)
-        visits = tiling.route(queries, search.bounded_by(tiling.sample.points))
-        pairs = search_tiles(visits, tiling.sites, search.in_tile, schema)
+        tiling = tile_sites(targets, n_targets)
+        # The sample consists of targets, so the distance to its k-th nearest is reach enough.
+        sample = _tree_for(k, tiling.sample)
+        visits = route(queries, tiling.boxes, lambda at: sample.nearest(at, k, SLACK_KM)[2])
+        pairs = search_tiles(visits, tiling.sites, partial(_search, k, schema.names), schema)
     return pairs.withColumn("distance", haversine_km("lat1", "lon1", "lat2", "lon2"))
 
 
-class _Search:
-    """The part of a k-nearest search that runs inside tasks."""
+def _tree_for(k: int, points: np.ndarray) -> KdTree:
+    return KdTree(points, max(k, LEAF_SIZE))
 
-    def __init__(self, k: int, query_columns: Sequence[str], target_columns: Sequence[str]):
-        self.k, self.query_columns, self.target_columns = k, query_columns, target_columns
 
-    def bounded_by(self, sample: np.ndarray):
-        """A reach per query. The sample consists of targets, so its k-th nearest is far enough."""
-        tree = self._tree(sample)
-
-        def reach_of(origins: np.ndarray) -> np.ndarray:
-            unlimited = np.full(len(origins), np.inf)
-            query, _, distance = tree.nearest(origins, self.k, unlimited, SLACK_KM)
-            return kth_smallest(query, distance, self.k, len(origins)) + SLACK_KM
-
-        return reach_of
-
-    def in_tile(self, visits: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
-        tree = self._tree(positions(targets))
-        for chunk in chunks(visits):
-            yield self._match(chunk, chunk["reach"].to_numpy(), tree, targets)
-
-    def everywhere(self, targets: pa.Table):
-        tree = self._tree(positions(targets))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                unlimited = np.full(batch.num_rows, np.inf)
-                yield from self._match(batch, unlimited, tree, targets).to_batches()
-
-        return search
+def _search(k: int, columns: list[str], visits: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
+    tree, origins, reach = _tree_for(k, positions(targets)), positions(visits), visits["reach"]
+    for chunk in chunks(visits.num_rows):
+        query, point, _ = tree.nearest(origins[:, chunk], k, SLACK_KM, reach.take(chunk).to_numpy())
+        sides = visits.take(chunk[query]), targets.take(tree.order[point])
+        yield pa.table({name: side[name] for side in sides for name in side.column_names}).select(
+            columns
+        )
 
-    def _tree(self, points: np.ndarray) -> KdTree:
-        return KdTree(points, max(self.k, LEAF_SIZE))
 
-    def _match(self, queries, reach: np.ndarray, tree: KdTree, targets: pa.Table) -> pa.Table:
-        query, point, _ = tree.nearest(positions(queries), self.k, reach, SLACK_KM)
-        return pa.table(
-            {name: queries[name].take(query) for name in self.query_columns}
-            | {name: targets[name].take(tree.order[point]) for name in self.target_columns}
-        )
+def _search_batches(
+    k: int, columns: list[str], targets: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for found in _search(k, columns, pa.table(batch), targets):
+            yield from found.to_batches()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wordfall.functions.sphere import AXES, EARTH_RADIUS_KM, cartesian, haversine_km
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.geo.points import POSITION
-from wordfall.operators.geo.tiles import positions
+from wordfall.operators.geo.tiles import index_by_position, positions
 
 SEED_CANDIDATES_PER_REGION = 100
 
@@ -30,7 +30,7 @@ def site_regions(
     """
     sites = materialize(sites.select(*POSITION).withColumns(cartesian()))
     shuffled = sites.orderBy(F.xxhash64(*POSITION), *POSITION)
-    centres = _seed_centres(positions(shuffled.limit(k * SEED_CANDIDATES_PER_REGION).toArrow()), k)
+    centres = _seed_centres(_first_positions(shuffled, k * SEED_CANDIDATES_PER_REGION), k)
     for _ in range(max_iterations):
         assigned = _assign(sites, centres)
         moved = _move_centres(assigned, centres, min_gain)
@@ -40,6 +40,10 @@ def site_regions(
     raise RuntimeError(f"The centres have not settled after {max_iterations} iterations")
 
 
+def _first_positions(ordered: DataFrame, n: int) -> np.ndarray:
+    return positions(ordered.limit(n).select(*AXES).toArrow()).T
+
+
 def _seed_centres(candidates: np.ndarray, k: int) -> np.ndarray:
     """Greedy k-means++: of several draws weighted by squared distance, keep the most useful."""
     if not len(candidates):
@@ -57,17 +61,13 @@ def _seed_centres(candidates: np.ndarray, k: int) -> np.ndarray:
 
 def _assign(sites: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre's index as `region`, and the squared distance to it as `cost`."""
-    # The centres are read from one array literal, so every iteration runs the same compiled code.
-    costs = ", ".join(
-        " + ".join(f"pow({axis} - centres[{3 * region + i}], 2)" for i, axis in enumerate(AXES))
-        for region in range(len(centres))
-    )
-    return (
-        sites.withColumn("centres", F.explode(F.array(_array_of(centres.ravel()))))
-        .withColumn("costs", F.expr(f"array({costs})"))
-        .withColumn("cost", F.array_min("costs"))
-        .withColumn("region", F.array_position("costs", F.col("cost")) - 1)
-    )
+
+    def nearest_centre(points: np.ndarray) -> np.ndarray:
+        return ((points - centres[:, :, None]) ** 2).sum(axis=1).argmin(axis=0)
+
+    x, y, z = (F.col(axis) - _of_region(centres[:, i]) for i, axis in enumerate(AXES))
+    assigned = sites.withColumn("region", index_by_position(nearest_centre))
+    return assigned.withColumn("cost", x * x + y * y + z * z)
 
 
 def _move_centres(assigned: DataFrame, centres: np.ndarray, min_gain: float) -> np.ndarray | None:
@@ -87,8 +87,7 @@ def _move_centres(assigned: DataFrame, centres: np.ndarray, min_gain: float) ->
             moved[region.region] = np.array(region.pull) / weight
             gain += weight * ((moved[region.region] - centres[region.region]) ** 2).sum()
     if empty and n_sites:
-        outliers = positions(assigned.orderBy(F.desc("cost")).limit(len(empty)).toArrow())
-        moved[sorted(empty)] = outliers
+        moved[sorted(empty)] = _first_positions(assigned.orderBy(F.desc("cost")), len(empty))
         return moved
     return moved if gain > min_gain * cost else None
 
@@ -96,15 +95,11 @@ def _move_centres(assigned: DataFrame, centres: np.ndarray, min_gain: float) ->
 def _describe(assigned: DataFrame, centres: np.ndarray) -> DataFrame:
     x, y, z = centres.T
     lat, lon = np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))
-    region = F.col("region").cast("int")
     located = assigned.select(
-        *POSITION,
-        "region",
-        _array_of(lat)[region].alias("centre_lat"),
-        _array_of(lon)[region].alias("centre_lon"),
+        *POSITION, "region", _of_region(lat).alias("centre_lat"), _of_region(lon).alias("centre_lon")
     )
     return located.withColumn("distance", haversine_km("lat", "lon", "centre_lat", "centre_lon"))
 
 
-def _array_of(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
+def _of_region(values: np.ndarray) -> Column:
+    return F.lit(values.tolist())[F.col("region").cast("int")]

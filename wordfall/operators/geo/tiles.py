@@ -3,16 +3,16 @@
 A fixed grid cannot serve searches whose radius is unknown, and it puts a crowded field into one
 cell. Tiles follow the data instead: their borders are the median cuts of a k-d tree over a small
 sample. A search sends each query to the few tiles it can reach, and a task meets one tile with a
-bounded batch of queries.
+bounded number of queries. The sample only shapes the tiles; every site is in one of them.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,46 +30,44 @@ QUERIES_PER_TASK = 400_000
 MAX_TILES = 2**16
 SAMPLE_PER_TILE = 32
 
-# Searching this many queries at a time keeps the intermediate arrays small.
-QUERIES_PER_CHUNK = 4096
+# Searching this many queries at a time keeps the intermediate arrays in the processor's cache.
+QUERIES_PER_CHUNK = 1024
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """Sites with x, y, z and their `tile`, the sample that the tiles came from, and their boxes."""
+class Tiling(NamedTuple):
+    """Sites with their `tile`, the sample that the tiles came from, and the tiles' boxes."""
 
     sites: DataFrame
-    sample: KdTree
+    sample: np.ndarray
     boxes: BoxTree
 
-    @classmethod
-    def of(cls, sites: DataFrame, n_sites: int) -> "Tiling":
-        """Tile `n_sites` materialized sites with the columns x, y and z."""
-        cores = sites.sparkSession.sparkContext.defaultParallelism
-        n_tiles = min(2 ** math.ceil(math.log2(max(n_sites / SITES_PER_TILE, cores))), MAX_TILES)
-        sample = KdTree(_sample_positions(sites, n_sites, n_tiles), SAMPLE_PER_TILE)
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("tile", pa.array(sample.leaf_of(positions(batch))))
+def tile_sites(sites: DataFrame, n_sites: int) -> Tiling:
+    """Cut `n_sites` materialized sites with the columns x, y and z into tiles."""
+    cores = sites.sparkSession.sparkContext.defaultParallelism
+    n_tiles = min(2 ** math.ceil(math.log2(max(n_sites / SITES_PER_TILE, 2 * cores))), MAX_TILES)
+    cuts = KdTree(_sample_positions(sites, n_sites, n_tiles), SAMPLE_PER_TILE)
+    tiled = materialize(sites.withColumn("tile", index_by_position(cuts.leaf_of)))
+    return Tiling(tiled, cuts.points, _tile_boxes(tiled, 2**cuts.depth))
 
-        tiled = materialize(sites.mapInArrow(assign, extended(sites.schema, "tile bigint")))
-        return cls(tiled, sample, _tile_boxes(tiled, 2**sample.depth))
 
-    def route(self, queries: DataFrame, reach_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Repeat each query (x, y, z, ...) for every `tile` in its `reach`, and materialize them."""
-        boxes = self.boxes
+def route(
+    queries: DataFrame, boxes: BoxTree, reach_of: Callable[[np.ndarray], np.ndarray | float]
+) -> DataFrame:
+    """One materialized *visit* per query (x, y, z, ...) and `tile` that lies within its `reach`."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(visits_of, batches)
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                origins = positions(batch)
-                reach = reach_of(origins)
-                query, tile = boxes.leaves_reached(origins, reach)
-                visits = batch.take(query).append_column("tile", pa.array(tile))
-                yield visits.append_column("reach", pa.array(reach[query]))
+    def visits_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        origins = positions(batch)
+        reach = np.full(batch.num_rows, reach_of(origins))
+        query, tile = boxes.leaves_within(origins, reach)
+        visits = batch.take(query).append_column("tile", pa.array(tile))
+        return visits.append_column("reach", pa.array(reach[query]))
 
-        schema = extended(queries.schema, "tile bigint, reach double")
-        return materialize(queries.mapInArrow(send, schema))
+    schema = StructType([*queries.schema, *as_struct("tile bigint, reach double")])
+    return materialize(queries.mapInArrow(send, schema))
 
 
 def search_tiles(
@@ -84,10 +82,10 @@ def search_tiles(
     """
     nothing = to_arrow_schema(as_struct(schema)).empty_table()
 
-    def meet(tile_visits: pa.Table, tile_sites: pa.Table) -> pa.Table:
-        if not tile_visits.num_rows or not tile_sites.num_rows:
+    def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not visitors.num_rows or not residents.num_rows:
             return nothing
-        return pa.concat_tables(search(tile_visits.combine_chunks(), tile_sites.combine_chunks()))
+        return pa.concat_tables(search(visitors.combine_chunks(), residents.combine_chunks()))
 
     busy = hot_keys(visits, ["tile"], QUERIES_PER_TASK)
     dealt = salted(visits, ["tile"], busy).groupBy("tile", SALT)
@@ -95,33 +93,36 @@ def search_tiles(
     return dealt.cogroup(copied).applyInArrow(meet, schema)
 
 
-def chunks(visits: pa.Table) -> Iterator[pa.Table]:
-    """A tile's visits in portions of `QUERIES_PER_CHUNK`."""
-    for start in range(0, visits.num_rows, QUERIES_PER_CHUNK):
-        yield visits.slice(start, QUERIES_PER_CHUNK)
+def chunks(n_queries: int) -> Iterator[np.ndarray]:
+    """The indexes of some queries, in portions of `QUERIES_PER_CHUNK`."""
+    for start in range(0, n_queries, QUERIES_PER_CHUNK):
+        yield np.arange(start, min(start + QUERIES_PER_CHUNK, n_queries))
 
 
 def positions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The columns x, y and z as a matrix."""
-    return np.column_stack([rows[axis].to_numpy() for axis in AXES])
+    """The columns x, y and z as the rows of a matrix."""
+    return np.stack([rows[axis].to_numpy() for axis in AXES])
+
+
+def index_by_position(index_of: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A bigint column that a function computes from a matrix of positions."""
 
+    def apply(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        return pa.array(index_of(np.stack([x, y, z])))
 
-def extended(schema: StructType, columns: str) -> StructType:
-    """A schema followed by the columns of a DDL string."""
-    return StructType([*schema, *StructType.fromDDL(columns)])
+    return F.arrow_udf(apply, "bigint")(*AXES)
 
 
 def _sample_positions(sites: DataFrame, n_sites: int, n_tiles: int) -> np.ndarray:
     """Between one and two times `SAMPLE_PER_TILE` positions per tile, or all if there are fewer."""
-    least = n_tiles * SAMPLE_PER_TILE
-    drawn = sites.select(*AXES).sample(min(1.0, 1.5 * least / max(n_sites, 1)), seed=0)
-    sample = positions(drawn.toArrow())[: 2 * least - 1]
-    return sample if len(sample) else np.zeros((1, len(AXES)))
+    fraction = min(1.0, 1.5 * n_tiles * SAMPLE_PER_TILE / max(n_sites, 1))
+    sample = sites.select(*AXES).sample(fraction, seed=0).toArrow()
+    return positions(sample) if sample.num_rows else np.zeros((len(AXES), 1))
 
 
 def _tile_boxes(tiled: DataFrame, n_tiles: int) -> BoxTree:
-    corners = [F.struct(*(edge(axis).alias(axis) for axis in AXES)) for edge in (F.min, F.max)]
-    low, high = np.full((n_tiles, len(AXES)), np.inf), np.full((n_tiles, len(AXES)), -np.inf)
+    corners = [F.array(*map(edge, AXES)) for edge in (F.min, F.max)]
+    low, high = np.full((len(AXES), n_tiles), np.inf), np.full((len(AXES), n_tiles), -np.inf)
     for tile, lowest, highest in tiled.groupBy("tile").agg(*corners).collect():
-        low[tile], high[tile] = lowest, highest
+        low[:, tile], high[:, tile] = lowest, highest
     return BoxTree(low, high)

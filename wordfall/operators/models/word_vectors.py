@@ -6,19 +6,20 @@ Unlike word2vec this needs a single counting pass over the text, and gives the s
 the text is partitioned.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.models.terms import frequent_terms, with_term
 from wordfall.operators.text.bigrams import nearby_words
-from wordfall.sources.tables import literal_table, on_all_cores
+from wordfall.sources.tables import literal_table
 
 # Raising context counts to this power keeps rare contexts from dominating the PPMI.
 CONTEXT_SMOOTHING = 0.75
@@ -26,10 +27,8 @@ CONTEXT_SMOOTHING = 0.75
 # The Gram matrix is summed in this many parts, whatever the size of the cluster.
 GRAM_PARTS = 8
 
-# The most vectors that `similar_words` sends to every task (100 MB at 100 dimensions).
-MAX_BROADCAST_VECTORS = 250_000
-
-_SIMILARITIES_PER_CHUNK = 2**23
+# Two blocks of this size have 64 MB of similarities.
+VECTORS_PER_BLOCK = 4000
 
 
 def word_vectors(
@@ -58,12 +57,27 @@ def word_vectors(
 
 
 def similar_words(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """The exact `k` other words with the greatest cosine `similarity` to each word, by `pos`."""
-    if vectors.count() > MAX_BROADCAST_VECTORS:
-        raise ValueError(f"More than {MAX_BROADCAST_VECTORS} vectors cannot be broadcast")
-    known = vectors.toArrow().sort_by("word")
-    schema = "word string, pos bigint, similar_word string, similarity double"
-    return on_all_cores(vectors).mapInArrow(partial(_most_similar, known, k), schema)
+    """The exact `k` other words with the greatest cosine `similarity` to each word, by `pos`.
+
+    The vectors are cut into blocks. A task multiplies two blocks and emits k rows per word, and the
+    best of those are kept. The work depends on the number of frequent words, which is bounded.
+    """
+    n_blocks = max(1, math.ceil(vectors.count() / VECTORS_PER_BLOCK))
+    own = F.pmod(F.hash("word"), F.lit(n_blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    asking = vectors.select(own.alias("i"), every.alias("j"), "word", "vector")
+    offered = vectors.select(every, own, "word", "vector").toDF("i", "j", "word", "vector")
+    contenders = (
+        asking.groupBy("i", "j")
+        .cogroup(offered.groupBy("i", "j"))
+        .applyInArrow(
+            lambda one, other: _most_similar(k, one, other),
+            "word string, similar_word string, similarity double",
+        )
+        .where("word != similar_word")
+    )
+    best = top_per_group(contenders, ["word"], [F.desc("similarity"), "similar_word"], k)
+    return best.select("word", "pos", "similar_word", "similarity")
 
 
 def _context_counts(corpus: DataFrame, terms: list[str], window: int, n_contexts: int) -> DataFrame:
@@ -100,27 +114,18 @@ def _project(
         yield pa.record_batch({"word": batch["word"], "vector": as_lists})
 
 
-def _most_similar(
-    known: pa.Table, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    k = min(k, known.num_rows - 1)
-    if k < 1:
-        return
-    words = known["word"].combine_chunks()
-    matrix = known["vector"].combine_chunks().flatten().to_numpy().reshape(len(words), -1)
-    for batch in batches:
-        own = pc.index_in(batch["word"], words).to_numpy()
-        for chunk in np.array_split(own, len(own) * len(words) // _SIMILARITIES_PER_CHUNK + 1):
-            similarity, row = matrix[chunk] @ matrix.T, np.arange(len(chunk))
-            similarity[row, chunk] = -np.inf
-            for pos in range(1, k + 1):
-                best = similarity.argmax(axis=1)
-                yield pa.record_batch(
-                    {
-                        "word": words.take(chunk),
-                        "pos": np.full(len(chunk), pos),
-                        "similar_word": words.take(best),
-                        "similarity": similarity[row, best].astype(np.float64),
-                    }
-                )
-                similarity[row, best] = -np.inf
+def _most_similar(k: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
+    """The k + 1 most similar offered words of each asking word; one may be the word itself."""
+    rows = best = np.empty(0, int)
+    similarity, n_best = np.empty((0, 0)), min(k + 1, offered.num_rows)
+    if asking.num_rows and offered.num_rows:
+        similarity = np.stack(asking["vector"].to_numpy()) @ np.stack(offered["vector"].to_numpy()).T
+        rows = np.repeat(np.arange(asking.num_rows), n_best)
+        best = similarity.argpartition(-n_best)[:, -n_best:].ravel()
+    return pa.table(
+        {
+            "word": asking["word"].take(rows),
+            "similar_word": offered["word"].take(best),
+            "similarity": similarity[rows, best].astype(np.float64),
+        }
+    )

@@ -1,4 +1,7 @@
-"""Delivered JSON files, one per row in the column `content`, and the records in them."""
+"""Delivered JSON files, one per row in the column `content`, and the records in them.
+
+A file is *valid* if its content is exactly one well-formed array of objects.
+"""
 
 from collections.abc import Sequence
 
@@ -11,14 +14,45 @@ from wordfall.functions.records import nested_position
 from wordfall.operators.records.quality import with_coordinate_problem
 
 
-def with_validity(files: DataFrame) -> DataFrame:
-    """Add `is_valid`: whether the content is one well-formed JSON array of objects."""
-    return files.withColumn("is_valid", is_record_array("content"))
+def valid_files(files: DataFrame) -> DataFrame:
+    """The files that are valid."""
+    return files.where(is_record_array("content"))
+
+
+def unpack(files: DataFrame) -> DataFrame:
+    """One row per `record` of each file, and one with a null record for a file that has none.
+
+    `is_valid` tells whether the file is valid. Only an invalid one keeps its `content`.
+    """
+    is_valid = F.col("is_valid")
+    return files.withColumn("is_valid", is_record_array("content")).select(
+        *(name for name in files.columns if name != "content"),
+        F.when(~is_valid, F.col("content")).alias("content"),
+        is_valid,
+        F.explode_outer(F.when(is_valid, records_in("content"))).alias("record"),
+    )
+
 
+def records_of(unpacked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The unpacked records under the declared record schema, with their file's columns `keep`."""
+    return unpacked.where(F.col("record").isNotNull()).select(*keep, "record.*")
 
-def parse_records(valid_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record under the declared record schema, with its file's columns `keep`."""
-    return valid_files.select(*keep, F.inline(records_in("content")))
+
+def rejected_files(unpacked: DataFrame) -> DataFrame:
+    """The invalid files, as they were before unpacking."""
+    return unpacked.where(~F.col("is_valid")).drop("is_valid", "record")
+
+
+def delivery_log(unpacked: DataFrame) -> DataFrame:
+    """Per `delivery_id`: its `status`, its records, and how many have faulty coordinates."""
+    has_record = F.col("record").isNotNull()
+    status = F.when(F.col("is_valid"), "loaded").otherwise("rejected")
+    checked = with_coordinate_problem(unpacked.select("*", "record.*"))
+    return checked.groupBy("delivery_id", status.alias("status")).agg(
+        F.count_if(has_record).alias("n_records"),
+        F.count_if(has_record & (F.col("problem") == "missing")).alias("n_missing"),
+        F.count_if(F.col("problem") == "mismatch").alias("n_mismatched"),
+    )
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -31,14 +65,3 @@ def flatten_records(records: DataFrame) -> DataFrame:
         "geo_lat": nested.lat,
     }
     return records.withColumns(typed).drop("geolocation")
-
-
-def delivery_log(deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    """Per delivery (delivery_id, is_valid): its status and its records' coordinate quality."""
-    quality = with_coordinate_problem(records).groupBy("delivery_id").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(F.col("problem") == "missing").alias("n_missing"),
-        F.count_if(F.col("problem") == "mismatch").alias("n_mismatched"),
-    )
-    status = F.when(F.col("is_valid"), "loaded").otherwise("rejected").alias("status")
-    return deliveries.select("delivery_id", status).join(quality, "delivery_id", "left").fillna(0)

@@ -20,6 +20,7 @@ from wordfall.functions.records import (
 from wordfall.functions.sphere import is_placeholder, is_usable
 from wordfall.functions.text import length_of
 from wordfall.operators.common.lineage import with_costly_columns
+from wordfall.operators.common.skew import lookup_join
 from wordfall.sources.schemas import TEXT_FIELDS
 from wordfall.sources.tables import literal_table
 
@@ -144,19 +145,20 @@ def field_profile(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> Da
 
 def duplicate_ids(records: DataFrame) -> DataFrame:
     """The ids that occur more than once, with their versions and the columns that differ."""
-    versions = records.where(F.col("id").isNotNull()).groupBy(*records.columns).count()
+    # Finding the ids first spares all other records the comparison of their contents.
+    repeated = records.groupBy("id").count().where("count > 1")
+    versions = lookup_join(records, repeated, ["id"], "left_semi").groupBy(*records.columns).count()
     # Inside a struct a null is compared like any other value.
     differing = (
         F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
         for name in records.columns
         if name != "id"
     )
-    ids = versions.groupBy("id").agg(
+    return versions.groupBy("id").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.concat_ws(",", *differing).alias("differing"),
     )
-    return ids.where("n_rows > 1")
 
 
 def _with_positions(records: DataFrame) -> tuple[DataFrame, Position, Position]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.functions.aggregates import best
+from wordfall.functions.numbers import rounded_key
 from wordfall.functions.text import length_of, words_of
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
@@ -60,5 +61,6 @@ def file_keywords(corpus: DataFrame, k: int = 5) -> DataFrame:
     scored = lookup_join(counts, spread, ["word"]).withColumn(
         "score", F.col("n") * F.log(all_files / F.col("n_files"))
     )
-    top = top_per_group(scored, ["file_id"], [F.round("score", SCORE_DECIMALS).desc(), "word"], k)
+    order = [rounded_key("score", SCORE_DECIMALS).desc(), "word"]
+    top = top_per_group(scored, ["file_id"], order, k)
     return top.select("file_id", "pos", "word", "n", "n_files", "score")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import SALT, hot_keys, lookup_join, replicated, salted
 from wordfall.operators.text.bigrams import follower_counts
+from wordfall.sources.tables import literal_table
 
 STEPS_PER_CHECKPOINT = 5
 
-# The name of the extra node. No word is empty.
-_EVERY_WORD = ""
+# Words are numbered from 0, so this is free for the extra node.
+_EVERY_WORD = -1
 
 
 def word_pagerank(
@@ -26,32 +27,40 @@ def word_pagerank(
     A word passes the share `damping` of its score on in proportion to its bigrams' occurrences and
     the rest evenly to all words. If it starts no bigram, all of its score is spread evenly.
     """
-    counts = materialize(follower_counts(texts, text).toDF("word", "target", "n"))
-    outgoing = F.sum(F.when(F.col("target").isNotNull(), F.col("n"))).alias("outgoing")
-    words = materialize(counts.groupBy("word").agg(outgoing))
+    counts = materialize(follower_counts(texts, text))
+    words = materialize(
+        counts.groupBy("word1")
+        .agg(F.sum(F.when(F.col("word2").isNotNull(), F.col("n"))).alias("outgoing"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
     equal_share = 1 / max(words.count(), 1)
-
     edges = _weighted_edges(counts.dropna(), words, damping, equal_share)
-    start = words.limit(1).select(F.lit(_EVERY_WORD).alias("word"), F.lit(equal_share).alias("held"))
+    start = literal_table(texts.sparkSession, [(_EVERY_WORD, equal_share)], "node long, held double")
     state = _propagate(edges, start, steps)
 
-    common = state.where(F.col("word") == _EVERY_WORD).select("held").scalar()
-    score = F.nvl("held", F.lit(0.0)) + common
-    return words.join(state, "word", "left").select("word", score.alias("score"))
+    common = state.where(F.col("node") == _EVERY_WORD).select("held").scalar()
+    return words.join(state, "node", "left").select(
+        F.col("word1").alias("word"), (F.nvl("held", F.lit(0.0)) + common).alias("score")
+    )
 
 
 def _weighted_edges(
     bigrams: DataFrame, words: DataFrame, damping: float, equal_share: float
 ) -> DataFrame:
-    """(word, target, weight): how much `target` gets for each unit that `word` holds."""
-    followed = lookup_join(bigrams, words, ["word"]).select(
-        "word", "target", (damping * F.col("n") / F.col("outgoing")).alias("weight")
-    )
+    """(node, target, weight): how much `target` gets for each unit that `node` holds."""
+    targets = words.selectExpr("word1 AS word2", "node AS target")
+    numbered = lookup_join(bigrams, words, ["word1"])
+    numbered = lookup_join(numbered, targets, ["word2"], hot=hot_keys(bigrams, ["word2"]))
+    followed = damping * F.col("n") / F.col("outgoing")
     spread = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping) * equal_share
-    from_words = materialize(followed.union(words.select("word", F.lit(_EVERY_WORD), spread)))
+    from_words = materialize(
+        numbered.select("node", "target", followed.alias("weight")).union(
+            words.select("node", F.lit(_EVERY_WORD), spread)
+        )
+    )
     # A unit that every word holds travels along every word's edges.
-    from_all = from_words.groupBy(F.lit(_EVERY_WORD), "target").sum("weight")
-    return from_words.union(materialize(from_all))
+    from_all = from_words.groupBy("target").agg(F.sum("weight").alias("weight"))
+    return from_words.unionByName(materialize(from_all).withColumn("node", F.lit(_EVERY_WORD)))
 
 
 def _propagate(edges: DataFrame, state: DataFrame, steps: int) -> DataFrame:
@@ -59,16 +68,16 @@ def _propagate(edges: DataFrame, state: DataFrame, steps: int) -> DataFrame:
 
     The edges are partitioned once, with hubs cut into slices, so a step shuffles only sums.
     """
-    hubs = hot_keys(edges, ["word"])
-    keys = ["word", SALT] if hubs else ["word"]
-    edges = salted(edges, ["word"], hubs).repartition(*keys).persist()
+    hubs = hot_keys(edges, ["node"])
+    keys = ["node", SALT] if hubs else ["node"]
+    edges = salted(edges, ["node"], hubs).repartition(*keys).sortWithinPartitions("target").persist()
     try:
         edges.count()
         for step in range(1, steps + 1):
-            senders = replicated(state, ["word"], hubs).hint("shuffle_hash")
+            senders = replicated(state, ["node"], hubs).hint("shuffle_hash")
             state = (
                 edges.join(senders, keys)
-                .groupBy(F.col("target").alias("word"))
+                .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("weight") * F.col("held")).alias("held"))
             )
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:

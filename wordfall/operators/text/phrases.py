@@ -1,10 +1,10 @@
 """The longest phrases that are still frequent, with no limit on their length.
 
-Counting phrases one length at a time would take as many passes as the longest phrase has words.
-This works like a distributed suffix array instead:
+Short phrases are simply counted. Going on one length at a time would take as many passes as the
+longest phrase has words, so the longer ones are found as in a distributed suffix array:
 
-1. Every place in the text gets a *context*: the words from there on, cut off once they are too
-   many to be frequent. The cut moves out geometrically, so the passes are logarithmic in number.
+1. Every place where one can start gets a *context*: the words from there on, cut off once they are
+   too many to be frequent. The cut moves out geometrically, so there are few passes.
 2. The contexts are sorted. All occurrences of a phrase are then adjacent, so the longest frequent
    phrase at a place follows from the few rows around it.
 """
@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordfall.operators.common.lineage import materialize
-from wordfall.operators.common.ranking import with_running_totals
+from wordfall.operators.common.ranking import with_row_numbers
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.bigrams import FREQUENT_ABOVE, line_words
 
-GROWTH_PER_PASS = 8
-CONTEXTS_PER_BLOCK = 20_000
+LONGEST_COUNTED = 3
+GROWTH_PER_PASS = 6
+CONTEXTS_PER_BLOCK = 10_000
 
 
 def maximal_phrases(
@@ -31,77 +32,76 @@ def maximal_phrases(
     A phrase is frequent if it occurs more than `more_than` times, overlaps included. Returns
     (phrase, n_words, n).
     """
-    lines = line_words(texts, text).groupBy("words").agg(F.count("*").alias("n"))
-    contexts = _contexts(lines.withColumn("line", F.monotonically_increasing_id()), more_than)
-    by_left_word = (
-        _longest_frequent_phrases(contexts, more_than)
-        .groupBy("phrase", "n_words", "before")
-        .agg(F.sum("n").alias("n"), F.bool_or("grows_right").alias("grows_right"))
-    )
-    grows_left = F.col("before").isNotNull() & (F.col("n") > more_than)
-    return (
-        by_left_word.groupBy("phrase", "n_words")
-        .agg(F.sum("n").alias("n"), F.bool_or(grows_left | F.col("grows_right")).alias("grows"))
-        .where(~F.col("grows"))
-        .drop("grows")
-    )
+    numbered = line_words(texts, text).select(F.monotonically_increasing_id().alias("line"), "words")
+    lines = materialize(numbered).where(F.size("words") > 1)
+    places = lines.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
+    counted = materialize(_frequent_short_phrases(places, more_than))
 
+    seeds = counted.where(F.col("n_words") == LONGEST_COUNTED).selectExpr("phrase AS context")
+    seeded = lookup_join(_cut(places, LONGEST_COUNTED), seeds, ["context"], "left_semi")
+    longest = _longest_frequent_phrases(_contexts(lines, seeded, more_than), more_than)
+    return _maximal_short_phrases(counted).unionByName(_maximal_long_phrases(longest, more_than))
 
-def _contexts(lines: DataFrame, more_than: int) -> DataFrame:
-    """(context, before, n) for every place where a frequent bigram starts."""
-    lines = materialize(lines)
-    places = lines.where(F.size("words") > 1).withColumn(
-        "starts", F.sequence(F.lit(1), F.size("words") - 1)
-    )
-    settled, width = [], 2
-    while True:
-        cut = _cut_contexts(places, width)
-        frequent = materialize(_frequent_contexts(cut, more_than))
-        is_last = frequent.where("is_open").isEmpty()
-        if settled and is_last:
-            settled.append(cut)
-            break
-        how = "left" if settled else "inner"
-        judged = materialize(lookup_join(cut, frequent, ["context"], how))
-        settled.append(judged.where("is_open IS NOT TRUE"))
-        if is_last:
-            break
-        starts = judged.where("is_open").groupBy("line").agg(F.array_agg("start").alias("starts"))
-        places = materialize(lines.join(starts, "line"))
-        width *= GROWTH_PER_PASS
-    return reduce(DataFrame.union, (part.select("context", "before", "n") for part in settled))
 
-
-def _cut_contexts(places: DataFrame, width: int) -> DataFrame:
-    """Up to `width` words from each start of a line, and the word `before` that start."""
+def _cut(places: DataFrame, width: Column | int) -> DataFrame:
+    """Replace `words` by up to `width` of them from `start` on, and by the word `before` those."""
     start = F.col("start")
-    return places.withColumn("start", F.explode("starts")).select(
-        "line",
-        "start",
-        "n",
-        F.array_join(F.slice("words", start, width), " ").alias("context"),
-        F.get("words", start - 2).alias("before"),
-        (start + width - 1 <= F.size("words")).alias("is_full"),
+    cut = {
+        "context": F.array_join(F.slice("words", start, width), " "),
+        "before": F.get("words", start - 2),
+        "is_full": start + width - 1 <= F.size("words"),
+    }
+    return places.withColumns(cut).drop("words")
+
+
+def _frequent_short_phrases(places: DataFrame, more_than: int) -> DataFrame:
+    widths = places.withColumn("width", F.explode(F.sequence(F.lit(2), F.lit(LONGEST_COUNTED))))
+    return (
+        _cut(widths, F.col("width"))
+        .where("is_full")
+        .groupBy(F.col("context").alias("phrase"))
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") > more_than)
+        .select("phrase", F.size(F.split("phrase", " ")).cast("bigint").alias("n_words"), "n")
     )
 
 
-def _frequent_contexts(cut: DataFrame, more_than: int) -> DataFrame:
-    """The frequent contexts of full width, and whether each `is_open` to being extended.
+def _maximal_short_phrases(counted: DataFrame) -> DataFrame:
+    ends = "substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words)"
+    parts = counted.selectExpr(f"explode(array({ends})) AS phrase").distinct()
+    return counted.where(F.col("n_words") < LONGEST_COUNTED).join(parts, "phrase", "left_anti")
+
 
-    If one word precedes all occurrences, every phrase that begins here grows to the left and is of
-    no interest. This closes all but the first place of a reprinted passage, however long it is.
+def _contexts(lines: DataFrame, open_places: DataFrame, more_than: int) -> DataFrame:
+    """(context, before) for each place (line, start), long enough to hold its longest phrase."""
+    settled, width = [], LONGEST_COUNTED
+    while True:
+        width *= GROWTH_PER_PASS
+        starts = open_places.groupBy("line").agg(F.collect_list("start").alias("start"))
+        open_lines = materialize(lines.join(starts, "line"))
+        cut = _cut(open_lines.withColumn("start", F.explode("start")), width)
+        too_short = materialize(_contexts_to_extend(cut, more_than))
+        if too_short.isEmpty():
+            return reduce(DataFrame.unionByName, settled, cut).select("context", "before")
+        judged = materialize(lookup_join(cut, too_short, ["context"], "left"))
+        settled.append(judged.where("occurrences IS NULL").drop("occurrences"))
+        open_places = judged.where("occurrences IS NOT NULL")
+
+
+def _contexts_to_extend(cut: DataFrame, more_than: int) -> DataFrame:
+    """The contexts that are frequent at full width, unless one word precedes all `occurrences`.
+
+    Every phrase that starts with such a context grows to the left and is of no interest. That
+    settles all but the first place of a reprinted passage, however long it is.
     """
+    is_left_open = (F.count("*") > 1) | (F.count("before") == 0)
     return (
         cut.where("is_full")
         .groupBy("context", "before")
-        .agg(F.sum("n").alias("n"))
+        .count()
         .groupBy("context")
-        .agg(
-            F.sum("n").alias("occurrences"),
-            ((F.count("*") > 1) | (F.count("before") == 0)).alias("is_open"),
-        )
+        .agg(F.when(is_left_open, F.sum("count")).alias("occurrences"))
         .where(F.col("occurrences") > more_than)
-        .drop("occurrences")
     )
 
 
@@ -111,10 +111,10 @@ def _longest_frequent_phrases(contexts: DataFrame, more_than: int) -> DataFrame:
     With one row per occurrence, a phrase is frequent if a row shares it with the row `more_than`
     places further down. Copies beyond that many tell nothing, so the first copy carries the count.
     """
-    counted = contexts.groupBy("context", "before").agg(F.sum("n").alias("n"))
+    counted = contexts.groupBy("context", "before").agg(F.count("*").alias("n"))
     copy = F.explode(F.sequence(F.lit(0), F.least(F.col("n") - 1, F.lit(more_than))))
     copies = counted.withColumn("copy", copy).withColumn("n", F.expr("if(copy = 0, n, 0)"))
-    ordered = with_running_totals(copies, ["context", "before"], row=F.lit(1))
+    ordered = with_row_numbers(copies, ["context", "before"], "row")
     in_order = Window.partitionBy("block").orderBy("row")
     words, phrase = F.split("context", " "), F.col("phrase")
     longer = F.concat(phrase, F.lit(" "))
@@ -129,7 +129,18 @@ def _longest_frequent_phrases(contexts: DataFrame, more_than: int) -> DataFrame:
             "grows_right", (above.startswith(longer) | below.startswith(longer)).eqNullSafe(True)
         )
         .where(F.col("block") == _block_of(F.col("row")))
-        .where("n_words > 1")
+    )
+
+
+def _maximal_long_phrases(longest: DataFrame, more_than: int) -> DataFrame:
+    grows_left = F.col("before").isNotNull() & (F.col("n") > more_than)
+    return (
+        longest.groupBy("phrase", "n_words", "before")
+        .agg(F.sum("n").alias("n"), F.bool_or("grows_right").alias("grows_right"))
+        .groupBy("phrase", "n_words")
+        .agg(F.sum("n").alias("n"), F.bool_or(grows_left | F.col("grows_right")).alias("grows"))
+        .where(~F.col("grows"))
+        .drop("grows")
     )
 
 

@@ -6,7 +6,7 @@ from wordfall.functions.records import nested_position
 from wordfall.jobs.merges import merge_catalog_updates
 from wordfall.jobs.validation import publish_validated
 from wordfall.operators.records import json_fields, quality, summaries
-from wordfall.operators.records.deliveries import with_validity
+from wordfall.operators.records.deliveries import valid_files
 from wordfall.plans import sql
 from wordfall.plans.inputs import catalog, open_store
 from wordfall.sources.schemas import RECORD_FIELDS, TEXT_FIELDS
@@ -212,4 +212,4 @@ SCHEMA_DRIFT_SQL = f"""
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the fields and kinds of value that the delivered JSON carries."""
     files = on_all_cores(read_table(spark, data_dir, "meteorite_files"))
-    return json_fields.schema_drift(with_validity(files).where("is_valid"))
+    return json_fields.schema_drift(valid_files(files))

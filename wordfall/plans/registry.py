@@ -2,14 +2,23 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from wordfall.plans import geo, models, records, text
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (text, records, geo, models)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that some modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and inspect.getmodule(function) is module
+        and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(text, records, geo, models)

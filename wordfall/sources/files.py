@@ -9,13 +9,15 @@ from wordfall.sources.tables import literal_table
 # The number that a file name ends in, as in "finds-2024-02-21-440.json" or "440.json".
 TRAILING_NUMBER = r"((?:(?<=/)-)?\d+)\.[^/\d]*$"
 
+_PATH = "_metadata.file_path AS path"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row (path, line) per line of the UTF-8 files in a folder.
 
     Lines end at CRLF, CR or LF, and a byte-order mark at the start of a file is dropped.
     """
-    return spark.read.text(folder).selectExpr("_metadata.file_path AS path", "value AS line")
+    return spark.read.text(folder).selectExpr(_PATH, "value AS line")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -24,17 +26,17 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return reader.text(folder).withColumnRenamed("value", "line")
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (path, content) per file of a folder, including the files of zero bytes."""
-    scan = spark.read.text(folder, wholetext=True)
-    filled = scan.selectExpr("_metadata.file_path AS path", "value AS content")
-    # Scans pass over empty files, so these are the listed paths that a scan of names lacks.
-    listed = literal_table(spark, ([path] for path in scan.inputFiles()), "path string")
-    scanned = spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_path AS path")
-    empty = listed.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")).join(
-        scanned, "path", "left_anti"
-    )
-    return filled.unionByName(empty.withColumn("content", F.lit("")))
+def read_whole_files(spark: SparkSession, folder: str, with_empty: bool = True) -> DataFrame:
+    """One row (path, content) per file of a folder; for files of zero bytes only `with_empty`."""
+    files = spark.read.text(folder, wholetext=True).selectExpr(_PATH, "value AS content")
+    if not with_empty:
+        return files
+    # Scans pass over empty files, so these are the listed paths that a scan of paths lacks.
+    listed = literal_table(spark, ([path] for path in files.inputFiles()), "uri string")
+    spelled_alike = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("path"))
+    scanned = spark.read.format("binaryFile").load(folder).selectExpr(_PATH)
+    empty = spelled_alike.join(scanned, "path", "left_anti")
+    return files.unionByName(empty.withColumn("content", F.lit("")))
 
 
 def read_deliveries(

@@ -54,7 +54,11 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table."""
-        return self._current_rows(self._table(name))
+        table = self._table(name)
+        rows = self._scan(table["schema"], table["parts"])
+        if table["keys"] and len(table["parts"]) > 1:
+            rows = _latest(rows, table["keys"])
+        return rows.drop(_VERSION)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own and return it as stored."""
@@ -93,17 +97,15 @@ class Store:
         return self._write(name, rows, kept=self._draft_parts(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let `rows`, one per key, supersede the rows with those keys, and return the whole table.
+        """Let `rows`, one per key, supersede the rows with those keys, and return them as written.
 
         Only the changed rows are written; reading picks the latest version of each key.
         """
         rows = rows.withColumn(_VERSION, F.lit(self._manifest["version"] + 1).cast("bigint"))
-        kept = self._draft_parts(name)
-        if len(kept) >= UPSERTS_PER_COMPACTION:
-            stored = self._scan(rows.schema.jsonValue(), kept)
-            rows, kept = _latest(rows.unionByName(stored), keys), []
-        self._write(name, rows, kept, keys=keys)
-        return self._current_rows(self._tables()[name])
+        if len(self._draft_parts(name)) >= UPSERTS_PER_COMPACTION:
+            versions = self._scan(rows.schema.jsonValue(), self._draft_parts(name))
+            self._write(name, _latest(versions, keys), kept=[])
+        return self._write(name, rows, self._draft_parts(name), keys=keys).drop(_VERSION)
 
     def _write(
         self,
@@ -120,12 +122,6 @@ class Store:
         tables[name] = {"schema": schema, "keys": list(keys), "parts": [*kept, part]}
         return self._scan(schema, [part])
 
-    def _current_rows(self, table: dict) -> DataFrame:
-        rows = self._scan(table["schema"], table["parts"])
-        if table["keys"] and len(table["parts"]) > 1:
-            rows = _latest(rows, table["keys"])
-        return rows.drop(_VERSION)
-
     def _scan(self, schema: dict, parts: list[str]) -> DataFrame:
         struct = StructType.fromJson(schema)
         if not parts:

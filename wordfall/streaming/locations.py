@@ -8,7 +8,7 @@ from wordfall.operators.geo.closest import CLOSEST_PAIRS, update_closest_sites
 from wordfall.operators.geo.density import nearby_sites
 from wordfall.operators.geo.points import usable_locations
 from wordfall.sources.store import Store
-from wordfall.streaming.sink import ensure_table, start_batches
+from wordfall.streaming.sink import ensure_tables, start_batches
 
 
 def start_closest_pairs(
@@ -26,9 +26,10 @@ def start_closest_pairs(
         pairs = update_closest_sites(store.read("closest_pairs"), known, added, k)
         store.replace("closest_pairs", pairs)
 
-    ensure_table(store, "places", "lat double, lon double")
-    ensure_table(
-        store, "closest_pairs", "lat1 double, lon1 double, lat2 double, lon2 double, distance double"
+    ensure_tables(
+        store,
+        places="lat double, lon double",
+        closest_pairs="lat1 double, lon1 double, lat2 double, lon2 double, distance double",
     )
     return start_batches(locations, store, "closest_pairs", write, every)
 
@@ -50,5 +51,5 @@ def start_location_matches(
     def write(batch: DataFrame) -> None:
         store.append("matches", nearby_sites(batch, sites, radius_km))
 
-    ensure_table(store, "matches", "location_id bigint, n_sites bigint, distance double")
+    ensure_tables(store, matches="location_id bigint, n_sites bigint, distance double")
     return start_batches(locations, store, "matches", write, every)

@@ -10,9 +10,11 @@ from wordfall.functions.numbers import number
 from wordfall.jobs.ingest import add_deliveries
 from wordfall.operators.records.changes import DELETE, latest_changes, live_records
 from wordfall.operators.records.quality import with_coordinate_problem
+from wordfall.operators.records.tallies import TALLIES, fall_mass, update_tallies
 from wordfall.sources.store import Store
-from wordfall.streaming.sink import ensure_table, start_batches
+from wordfall.streaming.sink import ensure_tables, start_batches
 
+_FALL_MASS = "fall string, n bigint, avg_mass double"
 _DELIVERY_LOG = (
     "delivery_id bigint, status string, n_records bigint, n_missing bigint, n_mismatched bigint"
 )
@@ -22,25 +24,26 @@ def start_record_ingest(
     deliveries: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Load JSON files (delivery_id, content) into `records`, `quarantine` and `deliveries`."""
-    ensure_table(store, "deliveries", _DELIVERY_LOG)
+    ensure_tables(store, deliveries=_DELIVERY_LOG)
     return start_batches(deliveries, store, "deliveries", partial(add_deliveries, store), every)
 
 
 def start_fall_mass(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table `fall_mass` (fall, n, avg_mass) current over the live ids of a change feed.
 
-    Spark's state picks each id's latest change and the table `current_changes` mirrors it. The
-    figures are summed afresh from that narrow table, so corrections leave no rounding residue.
+    Spark's state picks each id's latest change, and the table `current_changes` mirrors it. A batch
+    takes the previous versions of its ids out of the figures and puts the new ones in.
     """
-    needed = ["id", "update_id", "changed_at", "op", "fall", number("mass").alias("mass")]
 
-    def write(changed: DataFrame) -> None:
-        live = live_records(store.upsert("current_changes", changed, ["id"]))
-        figures = [F.count("*").alias("n"), F.avg("mass").alias("avg_mass")]
-        store.replace("fall_mass", live.groupBy("fall").agg(*figures))
+    def write(batch: DataFrame) -> None:
+        changed = store.upsert("current_changes", batch, ["id"])
+        replaced = store.read("current_changes").join(changed, "id", "left_semi")
+        tallies = update_tallies(store.read("tallies"), live_records(changed), live_records(replaced))
+        store.replace("fall_mass", fall_mass(store.replace("tallies", tallies)))
 
-    ensure_table(store, "fall_mass", "fall string, n bigint, avg_mass double")
+    needed = ["id", "update_id", "changed_at", "op", "fall", number("mass").alias("mass")]
     latest = latest_changes(changes.select(*needed))
+    ensure_tables(store, current_changes=latest.schema, tallies=TALLIES, fall_mass=_FALL_MASS)
     return start_batches(latest, store, "fall_mass", write, every, "update")
 
 
@@ -55,5 +58,5 @@ def start_coordinate_alerts(
         .select("update_id", "id", "problem")
         .dropDuplicates(["update_id"])
     )
-    ensure_table(store, "alerts", alerts)
+    ensure_tables(store, alerts=alerts.schema)
     return start_batches(alerts, store, "alerts", partial(store.append, "alerts"), every)

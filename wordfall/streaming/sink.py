@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wordfall.sources.store import Store
 
@@ -41,14 +42,15 @@ def start_upserts(
     aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table. A batch writes only the keys that it changed."""
-    ensure_table(store, table, aggregate)
+    ensure_tables(store, **{table: aggregate.schema})
     return start_batches(
         aggregate, store, table, lambda batch: store.upsert(table, batch, keys), every, "update"
     )
 
 
-def ensure_table(store: Store, table: str, like: DataFrame | str) -> None:
-    """Make a table readable before the first batch, with the schema of a DataFrame or DDL."""
-    if table not in store:
+def ensure_tables(store: Store, **schemas: StructType | str) -> None:
+    """Make tables readable before the first batch."""
+    if not all(table in store for table in schemas):
         with store.commit():
-            store.declare(table, like if isinstance(like, str) else like.schema)
+            for table, schema in schemas.items():
+                store.declare(table, schema)
