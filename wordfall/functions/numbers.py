@@ -11,7 +11,8 @@ DECIMAL_TEXT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder leaves finite values as they are, and unlike a comparison reads the value once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def number(value: Column | str, strict: bool = False) -> Column:
@@ -20,11 +21,11 @@ def number(value: Column | str, strict: bool = False) -> Column:
     Any other text gives null or, if `strict`, fails the job. Null stays null in both modes.
     """
     text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    parsed = F.when(text.rlike(DECIMAL_TEXT), text).cast("double")
+    parsed = F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
     if not strict:
-        return finite(parsed)
+        return parsed
     failure = F.raise_error(F.format_string("Malformed number: '%s'", text))
-    return F.coalesce(finite(parsed), F.when(text.isNotNull(), failure))
+    return F.coalesce(parsed, F.when(text.isNotNull(), failure))
 
 
 def rounded_key(name: str, decimals: int) -> Column:

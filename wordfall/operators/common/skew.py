@@ -85,13 +85,20 @@ def replicated(rows: DataFrame, keys: Sequence[str], hot: dict) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int | None = None,
+    both_large: bool = False,
 ) -> DataFrame:
-    """A many-to-many inner join in which each slice of a hot key of `rows` meets all partners."""
-    hot = hot_keys(rows, keys, rows_per_task)
-    if not hot:
-        return rows.join(partners, list(keys))
-    return salted(rows, keys, hot).join(replicated(partners, keys, hot), [*keys, SALT]).drop(SALT)
+    """A many-to-many inner join in which each slice of a hot key of `rows` meets all partners.
+
+    `both_large` rules out a broadcast, for sides that Spark underestimates because they explode.
+    """
+    if hot := hot_keys(rows, keys, rows_per_task):
+        rows, partners = salted(rows, keys, hot), replicated(partners, keys, hot)
+        keys = [*keys, SALT]
+    return rows.join(partners.hint("merge") if both_large else partners, list(keys)).drop(SALT)
 
 
 def _hash_of(keys: Sequence[str]) -> Column:

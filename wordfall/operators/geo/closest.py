@@ -56,8 +56,7 @@ def closest_pairs(points: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
 def closest_sites(sites: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
     """The `k` closest pairs of different sites, closest first, with the columns of both."""
     contenders = materialize(thin_poles(sites, k + 1).withColumns(cartesian()))
-    pairs = grid.reach_join(contenders, contenders, _overall_reach(contenders, k))
-    return _first_site_pairs(pairs.where(grid.is_ordered_pair()), k)
+    return _first_site_pairs(grid.pairs_in_reach(contenders, _overall_reach(contenders, k)), k)
 
 
 def closest_sites_by(sites: DataFrame, group: str) -> DataFrame:
@@ -66,8 +65,8 @@ def closest_sites_by(sites: DataFrame, group: str) -> DataFrame:
     keyed = materialize(sites.select(F.struct(group).alias("key"), *POSITION))
     contenders = thin_poles(keyed, 2, ["key"]).withColumns(cartesian())
     bounded = materialize(lookup_join(contenders, _reaches(contenders, 1, ["key"]), ["key"]))
-    pairs = grid.reach_join(bounded, bounded, F.col("reach"), ["key", "reach"])
-    best = top_per_group(pairs.where(grid.is_ordered_pair()), ["key"], _site_pair_order(), 1)
+    pairs = grid.pairs_in_reach(bounded, F.col("reach"), ["key", "reach"])
+    best = top_per_group(pairs, ["key"], _site_pair_order(), 1)
     sizes = keyed.groupBy("key").agg(F.count("*").alias("n_sites"))
     return best.join(sizes, "key").select(
         "key.*", "n_sites", "lat1", "lon1", "lat2", "lon2", "distance"
@@ -116,11 +115,10 @@ def _near_point_pairs(points: DataFrame, k: int) -> DataFrame:
     points are attached, so those points are never compared with each other.
     """
     reach = _overall_reach(points, k, unlike="id")
-    first = suffixed(grid.in_own_cell(points, reach), "1", grid.CELL)
-    second = suffixed(grid.in_cells_reached(points, reach), "2", grid.CELL)
+    first, second = grid.in_own_cell(points, reach), grid.in_cells_reached(points, reach)
     ids_reaching = second.select(*grid.CELL, "id2").distinct()
-    wanted = salted_join(first, ids_reaching, grid.CELL).where("id1 < id2")
-    pairs = salted_join(second, wanted, [*grid.CELL, "id2"], grid.POINTS_PER_TASK)
+    wanted = salted_join(first, ids_reaching, grid.CELL, both_large=True).where("id1 < id2")
+    pairs = salted_join(second, wanted, [*grid.CELL, "id2"], grid.POINTS_PER_TASK, both_large=True)
     return grid.with_distance(pairs, reach)
 
 

@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordfall.functions.sphere import AXES, cartesian, chord_km
+from wordfall.functions.sphere import cartesian, chord_km
 from wordfall.operators.common.components import connected_components, label_components
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.geo.kdtree import KdTree
 from wordfall.operators.geo.points import POSITION
-from wordfall.operators.geo.tiles import chunks, positions, route, search_tiles, tile_sites
+from wordfall.operators.geo.tiles import Tiling, chunks, positions, search_tiles, tile_sites
 
 
 def strewn_fields(sites: DataFrame, step_km: float = 1.0) -> DataFrame:
@@ -28,10 +28,8 @@ def strewn_fields(sites: DataFrame, step_km: float = 1.0) -> DataFrame:
     A field is named by its smallest site (field_lat, field_lon). `n_sites` is its size and
     `n_records` the sum of its `n`.
     """
-    step = chord_km(step_km)
-    tiled, visits = _tile_and_route(sites, step)
-    touches = _touched_chains(visits.withColumn("links", F.lit(True)), tiled, step)
-    members = materialize(tiled.join(touches.select("site", "chain").distinct(), "site"))
+    tiling = _number_and_tile(sites.withColumn("links", F.lit(True)))
+    members = _chains_in_reach(tiling, chord_km(step_km))
     fields = members.groupBy("chain").agg(
         F.min(F.struct(*POSITION)).alias("field"),
         F.count("*").alias("n_sites"),
@@ -50,54 +48,62 @@ def density_clusters(sites: DataFrame, step_km: float = 1.0, min_sites: int = 5)
     form a cluster, named by its smallest core site (cluster_lat, cluster_lon). A border site joins
     the cluster with the smallest name within its reach.
     """
-    step = chord_km(step_km)
-    tiled, visits = _tile_and_route(sites, step)
-    near = search_tiles(visits, tiled, partial(_count_near, step), "site bigint, n bigint")
-    counts = near.groupBy("site").agg(F.sum("n").alias("n_near"))
-    counted = materialize(tiled.join(counts, "site")).withColumn(
-        "links", F.col("n_near") >= min_sites
-    )
-    visits = materialize(visits.join(counted.select("site", "links"), "site"))
-    touches = _touched_chains(visits, counted.where("links"), step).select("site", "chain")
-    members = materialize(counted.join(touches.distinct(), "site", "left"))
+    step, tiling = chord_km(step_km), _number_and_tile(sites.select(*POSITION))
+    counted = _with_near_counts(tiling, step).withColumn("links", F.col("n_near") >= min_sites)
+    members = _chains_in_reach(tiling._replace(sites=counted), step)
 
     names = members.where("links").groupBy("chain").agg(F.min(F.struct(*POSITION)).alias("name"))
-    kind = F.when(F.col("links"), "core").when(F.col("name").isNull(), "noise").otherwise("border")
-    return (
-        lookup_join(members, names, ["chain"], "left")
-        .groupBy(*POSITION, "n_near", kind.alias("kind"))
-        .agg(F.min("name").lat.alias("cluster_lat"), F.min("name").lon.alias("cluster_lon"))
+    named = (
+        lookup_join(members, names, ["chain"])
+        .unionByName(counted, allowMissingColumns=True)
+        .groupBy(*POSITION, "n_near", "links")
+        .agg(F.min("name").alias("cluster"))
+    )
+    kind = "CASE WHEN links THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS kind"
+    return named.selectExpr(
+        *POSITION, "n_near", kind, "cluster.lat AS cluster_lat", "cluster.lon AS cluster_lon"
     )
 
 
-def _tile_and_route(sites: DataFrame, step: float) -> tuple[DataFrame, DataFrame]:
-    """The sites, numbered in `site` and tiled, and their visits to the tiles within a step."""
+def _number_and_tile(sites: DataFrame) -> Tiling:
     sites = materialize(sites.withColumns({"site": F.monotonically_increasing_id(), **cartesian()}))
-    tiling = tile_sites(sites, sites.count())
-    return tiling.sites, route(tiling.sites.select("site", *AXES), tiling.boxes, lambda _: step)
+    return tile_sites(sites, sites.count())
+
 
+def _with_near_counts(tiling: Tiling, step: float) -> DataFrame:
+    """The tiled sites with the number `n_near` of sites within a step."""
+    queries = tiling.sites.withColumnRenamed("tile", "home")
+    counts = search_tiles(queries, tiling, lambda _: step, partial(_count_near, step), "n bigint")
+    summed = counts.groupBy(*queries.columns).agg(F.sum("n").alias("n_near"))
+    return materialize(summed.withColumnRenamed("home", "tile"))
 
-def _touched_chains(visits: DataFrame, linking_sites: DataFrame, step: float) -> DataFrame:
-    """(site, chain) for every chain of `linking_sites` within a step of a visiting site.
 
-    The column `links` of `visits` tells whether the visitor is itself one of the linking sites.
+def _chains_in_reach(tiling: Tiling, step: float) -> DataFrame:
+    """The sites with each `chain` that they are within a step of.
+
+    Chains are made of the sites for which the column `links` is true. Such a site has exactly one
+    row; any other has as many as the pieces that it touches.
     """
-    schema = "site bigint, links boolean, piece bigint"
-    touches = search_tiles(visits, linking_sites, partial(_touch_pieces, step), schema)
-    # A site touches only a few pieces in each of the few tiles that it visits.
-    touches = materialize(touches.withColumn("first", F.min("piece").over(Window.partitionBy("site"))))
-    joined = connected_components(touches.where("links").selectExpr("first AS a", "piece AS b"))
-    chains = lookup_join(touches, joined.withColumnRenamed("node", "piece"), ["piece"], "left")
-    return chains.select("site", F.nvl("component", "piece").alias("chain"))
+    linking = tiling._replace(sites=tiling.sites.where("links"))
+    search = partial(_touch_pieces, step)
+    touches = search_tiles(tiling.sites.drop("tile"), linking, lambda _: step, search, "piece long")
+    # A site touches only a few pieces in each of the tiles that it reaches.
+    first_piece = F.min("piece").over(Window.partitionBy("site"))
+    touches = materialize(touches.withColumn("first_piece", first_piece))
+
+    joins = touches.where("links").selectExpr("first_piece AS a", "piece AS b")
+    merged = connected_components(joins).withColumnRenamed("node", "piece")
+    members = lookup_join(touches.where("piece = first_piece OR NOT links"), merged, ["piece"], "left")
+    return materialize(members.withColumn("chain", F.nvl("component", "piece")))
 
 
-def _count_near(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[pa.Table]:
+def _count_near(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[tuple]:
     tree, origins = KdTree(positions(sites)), positions(visits)
-    near = [tree.count_within(origins[:, chunk], step) for chunk in chunks(visits.num_rows)]
-    yield pa.table({"site": visits["site"], "n": np.concatenate(near)})
+    for chunk in chunks(visits.num_rows):
+        yield chunk, [tree.count_within(origins[:, chunk], step)]
 
 
-def _touch_pieces(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[pa.Table]:
+def _touch_pieces(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[tuple]:
     """The pieces of a tile that each visitor touches. A piece is named by its lowest `site`."""
     tree, origins = KdTree(positions(sites)), positions(visits)
     pieces = _label_pieces(tree, step)
@@ -105,8 +111,7 @@ def _touch_pieces(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[pa
     np.minimum.at(names, pieces, sites["site"].to_numpy()[tree.order])
     for chunk in chunks(visits.num_rows):
         query, piece = tree.labels_within(origins[:, chunk], step, pieces)
-        visitors = visits.select(["site", "links"]).take(chunk[query])
-        yield visitors.append_column("piece", pa.array(names[piece]))
+        yield chunk[query], [names[piece]]
 
 
 def _label_pieces(tree: KdTree, step: float) -> np.ndarray:

@@ -30,11 +30,12 @@ def pair_distances(points: DataFrame, block_by: Sequence[str] = ()) -> DataFrame
     identified = points.dropna(subset=["id", *block_by])
     stripped = _in_strips(identified.select(F.struct(F.lit(0), *block_by).alias("block"), *details))
 
-    tile, own, other = ["block", "row", "column"], F.col("strip"), F.explode("partner_strips")
+    tile, own = ["block", "row", "column"], F.col("strip")
+    other = F.explode(F.sequence(F.lit(0), F.col("strips_met") - 1))
     first = stripped.select("block", own.alias("row"), other.alias("column"), *details)
     second = stripped.select("block", other.alias("row"), own.alias("column"), *details)
-    pairs = suffixed(first, "1", tile).join(suffixed(second, "2", tile), tile).where("id1 < id2")
-    return pairs.select(
+    pairs = suffixed(first, "1", tile).join(suffixed(second, "2", tile).hint("merge"), tile)
+    return pairs.where("id1 < id2").select(
         *(F.col("block")[name].alias(name) for name in block_by),
         *(name + side for side in "12" for name in details),
         haversine_km("lat1", "lon1", "lat2", "lon2").alias("distance"),
@@ -42,10 +43,10 @@ def pair_distances(points: DataFrame, block_by: Sequence[str] = ()) -> DataFrame
 
 
 def _in_strips(points: DataFrame) -> DataFrame:
-    """The points of blocks with several ids, each with its `strip` and its `partner_strips`.
+    """The points of blocks with several ids, each with its `strip`.
 
-    A block's commonest id gets strips of its own that do not meet each other, since equal ids
-    never pair.
+    A point meets the first `strips_met` strips. A block's commonest id gets the last strips to
+    itself, and these do not meet each other, since equal ids never pair.
     """
     points = materialize(points.withColumn("serial", F.monotonically_increasing_id()))
     n, ids = F.col("count"), points.groupBy("block", "id").count()
@@ -56,7 +57,8 @@ def _in_strips(points: DataFrame) -> DataFrame:
     )
     members = materialize(lookup_join(points, blocks.where("other_strips > 0"), ["block"]))
 
-    is_top, draw, others = F.col("id") == F.col("top_id"), F.xxhash64("serial"), F.col("other_strips")
+    is_top, others = F.col("id") == F.col("top_id"), F.col("other_strips")
+    draw = F.xxhash64("serial")
     strip = F.when(is_top, others + F.pmod(draw, "top_strips")).otherwise(F.pmod(draw, others))
-    n_partners = F.when(is_top, others).otherwise(others + F.col("top_strips"))
-    return members.withColumns({"strip": strip, "partner_strips": F.sequence(F.lit(0), n_partners - 1)})
+    strips_met = F.when(is_top, others).otherwise(others + F.col("top_strips"))
+    return members.withColumns({"strip": strip, "strips_met": strips_met})

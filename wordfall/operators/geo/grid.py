@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.functions.sphere import AXES, SLACK_KM, cartesian, chord_km, haversine_km
-from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.lineage import materialize, with_costly_columns
 from wordfall.operators.common.skew import salted_join
 from wordfall.operators.geo.points import suffixed
 
@@ -24,61 +24,56 @@ REACHES_PER_CELL = 4
 POINTS_PER_TASK = 5000
 
 
-def in_own_cell(rows: DataFrame, reach: Column) -> DataFrame:
-    """Add the `CELL` that each row's x, y and z lie in, on the grid for the chord `reach`."""
-    return rows.withColumns(
-        {cell: _cell_index(F.col(axis), reach) for cell, axis in zip(CELL, AXES, strict=True)}
-    )
+def radius_join(left: DataFrame, right: DataFrame, radius_km: float) -> DataFrame:
+    """All pairs of a left and a right row whose positions are at most `radius_km` apart.
 
+    The columns of the two sides end in 1 and 2. `left` should be the larger side, without repeated
+    rows, and a table or materialized. It is not replicated, and its crowded cells are split.
+    """
+    reach = _reach_for(radius_km)
+    settled = in_own_cell(with_costly_columns(left, **cartesian()), reach)
+    reaching = in_cells_reached(with_costly_columns(right, **cartesian()), reach)
+    pairs = with_distance(salted_join(settled, reaching, CELL, POINTS_PER_TASK), reach)
+    return pairs.where(F.col("distance") <= radius_km)
 
-def in_cells_reached(rows: DataFrame, reach: Column) -> DataFrame:
-    """Repeat each row for every `CELL` that comes within the chord `reach` of it on all axes."""
-    for cell, axis in zip(CELL, AXES, strict=True):
-        first, last = (_cell_index(F.col(axis) + sign * reach, reach) for sign in (-1, 1))
-        rows = rows.withColumn(cell, F.explode(F.sequence(first, last)))
-    return rows
 
+def pairs_within(sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Each pair of different sites at most `radius_km` apart once, the smaller site first."""
+    pairs = pairs_in_reach(materialize(sites.withColumns(cartesian())), _reach_for(radius_km))
+    return pairs.where(F.col("distance") <= radius_km)
 
-def with_distance(pairs: DataFrame, reach: Column) -> DataFrame:
-    """The pairs whose chord is at most `reach`, with their great-circle `distance`."""
-    squared_chord = F.expr(" + ".join(f"pow({axis}1 - {axis}2, 2)" for axis in AXES))
-    return (
-        pairs.where(squared_chord <= reach * reach)
-        .withColumn("distance", haversine_km("lat1", "lon1", "lat2", "lon2"))
-        .drop(*CELL, *(axis + side for axis in AXES for side in "12"))
-    )
 
+def pairs_in_reach(sites: DataFrame, reach: Column, by: Sequence[str] = ()) -> DataFrame:
+    """`pairs_within` for materialized sites with x, y and z, per group `by` and its chord `reach`."""
+    settled, reaching = in_own_cell(sites, reach, by), in_cells_reached(sites, reach, by)
+    pairs = salted_join(settled, reaching, [*by, *CELL], POINTS_PER_TASK, both_large=True)
+    return with_distance(pairs.where("lat1 < lat2 OR (lat1 = lat2 AND lon1 < lon2)"), reach)
 
-def reach_join(
-    left: DataFrame, right: DataFrame, reach: Column, by: Sequence[str] = ()
-) -> DataFrame:
-    """The pairs of rows with x, y and z that have equal `by` columns and a chord within `reach`."""
-    keys = [*by, *CELL]
-    settled = suffixed(in_own_cell(left, reach), "1", keys)
-    reaching = suffixed(in_cells_reached(right, reach), "2", keys)
-    return with_distance(salted_join(settled, reaching, keys, POINTS_PER_TASK), reach)
 
+def in_own_cell(rows: DataFrame, reach: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The first side of a join: each row with the `CELL` that its x, y and z lie in."""
+    cells = {cell: _cell_index(F.col(axis), reach) for cell, axis in zip(CELL, AXES, strict=True)}
+    return suffixed(rows.withColumns(cells), "1", [*by, *CELL])
 
-def radius_join(left: DataFrame, right: DataFrame, radius_km: float) -> DataFrame:
-    """All pairs of a left and a right row whose positions are at most `radius_km` apart.
 
-    The columns of the two sides end in 1 and 2. `left` should be the larger side, without repeated
-    rows, and a table or materialized. It is not replicated, and its crowded cells are split.
-    """
-    reach = F.lit(chord_km(radius_km) + SLACK_KM)
-    pairs = reach_join(left.withColumns(cartesian()), right.withColumns(cartesian()), reach)
-    return pairs.where(F.col("distance") <= radius_km)
+def in_cells_reached(rows: DataFrame, reach: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The second side of a join: each row with every `CELL` within `reach` of it on all axes."""
+    for cell, axis in zip(CELL, AXES, strict=True):
+        first, last = (_cell_index(F.col(axis) + sign * reach, reach) for sign in (-1, 1))
+        rows = rows.withColumn(cell, F.explode(F.sequence(first, last)))
+    return suffixed(rows, "2", [*by, *CELL])
 
 
-def is_ordered_pair() -> Column:
-    """Whether a pair's first position is the smaller one, by latitude and then longitude."""
-    return F.expr("lat1 < lat2 OR (lat1 = lat2 AND lon1 < lon2)")
+def with_distance(pairs: DataFrame, reach: Column) -> DataFrame:
+    """The joined pairs whose chord is at most `reach`, with their great-circle `distance`."""
+    squared_chord = F.expr(" + ".join(f"pow({axis}1 - {axis}2, 2)" for axis in AXES))
+    near = pairs.where(squared_chord <= reach * reach)
+    measured = with_costly_columns(near, distance=haversine_km("lat1", "lon1", "lat2", "lon2"))
+    return measured.drop(*CELL, *(axis + side for axis in AXES for side in "12"))
 
 
-def pairs_within(sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
-    """Each pair of different sites at most `radius_km` apart once, the smaller site first."""
-    sites = materialize(sites)
-    return radius_join(sites, sites, radius_km).where(is_ordered_pair())
+def _reach_for(radius_km: float) -> Column:
+    return F.lit(chord_km(radius_km) + SLACK_KM)
 
 
 def _cell_index(coordinate: Column, reach: Column) -> Column:

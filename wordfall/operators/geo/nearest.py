@@ -15,7 +15,14 @@ from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.geo.kdtree import LEAF_SIZE, KdTree
 from wordfall.operators.geo.points import POSITION, suffixed, thin_poles
-from wordfall.operators.geo.tiles import chunks, positions, route, search_tiles, tile_sites
+from wordfall.operators.geo.tiles import (
+    Search,
+    as_table_function,
+    chunks,
+    positions,
+    search_tiles,
+    tile_sites,
+)
 
 # Up to this many targets are sent to every task, which spares the queries a shuffle.
 BROADCAST_TARGETS = 2000
@@ -68,39 +75,46 @@ def candidates(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     queries = suffixed(queries.withColumns(cartesian()), "1", AXES)
     targets = materialize(suffixed(targets.withColumns(cartesian()), "2", AXES))
     n_targets = targets.count()
-    first, second = queries.drop(*AXES), targets.drop(*AXES)
-    schema = StructType([*first.schema, *second.schema])
+    found = targets.drop(*AXES).schema
+    search = partial(_find_nearest, k, found.names)
     if not n_targets:
-        pairs = first.unionByName(second, allowMissingColumns=True)
+        pairs = queries.unionByName(targets, allowMissingColumns=True)
     elif n_targets <= BROADCAST_TARGETS:
-        search = partial(_search_batches, k, schema.names, targets.toArrow())
-        pairs = queries.withColumn("reach", F.lit(math.inf)).mapInArrow(search, schema)
+        pairs = _search_in_place(queries, targets.toArrow(), search, found)
     else:
         tiling = tile_sites(targets, n_targets)
         # The sample consists of targets, so the distance to its k-th nearest is reach enough.
-        sample = _tree_for(k, tiling.sample)
-        visits = route(queries, tiling.boxes, lambda at: sample.nearest(at, k, SLACK_KM)[2])
-        pairs = search_tiles(visits, tiling.sites, partial(_search, k, schema.names), schema)
-    return pairs.withColumn("distance", haversine_km("lat1", "lon1", "lat2", "lon2"))
+        reach_of = partial(_radius_of_nearest, k, _tree_for(k, tiling.sample))
+        pairs = search_tiles(queries, tiling, reach_of, search, found)
+    return pairs.drop(*AXES).withColumn("distance", haversine_km("lat1", "lon1", "lat2", "lon2"))
+
+
+def _search_in_place(
+    queries: DataFrame, targets: pa.Table, search: Search, found: StructType
+) -> DataFrame:
+    """Treat all targets as one tile that goes to the queries."""
+    schema = StructType([*queries.schema, *found])
+    meet = as_table_function(search, schema)
+
+    def meet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from meet(pa.table(batch), targets).to_batches()
+
+    return queries.withColumn("reach", F.lit(math.inf)).mapInArrow(meet_batches, schema)
 
 
 def _tree_for(k: int, points: np.ndarray) -> KdTree:
     return KdTree(points, max(k, LEAF_SIZE))
 
 
-def _search(k: int, columns: list[str], visits: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
-    tree, origins, reach = _tree_for(k, positions(targets)), positions(visits), visits["reach"]
+def _radius_of_nearest(k: int, tree: KdTree, origins: np.ndarray) -> np.ndarray:
+    _, _, radius = tree.nearest(origins, k, SLACK_KM)
+    return radius
+
+
+def _find_nearest(k: int, names: list[str], visits: pa.Table, targets: pa.Table) -> Iterator[tuple]:
+    tree, origins = _tree_for(k, positions(targets)), positions(visits)
+    reach, details = visits["reach"].to_numpy(), targets.select(names)
     for chunk in chunks(visits.num_rows):
-        query, point, _ = tree.nearest(origins[:, chunk], k, SLACK_KM, reach.take(chunk).to_numpy())
-        sides = visits.take(chunk[query]), targets.take(tree.order[point])
-        yield pa.table({name: side[name] for side in sides for name in side.column_names}).select(
-            columns
-        )
-
-
-def _search_batches(
-    k: int, columns: list[str], targets: pa.Table, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for found in _search(k, columns, pa.table(batch), targets):
-            yield from found.to_batches()
+        query, point, _ = tree.nearest(origins[:, chunk], k, SLACK_KM, reach[chunk])
+        yield chunk[query], details.take(tree.order[point]).columns

@@ -33,6 +33,13 @@ SAMPLE_PER_TILE = 32
 # Searching this many queries at a time keeps the intermediate arrays in the processor's cache.
 QUERIES_PER_CHUNK = 1024
 
+# Takes a matrix of query positions and returns how far each one has to look, as a chord.
+Reach = Callable[[np.ndarray], np.ndarray | float]
+
+# Takes a tile's visits, which are queries with their `reach`, and its sites. Yields pairs of an
+# array of visit indexes and a list of columns with what was found for those visits.
+Search = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, list]]]
+
 
 class Tiling(NamedTuple):
     """Sites with their `tile`, the sample that the tiles came from, and the tiles' boxes."""
@@ -51,46 +58,34 @@ def tile_sites(sites: DataFrame, n_sites: int) -> Tiling:
     return Tiling(tiled, cuts.points, _tile_boxes(tiled, 2**cuts.depth))
 
 
-def route(
-    queries: DataFrame, boxes: BoxTree, reach_of: Callable[[np.ndarray], np.ndarray | float]
-) -> DataFrame:
-    """One materialized *visit* per query (x, y, z, ...) and `tile` that lies within its `reach`."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(visits_of, batches)
-
-    def visits_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        origins = positions(batch)
-        reach = np.full(batch.num_rows, reach_of(origins))
-        query, tile = boxes.leaves_within(origins, reach)
-        visits = batch.take(query).append_column("tile", pa.array(tile))
-        return visits.append_column("reach", pa.array(reach[query]))
-
-    schema = StructType([*queries.schema, *as_struct("tile bigint, reach double")])
-    return materialize(queries.mapInArrow(send, schema))
-
-
 def search_tiles(
-    visits: DataFrame,
-    sites: DataFrame,
-    search: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
-    schema: StructType | str,
+    queries: DataFrame, tiling: Tiling, reach_of: Reach, search: Search, found: StructType | str
 ) -> DataFrame:
-    """The rows that `search(visits, sites)` yields for each tile that has both.
+    """The queries (x, y, z, ...) with the columns `found`, once for each thing that `search` finds.
 
-    A tile that too many queries visit is copied, and the visits are dealt among the copies.
+    A query visits every tile within its reach. A tile that too many visit is copied, and the
+    visits are dealt among the copies.
     """
-    nothing = to_arrow_schema(as_struct(schema)).empty_table()
-
-    def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not visitors.num_rows or not residents.num_rows:
-            return nothing
-        return pa.concat_tables(search(visitors.combine_chunks(), residents.combine_chunks()))
-
+    schema = StructType([*queries.schema, *as_struct(found)])
+    visits = materialize(_visits(queries, tiling.boxes, reach_of))
     busy = hot_keys(visits, ["tile"], QUERIES_PER_TASK)
     dealt = salted(visits, ["tile"], busy).groupBy("tile", SALT)
-    copied = replicated(sites, ["tile"], busy).groupBy("tile", SALT)
-    return dealt.cogroup(copied).applyInArrow(meet, schema)
+    copied = replicated(tiling.sites, ["tile"], busy).groupBy("tile", SALT)
+    return dealt.cogroup(copied).applyInArrow(as_table_function(search, schema), schema)
+
+
+def as_table_function(search: Search, schema: StructType) -> Callable[..., pa.Table]:
+    """A search that returns a table: the visits' leading columns, then those that it found."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def meet(visits: pa.Table, sites: pa.Table) -> pa.Table:
+        visits, sites, parts = visits.combine_chunks(), sites.combine_chunks(), []
+        for visit, found in search(visits, sites) if visits.num_rows and sites.num_rows else ():
+            own = visits.take(visit).columns[: len(arrow_schema) - len(found)]
+            parts.append(pa.table([*own, *found], schema=arrow_schema))
+        return pa.concat_tables(parts) if parts else arrow_schema.empty_table()
+
+    return meet
 
 
 def chunks(n_queries: int) -> Iterator[np.ndarray]:
@@ -113,6 +108,19 @@ def index_by_position(index_of: Callable[[np.ndarray], np.ndarray]) -> Column:
     return F.arrow_udf(apply, "bigint")(*AXES)
 
 
+def _visits(queries: DataFrame, boxes: BoxTree, reach_of: Reach) -> DataFrame:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins = positions(batch)
+            reach = np.full(batch.num_rows, reach_of(origins))
+            query, tile = boxes.leaves_within(origins, reach)
+            visits = batch.take(query).append_column("tile", pa.array(tile))
+            yield visits.append_column("reach", pa.array(reach[query]))
+
+    schema = StructType([*queries.schema, *as_struct("tile bigint, reach double")])
+    return queries.mapInArrow(send, schema)
+
+
 def _sample_positions(sites: DataFrame, n_sites: int, n_tiles: int) -> np.ndarray:
     """Between one and two times `SAMPLE_PER_TILE` positions per tile, or all if there are fewer."""
     fraction = min(1.0, 1.5 * n_tiles * SAMPLE_PER_TILE / max(n_sites, 1))

@@ -1,11 +1,13 @@
 """Linear models that fill in a record's fall category and its mass.
 
-Both hash binned fields into a fixed number of features. A missing or malformed value is a bin like
-any other, so no record is dropped, and the model's size does not depend on the catalogue's.
+Both put their inputs into bins, of which a missing or malformed value is one, so no record is
+dropped. They train on one weighted row per combination of bins rather than on the records, and
+hash the bins into a fixed number of features. Learning thus reads the catalogue once.
 """
 
 import math
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -14,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.functions.numbers import number
-from wordfall.functions.records import FELL, FOUND, year_number
-from wordfall.operators.common.lineage import materialize
-from wordfall.operators.records.quality import repair_coordinates
+from wordfall.functions.records import FELL, FOUND, flat_position, year_number
+from wordfall.functions.sphere import is_usable
+from wordfall.operators.common.lineage import materialize, with_costly_columns
 
 N_FEATURES = 1024
 
@@ -26,6 +28,8 @@ FIRST_YEAR, LAST_YEAR = 1790, 2030
 # Keeps a predicted mass a finite, positive double.
 _MAX_LOG_MASS = math.log(1e300)
 
+_SHARED_INPUTS = ("class_bin", "decade_bin", "latitude_bin", "area_bin")
+
 
 def is_held_out() -> Column:
     """Whether a record is kept from training to measure a model: its id ends in 0 or 5."""
@@ -36,70 +40,68 @@ def classify_falls(records: DataFrame) -> DataFrame:
     """Every record's probability `p_fell` of being an observed fall rather than a find.
 
     Learned from mass, year, class and position of the 'Fell' and 'Found' records not `held_out`.
+    Without any such record it is one half.
     """
-    label = F.when(F.col("fall") == FELL, 1.0).when(F.col("fall") == FOUND, 0.0)
-    log_mass = F.log(_positive_mass())
-    examples, training = _examples(
-        records,
-        ["id", "name", "fall"],
-        label,
-        log_mass=F.nvl(log_mass, F.lit(0.0)),
-        has_mass=log_mass.isNotNull(),
+    inputs = [*_SHARED_INPUTS, "has_mass", "doublings"]
+    binned = _with_bins(records).withColumns(
+        {"has_mass": F.col("mass").isNotNull(), "doublings": F.zeroifnull(F.rint(F.log2("mass")))}
+    )
+    examples = (
+        binned.where(~F.col("held_out") & F.col("fall").isin(FELL, FOUND))
+        .groupBy(*inputs, (F.col("fall") == FELL).cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
+    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=25)
     p_fell = F.lit(0.5)
-    if training is not None:
-        model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)
-        examples, p_fell = model.transform(examples), vector_to_array("probability")[1]
-    return examples.select("id", "name", "fall", "held_out", p_fell.alias("p_fell"))
+    if model := _fit(learner, examples, inputs):
+        binned, p_fell = model.transform(binned), vector_to_array("probability")[1]
+    return binned.select("id", "name", "fall", "held_out", p_fell.alias("p_fell"))
 
 
 def impute_masses(records: DataFrame) -> DataFrame:
     """Every record's `mass`, if it is a positive number, and its `predicted_mass` in grams.
 
     The logarithm of the mass is learned from class, fall, year and position of the records that
-    have one and are not `held_out`.
+    have one and are not `held_out`. Without any such record the prediction is one gram.
     """
-    examples, training = _examples(
-        records.withColumn("mass", _positive_mass()),
-        ["id", "name", "mass"],
-        F.log("mass"),
-        category=_bin(F.lower(F.trim("fall"))),
+    inputs = [*_SHARED_INPUTS, "fall_bin"]
+    binned = _with_bins(records).withColumn("fall_bin", _bin(F.lower(F.trim("fall"))))
+    examples = (
+        binned.where(~F.col("held_out") & F.col("mass").isNotNull())
+        .groupBy(*inputs)
+        .agg(F.avg(F.log("mass")).alias("label"), F.count("*").alias("weight"))
     )
     log_mass = F.lit(0.0)
-    if training is not None:
-        model = LinearRegression(regParam=1e-2, solver="l-bfgs", tol=1e-4).fit(training)
-        examples, log_mass = model.transform(examples), F.col("prediction")
+    if model := _fit(LinearRegression(weightCol="weight", regParam=1e-2), examples, inputs):
+        binned, log_mass = model.transform(binned), F.col("prediction")
     predicted = F.exp(_clamp(log_mass, -_MAX_LOG_MASS, _MAX_LOG_MASS))
-    return examples.select("id", "name", "mass", "held_out", predicted.alias("predicted_mass"))
-
-
-def _examples(
-    records: DataFrame, keep: list[str], label: Column, **own_inputs: Column
-) -> tuple[DataFrame, DataFrame | None]:
-    """All records with their `features`, and the labelled ones to learn from, if there are any."""
-    year = F.when(year_number().isNotNull(), _clamp(year_number(), FIRST_YEAR, LAST_YEAR))
-    inputs = {
-        "class": _bin(F.col("recclass")),
-        "decade": _bin(F.floor(year / 10)),
-        "latitude": _bin(F.floor(F.col("lat") / 10)),
-        "area": _bin(F.floor(F.col("lat") / 30), F.floor(F.col("lon") / 30)),
-        **own_inputs,
-    }
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=N_FEATURES)
-    examples = materialize(
-        hasher.transform(repair_coordinates(records).withColumns(inputs)).select(
-            *keep,
-            "features",
-            is_held_out().alias("held_out"),
-            F.when(~is_held_out(), label).alias("label"),
-        )
+    return binned.select("id", "name", "mass", "held_out", predicted.alias("predicted_mass"))
+
+
+def _with_bins(records: DataFrame) -> DataFrame:
+    """The records with `_SHARED_INPUTS`, `held_out`, and `mass` as a positive number or null."""
+    parsed = with_costly_columns(
+        records, mass=number("mass"), year=year_number(), **flat_position()._asdict()
+    )
+    mass, year = F.col("mass"), F.col("year")
+    lat, lon = (F.when(is_usable(F.col("lat"), F.col("lon")), F.col(c)) for c in ("lat", "lon"))
+    decade = F.when(year.isNotNull(), F.floor(_clamp(year, FIRST_YEAR, LAST_YEAR) / 10))
+    return parsed.withColumns(
+        {
+            "mass": F.when(mass > 0, mass),
+            "held_out": is_held_out(),
+            "class_bin": _bin(F.col("recclass")),
+            "decade_bin": _bin(decade),
+            "latitude_bin": _bin(F.floor(lat / 10)),
+            "area_bin": _bin(F.floor(lat / 30), F.floor(lon / 30)),
+        }
     )
-    training = examples.dropna(subset="label")
-    return examples, None if training.isEmpty() else training
 
 
-def _positive_mass() -> Column:
-    return F.when(number("mass") > 0, number("mass"))
+def _fit(learner: Estimator, examples: DataFrame, inputs: list[str]) -> PipelineModel | None:
+    examples = materialize(examples)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=N_FEATURES)
+    return None if examples.isEmpty() else Pipeline(stages=[hasher, learner]).fit(examples)
 
 
 def _bin(*values: Column) -> Column:

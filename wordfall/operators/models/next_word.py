@@ -3,27 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.functions.aggregates import best
+from wordfall.functions.aggregates import best, total
+from wordfall.operators.common.lineage import materialize
 
 
 def evaluate_next_word(training: DataFrame, test: DataFrame) -> DataFrame:
-    """How often the most frequent follower is right. Both inputs are counts (word1, word2, n).
+    """How often the most frequent follower is right. Both inputs are word pairs (word1, word2).
 
-    One row per `word` that starts a test bigram, with `n_test` such bigrams of which `n_hits` end
-    in the `predicted` word. A word that was not `seen` in training gets the commonest follower of
+    One row per `word` that starts a test pair, with `n_test` such pairs of which `n_hits` end in
+    the `predicted` word. A word that was not `seen` in training gets the commonest follower of
     all. Ties go to the smaller word.
     """
-    model = training.groupBy("word1").agg(best("word2", F.col("n")).alias("follower"))
-    followers = training.groupBy("word2").agg(F.sum("n").alias("n"))
-    fallback = followers.agg(best("word2", F.col("n"))).scalar()
+    is_test, n_training, n_test = F.col("is_test"), F.col("n_training"), F.col("n_test")
+    counts = materialize(
+        training.withColumn("is_test", F.lit(False))
+        .unionByName(test.withColumn("is_test", F.lit(True)))
+        .groupBy("word1", "word2")
+        .agg(F.count_if(~is_test).alias("n_training"), F.count_if(is_test).alias("n_test"))
+    )
+    followers = counts.where(n_training > 0).groupBy("word2").agg(F.sum(n_training).alias("n"))
+    fallback = F.lit(followers.agg(best("word2", F.col("n"))).first()[0]).cast("string")
 
-    # Looking up the one predicted bigram per word keeps both joins on unique keys.
-    starts = test.groupBy("word1").agg(F.sum("n").alias("n_test"))
-    guesses = starts.join(model, "word1", "left").withColumn("word2", F.nvl("follower", fallback))
-    return guesses.join(test, ["word1", "word2"], "left").selectExpr(
-        "word1 AS word",
-        "follower IS NOT NULL AS seen",
-        "word2 AS predicted",
-        "n_test",
-        "nvl(n, 0) AS n_hits",
+    # The winning follower carries its test count along, so scoring needs no join.
+    contender = F.when(n_training > 0, F.struct(-n_training, "word2", n_test))
+    words = counts.groupBy(F.col("word1").alias("word")).agg(
+        F.min(contender).alias("learned"),
+        F.sum(n_test).alias("n_test"),
+        total(F.when(F.col("word2") == fallback, n_test)).alias("n_fallback"),
+    )
+    return words.where(n_test > 0).select(
+        "word",
+        F.col("learned").isNotNull().alias("seen"),
+        F.nvl("learned.word2", fallback).alias("predicted"),
+        n_test,
+        F.nvl("learned.n_test", "n_fallback").alias("n_hits"),
     )

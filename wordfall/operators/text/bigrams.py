@@ -37,10 +37,14 @@ def bigrams(texts: DataFrame, text: str = "line", keep: Sequence[str] = ()) -> D
     )
 
 
+def word_pairs(texts: DataFrame, text: str = "line") -> DataFrame:
+    """One row (word1, word2) per two adjacent words."""
+    return line_words(texts, text).select(F.inline(pairs_of("words")))
+
+
 def bigram_counts(texts: DataFrame, text: str = "line") -> DataFrame:
     """The occurrences `n` of each ordered pair of adjacent words. Works on streams too."""
-    pairs = line_words(texts, text).select(F.inline(pairs_of("words")))
-    return pairs.groupBy("word1", "word2").agg(F.count("*").alias("n"))
+    return word_pairs(texts, text).groupBy("word1", "word2").agg(F.count("*").alias("n"))
 
 
 def follower_counts(texts: DataFrame, text: str = "line") -> DataFrame:

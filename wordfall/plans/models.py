@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize
 from wordfall.operators.models import finds, genres, next_word, topics
 from wordfall.operators.models import word_vectors as embedding
-from wordfall.operators.text.bigrams import bigram_counts
+from wordfall.operators.text.bigrams import word_pairs
 from wordfall.plans import sql
 from wordfall.plans.inputs import catalog, corpus, distinct_uploads, open_store
 from wordfall.sources.tables import on_all_cores
@@ -43,8 +42,8 @@ NEXT_WORD_MODEL_SQL = f"""
 
 def next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-word prediction learned from the corpus and measured on the uploads."""
-    training = materialize(bigram_counts(corpus(spark, data_dir)))
-    test = materialize(bigram_counts(distinct_uploads(spark, data_dir), "content"))
+    training = word_pairs(corpus(spark, data_dir))
+    test = word_pairs(distinct_uploads(spark, data_dir), "content")
     return next_word.evaluate_next_word(training, test)
 
 
