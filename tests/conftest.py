@@ -17,7 +17,7 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory):
+def data_dirs(spark, tmp_path_factory):
     """Folders of input tables by name: the generated ones, hand-made odd rows, and no rows."""
     generated = Path(os.environ["TEST_DATA_DIR"])
     return {
@@ -31,7 +31,8 @@ def data_dirs(tmp_path_factory):
 @pytest.fixture
 def tiny_limits(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for huge, skewed data."""
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_TASK", 3)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 10)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 12)
     monkeypatch.setattr(distance_tables, "POINTS_PER_STRIP", 7)
     monkeypatch.setattr(grid, "POINTS_PER_TASK", 10)

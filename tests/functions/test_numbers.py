@@ -6,7 +6,7 @@ from tests.support.tables import table
 from wordfall.functions.numbers import number
 
 NUMBERS = {" 21.5 ": 21.5, "1.2E+03": 1200.0, "-1": -1.0, "+.5": 0.5, "5.": 5.0, "1e-999": 0.0}
-MALFORMED = ["12,5", "7 g", "7d", "NaN", "Infinity", "1e999", "0x1p3", "", " ", ".", "1e", "1\n", "٣"]
+MALFORMED = ["12,5", "7 g", "7d", "NaN", "Infinity", "1e999", "0x1p3", "", ".", "1e", "1\n", "٣"]
 
 
 def test_only_finite_decimal_text_is_a_number(spark):

@@ -21,8 +21,8 @@ POSITIONS = st.tuples(st.floats(-90, 90), st.floats(-180, 180))
 
 
 def distances(spark, pairs):
-    measured = literal_table(spark, pairs, PAIR).select(haversine_km("lat1", "lon1", "lat2", "lon2"))
-    return [row[0] for row in measured.collect()]
+    rows = literal_table(spark, pairs, PAIR)
+    return [row[0] for row in rows.select(haversine_km(*rows.columns)).collect()]
 
 
 def test_known_distances(spark):
@@ -51,7 +51,8 @@ def test_the_chord_of_a_distance_is_the_cartesian_distance(spark, pairs):
     rows = literal_table(spark, [(*a, *b) for a, b in pairs], PAIR)
     ends = [F.array(*cartesian(f"lat{side}", f"lon{side}").values()) for side in "12"]
     for (a, b), (one, other) in zip(pairs, rows.select(*ends).collect(), strict=True):
-        assert chord_km(brute_force.distance(a, b)) == pytest.approx(math.dist(one, other), abs=1e-9)
+        chord = chord_km(brute_force.distance(a, b))
+        assert chord == pytest.approx(math.dist(one, other), abs=1e-9)
 
 
 def test_the_distance_is_callable_from_sql(spark):

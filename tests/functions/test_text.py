@@ -14,6 +14,8 @@ from wordfall.functions.text import (
 )
 from wordfall.sources.tables import literal_table
 
+AWKWARD_CHARACTERS = "aB,.?!;:- \t\x0b\x0c\x1c\x85ßÉ\N{GRINNING FACE}"
+
 
 def evaluate(spark, expression, *texts):
     rows = literal_table(spark, [(text,) for text in texts], "text string")
@@ -38,7 +40,7 @@ def test_words(spark, text, expected):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text("aB,.?!;:- \t\x0b\x0c\x1c\x85ßÉ\N{GRINNING FACE}", min_size=1), max_size=30))
+@given(st.lists(st.text(AWKWARD_CHARACTERS, min_size=1), max_size=30))
 def test_words_agree_with_plain_python(spark, texts):
     assert evaluate(spark, words_of("text"), *texts) == brute_force.split_lines(texts)
 

@@ -29,11 +29,11 @@ def crowded_placeholder():
 
 def one_id_everywhere():
     wandering = [("5", f"n{i % 3}", *site) for i, site in enumerate(brute_force.awkward_sites(3))]
-    return wandering + [("10", "a", 45.001, 45.0), ("9", "b", 10.001, 20.1), ("9", "b", 10.001, 20.1)]
+    return wandering + [("10", "a", 45.001, 45.0)] + [("9", "b", 10.001, 20.1)] * 2
 
 
 def fewer_than_k_pairs():
-    return [("1", "a", 0.0, 0.0), ("2", "b", 0.0, 180.0), ("3", "c", 0.0, 0.0), ("3", "d", 9.0, 9.0)]
+    return [("1", "a", 0, 0), ("2", "b", 0, 180), ("3", "c", 0, 0), ("3", "d", 9, 9)]
 
 
 def one_point():
@@ -41,7 +41,8 @@ def one_point():
 
 
 @pytest.mark.parametrize(
-    "make", [scattered_points, crowded_placeholder, one_id_everywhere, fewer_than_k_pairs, one_point]
+    "make",
+    [scattered_points, crowded_placeholder, one_id_everywhere, fewer_than_k_pairs, one_point],
 )
 def test_closest_pairs_equal_the_first_of_all_pairs(spark, make):
     found = closest.closest_pairs(table(spark, make(), POINTS))
@@ -49,7 +50,8 @@ def test_closest_pairs_equal_the_first_of_all_pairs(spark, make):
 
 
 def test_numeric_ids_compare_as_numbers(spark):
-    points = table(spark, [(10, "a", 1.0, 1.0), (9, "b", 1.0, 1.0)], POINTS.replace("d string", "d int"))
+    schema = "id int, name string, lat double, lon double"
+    points = table(spark, [(10, "a", 1.0, 1.0), (9, "b", 1.0, 1.0)], schema)
     assert_rows(closest.closest_pairs(points), [(9, "b", 10, "a", 0.0)])
 
 

@@ -35,6 +35,7 @@ def test_a_border_site_does_not_join_two_clusters(spark):
 
 
 def test_a_crowd_with_a_billion_near_pairs_is_clustered_without_listing_them(spark):
-    crowd = spark.range(50_000).selectExpr("10 + id % 250 * 1e-6 AS lat", "id div 250 * 1e-6 AS lon")
+    lattice = ["10 + id % 250 * 1e-6 AS lat", "id div 250 * 1e-6 AS lon"]
+    crowd = spark.range(50_000).selectExpr(*lattice)
     found = density_clusters(crowd).groupBy("n_near", "kind", "cluster_lat", "cluster_lon").count()
     assert_rows(found, [(50_000, "core", 10.0, 0.0, 50_000)])

@@ -18,7 +18,8 @@ from wordfall.operators.common.ranking import top_per_group, with_row_numbers, w
 def skewed(spark):
     """Rows of which a third have one key and a sixth have none."""
     keys = ["hot"] * 100 + [None] * 50 + [f"k{i % 75}" for i in range(150)]
-    return lineage.materialize(table(spark, zip(keys, range(300), strict=True), "key string, i int"))
+    rows = [(key, i) for i, key in enumerate(keys)]
+    return lineage.materialize(table(spark, rows, "key string, i int"))
 
 
 @pytest.mark.usefixtures("tiny_limits")
@@ -34,7 +35,7 @@ class TestSkew:
     @pytest.mark.parametrize("max_hot_keys", [1, 100])
     def test_a_lookup_equals_a_plain_join(self, spark, skewed, how, max_hot_keys, monkeypatch):
         monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
-        lookup = table(spark, [("hot", 1), ("k3", 2), ("unused", 3), (None, 4)], "key string, v int")
+        lookup = table(spark, [("hot", 1), ("k3", 2), ("new", 3), (None, 4)], "key string, v int")
         assert_rows(skew.lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
     def test_a_salted_join_equals_a_plain_join(self, spark, skewed):
@@ -82,7 +83,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark):
 
     found = rows_of(connected_components(table(spark, edges, "a bigint, b bigint")))
     assert len(found) == len(near)
-    assert brute_force.groups_of(found) == brute_force.groups_of(brute_force.components(near).items())
+    expected = brute_force.components(near).items()
+    assert brute_force.groups_of(found) == brute_force.groups_of(expected)
 
 
 class TestSharedFolder:

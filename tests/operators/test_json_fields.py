@@ -23,7 +23,8 @@ FIELDS = {
     "objects": ('[{"a": 1}]', "[]", {"objects": "array<string>"}),
     "array_or_not": ("[1]", "1", {"array_or_not": "string"}),
     "object_or_not": ('{"a": {"b": 1}}', '"x"', {"object_or_not": "string"}),
-    "nested": ('{"a": {"b": 1}, "c": null}', "null", {"nested.a.b": "bigint", "nested.c": "string"}),
+    "deep": ('{"a": {"b": 1}, "c": null}', "null", {"deep.a.b": "bigint", "deep.c": "string"}),
+    "half\\ud800": ("1", "2", {"half?": "bigint"}),
     "hollow": ("{}", "null", {}),
 }
 

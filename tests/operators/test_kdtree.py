@@ -25,9 +25,9 @@ def test_nearest_finds_the_k_nearest_within_the_limit_and_their_ties(points, que
     query, point, _ = tree.nearest(queries, k, 1e-9, limit)
 
     distances = all_distances(queries, tree)
-    kth = np.sort(distances)[:, min(k, tree.size) - 1, None]
+    radius = (np.sort(distances)[:, min(k, tree.size) - 1, None] + 1e-9).clip(max=limit)
     assert np.array_equal(tree.points, points[:, tree.order])
-    assert as_pairs(query, point) == as_pairs(*np.nonzero(distances <= (kth + 1e-9).clip(max=limit)))
+    assert as_pairs(query, point) == as_pairs(*np.nonzero(distances <= radius))
 
 
 @settings(deadline=None, database=None)

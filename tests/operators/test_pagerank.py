@@ -16,4 +16,5 @@ def test_a_graph_with_a_hub_loops_and_dead_ends(spark):
 
 
 def test_words_without_bigrams_keep_equal_scores(spark):
-    assert_rows(word_pagerank(lines(spark, ["a", "b\nc", "d"]), steps=2), [(w, 0.25) for w in "abcd"])
+    scores = word_pagerank(lines(spark, ["a", "b\nc", "d"]), steps=2)
+    assert_rows(scores, [(word, 0.25) for word in "abcd"])

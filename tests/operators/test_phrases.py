@@ -33,3 +33,8 @@ def test_overlapping_occurrences_count(spark):
 def test_a_part_of_a_frequent_phrase_is_dropped_even_if_it_also_stands_alone(spark):
     texts = ["z a b c"] * 11 + ["y b c"] + ["b c"] * 20
     assert_rows(maximal_phrases(lines(spark, texts)), [("z a b c", 4, 11)])
+
+
+def test_a_control_character_does_not_split_the_occurrences_of_a_phrase(spark):
+    texts = ["a b c d", "a b c d e"] * 6 + ["a b c d\x01"]
+    assert_rows(maximal_phrases(lines(spark, texts)), [("a b c d", 4, 12)])

@@ -34,7 +34,8 @@ def test_heavy_bigrams_miss_none_and_stay_within_their_error(spark, texts):
 def test_vocabulary_sizes_are_within_five_percent(spark, texts):
     groups = {"large": texts[:7000], None: texts[7000:], "one word": ["a"], "wordless": [None, "?"]}
     rows = [(genre, text) for genre, members in groups.items() for text in members]
-    per_genre = sketches.vocabulary_sketches(table(spark, rows, "genre string, line string"), "genre")
+    corpus = table(spark, rows, "genre string, line string")
+    per_genre = sketches.vocabulary_sketches(corpus, "genre")
     sizes = rows_of(sketches.vocabulary_sizes(per_genre, "genre"))
 
     assert {row[:2] for row in sizes} == {(True, None), *((False, genre) for genre in groups)}

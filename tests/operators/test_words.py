@@ -49,9 +49,8 @@ def test_a_repeated_word_is_an_anagram_group_but_not_a_distinct_one(counts):
 
 def test_bigrams_cross_marks_but_not_line_ends(spark):
     texts = table(spark, [(7, "A . b\r\n\nc\rd e, f")], "id int, text string")
-    assert_rows(
-        bigrams.bigrams(texts, "text", ["id"]), [(7, 1, 1, "a b"), (7, 4, 1, "d e"), (7, 4, 2, "e f")]
-    )
+    expected = [(7, 1, 1, "a b"), (7, 4, 1, "d e"), (7, 4, 2, "e f")]
+    assert_rows(bigrams.bigrams(texts, "text", ["id"]), expected)
 
 
 def test_a_bigram_is_frequent_from_its_eleventh_occurrence(spark):

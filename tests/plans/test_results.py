@@ -40,7 +40,8 @@ def test_a_query_matches_its_sql(spark, data_dirs, name, tables):
 def test_results_do_not_depend_on_the_sessions_zone_or_ansi_mode(spark, data_dirs, name):
     foreign = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"}
     with settings(spark, foreign):
-        assert_matches_sql(QUERIES[name](spark, data_dirs["odd"]), STATEMENTS[name], data_dirs["odd"])
+        result = QUERIES[name](spark, data_dirs["odd"])
+        assert_matches_sql(result, STATEMENTS[name], data_dirs["odd"])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
@@ -82,9 +83,8 @@ class TestHeldOutAccuracy:
     def test_mass_imputation(self, spark, data_dirs):
         imputed = models.mass_imputation(spark, data_dirs["sf0.01"])
         constant = imputed.where("NOT held_out").agg(F.avg(F.log("mass"))).first()[0]
-        errors = [
-            F.sqrt(F.avg((F.log("mass") - guess) ** 2)) for guess in (F.log("predicted_mass"), constant)
-        ]
+        guesses = [F.log("predicted_mass"), constant]
+        errors = [F.sqrt(F.avg((F.log("mass") - guess) ** 2)) for guess in guesses]
         of_model, of_constant = imputed.where("held_out").agg(*errors).first()
         assert of_model <= 0.9 * of_constant
 

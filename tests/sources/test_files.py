@@ -17,7 +17,7 @@ def write(folder, contents):
 
 def test_lines_end_at_any_line_end_and_never_span_files(spark, tmp_path):
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
-    folder = write(tmp_path, {"a.txt": f"{mark}a\r\nb\r\rc", "b.txt": f"d \n{mark}e\n", "c.txt": ""})
+    folder = write(tmp_path, {"a": f"{mark}a\r\nb\r\rc", "b": f"d \n{mark}e\n", "c": ""})
     expected = [("a",), ("b",), ("",), ("c",), ("d ",), (f"{mark}e",)]
     assert_rows(read_lines(spark, folder).select("line"), expected)
 

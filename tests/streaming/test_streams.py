@@ -1,6 +1,7 @@
 """Every stream is stopped twice in mid-batch and must still end with the batch result."""
 
 import os
+import time
 from datetime import date
 from functools import partial
 
@@ -67,6 +68,17 @@ def test_a_stream_without_input_has_an_empty_table(spark, tmp_path):
     assert store.read("word_counts").columns == ["word", "n"]
 
 
+def test_a_file_counts_however_old_it_is(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, age_in_days in [("new.txt", 0), ("old.txt", 400)]:
+        (inbox / name).write_text("word")
+        os.utime(inbox / name, (time.time(), time.time() - age_in_days * 86_400))
+        store = Store(spark, str(tmp_path / "store"))
+        text.start_word_counts(stream_lines(spark, str(inbox)), store).awaitTermination()
+    assert_rows(store.read("word_counts"), [("word", 2)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     store, inbox = Store(spark, str(tmp_path / "store")), tmp_path / "inbox"
     inbox.mkdir()

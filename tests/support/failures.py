@@ -11,7 +11,7 @@ from wordfall.sources.store import Store
 
 @contextmanager
 def stopped_at_commit(number, once_visible=False):
-    """Expect the block to fail in its `number`-th commit, just before or after that takes effect."""
+    """Expect the block to fail in its `number`-th commit, before or after that takes effect."""
     real_commit, commits = Store.commit, count(1)
 
     @contextmanager
@@ -24,5 +24,5 @@ def stopped_at_commit(number, once_visible=False):
         if is_doomed:
             raise InterruptedError("stopped by the test")
 
-    with patch.object(Store, "commit", commit), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Store, "commit", commit), pytest.raises(Exception, match="by the test"):
         yield

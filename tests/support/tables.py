@@ -8,8 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.support.sessions import local_session
-from wordfall.sources.schemas import RECORD, TABLES, as_struct
+from wordfall.sources.schemas import RECORD, RECORD_FIELDS, TABLES, as_struct
 from wordfall.sources.tables import literal_table
 
 
@@ -34,7 +33,9 @@ def point(*coordinates, kind="Point"):
     return {"coordinates": list(coordinates), "type": kind}
 
 
-def record(id, lat=None, lon=None, geo=None, *, name="n", cls="L5", mass="1", fall="Found", year=None):
+def record(
+    id, lat=None, lon=None, geo=None, *, name="n", cls="L5", mass="1", fall="Found", year=None
+):
     return (id, name, cls, mass, fall, year, lat, lon, geo)
 
 
@@ -50,7 +51,6 @@ def write_tables(folder, rows_by_table):
 
 
 def write_table(path, name, rows):
-    local_session()
     schema = as_struct(TABLES[name])
     as_dicts = [dict(zip(schema.names, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(as_dicts, to_arrow_schema(schema)), path)
@@ -104,8 +104,7 @@ ODD_RECORDS = [
 
 
 def _as_json(rows):
-    names = [column.split()[0] for column in RECORD.split(", ")[:9]]
-    return json.dumps([dict(zip(names, row, strict=True)) for row in rows], indent=1)
+    return json.dumps([dict(zip(RECORD_FIELDS, row, strict=True)) for row in rows], indent=1)
 
 
 _ODD_FILES = [
@@ -144,9 +143,11 @@ _ODD_POSITIONS = [
     (8.7661, 50.8091),
 ]
 
+_ODD_GENRES = [None, "news", "News"]
+
 ODD_TABLES = {
     "corpus_lines": [
-        (i, i // 3, i % 3 + 1, [None, "news", "News"][i // 2 % 3], [day(1, 2, 23), None][i % 2], text)
+        (i, i // 3, i % 3 + 1, _ODD_GENRES[i // 2 % 3], None if i % 2 else day(1, 2, 23), text)
         for i, text in enumerate(ODD_TEXTS)
     ]
     + [(900, 90, 1, "wordless", day(2), None), (901, 90, 2, "wordless", day(2), "...")],

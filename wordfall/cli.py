@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from wordfall.operators.geo.points import sites
 from wordfall.plans.inputs import catalog
 from wordfall.plans.registry import QUERIES
 from wordfall.session import create_session
-from wordfall.sources.files import stream_lines
+from wordfall.sources.files import stream_deliveries, stream_lines
 from wordfall.sources.store import Store
 from wordfall.sources.tables import stream_table
 from wordfall.streaming import locations, records, text
@@ -24,18 +25,17 @@ FOLDER_JOBS = {
     "load-json": load_json_folder,
 }
 
-# For each table that a stream keeps: its job, and the input table whose Parquet files it reads.
-# None stands for plain text files.
+# For each table that a stream keeps: its job, and how it reads the folder of arriving files.
 STREAMS = {
-    "word_counts": (text.start_word_counts, None),
-    "anagram_groups": (text.start_anagram_groups, None),
-    "frequent_bigrams": (text.start_frequent_bigrams, "text_uploads"),
-    "daily_words": (text.start_daily_words, "corpus_lines"),
-    "deliveries": (records.start_record_ingest, "meteorite_files"),
-    "fall_mass": (records.start_fall_mass, "meteorite_updates"),
-    "alerts": (records.start_coordinate_alerts, "meteorite_updates"),
-    "closest_pairs": (locations.start_closest_pairs, "extra_locations"),
-    "matches": (locations.start_location_matches, "extra_locations"),
+    "word_counts": (text.start_word_counts, stream_lines),
+    "anagram_groups": (text.start_anagram_groups, stream_lines),
+    "frequent_bigrams": (text.start_frequent_bigrams, partial(stream_table, name="text_uploads")),
+    "daily_words": (text.start_daily_words, partial(stream_table, name="corpus_lines")),
+    "deliveries": (records.start_record_ingest, stream_deliveries),
+    "fall_mass": (records.start_fall_mass, partial(stream_table, name="meteorite_updates")),
+    "alerts": (records.start_coordinate_alerts, partial(stream_table, name="meteorite_updates")),
+    "closest_pairs": (locations.start_closest_pairs, partial(stream_table, name="extra_locations")),
+    "matches": (locations.start_location_matches, partial(stream_table, name="extra_locations")),
 }
 
 
@@ -94,11 +94,10 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    start, source = STREAMS[args.table]
-    stream = stream_table(spark, args.input, source) if source else stream_lines(spark, args.input)
+    start, read_stream = STREAMS[args.table]
     known = {"sites": sites(catalog(spark, args.catalog))} if args.catalog else {}
     store = Store(spark, args.output)
-    start(stream, store, args.every, **known).awaitTermination()
+    start(read_stream(spark, args.input), store, args.every, **known).awaitTermination()
     return store.read(args.table)
 
 

@@ -9,11 +9,11 @@ from wordfall.sources.files import read_lines, read_whole_files
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct `line` of the text files, with its occurrences `n` and the `n_files` with it."""
+    """Each distinct `line` of the text files, with its occurrences `n` in `n_files` files."""
     lines = read_lines(spark, folder).groupBy("line")
     return lines.agg(F.count("*").alias("n"), F.count_distinct("path").alias("n_files"))
 
 
 def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The leaves (path, data_type) of the schema of the JSON array files. Broken ones are ignored."""
+    """The leaves (path, data_type) of the merged schema of the valid JSON array files."""
     return infer_schema(valid_files(read_whole_files(spark, folder, with_empty=False)))

@@ -25,7 +25,8 @@ def run_text_report(spark: SparkSession, input_folder: str, output_folder: str)
     """Publish top words, longest words, mean word length, anagram groups and frequent bigrams.
 
     Each result is a table of its own in the store at `output_folder`. The five replace those of
-    any earlier run together. Returns them as written, as rows (section, item, n, avg_length, words).
+    any earlier run together. Returns them as written, combined into one table with the columns
+    (section, item, n, avg_length, words).
     """
     # One pass over the text serves all five results.
     lines = on_all_cores(read_lines(spark, input_folder).select("line"))

@@ -54,8 +54,9 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _with_totals_before(ranged: DataFrame, amounts: Sequence[Column]) -> DataFrame:
     """Add the sums of `amounts` over all earlier ranges. They take one row per partition."""
+    range_totals = ranged.groupBy(_RANGE).agg(F.array(*map(total, amounts))).collect()
     offsets, before = [], [0] * len(amounts)
-    for range_id, sums in sorted(ranged.groupBy(_RANGE).agg(F.array(*map(total, amounts))).collect()):
+    for range_id, sums in sorted(range_totals):
         offsets.append((range_id, before))
         before = [earlier + own for earlier, own in zip(before, sums, strict=True)]
     schema = f"{_RANGE} int, {_BEFORE} array<bigint>"

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from wordfall.sources.tables import literal_table
 
-# A key is hot if it has more rows than one task should handle.
-ROWS_PER_TASK = 1_000_000
+# A key is hot if it has more rows than one task should handle: one core's share of all rows,
+# within these bounds.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 # Any key after this many hotter ones holds too small a share to matter and is shuffled as usual.
 MAX_HOT_KEYS = 10_000
@@ -23,24 +25,27 @@ MAX_HOT_KEYS = 10_000
 SALT = "_salt"
 
 _KEY, _SLICES = "_key", "_slices"
-_PROBES_PER_TASK = 200
+_PROBES_PER_TASK = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> dict:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
+) -> dict[int, int]:
     """The hashes of the hot keys, each with an estimate of how many tasks its rows would fill."""
-    rows_per_task = rows_per_task or ROWS_PER_TASK
-    fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
-    tasks = F.count("*") / (fraction * rows_per_task)
-    hottest = (
-        rows.select(_hash_of(keys).alias(_KEY))
-        .sample(fraction, seed=0)
-        .groupBy(_KEY)
-        .agg(tasks.alias("tasks"))
-        .where("tasks > 1")
-        .orderBy(F.desc("tasks"))
-        .limit(MAX_HOT_KEYS)
+    least, most = rows_per_task or MIN_ROWS_PER_TASK, rows_per_task or MAX_ROWS_PER_TASK
+    fraction = min(1.0, _PROBES_PER_TASK / least)
+    largest = (
+        rows.sample(fraction, seed=0)
+        .rollup(_hash_of(keys).alias(_KEY))
+        .agg((F.count("*") / fraction).alias("n_rows"))
+        .where(F.col("n_rows") > least)
+        .orderBy(F.desc("n_rows"), _KEY)
+        .limit(MAX_HOT_KEYS + 1)
     )
-    return {key: math.ceil(tasks) for key, tasks in hottest.collect()}
+    sizes = dict(largest.collect())
+    share = sizes.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(share, least), most)
+    return {key: math.ceil(size / limit) for key, size in sizes.items() if size > limit}
 
 
 def lookup_join(
@@ -48,7 +53,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: dict | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """Join `rows` with a table that has at most one row per key. Either side may be huge.
 
@@ -64,7 +69,7 @@ def lookup_join(
     return rows.where(~is_hot).join(lookup, list(keys), how).unionByName(in_place)
 
 
-def salted(rows: DataFrame, keys: Sequence[str], hot: dict) -> DataFrame:
+def salted(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
     """Add a `SALT` that deals the rows of each hot key into task-sized slices.
 
     The salt is a hash of the row, so a retried task deals the same way. Exact copies share a
@@ -76,7 +81,7 @@ def salted(rows: DataFrame, keys: Sequence[str], hot: dict) -> DataFrame:
     return _with_slices(rows, keys, hot).select(*rows.columns, salt.alias(SALT))
 
 
-def replicated(rows: DataFrame, keys: Sequence[str], hot: dict) -> DataFrame:
+def replicated(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
     """Repeat each row once for every `SALT` that `salted` gives to its key."""
     if not hot:
         return rows.withColumn(SALT, F.lit(0))
@@ -105,7 +110,7 @@ def _hash_of(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], hot: dict) -> DataFrame:
+def _with_slices(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
     slices = literal_table(rows.sparkSession, hot.items(), f"{_KEY} bigint, {_SLICES} int")
     joined = rows.withColumn(_KEY, _hash_of(keys)).join(F.broadcast(slices), _KEY, "left")
     return joined.fillna(1, [_SLICES])

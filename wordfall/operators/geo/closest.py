@@ -39,11 +39,7 @@ def closest_pairs(points: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
 
     Ties go to the smaller ids, then names. Repeated rows give repeated pairs.
     """
-    # Any other row at a position is outranked k times by the same pair with an earlier row.
-    first_names = top_per_group(points.dropna(subset="id"), [*POSITION, "id"], ["name"], k)
-    id_rank = F.dense_rank().over(Window.partitionBy(*POSITION).orderBy("id"))
-    contenders = materialize(first_names.withColumn("id_rank", id_rank).where(f"id_rank <= {k + 1}"))
-
+    contenders = materialize(_first_at_each_position(points, k))
     earlier = suffixed(contenders, "1", POSITION)
     later = suffixed(contenders.where("id_rank > 1"), "2", POSITION)
     coincident = earlier.join(later, list(POSITION)).withColumn("distance", F.lit(0.0))
@@ -55,7 +51,7 @@ def closest_pairs(points: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
 
 def closest_sites(sites: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
     """The `k` closest pairs of different sites, closest first, with the columns of both."""
-    contenders = materialize(thin_poles(sites, k + 1).withColumns(cartesian()))
+    contenders = thin_poles(materialize(sites.withColumns(cartesian())), k + 1)
     return _first_site_pairs(grid.pairs_in_reach(contenders, _overall_reach(contenders, k)), k)
 
 
@@ -104,6 +100,17 @@ def _site_pair_order() -> list[Column | str]:
     return [ranked_distance(), "lat1", "lon1", "lat2", "lon2"]
 
 
+def _first_at_each_position(points: DataFrame, k: int) -> DataFrame:
+    """Per position, the first `k` rows of each of the k + 1 smallest ids, with the `id_rank`.
+
+    A pair with any other row is outranked by k pairs with these, which are just as far apart. So
+    nothing is lost, and a position shared by any number of records becomes a handful of rows.
+    """
+    first_names = top_per_group(points.dropna(subset="id"), [*POSITION, "id"], ["name"], k)
+    id_rank = F.dense_rank().over(Window.partitionBy(*POSITION).orderBy("id"))
+    return first_names.drop("pos").withColumn("id_rank", id_rank).where(F.col("id_rank") <= k + 1)
+
+
 def _first_point_pairs(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.where("id1 < id2").select(*_POINT_PAIR).orderBy(*_POINT_PAIR_ORDER).limit(k)
 
@@ -139,7 +146,7 @@ def _reaches(points: DataFrame, k: int, by: Sequence[str], unlike: str | None =
     if unlike:
         step = F.when(F.lead(unlike).over(along_curve) != F.col(unlike), step)
     # Where no pair starts, the step is the whole globe, so a group with few pairs keeps them all.
-    steps = salted(points, by, hot_keys(points, by)).select(
+    steps = salted(points, by, hot_keys(points, by, grid.POINTS_PER_TASK)).select(
         *by, F.nvl(step, F.lit(2 * EARTH_RADIUS_KM)).alias("step")
     )
     shortest = top_per_group(steps, by, ["step"], k)

@@ -93,8 +93,9 @@ def _chains_in_reach(tiling: Tiling, step: float) -> DataFrame:
 
     joins = touches.where("links").selectExpr("first_piece AS a", "piece AS b")
     merged = connected_components(joins).withColumnRenamed("node", "piece")
-    members = lookup_join(touches.where("piece = first_piece OR NOT links"), merged, ["piece"], "left")
-    return materialize(members.withColumn("chain", F.nvl("component", "piece")))
+    members = touches.where("piece = first_piece OR NOT links")
+    chained = lookup_join(members, merged, ["piece"], "left")
+    return materialize(chained.withColumn("chain", F.nvl("component", "piece")))
 
 
 def _count_near(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[tuple]:

@@ -1,4 +1,4 @@
-"""How finds are spread over the globe: per map cell, around stations, and relative to each other."""
+"""How finds are spread over the globe: per map cell, around stations, and in distance."""
 
 import math
 
@@ -33,7 +33,8 @@ def station_catchments(
     tallies = materialize(_site_tallies(records))
     in_reach = radius_join(tallies, usable_locations(stations, "station_id"), radius_km)
     caught = in_reach.groupBy(F.col("station_id2").alias("station_id")).agg(*_summed_tallies("1"))
-    return stations.select("station_id").join(caught, "station_id", "left").fillna(0, ["n", "n_fell"])
+    everyone = stations.select("station_id").join(caught, "station_id", "left")
+    return everyone.fillna(0, ["n", "n_fell"])
 
 
 def nearby_sites(locations: DataFrame, sites: DataFrame, radius_km: float = 1.0) -> DataFrame:

@@ -44,7 +44,7 @@ def pairs_within(sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
 
 
 def pairs_in_reach(sites: DataFrame, reach: Column, by: Sequence[str] = ()) -> DataFrame:
-    """`pairs_within` for materialized sites with x, y and z, per group `by` and its chord `reach`."""
+    """`pairs_within` for materialized sites with x, y and z, per group `by` and chord `reach`."""
     settled, reaching = in_own_cell(sites, reach, by), in_cells_reached(sites, reach, by)
     pairs = salted_join(settled, reaching, [*by, *CELL], POINTS_PER_TASK, both_large=True)
     return with_distance(pairs.where("lat1 < lat2 OR (lat1 = lat2 AND lon1 < lon2)"), reach)

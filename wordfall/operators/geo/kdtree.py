@@ -66,7 +66,7 @@ class KdTree:
             self._splits.append((axis, self.points[axis, self._bounds(depth + 1)[1::2]]))
         self.boxes = BoxTree(*self._node_boxes(self.depth))
         self._leaf_members, is_filler = self._members(self.depth)
-        self._leaf_points = np.where(is_filler, np.nan, self.points.take(self._leaf_members, axis=1))
+        self._leaf_points = np.where(is_filler, np.nan, self.points.take(self._leaf_members, 1))
 
     def leaf_of(self, queries: np.ndarray) -> np.ndarray:
         """The leaf whose side of every split each query is on."""
@@ -123,7 +123,8 @@ class KdTree:
 
         def enter(depth, query, node, near, far):
             bounds, entered = self._bounds(depth), near <= radius
-            alike = np.flatnonzero(entered & (changes[bounds[:-1]] == changes[bounds[1:] - 1])[node])
+            has_one_label = changes[bounds[node]] == changes[bounds[node + 1] - 1]
+            alike = np.flatnonzero(entered & has_one_label)
             query, first = query[alike], bounds[node[alike]]
             meeting = query * self.size + labels[first]
             met.append(meeting[_norm(self.points[:, first] - queries[:, query]) <= radius])
@@ -155,9 +156,12 @@ class KdTree:
 
     def _node_boxes(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         starts = self._bounds(depth)[:-1]
-        return tuple(edge.reduceat(self.points, starts, axis=1) for edge in (np.minimum, np.maximum))
+        return tuple(edge.reduceat(self.points, starts, 1) for edge in (np.minimum, np.maximum))
 
-    def _leaf_distances(self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    def _leaf_distances(
+        self, queries: np.ndarray, query: np.ndarray, leaf: np.ndarray
+    ) -> np.ndarray:
+        """A row of distances for each (query, leaf). Fillers are NaN."""
         return _norm(self._leaf_points.take(leaf, axis=1) - queries.take(query, axis=1)[:, :, None])
 
     def _scan(

@@ -29,11 +29,11 @@ BROADCAST_TARGETS = 2000
 
 
 def nearest_other_sites(sites: DataFrame) -> DataFrame:
-    """Each site with its nearest other site (near_lat, near_lon), or nulls if it is the only one."""
+    """Each site with its nearest other site (near_lat, near_lon), or nulls if there is none."""
     sites = materialize(sites.select(*POSITION))
     is_self = F.expr("lat1 = lat2 AND lon1 = lon2")
     order = [is_self, ranked_distance(), "lat2", "lon2"]
-    best = top_per_group(candidates(sites, thin_poles(sites, 2), 2), ["lat1", "lon1"], order, 1)
+    best = top_per_group(_candidates(sites, thin_poles(sites, 2), 2), ["lat1", "lon1"], order, 1)
     return best.select(
         F.col("lat1").alias("lat"),
         F.col("lon1").alias("lon"),
@@ -48,7 +48,7 @@ def nearest_sites(queries: DataFrame, key: str, sites: DataFrame, k: int = 3) ->
 
     Ties go to the smaller site.
     """
-    found = candidates(queries, thin_poles(sites, k), k).dropna(subset="distance")
+    found = _candidates(queries, thin_poles(materialize(sites), k), k).dropna(subset="distance")
     best = top_per_group(found, [f"{key}1"], [ranked_distance(), "lat2", "lon2"], k)
     return best.selectExpr(f"{key}1 AS {key}", "pos", "lat2 AS lat", "lon2 AS lon", "distance")
 
@@ -58,22 +58,22 @@ def assign_to_nearest(sites: DataFrame, targets: DataFrame, key: str) -> DataFra
 
     Ties go to the smaller key. Both columns are null if there are no targets.
     """
-    spots = targets.groupBy(*POSITION).agg(F.min(key).alias(key))
-    found = candidates(sites, spots, 1)
+    spots = materialize(targets.groupBy(*POSITION).agg(F.min(key).alias(key)))
+    found = _candidates(sites, spots, 1)
     best = top_per_group(found, ["lat1", "lon1"], [ranked_distance(), f"{key}2"], 1)
     return best.selectExpr(
         *(f"{name}1 AS {name}" for name in sites.columns), f"{key}2 AS {key}", "distance"
     )
 
 
-def candidates(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Each query with its `k` nearest targets and any that tie with them, and their `distance`.
+def _candidates(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Each query with its `k` nearest materialized targets, any ties, and their `distance`.
 
     The columns of the two sides end in 1 and 2. A few further targets may be listed too, so rank
     the result. If there are no targets, each query is listed once, with nulls.
     """
     queries = suffixed(queries.withColumns(cartesian()), "1", AXES)
-    targets = materialize(suffixed(targets.withColumns(cartesian()), "2", AXES))
+    targets = suffixed(targets.withColumns(cartesian()), "2", AXES)
     n_targets = targets.count()
     found = targets.drop(*AXES).schema
     search = partial(_find_nearest, k, found.names)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.records import flat_position
 from wordfall.functions.sphere import is_usable, register_haversine
-from wordfall.operators.common.lineage import with_costly_columns
+from wordfall.operators.common.lineage import materialize, with_costly_columns
 from wordfall.operators.common.ranking import top_per_group
 
 POSITION = ("lat", "lon")
@@ -51,14 +51,16 @@ def sites(records: DataFrame, by: Sequence[str] = (), **figures: Column) -> Data
 
 
 def thin_poles(sites: DataFrame, keep: int, by: Sequence[str] = ()) -> DataFrame:
-    """Keep only the `keep` smallest longitudes at each pole, and all other sites.
+    """Of materialized sites at a pole, keep only the `keep` with the smallest longitudes.
 
-    Sites at a pole are one point under many names. They tie in every distance, and ties go to the
-    smaller longitude, so the later ones cannot enter a ranking that has fewer than `keep` places.
+    They are one point under many names. They tie in every distance, and ties go to the smaller
+    longitude, so the others cannot enter a ranking that involves at most `keep` of them.
     """
     at_pole = F.abs("lat") == 90
+    if sites.where(at_pole).count() <= keep:
+        return sites
     first = top_per_group(sites.where(at_pole), [*by, "lat"], ["lon"], keep).drop("pos")
-    return sites.where(~at_pole).unionByName(first)
+    return materialize(sites.where(~at_pole).unionByName(first))
 
 
 def suffixed(rows: DataFrame, suffix: str, but: Sequence[str] = ()) -> DataFrame:

@@ -95,9 +95,8 @@ def _move_centres(assigned: DataFrame, centres: np.ndarray, min_gain: float) ->
 def _describe(assigned: DataFrame, centres: np.ndarray) -> DataFrame:
     x, y, z = centres.T
     lat, lon = np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))
-    located = assigned.select(
-        *POSITION, "region", _of_region(lat).alias("centre_lat"), _of_region(lon).alias("centre_lon")
-    )
+    centre = {"centre_lat": _of_region(lat), "centre_lon": _of_region(lon)}
+    located = assigned.select(*POSITION, "region").withColumns(centre)
     return located.withColumn("distance", haversine_km("lat", "lon", "centre_lat", "centre_lon"))
 
 

@@ -23,7 +23,9 @@ def frequent_terms(corpus: DataFrame, one_in: int = 100_000, min_count: int = 5)
     return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
-def with_term(rows: DataFrame, terms: list[str], word: str = "word", term: str = "term") -> DataFrame:
+def with_term(
+    rows: DataFrame, terms: list[str], word: str = "word", term: str = "term"
+) -> DataFrame:
     """Add the index of the column `word` in `terms` as `term`, null for any other word."""
     index = literal_table(rows.sparkSession, enumerate(terms), f"{term} int, {word} string")
     return rows.join(F.broadcast(index), word, "left")

@@ -49,9 +49,10 @@ def discover_topics(
         shares = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(shares)
 
     mixes = files.select("file_id", F.posexplode(shares).alias("topic", "share"))
+    schema = "topic bigint, leading_words string"
     return Topics(
-        literal_table(corpus.sparkSession, enumerate(leading), "topic bigint, leading_words string"),
-        mixes.withColumn("topic", F.col("topic").cast("bigint")),
+        words=literal_table(corpus.sparkSession, enumerate(leading), schema),
+        mixes=mixes.withColumn("topic", F.col("topic").cast("bigint")),
     )
 
 

@@ -34,7 +34,7 @@ VECTORS_PER_BLOCK = 4000
 def word_vectors(
     corpus: DataFrame, dimensions: int = 50, window: int = 2, n_contexts: int = 1000
 ) -> DataFrame:
-    """A `vector` of length 1 for each frequent `word`; all zeros if it never stands near another."""
+    """A `vector` of length 1 for each frequent `word`; all zeros if it has no neighbours."""
     spark, terms = corpus.sparkSession, frequent_terms(corpus)
     n_contexts = max(1, min(n_contexts, len(terms)))
     counts = materialize(_context_counts(corpus, terms, window, n_contexts))
@@ -50,7 +50,7 @@ def word_vectors(
     rows = materialize(words.join(entries, "term", "left").repartition(GRAM_PARTS, "term"))
 
     parts = rows.mapInArrow(partial(_gram_part, chance), "gram binary").collect()
-    gram = sum(np.frombuffer(part.gram) for part in parts) if parts else np.zeros(n_contexts**2)
+    gram = sum((np.frombuffer(part.gram) for part in parts), np.zeros(n_contexts**2))
     _, eigenvectors = np.linalg.eigh(gram.reshape(n_contexts, n_contexts))
     basis = eigenvectors[:, ::-1][:, :dimensions].copy()
     return rows.mapInArrow(partial(_project, chance, basis), "word string, vector array<float>")
@@ -119,7 +119,8 @@ def _most_similar(k: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
     rows = best = np.empty(0, int)
     similarity, n_best = np.empty((0, 0)), min(k + 1, offered.num_rows)
     if asking.num_rows and offered.num_rows:
-        similarity = np.stack(asking["vector"].to_numpy()) @ np.stack(offered["vector"].to_numpy()).T
+        one, other = (np.stack(side["vector"].to_numpy()) for side in (asking, offered))
+        similarity = one @ other.T
         rows = np.repeat(np.arange(asking.num_rows), n_best)
         best = similarity.argpartition(-n_best)[:, -n_best:].ravel()
     return pa.table(

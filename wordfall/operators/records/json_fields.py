@@ -5,7 +5,8 @@ tallies. Spark's own inference gives no counts, takes "" for null and lets broke
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -103,24 +104,27 @@ def _paths_below(leaves: DataFrame) -> DataFrame:
 
 
 def _tally_files(contents: pd.Series) -> pd.Series:
-    return contents.map(_tally_file)
-
-
-def _tally_file(content: str) -> list[dict]:
-    tally = Counter()
-    containers = [((), 0, record) for record in json.loads(content)]
-    while containers:
-        path, depth, container = containers.pop()
-        if isinstance(container, dict):
-            values = [((*path, name), 0, value) for name, value in container.items()]
-        else:
-            values = [(path, depth + 1, item) for item in container or [None]]
-        for path, depth, value in values:
-            kind = _KINDS[type(value)]
-            tally[path, depth, kind] += 1
-            if kind == "array" or (kind == "object" and depth == 0):
-                containers.append((path, depth, value))
-    return [
-        {"path": list(path), "depth": depth, "kind": kind, "n": n}
-        for (path, depth, kind), n in tally.items()
-    ]
+    return contents.map(lambda content: list(_tally(json.loads(content))))
+
+
+def _tally(records: list[dict]) -> Iterator[dict]:
+    pending = _fields_of(records, [])
+    while pending:
+        path, depth, values = pending.pop()
+        kinds = Counter(map(type, values))
+        for kind, n in kinds.items():
+            yield {"path": path, "depth": depth, "kind": _KINDS[kind], "n": n}
+        if list in kinds:
+            items = [item for value in values if isinstance(value, list) for item in value]
+            pending.append((path, depth + 1, items or [None]))
+        if dict in kinds and depth == 0:
+            pending += _fields_of([value for value in values if isinstance(value, dict)], path)
+
+
+def _fields_of(objects: list[dict], path: list[str]) -> list[tuple[list[str], int, list]]:
+    fields = defaultdict(list)
+    for members in objects:
+        for name, value in members.items():
+            fields[name].append(value)
+    # A JSON escape can spell half a surrogate pair, which is not valid in a Spark string.
+    return [([*path, name.encode(errors="replace").decode()], 0, fields[name]) for name in fields]

@@ -18,6 +18,8 @@ STEPS_PER_CHECKPOINT = 5
 # Words are numbered from 0, so this is free for the extra node.
 _EVERY_WORD = -1
 
+_STATE = "node bigint, held double"
+
 
 def word_pagerank(
     texts: DataFrame, text: str = "line", steps: int = 20, damping: float = 0.85
@@ -35,8 +37,8 @@ def word_pagerank(
     )
     equal_share = 1 / max(words.count(), 1)
     edges = _weighted_edges(counts.dropna(), words, damping, equal_share)
-    start = literal_table(texts.sparkSession, [(_EVERY_WORD, equal_share)], "node long, held double")
-    state = _propagate(edges, start, steps)
+    start = [(_EVERY_WORD, equal_share)]
+    state = _propagate(edges, literal_table(texts.sparkSession, start, _STATE), steps)
 
     common = state.where(F.col("node") == _EVERY_WORD).select("held").scalar()
     return words.join(state, "node", "left").select(
@@ -70,9 +72,10 @@ def _propagate(edges: DataFrame, state: DataFrame, steps: int) -> DataFrame:
     """
     hubs = hot_keys(edges, ["node"])
     keys = ["node", SALT] if hubs else ["node"]
-    edges = salted(edges, ["node"], hubs).repartition(*keys).sortWithinPartitions("target").persist()
+    edges = salted(edges, ["node"], hubs).repartition(*keys).sortWithinPartitions("target")
     try:
-        edges.count()
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        edges.persist().count()
         for step in range(1, steps + 1):
             senders = replicated(state, ["node"], hubs).hint("shuffle_hash")
             state = (

@@ -32,8 +32,8 @@ def maximal_phrases(
     A phrase is frequent if it occurs more than `more_than` times, overlaps included. Returns
     (phrase, n_words, n).
     """
-    numbered = line_words(texts, text).select(F.monotonically_increasing_id().alias("line"), "words")
-    lines = materialize(numbered).where(F.size("words") > 1)
+    line = F.monotonically_increasing_id().alias("line")
+    lines = materialize(line_words(texts, text).select(line, "words")).where(F.size("words") > 1)
     places = lines.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
     counted = materialize(_frequent_short_phrases(places, more_than))
 
@@ -114,7 +114,9 @@ def _longest_frequent_phrases(contexts: DataFrame, more_than: int) -> DataFrame:
     counted = contexts.groupBy("context", "before").agg(F.count("*").alias("n"))
     copy = F.explode(F.sequence(F.lit(0), F.least(F.col("n") - 1, F.lit(more_than))))
     copies = counted.withColumn("copy", copy).withColumn("n", F.expr("if(copy = 0, n, 0)"))
-    ordered = with_row_numbers(copies, ["context", "before"], "row")
+    # With the closing space, "a b" sorts next to "a b c" even if a word holds a control character.
+    ordered = with_row_numbers(copies, [F.concat("context", F.lit(" ")), "before"], "row")
+
     in_order = Window.partitionBy("block").orderBy("row")
     words, phrase = F.split("context", " "), F.col("phrase")
     longer = F.concat(phrase, F.lit(" "))

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordfall.jobs.merges import merge_locations
-from wordfall.operators.geo import (
-    closest,
-    clusters,
-    density,
-    distance_tables,
-    grid,
-    locations,
-    nearest,
-    regions,
-)
+from wordfall.operators.geo import closest, clusters, density, grid, nearest, regions
+from wordfall.operators.geo import distance_tables as distances
+from wordfall.operators.geo import locations as location_tables
 from wordfall.operators.geo import points as point_tables
 from wordfall.operators.geo.points import sites, usable, usable_locations
 from wordfall.plans import sql
@@ -28,23 +21,29 @@ def points(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFram
     return point_tables.points(catalog(spark, data_dir), strict)
 
 
-_CATALOG_LOCATIONS = f"""
+LOCATIONS_SQL = f"""
     SELECT geolocation.type AS type, geo_lon AS longitude, geo_lat AS latitude
     FROM {sql.typed()} WHERE geo_lon IS NOT NULL AND geo_lat IS NOT NULL"""
 
+
+def locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested positions of the records, as typed locations."""
+    return location_tables.record_locations(catalog(spark, data_dir))
+
+
 APPEND_LOCATIONS_SQL = f"""
-    {_CATALOG_LOCATIONS} UNION ALL VALUES {", ".join(map(str, locations.LANDMARKS))}"""
+    {LOCATIONS_SQL} UNION ALL VALUES {", ".join(map(str, location_tables.LANDMARKS))}"""
 
 
 def append_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed locations of the records, plus three given points."""
-    return locations.append_locations(catalog(spark, data_dir))
+    return location_tables.append_locations(catalog(spark, data_dir))
 
 
 LOCATIONS_MERGE_SQL = f"""
     SELECT type, longitude, latitude,
            count(*) - count(location_id) AS n_catalog, count(location_id) AS n_extra
-    FROM ({_CATALOG_LOCATIONS} UNION ALL BY NAME SELECT * FROM extra_locations) GROUP BY ALL"""
+    FROM ({LOCATIONS_SQL} UNION ALL BY NAME SELECT * FROM extra_locations) GROUP BY ALL"""
 
 
 def locations_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +59,7 @@ SQL_DISTANCE_SQL = f"""
 
 def sql_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's distance to the first landmark, through a function that SQL calls by name."""
-    _, lon, lat = locations.LANDMARKS[0]
+    _, lon, lat = location_tables.LANDMARKS[0]
     return point_tables.distances_to(catalog(spark, data_dir), lat, lon)
 
 
@@ -76,7 +75,7 @@ def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = read_table(spark, data_dir, "stations").selectExpr(
         "station_id AS id", "name", "latitude AS lat", "longitude AS lon"
     )
-    table = distance_tables.pair_distances(stations)
+    table = distances.pair_distances(stations)
     return table.select("id1", "name1", "id2", "name2", "distance")
 
 
@@ -87,7 +86,7 @@ NAMESAKE_DISTANCES_SQL = f"""
 
 def namesake_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distances between records of one name, to tell double entries from different finds."""
-    table = distance_tables.pair_distances(usable(points(spark, data_dir)), block_by=["name"])
+    table = distances.pair_distances(usable(points(spark, data_dir)), block_by=["name"])
     return table.select("name", "id1", "id2", "distance")
 
 
@@ -154,7 +153,7 @@ def nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_FINDS_SQL = f"""
     SELECT location_id,
-           row_number() OVER (PARTITION BY location_id ORDER BY round(distance, 9), lat, lon) AS pos,
+           rank() OVER (PARTITION BY location_id ORDER BY round(distance, 9), lat, lon) AS pos,
            lat, lon, distance
     FROM (
         SELECT location_id, b.lat, b.lon, {sql.distance()} AS distance

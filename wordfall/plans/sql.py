@@ -24,7 +24,8 @@ def placed_words(table: str = "corpus_lines", key: str = "line_id", text: str =
         FROM (
             SELECT {key}, line_no, {words("one_line")} AS w
             FROM (
-                SELECT {key}, generate_subscripts({lines}, 1) AS line_no, unnest({lines}) AS one_line
+                SELECT {key}, generate_subscripts({lines}, 1) AS line_no,
+                       unnest({lines}) AS one_line
                 FROM {table})))"""
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordfall.sources.tables import literal_table
+from wordfall.sources.tables import FILES_PER_BATCH, file_stream, literal_table
 
 # The number that a file name ends in, as in "finds-2024-02-21-440.json" or "440.json".
-TRAILING_NUMBER = r"((?:(?<=/)-)?\d+)\.[^/\d]*$"
+_TRAILING_NUMBER = r"((?:(?<=/)-)?\d+)\.[^/\d]*$"
 
 _PATH = "_metadata.file_path AS path"
 
@@ -20,10 +20,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).selectExpr(_PATH, "value AS line")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the text files that arrive in a folder, as a stream with the column `line`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).withColumnRenamed("value", "line")
+    return file_stream(spark, files_per_batch).text(folder).toDF("line")
 
 
 def read_whole_files(spark: SparkSession, folder: str, with_empty: bool = True) -> DataFrame:
@@ -39,15 +40,17 @@ def read_whole_files(spark: SparkSession, folder: str, with_empty: bool = True)
     return files.unionByName(empty.withColumn("content", F.lit("")))
 
 
-def read_deliveries(
-    spark: SparkSession, folder: str, id_pattern: str = TRAILING_NUMBER
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (delivery_id, content) per file. The id is the number that its name ends in."""
+    return _as_deliveries(read_whole_files(spark, folder))
+
+
+def stream_deliveries(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """One row (delivery_id, content) per file, with the id that `id_pattern` finds in its path."""
-    delivery_id = F.coalesce(
-        F.regexp_extract("path", id_pattern, 1).try_cast("bigint"),
-        F.raise_error(F.format_string("No delivery id in the file name: %s", "path")),
-    )
-    return read_whole_files(spark, folder).select(delivery_id.alias("delivery_id"), "content")
+    """`read_deliveries` as a stream. A stream does not notice files of zero bytes."""
+    files = file_stream(spark, files_per_batch).text(folder, wholetext=True)
+    return _as_deliveries(files.selectExpr(_PATH, "value AS content"))
 
 
 def read_json(
@@ -59,3 +62,11 @@ def read_json(
     Spark infers one in an extra pass over the files.
     """
     return spark.read.json(path, schema, multiLine=multiline, mode="FAILFAST")
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    delivery_id = F.coalesce(
+        F.regexp_extract("path", _TRAILING_NUMBER, 1).try_cast("bigint"),
+        F.raise_error(F.format_string("No delivery id in the file name: %s", "path")),
+    )
+    return files.select(delivery_id.alias("delivery_id"), "content")

@@ -24,6 +24,7 @@ from wordfall.sources.tables import literal_table
 # How many upserts a table collects before they are folded into one folder.
 UPSERTS_PER_COMPACTION = 16
 
+_MANIFESTS = "_manifests"
 _VERSION = "_version"
 
 
@@ -36,10 +37,9 @@ class Store:
         self._files = _Files(spark, self.folder)
         self._manifest = {"version": 0, "notes": {}, "tables": {}}
         self._draft = None
-        self._own_parts = set()
-        manifests = [name for name in self._files.names("_manifests") if name.endswith(".json")]
-        if manifests:
-            self._manifest = json.loads(self._files.read(f"_manifests/{max(manifests)}"))
+        self._written = set()
+        if latest := self._latest_manifest():
+            self._manifest = json.loads(self._files.read(latest))
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -76,12 +76,15 @@ class Store:
             yield
         finally:
             self._draft = None
-        self._files.add(f"_manifests/{draft['version']:010d}.json", json.dumps(draft))
+        if self._latest_manifest() >= _name_of(draft):
+            raise RuntimeError(f"Another job has committed to {self.folder} in the meantime")
+        self._files.add(_name_of(draft), json.dumps(draft))
+        self._written.add(_name_of(draft))
         self._manifest = draft
         # Only this object's own writes are tidied away, one commit late for the sake of readers.
-        for part in self._own_parts - _parts_of(previous) - _parts_of(draft):
-            self._files.remove(part)
-            self._own_parts.remove(part)
+        for superseded in self._written - _files_of(previous) - _files_of(draft):
+            self._files.remove(superseded)
+            self._written.remove(superseded)
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Create a table without rows, unless it exists."""
@@ -118,7 +121,7 @@ class Store:
         tables, schema = self._tables(), rows.schema.jsonValue()
         part = f"{name}/{self._draft['version']:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{part}")
-        self._own_parts.add(part)
+        self._written.add(part)
         tables[name] = {"schema": schema, "keys": list(keys), "parts": [*kept, part]}
         return self._scan(schema, [part])
 
@@ -129,6 +132,10 @@ class Store:
         paths = [f"{self.folder}/{part}" for part in parts]
         return self.spark.read.schema(struct).parquet(*paths)
 
+    def _latest_manifest(self) -> str:
+        names = [name for name in self._files.names(_MANIFESTS) if name.endswith(".json")]
+        return f"{_MANIFESTS}/{max(names)}" if names else ""
+
     def _table(self, name: str) -> dict:
         if name not in self:
             raise KeyError(f"{self.folder} has no committed table named {name!r}")
@@ -143,8 +150,13 @@ class Store:
         return self._tables().get(name, {}).get("parts", [])
 
 
-def _parts_of(manifest: dict) -> set[str]:
-    return {part for table in manifest["tables"].values() for part in table["parts"]}
+def _name_of(manifest: dict) -> str:
+    return f"{_MANIFESTS}/{manifest['version']:010d}.json"
+
+
+def _files_of(manifest: dict) -> set[str]:
+    parts = {part for table in manifest["tables"].values() for part in table["parts"]}
+    return {_name_of(manifest), *parts}
 
 
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -181,8 +193,8 @@ class _Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._path(name)) or not self._fs.rename(pending, self._path(name)):
-            raise RuntimeError(f"Another job has committed to {self._folder} in the meantime")
+        if not self._fs.rename(pending, self._path(name)):
+            raise OSError(f"Could not create {self._folder}/{name}")
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._path(name), True)

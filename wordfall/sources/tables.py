@@ -5,10 +5,13 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wordfall.sources.schemas import TABLES, as_struct
 
+FILES_PER_BATCH = 1000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `data_dir/name.parquet`, a file or a folder, under its declared schema."""
@@ -16,11 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the schema of table `name`."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(folder)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip those last changed a week ago."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

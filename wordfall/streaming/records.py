@@ -38,8 +38,9 @@ def start_fall_mass(changes: DataFrame, store: Store, every: str | None = None)
     def write(batch: DataFrame) -> None:
         changed = store.upsert("current_changes", batch, ["id"])
         replaced = store.read("current_changes").join(changed, "id", "left_semi")
-        tallies = update_tallies(store.read("tallies"), live_records(changed), live_records(replaced))
-        store.replace("fall_mass", fall_mass(store.replace("tallies", tallies)))
+        added, removed = live_records(changed), live_records(replaced)
+        tallies = store.replace("tallies", update_tallies(store.read("tallies"), added, removed))
+        store.replace("fall_mass", fall_mass(tallies))
 
     needed = ["id", "update_id", "changed_at", "op", "fall", number("mass").alias("mass")]
     latest = latest_changes(changes.select(*needed))
