@@ -24,8 +24,8 @@ def skewed(spark):
 
 @pytest.mark.usefixtures("tiny_limits")
 class TestSkew:
-    def test_hot_keys_get_as_many_slices_as_they_fill_tasks(self, skewed):
-        assert sorted(skew.hot_keys(skewed, ["key"]).values()) == [5, 10]
+    def test_hot_keys_get_enough_slices_for_the_tasks_they_fill(self, skewed):
+        assert sorted(skew.hot_keys(skewed, ["key"]).values()) == [8, 16]
 
     def test_no_slice_is_much_larger_than_a_task(self, skewed):
         dealt = skew.salted(skewed, ["key"], skew.hot_keys(skewed, ["key"]))
@@ -44,6 +44,13 @@ class TestSkew:
         assert_rows(joined, skewed.join(partners, "key"))
 
 
+def test_a_key_with_a_third_of_the_rows_is_split_at_the_default_limits(spark):
+    rows = spark.range(300_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id % 1000)"))
+    slices = skew.salted(rows, ["key"], skew.hot_keys(rows, ["key"])).groupBy("key", skew.SALT)
+    fair_share = 300_000 / spark.sparkContext.defaultParallelism
+    assert slices.count().agg(F.max("count")).first()[0] <= fair_share
+
+
 def test_top_per_group_cuts_groups_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], [F.desc("i")], 2)
     assert_rows(

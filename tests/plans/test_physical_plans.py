@@ -19,6 +19,7 @@ def explained(rows):
     return printed.getvalue()
 
 
+@pytest.mark.usefixtures("any_limits")
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_cross_join_row_wise_python_or_global_window(spark, data_dirs, name, monkeypatch):
     plans, checkpoint = [], DataFrame.checkpoint
@@ -28,7 +29,7 @@ def test_no_cross_join_row_wise_python_or_global_window(spark, data_dirs, name,
         return checkpoint(rows)
 
     monkeypatch.setattr(DataFrame, "checkpoint", explain_and_checkpoint)
-    plans.append(explained(QUERIES[name](spark, data_dirs["sf0.001"])))
+    plans.append(explained(QUERIES[name](spark, data_dirs["odd"])))
     for plan in plans:
         assert not [operator for operator in UNSCALABLE if operator in plan]
         assert not UNPARTITIONED_WINDOW.search(plan)

@@ -4,7 +4,7 @@ Each job builds its table from the base data on its first run and never reads th
 merge and the record of it are one commit, so a job can be repeated or restarted at any point.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,10 +67,11 @@ def merge_locations(store: Store, records: DataFrame, entries: DataFrame) -> Dat
             store.declare("merged_entries", entries.select("location_id").schema)
 
     unseen = entries.join(store.read("merged_entries"), "location_id", "left_anti")
-    added = as_locations(unseen).selectExpr("*", "0L AS n_catalog", "1L AS n_extra")
-    with store.commit():
-        store.replace("locations", _add_up(store.read("locations"), added, list(LOCATION_KEY)))
-        store.append("merged_entries", unseen.select("location_id"))
+    if not unseen.isEmpty():
+        added = as_locations(unseen).selectExpr("*", "0L AS n_catalog", "1L AS n_extra")
+        with store.commit():
+            store.replace("locations", _add_up(store.read("locations"), added, LOCATION_KEY))
+            store.append("merged_entries", unseen.select("location_id"))
     return store.read("locations")
 
 
@@ -89,6 +90,6 @@ def _unmerged_months(store: Store, feed: DataFrame, key: str) -> Iterator[tuple[
             yield {note: digest}, feed.where(in_month)
 
 
-def _add_up(stored: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+def _add_up(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
     return stored.unionByName(added).groupBy(*keys).agg(*sums)

@@ -7,13 +7,12 @@ first argument more than once, so it should be a table or a materialized result.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.sources.tables import literal_table
-
 # A key is hot if it has more rows than one task should handle: one core's share of all rows,
 # within these bounds.
 MIN_ROWS_PER_TASK = 10_000
@@ -24,28 +23,29 @@ MAX_HOT_KEYS = 10_000
 
 SALT = "_salt"
 
-_KEY, _SLICES = "_key", "_slices"
+# The hash of each hot key, and into how many slices its rows are to be dealt.
+HotKeys = dict[int, int]
+
 _PROBES_PER_TASK = 100
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
-) -> dict[int, int]:
-    """The hashes of the hot keys, each with an estimate of how many tasks its rows would fill."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> HotKeys:
+    """Estimate which keys have too many rows for one task, or more than a given `rows_per_task`."""
     least, most = rows_per_task or MIN_ROWS_PER_TASK, rows_per_task or MAX_ROWS_PER_TASK
     fraction = min(1.0, _PROBES_PER_TASK / least)
     largest = (
-        rows.sample(fraction, seed=0)
-        .rollup(_hash_of(keys).alias(_KEY))
-        .agg((F.count("*") / fraction).alias("n_rows"))
-        .where(F.col("n_rows") > least)
-        .orderBy(F.desc("n_rows"), _KEY)
+        rows.select(F.xxhash64(*keys).alias("key"))
+        .sample(fraction, seed=0)
+        .rollup("key")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > least)
+        .orderBy(F.desc("size"), "key")
         .limit(MAX_HOT_KEYS + 1)
     )
     sizes = dict(largest.collect())
-    share = sizes.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
-    limit = min(max(share, least), most)
-    return {key: math.ceil(size / limit) for key, size in sizes.items() if size > limit}
+    fair_share = sizes.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(fair_share, least), most)
+    return {key: 2 ** math.ceil(math.log2(n / limit)) for key, n in sizes.items() if n > limit}
 
 
 def lookup_join(
@@ -53,7 +53,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: dict[int, int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` with a table that has at most one row per key. Either side may be huge.
 
@@ -64,31 +64,11 @@ def lookup_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot = _hash_of(keys).isin(list(hot))
+    is_hot = _hash_in(keys, hot)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
     return rows.where(~is_hot).join(lookup, list(keys), how).unionByName(in_place)
 
 
-def salted(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    """Add a `SALT` that deals the rows of each hot key into task-sized slices.
-
-    The salt is a hash of the row, so a retried task deals the same way. Exact copies share a
-    slice: collapse them first.
-    """
-    if not hot:
-        return rows.withColumn(SALT, F.lit(0))
-    salt = F.pmod(F.xxhash64(F.lit(SALT), *rows.columns), F.col(_SLICES)).cast("int")
-    return _with_slices(rows, keys, hot).select(*rows.columns, salt.alias(SALT))
-
-
-def replicated(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    """Repeat each row once for every `SALT` that `salted` gives to its key."""
-    if not hot:
-        return rows.withColumn(SALT, F.lit(0))
-    salts = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
-    return _with_slices(rows, keys, hot).select(*rows.columns, salts.alias(SALT))
-
-
 def salted_join(
     rows: DataFrame,
     partners: DataFrame,
@@ -106,11 +86,30 @@ def salted_join(
     return rows.join(partners.hint("merge") if both_large else partners, list(keys)).drop(SALT)
 
 
-def _hash_of(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
+def salted(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add a `SALT` that deals the rows of each hot key into its slices.
+
+    The salt is a hash of the row, so a retried task deals the same way. Exact copies share a
+    slice: collapse them first.
+    """
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(F.lit(SALT), "*"), _slices(keys, hot)))
+
+
+def replicated(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Repeat each row once for every `SALT` that `salted` gives to its key."""
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), _slices(keys, hot) - 1)))
+
+
+def _slices(keys: Sequence[str], hot: HotKeys) -> Column:
+    """The number of slices of a row's key. Being powers of two, these take few set lookups."""
+    by_slices = defaultdict(list)
+    for key, slices in hot.items():
+        by_slices[slices].append(key)
+    of_hot_keys = (F.when(_hash_in(keys, alike), slices) for slices, alike in by_slices.items())
+    return F.coalesce(*of_hot_keys, F.lit(1)).cast("bigint")
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    slices = literal_table(rows.sparkSession, hot.items(), f"{_KEY} bigint, {_SLICES} int")
-    joined = rows.withColumn(_KEY, _hash_of(keys)).join(F.broadcast(slices), _KEY, "left")
-    return joined.fillna(1, [_SLICES])
+def _hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    # As SQL text, thousands of values reach the JVM in one call.
+    columns, values = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{h}L" for h in hashes)
+    return F.expr(f"xxhash64({columns}) IN ({values})")

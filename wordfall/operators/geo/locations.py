@@ -12,7 +12,7 @@ from wordfall.sources.tables import literal_table
 
 LOCATION_KEY = ("type", "longitude", "latitude")
 
-# The locations that are appended unless others are given: Marburg, Berlin and London.
+# The locations that are appended unless others are given: three European cities.
 LANDMARKS = (
     ("Point", 8.766, 50.809),
     ("Point", 13.405, 52.520),

@@ -13,7 +13,8 @@ from wordfall.operators.common.skew import SALT, hot_keys, lookup_join, replicat
 from wordfall.operators.text.bigrams import follower_counts
 from wordfall.sources.tables import literal_table
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 2
+EDGES_PER_PARTITION = 2_000_000
 
 # Words are numbered from 0, so this is free for the extra node.
 _EVERY_WORD = -1
@@ -72,14 +73,16 @@ def _propagate(edges: DataFrame, state: DataFrame, steps: int) -> DataFrame:
     """
     hubs = hot_keys(edges, ["node"])
     keys = ["node", SALT] if hubs else ["node"]
-    edges = salted(edges, ["node"], hubs).repartition(*keys).sortWithinPartitions("target")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    partitioning = max(cores, edges.count() // EDGES_PER_PARTITION), *keys
+    edges = salted(edges, ["node"], hubs).repartition(*partitioning).sortWithinPartitions("target")
     try:
         # Spark relies on a cache's partitioning only once the cache is filled.
         edges.persist().count()
         for step in range(1, steps + 1):
-            senders = replicated(state, ["node"], hubs).hint("shuffle_hash")
+            senders = replicated(state, ["node"], hubs).repartition(*partitioning)
             state = (
-                edges.join(senders, keys)
+                edges.join(senders.hint("shuffle_hash"), keys)
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("weight") * F.col("held")).alias("held"))
             )
