@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.compare import assert_rows
-from tests.support.tables import sites
-from wordfall.operators.geo.clusters import density_clusters, strewn_fields
+from tests.support.tables import sites, table
+from wordfall.operators.geo.clusters import density_clusters, field_profiles, strewn_fields
 
 
 @pytest.mark.usefixtures("any_limits")
@@ -24,6 +24,14 @@ def test_density_clusters_agree_with_plain_dbscan(spark, step_km):
     assert_rows(density_clusters(sites(spark, places), step_km), expected)
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_a_field_across_the_antimeridian_has_its_centre_inside(spark):
+    rows = [(0, 179.997, 2, 5.0), (0, -179.998, 1, None), (0, -179.993, 1, 1.5), (9, 9, 7, 1.0)]
+    profiles = field_profiles(table(spark, rows, "lat double, lon double, n bigint, mass double"))
+    radius = brute_force.distance((0, 0), (0, 0.005))
+    assert_rows(profiles, [(0, -179.998, 0, -179.998, radius, 3, 4, 6.5)])
+
+
 def test_a_border_site_does_not_join_two_clusters(spark):
     west = [(0.0, 10 - 0.001 * i) for i in (8, 10, 11, 12, 13)]
     east = [(0.0, 10 + 0.001 * i) for i in (8, 10, 11, 12, 13)]

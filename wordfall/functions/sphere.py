@@ -73,6 +73,13 @@ def cartesian(lat: Column | str = "lat", lon: Column | str = "lon") -> dict[str,
     return {"x": ring * F.cos(lam), "y": ring * F.sin(lam), "z": F.sin(phi) * EARTH_RADIUS_KM}
 
 
+def mean_position() -> Column:
+    """An aggregate over the columns x, y and z: the position (lat, lon) above their mean."""
+    x, y, z = map(F.sum, AXES)
+    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    return F.struct(lat.alias("lat"), lon.alias("lon"))
+
+
 def chord_km(arc_km: float) -> float:
     """The straight-line distance between two positions that lie `arc_km` apart on the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / EARTH_RADIUS_KM, math.pi) / 2)

@@ -10,10 +10,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordfall.functions.sphere import cartesian, chord_km
+from wordfall.functions.sphere import cartesian, chord_km, haversine_km, mean_position
 from wordfall.operators.common.components import connected_components, label_components
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
@@ -28,16 +28,38 @@ def strewn_fields(sites: DataFrame, step_km: float = 1.0) -> DataFrame:
     A field is named by its smallest site (field_lat, field_lon). `n_sites` is its size and
     `n_records` the sum of its `n`.
     """
-    tiling = _number_and_tile(sites.withColumn("links", F.lit(True)))
-    members = _chains_in_reach(tiling, chord_km(step_km))
+    members = _field_members(sites, step_km)
     fields = members.groupBy("chain").agg(
         F.min(F.struct(*POSITION)).alias("field"),
         F.count("*").alias("n_sites"),
         F.sum("n").alias("n_records"),
     )
-    return lookup_join(members, fields, ["chain"]).selectExpr(
-        *POSITION, "field.lat AS field_lat", "field.lon AS field_lon", "n_sites", "n_records"
+    return lookup_join(members, fields, ["chain"]).select(
+        *POSITION, *_flattened("field"), "n_sites", "n_records"
+    )
+
+
+def field_profiles(sites: DataFrame, step_km: float = 1.0) -> DataFrame:
+    """One row per strewn field of two or more sites (lat, lon, n, mass).
+
+    Besides its name and size it has the `total_mass`, the centre of its sites, and the `radius_km`
+    from there to the furthest of them.
+    """
+    members = _field_members(sites, step_km)
+    centres = members.groupBy("chain").agg(mean_position().alias("centre"))
+    fields = (
+        lookup_join(members, centres, ["chain"])
+        .groupBy("chain", "centre")
+        .agg(
+            F.min(F.struct(*POSITION)).alias("field"),
+            F.count("*").alias("n_sites"),
+            F.sum("n").alias("n_records"),
+            F.sum("mass").alias("total_mass"),
+            F.max(haversine_km("lat", "lon", "centre.lat", "centre.lon")).alias("radius_km"),
+        )
     )
+    sizes = ["radius_km", "n_sites", "n_records", "total_mass"]
+    return fields.where("n_sites > 1").select(*_flattened("field"), *_flattened("centre"), *sizes)
 
 
 def density_clusters(sites: DataFrame, step_km: float = 1.0, min_sites: int = 5) -> DataFrame:
@@ -59,10 +81,18 @@ def density_clusters(sites: DataFrame, step_km: float = 1.0, min_sites: int = 5)
         .groupBy(*POSITION, "n_near", "links")
         .agg(F.min("name").alias("cluster"))
     )
-    kind = "CASE WHEN links THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS kind"
-    return named.selectExpr(
-        *POSITION, "n_near", kind, "cluster.lat AS cluster_lat", "cluster.lon AS cluster_lon"
-    )
+    kind = F.expr("CASE WHEN links THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END")
+    return named.select(*POSITION, "n_near", kind.alias("kind"), *_flattened("cluster"))
+
+
+def _flattened(position: str) -> list[Column]:
+    """A struct column (lat, lon) as two columns that start with its name."""
+    return [F.col(position)[axis].alias(f"{position}_{axis}") for axis in POSITION]
+
+
+def _field_members(sites: DataFrame, step_km: float) -> DataFrame:
+    tiling = _number_and_tile(sites.withColumn("links", F.lit(True)))
+    return _chains_in_reach(tiling, chord_km(step_km))
 
 
 def _number_and_tile(sites: DataFrame) -> Tiling:

@@ -24,9 +24,13 @@ from wordfall.operators.geo.kdtree import BoxTree, KdTree
 from wordfall.sources.schemas import as_struct
 
 SITES_PER_TILE = 200_000
+
+# A task takes this many visits, or that many per site of an average tile if the tiles are larger.
 QUERIES_PER_TASK = 400_000
+QUERIES_PER_SITE = 3
 
-# Together these bound the sample at about four million positions (100 MB).
+# Together these bound the sample at about three million positions (75 MB). With more sites than
+# the tiles are meant to hold, the tiles grow.
 MAX_TILES = 2**16
 SAMPLE_PER_TILE = 32
 
@@ -42,11 +46,12 @@ Search = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, list]]]
 
 
 class Tiling(NamedTuple):
-    """Sites with their `tile`, the sample that the tiles came from, and the tiles' boxes."""
+    """Sites with their `tile`, the sample behind the tiles, their boxes and their mean size."""
 
     sites: DataFrame
     sample: np.ndarray
     boxes: BoxTree
+    mean_size: int
 
 
 def tile_sites(sites: DataFrame, n_sites: int) -> Tiling:
@@ -55,7 +60,7 @@ def tile_sites(sites: DataFrame, n_sites: int) -> Tiling:
     n_tiles = min(2 ** math.ceil(math.log2(max(n_sites / SITES_PER_TILE, 2 * cores))), MAX_TILES)
     cuts = KdTree(_sample_positions(sites, n_sites, n_tiles), SAMPLE_PER_TILE)
     tiled = materialize(sites.withColumn("tile", index_by_position(cuts.leaf_of)))
-    return Tiling(tiled, cuts.points, _tile_boxes(tiled, 2**cuts.depth))
+    return Tiling(tiled, cuts.points, _tile_boxes(tiled, 2**cuts.depth), n_sites >> cuts.depth)
 
 
 def search_tiles(
@@ -68,7 +73,7 @@ def search_tiles(
     """
     schema = StructType([*queries.schema, *as_struct(found)])
     visits = materialize(_visits(queries, tiling.boxes, reach_of))
-    busy = hot_keys(visits, ["tile"], QUERIES_PER_TASK)
+    busy = hot_keys(visits, ["tile"], max(QUERIES_PER_TASK, QUERIES_PER_SITE * tiling.mean_size))
     dealt = salted(visits, ["tile"], busy).groupBy("tile", SALT)
     copied = replicated(tiling.sites, ["tile"], busy).groupBy("tile", SALT)
     return dealt.cogroup(copied).applyInArrow(as_table_function(search, schema), schema)

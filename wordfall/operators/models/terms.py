@@ -1,7 +1,7 @@
 """The frequent words of a corpus as numbered terms, and files as vectors of term counts."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,11 +23,16 @@ def frequent_terms(corpus: DataFrame, one_in: int = 100_000, min_count: int = 5)
     return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
+def term_index(spark: SparkSession, terms: list[str]) -> DataFrame:
+    """The terms as rows (term, word), numbered from 0."""
+    return literal_table(spark, enumerate(terms), "term int, word string")
+
+
 def with_term(
     rows: DataFrame, terms: list[str], word: str = "word", term: str = "term"
 ) -> DataFrame:
     """Add the index of the column `word` in `terms` as `term`, null for any other word."""
-    index = literal_table(rows.sparkSession, enumerate(terms), f"{term} int, {word} string")
+    index = term_index(rows.sparkSession, terms).toDF(term, word)
     return rows.join(F.broadcast(index), word, "left")
 
 

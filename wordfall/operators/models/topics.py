@@ -28,7 +28,7 @@ def discover_topics(
     n_topics: int = 8,
     n_leading: int = 10,
     steps: int = 20,
-    stop_share: float = 0.01,
+    stop_share: float = 0.03,
 ) -> Topics:
     """Each topic's leading words, and each file's shares of the topics, which add up to 1.
 
@@ -40,10 +40,7 @@ def discover_topics(
     files = on_all_cores(materialize(file_vectors(corpus, terms)))
     leading, shares = [""] * n_topics, F.array_repeat(F.lit(1 / n_topics), n_topics)
     if terms:
-        # The steps together see as many files as there are, and more for a small corpus.
-        rate = min(1.0, max(1 / steps, FILES_PER_STEP / files.count()))
-        lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=0)
-        model = lda.fit(files)
+        model = _online_lda(n_topics, steps, files.count()).fit(files)
         leading = _leading_words(model.topicsMatrix().toArray(), terms, n_leading)
         files = model.transform(files).withColumn("mix", vector_to_array("topicDistribution"))
         shares = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(shares)
@@ -56,6 +53,23 @@ def discover_topics(
     )
 
 
+def _online_lda(n_topics: int, steps: int, n_files: int) -> LDA:
+    """A learner whose steps together see as many files as there are, and more of a small corpus.
+
+    Flat priors keep the first steps from committing files to topics that are still random.
+    """
+    return LDA(
+        k=n_topics,
+        maxIter=steps,
+        subsamplingRate=min(1.0, max(1 / steps, FILES_PER_STEP / n_files)),
+        learningOffset=1.0,
+        docConcentration=[1.0],
+        topicConcentration=1.0,
+        optimizeDocConcentration=False,
+        seed=0,
+    )
+
+
 def _leading_words(weights: np.ndarray, terms: list[str], n_leading: int) -> list[str]:
     """Per topic, the terms that add most to its divergence from the corpus as a whole."""
     in_topic = weights / weights.sum(axis=0)

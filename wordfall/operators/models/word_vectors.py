@@ -1,9 +1,8 @@
 """Word vectors from co-occurrence counts, and the words whose vectors are most alike.
 
-A word is first described by its positive pointwise mutual information (PPMI) with the commonest
-words, and that description is then reduced by a truncated SVD (Levy, Goldberg and Dagan, 2015).
-Unlike word2vec this needs a single counting pass over the text, and gives the same vectors however
-the text is partitioned.
+A frequent word is described by its positive pointwise mutual information (PPMI) with the commonest
+words, and that description is reduced by a truncated SVD (Levy, Goldberg and Dagan, 2015).
+Unlike word2vec this only counts the text, so any number of executors can share the work.
 """
 
 import math
@@ -17,43 +16,35 @@ from pyspark.sql import functions as F
 
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
-from wordfall.operators.models.terms import frequent_terms, with_term
+from wordfall.operators.models.terms import frequent_terms, term_index, with_term
 from wordfall.operators.text.bigrams import nearby_words
-from wordfall.sources.tables import literal_table
 
 # Raising context counts to this power keeps rare contexts from dominating the PPMI.
 CONTEXT_SMOOTHING = 0.75
 
-# The Gram matrix is summed in this many parts, whatever the size of the cluster.
-GRAM_PARTS = 8
+# How many of the commonest words serve as contexts.
+N_CONTEXTS = 1000
+
+# The contexts' Gram matrix is summed in this many parts of 4 MB, whatever the cluster's size.
+GRAM_PARTS = 4
 
 # Two blocks of this size have 64 MB of similarities.
 VECTORS_PER_BLOCK = 4000
 
 
-def word_vectors(
-    corpus: DataFrame, dimensions: int = 50, window: int = 2, n_contexts: int = 1000
-) -> DataFrame:
+def word_vectors(corpus: DataFrame, dimensions: int = 50, window: int = 4) -> DataFrame:
     """A `vector` of length 1 for each frequent `word`; all zeros if it has no neighbours."""
-    spark, terms = corpus.sparkSession, frequent_terms(corpus)
-    n_contexts = max(1, min(n_contexts, len(terms)))
-    counts = materialize(_context_counts(corpus, terms, window, n_contexts))
-
-    chance = np.ones(n_contexts)
-    for context, n in counts.groupBy("context").sum("count").collect():
-        chance[context] = n**CONTEXT_SMOOTHING
-    chance /= chance.sum()
-
-    # A word has at most one entry per context, however frequent it is.
-    entries = counts.groupBy("term").agg(F.collect_list(F.struct("context", "count")).alias("row"))
-    words = literal_table(spark, enumerate(terms), "term int, word string")
-    rows = materialize(words.join(entries, "term", "left").repartition(GRAM_PARTS, "term"))
+    terms = frequent_terms(corpus)
+    described = _ppmi_rows(materialize(_context_counts(corpus, terms, window)))
+    words = term_index(corpus.sparkSession, terms).join(described, "term", "left")
+    rows = materialize(words.repartition(GRAM_PARTS, "term"))
 
-    parts = rows.mapInArrow(partial(_gram_part, chance), "gram binary").collect()
-    gram = sum((np.frombuffer(part.gram) for part in parts), np.zeros(n_contexts**2))
-    _, eigenvectors = np.linalg.eigh(gram.reshape(n_contexts, n_contexts))
-    basis = eigenvectors[:, ::-1][:, :dimensions].copy()
-    return rows.mapInArrow(partial(_project, chance, basis), "word string, vector array<float>")
+    gram = np.zeros((N_CONTEXTS, N_CONTEXTS))
+    for part in rows.mapInArrow(_gram_part, "gram binary").collect():
+        gram += np.frombuffer(part.gram, np.float32).reshape(gram.shape)
+    _, eigenvectors = np.linalg.eigh(gram)
+    project = partial(_project, eigenvectors[:, -dimensions:].astype(np.float32))
+    return rows.mapInArrow(project, "word string, vector array<float>")
 
 
 def similar_words(vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -65,59 +56,69 @@ def similar_words(vectors: DataFrame, k: int = 5) -> DataFrame:
     n_blocks = max(1, math.ceil(vectors.count() / VECTORS_PER_BLOCK))
     own = F.pmod(F.hash("word"), F.lit(n_blocks))
     every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    asking = vectors.select(own.alias("i"), every.alias("j"), "word", "vector")
-    offered = vectors.select(every, own, "word", "vector").toDF("i", "j", "word", "vector")
-    contenders = (
-        asking.groupBy("i", "j")
-        .cogroup(offered.groupBy("i", "j"))
-        .applyInArrow(
-            lambda one, other: _most_similar(k, one, other),
-            "word string, similar_word string, similarity double",
-        )
-        .where("word != similar_word")
+    asking, offered = (
+        vectors.select(*blocks, "word", "vector").toDF("i", "j", "word", "vector").groupBy("i", "j")
+        for blocks in ((own, every), (every, own))
     )
-    best = top_per_group(contenders, ["word"], [F.desc("similarity"), "similar_word"], k)
+    contenders = asking.cogroup(offered).applyInArrow(
+        lambda one, other: _most_similar(k + 1, one, other),
+        "word string, similar_word string, similarity double",
+    )
+    others = contenders.where("word != similar_word")
+    best = top_per_group(others, ["word"], [F.desc("similarity"), "similar_word"], k)
     return best.select("word", "pos", "similar_word", "similarity")
 
 
-def _context_counts(corpus: DataFrame, terms: list[str], window: int, n_contexts: int) -> DataFrame:
+def _context_counts(corpus: DataFrame, terms: list[str], window: int) -> DataFrame:
+    """How often `n` each `term` has the term `context` near it, on either side."""
     pairs = with_term(nearby_words(corpus, window=window), terms, "word1", "a")
     pairs = with_term(pairs, terms, "word2", "b").dropna(subset=["a", "b"])
-    both_ways = "inline(array(struct(a AS term, b AS context), struct(b AS term, a AS context)))"
-    in_context = pairs.selectExpr(both_ways).where(F.col("context") < n_contexts)
-    return in_context.groupBy("term", "context").count()
+    both_ways = F.array(F.expr("(a AS term, b AS context)"), F.expr("(b AS term, a AS context)"))
+    in_context = pairs.select(F.inline(both_ways)).where(F.col("context") < N_CONTEXTS)
+    return in_context.groupBy("term", "context").agg(F.count("*").alias("n"))
+
+
+def _ppmi_rows(counts: DataFrame) -> DataFrame:
+    """Per term, a `row` of at most `N_CONTEXTS` entries (context, pmi)."""
+    per_term = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
+    per_context = counts.groupBy("context").agg((F.sum("n") ** CONTEXT_SMOOTHING).alias("weight"))
+    expected = F.col("n_term") * F.col("weight") / per_context.agg(F.sum("weight")).scalar()
+    # The totals have one row per frequent word, and `frequent_terms` bounds their number.
+    return (
+        counts.join(F.broadcast(per_term), "term")
+        .join(F.broadcast(per_context), "context")
+        .withColumn("pmi", F.log(F.col("n") / expected))
+        .where("pmi > 0")
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("context", "pmi")).alias("row"))
+    )
 
 
-def _ppmi(chance: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    entries, counts = batch["row"].flatten(), np.zeros((batch.num_rows, len(chance)))
-    owners = batch["row"].value_parent_indices()
-    counts[owners, entries.field("context")] = entries.field("count")
-    expected = counts.sum(axis=1, keepdims=True).clip(min=1) * chance
-    return np.log((counts / expected).clip(min=1))
+def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    matrix, entries = np.zeros((batch.num_rows, N_CONTEXTS), np.float32), batch["row"].flatten()
+    matrix[batch["row"].value_parent_indices(), entries.field("context")] = entries.field("pmi")
+    return matrix
 
 
-def _gram_part(chance: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram = np.zeros((len(chance), len(chance)))
-    for batch in batches:
-        ppmi = _ppmi(chance, batch)
-        gram += ppmi.T @ ppmi
+def _gram_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gram = np.zeros((N_CONTEXTS, N_CONTEXTS), np.float32)
+    for matrix in map(_as_matrix, batches):
+        gram += matrix.T @ matrix
     yield pa.record_batch({"gram": [gram.tobytes()]})
 
 
-def _project(
-    chance: np.ndarray, basis: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _project(basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = _ppmi(chance, batch) @ basis
+        vectors = _as_matrix(batch) @ basis
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
-        as_lists = pa.array(list(vectors.astype(np.float32)), pa.list_(pa.float32()))
+        as_lists = pa.array(list(vectors), pa.list_(pa.float32()))
         yield pa.record_batch({"word": batch["word"], "vector": as_lists})
 
 
-def _most_similar(k: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
-    """The k + 1 most similar offered words of each asking word; one may be the word itself."""
+def _most_similar(n_best: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
+    """The `n_best` most similar offered words of each asking word."""
     rows = best = np.empty(0, int)
-    similarity, n_best = np.empty((0, 0)), min(k + 1, offered.num_rows)
+    similarity, n_best = np.empty((0, 0)), min(n_best, offered.num_rows)
     if asking.num_rows and offered.num_rows:
         one, other = (np.stack(side["vector"].to_numpy()) for side in (asking, offered))
         similarity = one @ other.T

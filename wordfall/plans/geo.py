@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordfall.functions.numbers import number
 from wordfall.jobs.merges import merge_locations
-from wordfall.operators.geo import closest, clusters, density, grid, nearest, regions
+from wordfall.operators.geo import closest, clusters, density, grid, nearest, plausibility, regions
 from wordfall.operators.geo import distance_tables as distances
 from wordfall.operators.geo import locations as location_tables
 from wordfall.operators.geo import points as point_tables
@@ -101,6 +102,41 @@ def closest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest.closest_pairs(points(spark, data_dir))
 
 
+SHARED_POSITIONS_SQL = f"""
+    SELECT lat, lon, count(DISTINCT id) AS n_ids, count(*) AS n_records
+    FROM ({POINTS_SQL}) GROUP BY ALL HAVING n_ids >= 10 ORDER BY n_ids DESC, lat, lon"""
+
+
+def shared_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that ten or more ids share: placeholders and camps, not places of finds."""
+    return plausibility.shared_positions(points(spark, data_dir))
+
+
+CONFLICT_VERDICTS_SQL = rf"""
+    WITH placed AS (
+        SELECT *, regexp_replace(name, ' \d+$', '') AS place,
+               {{'lat': geo_lat, 'lon': geo_lon}} AS nested
+        FROM {sql.FINDS} WHERE {sql.usable("geo_lat", "geo_lon")}),
+    centres AS (
+        SELECT place, n, degrees(atan2(z, sqrt(x * x + y * y))) AS lat, degrees(atan2(y, x)) AS lon
+        FROM (
+            SELECT place, count(*) AS n, sum(cos(radians(lat)) * cos(radians(lon))) AS x,
+                   sum(cos(radians(lat)) * sin(radians(lon))) AS y, sum(sin(radians(lat))) AS z
+            FROM placed WHERE NOT is_mismatch GROUP BY place))
+    SELECT id, name, coalesce(n, 0) AS n_peers,
+           if(n > 0, round({sql.distance()}, 3), NULL) AS flat_km,
+           if(n > 0, round({sql.distance("nested")}, 3), NULL) AS nested_km,
+           CASE WHEN flat_km < nested_km AND flat_km <= 50 THEN 'flat'
+                WHEN nested_km < flat_km AND nested_km <= 50 THEN 'nested'
+                ELSE 'undecided' END AS verdict
+    FROM placed a LEFT JOIN centres b USING (place) WHERE is_mismatch"""
+
+
+def conflict_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a record's conflicting positions lies near the other finds of its place."""
+    return plausibility.conflict_verdicts(catalog(spark, data_dir))
+
+
 CLOSEST_SITES_SQL = f"""
     SELECT lat1, lon1, lat2, lon2, a.n AS n1, b.n AS n2, distance
     FROM {sql.site_pairs(sql.SITES)} ORDER BY {sql.SITE_PAIR_ORDER} LIMIT 15"""
@@ -214,6 +250,12 @@ def strewn_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.strewn_fields(_counted_sites(spark, data_dir))
 
 
+def strewn_field_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre, radius, size and total mass of every strewn field with several find places."""
+    weighed = sites(catalog(spark, data_dir), n=F.count("*"), mass=F.sum(number("mass")))
+    return clusters.field_profiles(weighed)
+
+
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense concentrations of find places, told from their fringes and from scattered finds."""
     return clusters.density_clusters(sites(catalog(spark, data_dir)))
