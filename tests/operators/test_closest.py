@@ -62,6 +62,15 @@ def test_closest_sites_equal_the_first_of_all_pairs(spark, n_sites, k):
     assert_rows(found, brute_force.site_pairs(places)[:k], ordered=True)
 
 
+@pytest.mark.parametrize("n_known", [0, 3, 200])
+def test_adding_sites_gives_the_closest_pairs_of_all(spark, n_known):
+    places = random.Random(8).sample(brute_force.awkward_sites(8), 300)
+    known, added = places[:n_known], places[n_known // 2 :]
+    pairs = closest.closest_sites(sites(spark, known))
+    updated = closest.update_closest_sites(pairs, sites(spark, known), sites(spark, added))
+    assert_rows(updated, brute_force.site_pairs(places)[:15], ordered=True)
+
+
 def test_each_group_has_its_own_closest_pair_however_far(spark):
     groups = {
         "all": brute_force.awkward_sites(5),

@@ -85,3 +85,11 @@ def test_misuse_is_reported(spark, tmp_path):
         store.read("t")
     with pytest.raises(RuntimeError, match="only be written inside"):
         store.replace("t", counts(spark))
+    with pytest.raises(RuntimeError, match="cannot be nested"), store.commit():
+        store.publish("t", counts(spark))
+
+    store.publish("t", counts(spark))
+    with pytest.raises(ValueError, match="does not have the columns"), store.commit():
+        store.append("t", counts(spark).drop("n"))
+    with pytest.raises(ValueError, match="does not have the columns"), store.commit():
+        store.upsert("t", counts(spark), ["key"])

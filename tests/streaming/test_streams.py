@@ -87,6 +87,7 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         for n in (1, 2):
             (inbox / f".{n}.txt").write_text("again")
             (inbox / f".{n}.txt").rename(inbox / f"{n}.txt")
+            # The first call may be answered by a listing from just before the file appeared.
             query.processAllAvailable()
             query.processAllAvailable()
             assert_rows(store.read("word_counts"), [("again", n)])
@@ -94,6 +95,18 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         query.stop()
 
 
+def test_two_streams_can_share_a_store(spark, tmp_path):
+    store, inbox = Store(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    inbox.mkdir()
+    for n in range(4):
+        (inbox / f"{n}.txt").write_text("on no")
+    stream = stream_lines(spark, str(inbox), files_per_batch=1)
+    for query in [text.start_word_counts(stream, store), text.start_anagram_groups(stream, store)]:
+        query.awaitTermination()
+    assert_rows(store.read("word_counts"), [("on", 4), ("no", 4)])
+    assert_rows(store.read("anagram_groups"), [("no", 8, "no, on")])
+
+
 def test_bigrams_add_up_across_batches_without_redeliveries(spark, tmp_path):
     first, second = (1, "f", day(1), "p q\nr s\n" * 5), (2, "f", day(4), "p q\rr s\r" * 5 + "p q")
     batches = [[first, first], [second], [first, (3, "f", day(1), None)]]

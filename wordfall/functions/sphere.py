@@ -80,9 +80,14 @@ def mean_position() -> Column:
     return F.struct(lat.alias("lat"), lon.alias("lon"))
 
 
-def chord_km(arc_km: float) -> float:
-    """The straight-line distance between two positions that lie `arc_km` apart on the surface."""
-    return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / EARTH_RADIUS_KM, math.pi) / 2)
+def chord_km(arc: float) -> float:
+    """The straight-line distance between two positions that lie `arc` km apart on the surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(arc / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def arc_km(chord: float) -> float:
+    """The inverse of `chord_km`."""
+    return 2 * EARTH_RADIUS_KM * math.asin(min(chord / (2 * EARTH_RADIUS_KM), 1))
 
 
 def z_order() -> Column:

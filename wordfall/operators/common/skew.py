@@ -73,14 +73,15 @@ def salted_join(
     rows: DataFrame,
     partners: DataFrame,
     keys: Sequence[str],
-    rows_per_task: int | None = None,
+    hot: HotKeys | None = None,
     both_large: bool = False,
 ) -> DataFrame:
     """A many-to-many inner join in which each slice of a hot key of `rows` meets all partners.
 
     `both_large` rules out a broadcast, for sides that Spark underestimates because they explode.
     """
-    if hot := hot_keys(rows, keys, rows_per_task):
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if hot:
         rows, partners = salted(rows, keys, hot), replicated(partners, keys, hot)
         keys = [*keys, SALT]
     return rows.join(partners.hint("merge") if both_large else partners, list(keys)).drop(SALT)

@@ -6,7 +6,6 @@ few points, or its own neighbours on the curve would have lowered the bound. A g
 bound then finds every pair that can be among the first k.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +15,7 @@ from wordfall.functions.sphere import (
     AXES,
     EARTH_RADIUS_KM,
     SLACK_KM,
+    arc_km,
     cartesian,
     haversine_km,
     ranked_distance,
@@ -23,10 +23,9 @@ from wordfall.functions.sphere import (
 )
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
-from wordfall.operators.common.skew import SALT, hot_keys, lookup_join, salted, salted_join
+from wordfall.operators.common.skew import SALT, hot_keys, lookup_join, salted
 from wordfall.operators.geo import grid
 from wordfall.operators.geo.points import POSITION, suffixed, thin_poles
-from wordfall.sources.tables import literal_table
 
 CLOSEST_PAIRS = 15
 
@@ -52,7 +51,8 @@ def closest_pairs(points: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
 def closest_sites(sites: DataFrame, k: int = CLOSEST_PAIRS) -> DataFrame:
     """The `k` closest pairs of different sites, closest first, with the columns of both."""
     contenders = thin_poles(materialize(sites.withColumns(cartesian())), k + 1)
-    return _first_site_pairs(grid.pairs_in_reach(contenders, _overall_reach(contenders, k)), k)
+    reach = F.lit(_overall_reach(contenders, k))
+    return _first_site_pairs(grid.pairs_in_reach(contenders, reach), k)
 
 
 def closest_sites_by(sites: DataFrame, group: str) -> DataFrame:
@@ -74,22 +74,27 @@ def update_closest_sites(
 ) -> DataFrame:
     """The `k` closest pairs once sites are `added` to `known` ones, whose closest are `pairs`.
 
-    The best k of the pairs inside either set limit how far apart a pair across the two can be.
-    Neither set is crowded at that distance, so the join between them is linear.
+    The last of `pairs` and the bound of the added sites both limit how far apart a new pair can
+    be. Neither set is crowded at that distance, so the join is linear. All three inputs should be
+    tables or materialized.
     """
-    best = _first_site_pairs(pairs.unionByName(closest_sites(added, k)).distinct(), k).collect()
-    inside = literal_table(pairs.sparkSession, best, pairs.schema)
-    limit_km = best[-1].distance + SLACK_KM if len(best) == k else math.inf
+    added = thin_poles(added, k + 1)
+    limit_km = arc_km(_overall_reach(added.withColumns(cartesian()), k))
+    n_pairs, longest_km = pairs.agg(F.count("*"), F.max("distance")).first()
+    if n_pairs == k:
+        limit_km = min(limit_km, longest_km)
+
     one, other = (F.expr(f"struct(lat{side} AS lat, lon{side} AS lon)") for side in "12")
-    across = (
-        grid.radius_join(known, added, limit_km)
+    new_pairs = (
+        grid.RadiusIndex(known.unionByName(added), limit_km + SLACK_KM)
+        .join(added)
         .where(one != other)
         .select(F.least(one, other).alias("first"), F.greatest(one, other).alias("second"))
         .select("first.*", "second.*")
         .toDF("lat1", "lon1", "lat2", "lon2")
         .withColumn("distance", haversine_km("lat1", "lon1", "lat2", "lon2"))
     )
-    return _first_site_pairs(inside.unionByName(across).distinct(), k)
+    return _first_site_pairs(pairs.unionByName(new_pairs).distinct(), k)
 
 
 def _first_site_pairs(pairs: DataFrame, k: int) -> DataFrame:
@@ -121,17 +126,16 @@ def _near_point_pairs(points: DataFrame, k: int) -> DataFrame:
     A cell holds few ids, but may hold any number of one id's points. Ids are paired before their
     points are attached, so those points are never compared with each other.
     """
-    reach = _overall_reach(points, k, unlike="id")
+    reach = F.lit(_overall_reach(points, k, unlike="id"))
     first, second = grid.in_own_cell(points, reach), grid.in_cells_reached(points, reach)
     ids_reaching = second.select(*grid.CELL, "id2").distinct()
-    wanted = salted_join(first, ids_reaching, grid.CELL, both_large=True).where("id1 < id2")
-    pairs = salted_join(second, wanted, [*grid.CELL, "id2"], grid.POINTS_PER_TASK, both_large=True)
-    return grid.with_distance(pairs, reach)
+    wanted = grid.join_cells(first, ids_reaching).where("id1 < id2")
+    return grid.with_distance(grid.join_cells(second, wanted, by=["id2"]), reach)
 
 
-def _overall_reach(points: DataFrame, k: int, unlike: str | None = None) -> Column:
+def _overall_reach(points: DataFrame, k: int, unlike: str | None = None) -> float:
     bound = _reaches(points.withColumn("key", F.lit(0)), k, ["key"], unlike).first()
-    return F.lit(bound["reach"] if bound else SLACK_KM)
+    return bound["reach"] if bound else SLACK_KM
 
 
 def _reaches(points: DataFrame, k: int, by: Sequence[str], unlike: str | None = None) -> DataFrame:

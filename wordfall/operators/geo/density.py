@@ -12,7 +12,7 @@ from wordfall.functions.sphere import EARTH_RADIUS_KM, haversine_km
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import with_row_numbers
 from wordfall.operators.common.skew import lookup_join
-from wordfall.operators.geo.grid import radius_join
+from wordfall.operators.geo.grid import RadiusIndex
 from wordfall.operators.geo.points import POSITION, sites, suffixed, usable, usable_locations
 from wordfall.sources.tables import literal_table
 
@@ -30,18 +30,18 @@ def station_catchments(
     records: DataFrame, stations: DataFrame, radius_km: float = 250.0
 ) -> DataFrame:
     """Finds, observed falls and mean mass within `radius_km` of every station."""
-    tallies = materialize(_site_tallies(records))
-    in_reach = radius_join(tallies, usable_locations(stations, "station_id"), radius_km)
+    index = RadiusIndex(materialize(_site_tallies(records)), radius_km)
+    in_reach = index.join(usable_locations(stations, "station_id"))
     caught = in_reach.groupBy(F.col("station_id2").alias("station_id")).agg(*_summed_tallies("1"))
     everyone = stations.select("station_id").join(caught, "station_id", "left")
     return everyone.fillna(0, ["n", "n_fell"])
 
 
-def nearby_sites(locations: DataFrame, sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
-    """Per `location_id`: the `n_sites` within `radius_km`, and the `distance` to the nearest."""
+def nearby_sites(locations: DataFrame, index: RadiusIndex) -> DataFrame:
+    """Per `location_id`: the `n_sites` in the index's radius, and the `distance` to the nearest."""
     entries = locations.selectExpr("location_id", "latitude AS lat", "longitude AS lon")
     matches = (
-        radius_join(sites, usable(entries).select(*POSITION).distinct(), radius_km)
+        index.join(usable(entries).select(*POSITION).distinct())
         .groupBy(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"))
         .agg(F.count("*").alias("n_sites"), F.min("distance").alias("distance"))
     )

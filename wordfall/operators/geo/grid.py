@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.sphere import AXES, SLACK_KM, cartesian, chord_km, haversine_km
 from wordfall.operators.common.lineage import materialize, with_costly_columns
-from wordfall.operators.common.skew import salted_join
+from wordfall.operators.common.skew import hot_keys, salted_join
 from wordfall.operators.geo.points import suffixed
 
 CELL = tuple(f"cell_{axis}" for axis in AXES)
@@ -24,17 +24,23 @@ REACHES_PER_CELL = 4
 POINTS_PER_TASK = 5000
 
 
-def radius_join(left: DataFrame, right: DataFrame, radius_km: float) -> DataFrame:
-    """All pairs of a left and a right row whose positions are at most `radius_km` apart.
+class RadiusIndex:
+    """Many sites, laid out on the grid once, for any number of joins within `radius_km`.
 
-    The columns of the two sides end in 1 and 2. `left` should be the larger side, without repeated
-    rows, and a table or materialized. It is not replicated, and its crowded cells are split.
+    The sites should be a table or materialized. They are never replicated, and their crowded cells
+    are split.
     """
-    reach = _reach_for(radius_km)
-    settled = in_own_cell(with_costly_columns(left, **cartesian()), reach)
-    reaching = in_cells_reached(with_costly_columns(right, **cartesian()), reach)
-    pairs = with_distance(salted_join(settled, reaching, CELL, POINTS_PER_TASK), reach)
-    return pairs.where(F.col("distance") <= radius_km)
+
+    def __init__(self, sites: DataFrame, radius_km: float):
+        self._radius_km, self._reach = radius_km, _reach_for(radius_km)
+        self._settled = in_own_cell(with_costly_columns(sites, **cartesian()), self._reach)
+        self._crowded = hot_keys(self._settled, CELL, POINTS_PER_TASK)
+
+    def join(self, others: DataFrame) -> DataFrame:
+        """Each site with each of `others` in the radius. Their columns end in 1 and 2."""
+        reaching = in_cells_reached(with_costly_columns(others, **cartesian()), self._reach)
+        pairs = salted_join(self._settled, reaching, CELL, self._crowded)
+        return with_distance(pairs, self._reach).where(F.col("distance") <= self._radius_km)
 
 
 def pairs_within(sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
@@ -46,7 +52,7 @@ def pairs_within(sites: DataFrame, radius_km: float = 1.0) -> DataFrame:
 def pairs_in_reach(sites: DataFrame, reach: Column, by: Sequence[str] = ()) -> DataFrame:
     """`pairs_within` for materialized sites with x, y and z, per group `by` and chord `reach`."""
     settled, reaching = in_own_cell(sites, reach, by), in_cells_reached(sites, reach, by)
-    pairs = salted_join(settled, reaching, [*by, *CELL], POINTS_PER_TASK, both_large=True)
+    pairs = join_cells(settled, reaching, by)
     return with_distance(pairs.where("lat1 < lat2 OR (lat1 = lat2 AND lon1 < lon2)"), reach)
 
 
@@ -64,6 +70,12 @@ def in_cells_reached(rows: DataFrame, reach: Column, by: Sequence[str] = ()) ->
     return suffixed(rows, "2", [*by, *CELL])
 
 
+def join_cells(rows: DataFrame, partners: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Join two large sides on `by` and `CELL`, splitting the cells that are crowded with `rows`."""
+    keys = [*by, *CELL]
+    return salted_join(rows, partners, keys, hot_keys(rows, keys, POINTS_PER_TASK), both_large=True)
+
+
 def with_distance(pairs: DataFrame, reach: Column) -> DataFrame:
     """The joined pairs whose chord is at most `reach`, with their great-circle `distance`."""
     squared_chord = F.expr(" + ".join(f"pow({axis}1 - {axis}2, 2)" for axis in AXES))

@@ -4,11 +4,12 @@ Every write goes to a new folder `<store>/<table>/<version>-<random>`. A job's w
 visible together when it adds a small manifest that lists the current folders of each table. A job
 that stops earlier leaves the last results intact, and its partial output is never read.
 
-A store has one writer at a time.
+A folder is written through one `Store` object at a time, which several streams may share.
 """
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -37,6 +38,7 @@ class Store:
         self._files = _Files(spark, self.folder)
         self._manifest = {"version": 0, "notes": {}, "tables": {}}
         self._draft = None
+        self._committing = threading.RLock()
         self._written = set()
         if latest := self._latest_manifest():
             self._manifest = json.loads(self._files.read(latest))
@@ -49,7 +51,7 @@ class Store:
         return self._manifest["notes"].get(key, default)
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table."""
+        """A table's Parquet folders. After upserts they also hold a key's older `_version`s."""
         return [f"{self.folder}/{part}" for part in self._table(name)["parts"]]
 
     def read(self, name: str) -> DataFrame:
@@ -68,23 +70,17 @@ class Store:
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[None]:
         """Make the writes inside the block, and `notes`, visible together when the block ends."""
-        previous, draft = self._manifest, copy.deepcopy(self._manifest)
-        draft["version"] += 1
-        draft["notes"].update(notes)
-        self._draft = draft
-        try:
-            yield
-        finally:
-            self._draft = None
-        if self._latest_manifest() >= _name_of(draft):
-            raise RuntimeError(f"Another job has committed to {self.folder} in the meantime")
-        self._files.add(_name_of(draft), json.dumps(draft))
-        self._written.add(_name_of(draft))
-        self._manifest = draft
-        # Only this object's own writes are tidied away, one commit late for the sake of readers.
-        for superseded in self._written - _files_of(previous) - _files_of(draft):
-            self._files.remove(superseded)
-            self._written.remove(superseded)
+        with self._committing:
+            if self._draft is not None:
+                raise RuntimeError("Commits cannot be nested")
+            self._draft = copy.deepcopy(self._manifest)
+            try:
+                self._draft["version"] += 1
+                self._draft["notes"].update(notes)
+                yield
+                self._make_current(self._draft)
+            finally:
+                self._draft = None
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Create a table without rows, unless it exists."""
@@ -102,7 +98,8 @@ class Store:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let `rows`, one per key, supersede the rows with those keys, and return them as written.
 
-        Only the changed rows are written; reading picks the latest version of each key.
+        Only the changed rows are written; reading picks the latest version of each key. Such a
+        table compacts itself and takes no other kind of write.
         """
         rows = rows.withColumn(_VERSION, F.lit(self._manifest["version"] + 1).cast("bigint"))
         if len(self._draft_parts(name)) >= UPSERTS_PER_COMPACTION:
@@ -110,6 +107,17 @@ class Store:
             self._write(name, _latest(versions, keys), kept=[])
         return self._write(name, rows, self._draft_parts(name), keys=keys).drop(_VERSION)
 
+    def _make_current(self, manifest: dict) -> None:
+        if self._latest_manifest() >= _name_of(manifest):
+            raise RuntimeError(f"Another job has committed to {self.folder} in the meantime")
+        self._files.add(_name_of(manifest), json.dumps(manifest))
+        self._written.add(_name_of(manifest))
+        previous, self._manifest = self._manifest, manifest
+        # Only this object's own writes are tidied away, one commit late for the sake of readers.
+        for superseded in self._written - _files_of(previous) - _files_of(manifest):
+            self._files.remove(superseded)
+            self._written.remove(superseded)
+
     def _write(
         self,
         name: str,
@@ -119,6 +127,8 @@ class Store:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         tables, schema = self._tables(), rows.schema.jsonValue()
+        if kept and set(rows.columns) != set(StructType.fromJson(tables[name]["schema"]).names):
+            raise ValueError(f"The table {name!r} does not have the columns {rows.columns}")
         part = f"{name}/{self._draft['version']:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{part}")
         self._written.add(part)

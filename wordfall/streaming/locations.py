@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.geo.closest import CLOSEST_PAIRS, update_closest_sites
 from wordfall.operators.geo.density import nearby_sites
+from wordfall.operators.geo.grid import RadiusIndex
 from wordfall.operators.geo.points import usable_locations
 from wordfall.sources.store import Store
 from wordfall.streaming.sink import ensure_tables, start_batches
@@ -44,12 +45,12 @@ def start_location_matches(
 ) -> StreamingQuery:
     """Append to the table `matches`, for each location, how many `sites` lie within `radius_km`.
 
-    `distance` is to the nearest of them. The sites are computed once, when the query starts.
+    `distance` is to the nearest of them. The sites are laid out once, when the query starts.
     """
-    sites = materialize(sites)
+    index = RadiusIndex(materialize(sites), radius_km)
 
     def write(batch: DataFrame) -> None:
-        store.append("matches", nearby_sites(batch, sites, radius_km))
+        store.append("matches", nearby_sites(batch, index))
 
     ensure_tables(store, matches="location_id bigint, n_sites bigint, distance double")
     return start_batches(locations, store, "matches", write, every)
