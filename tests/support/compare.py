@@ -42,13 +42,13 @@ def _equal(got, wanted):
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, int | float)]
-    numbers = [_orderable(value) for value in row if isinstance(value, int | float)]
+    exact = ["" if _is_number(value) else repr(value) for value in row]
+    numbers = [value for value in row if _is_number(value)]
     return exact, [float(f"{value:.10g}") for value in numbers], numbers
 
 
-def _orderable(value):
-    return math.inf if math.isnan(value) else value
+def _is_number(value):
+    return isinstance(value, int | float) and not math.isnan(value)
 
 
 def _difference(actual, expected):

@@ -37,6 +37,19 @@ def test_a_query_keeps_its_result_in_the_output(spark, data_dirs, output, query,
     assert not Store(spark, output).read(table).isEmpty()
 
 
+def test_a_folder_can_be_summarized_without_an_output(inbox, capsys):
+    (inbox / "a.json").write_text('[{"at": {"x": 1}}]')
+    main(["infer-schema", str(inbox)])
+    assert "|at.x|bigint" in capsys.readouterr().out
+
+
+def test_a_word_can_be_looked_up_in_a_stored_index(data_dirs, output, capsys):
+    main(["query", "inverted_index", data_dirs["odd"], "--output", output])
+    capsys.readouterr()
+    main(["look-up", output, "silent"])
+    assert capsys.readouterr().out.count("|silent|") == 1
+
+
 def test_a_stream_of_json_files_goes_on_where_it_stopped(spark, inbox, output):
     # Made-up deliveries, the second cut off on purpose.
     for name, content in [("finds-1.json", '[\n{"id": "a"}\n]'), ("finds-2.json", "[{")]:

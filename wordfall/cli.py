@@ -2,14 +2,16 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordfall.jobs.folders import count_lines, infer_folder_schema
 from wordfall.jobs.ingest import load_json_folder
 from wordfall.jobs.record_report import run_record_report
 from wordfall.jobs.text_report import run_text_report
+from wordfall.jobs.word_index import look_up
 from wordfall.operators.geo.points import sites
 from wordfall.plans.inputs import catalog
 from wordfall.plans.registry import QUERIES
@@ -25,6 +27,8 @@ FOLDER_JOBS = {
     "load-json": load_json_folder,
 }
 
+FOLDER_SUMMARIES = {"count-lines": count_lines, "infer-schema": infer_folder_schema}
+
 # For each table that a stream keeps: its job, and how it reads the folder of arriving files.
 STREAMS = {
     "word_counts": (text.start_word_counts, stream_lines),
@@ -52,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordfall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def add_command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
         command.set_defaults(run=run)
@@ -63,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="folder of input files")
         command.add_argument("output", help="folder of the store to write to")
 
+    for name, summary in FOLDER_SUMMARIES.items():
+        command = add_command(name, _summarize_folder, summary.__doc__)
+        command.add_argument("input", help="folder of input files")
+
     command = add_command("query", _run_query, "Run a ready-made query over the input tables.")
     command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     command.add_argument("tables", help="folder of the input tables")
@@ -78,6 +86,10 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command("show", _read_stored, "Print a stored table.")
     command.add_argument("store", help="folder of the store")
     command.add_argument("table", help="name of the table")
+
+    command = add_command("look-up", _look_up_word, "Print the files that hold a word.")
+    command.add_argument("store", help="folder that the query inverted_index has written to")
+    command.add_argument("word", help="the word, in lower case")
     return parser
 
 
@@ -85,6 +97,10 @@ def _run_folder_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return FOLDER_JOBS[args.command](spark, args.input, args.output)
 
 
+def _summarize_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return FOLDER_SUMMARIES[args.command](spark, args.input)
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = QUERIES[args.name]
     if "output" in inspect.signature(query).parameters:
@@ -103,3 +119,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _read_stored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Store(spark, args.store).read(args.table)
+
+
+def _look_up_word(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return look_up(Store(spark, args.store), args.word)

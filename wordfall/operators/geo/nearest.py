@@ -58,8 +58,10 @@ def assign_to_nearest(sites: DataFrame, targets: DataFrame, key: str) -> DataFra
 
     Ties go to the smaller key. Both columns are null if there are no targets.
     """
-    spots = materialize(targets.groupBy(*POSITION).agg(F.min(key).alias(key)))
-    found = _candidates(sites, spots, 1)
+    # Of the targets at one spot only the first can win. A pole is one spot whatever the longitude.
+    spots = targets.groupBy("lat", F.when(F.abs("lat") < 90, F.col("lon")))
+    firsts = spots.agg(F.min(key).alias(key), F.min_by("lon", key).alias("lon"))
+    found = _candidates(sites, materialize(firsts.select(key, *POSITION)), 1)
     best = top_per_group(found, ["lat1", "lon1"], [ranked_distance(), f"{key}2"], 1)
     return best.selectExpr(
         *(f"{name}1 AS {name}" for name in sites.columns), f"{key}2 AS {key}", "distance"
