@@ -42,6 +42,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(tiles, "QUERIES_PER_TASK", 25)
     monkeypatch.setattr(tiles, "QUERIES_PER_CHUNK", 16)
     monkeypatch.setattr(phrases, "CONTEXTS_PER_BLOCK", 17)
+    monkeypatch.setattr(phrases, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(sketches, "PARTITIONS_PER_SUMMARY", 2)
     monkeypatch.setattr(word_vectors, "VECTORS_PER_BLOCK", 3)
     uncombined = {

@@ -25,6 +25,9 @@ from wordfall.sources.schemas import as_struct
 
 SITES_PER_TILE = 200_000
 
+# Tiles are hashed to partitions, which only evens out with several for each.
+TILES_PER_CORE = 8
+
 # A task takes this many visits, or that many per site of an average tile if the tiles are larger.
 QUERIES_PER_TASK = 400_000
 QUERIES_PER_SITE = 3
@@ -57,7 +60,8 @@ class Tiling(NamedTuple):
 def tile_sites(sites: DataFrame, n_sites: int) -> Tiling:
     """Cut `n_sites` materialized sites with the columns x, y and z into tiles."""
     cores = sites.sparkSession.sparkContext.defaultParallelism
-    n_tiles = min(2 ** math.ceil(math.log2(max(n_sites / SITES_PER_TILE, 2 * cores))), MAX_TILES)
+    wanted = max(n_sites / SITES_PER_TILE, TILES_PER_CORE * cores)
+    n_tiles = min(2 ** math.ceil(math.log2(wanted)), MAX_TILES)
     cuts = KdTree(_sample_positions(sites, n_sites, n_tiles), SAMPLE_PER_TILE)
     tiled = materialize(sites.withColumn("tile", index_by_position(cuts.leaf_of)))
     return Tiling(tiled, cuts.points, _tile_boxes(tiled, 2**cuts.depth), n_sites >> cuts.depth)

@@ -35,7 +35,7 @@ VECTORS_PER_BLOCK = 4000
 def word_vectors(corpus: DataFrame, dimensions: int = 50, window: int = 4) -> DataFrame:
     """A `vector` of length 1 for each frequent `word`; all zeros if it has no neighbours."""
     terms = frequent_terms(corpus)
-    described = _ppmi_rows(materialize(_context_counts(corpus, terms, window)))
+    described = _ppmi_rows(_context_counts(corpus, terms, window))
     words = term_index(corpus.sparkSession, terms).join(described, "term", "left")
     rows = materialize(words.repartition(GRAM_PARTS, "term"))
 
@@ -70,12 +70,16 @@ def similar_words(vectors: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _context_counts(corpus: DataFrame, terms: list[str], window: int) -> DataFrame:
-    """How often `n` each `term` has the term `context` near it, on either side."""
+    """How often `n` each `term` has another term, the `context`, near it, on either side."""
     pairs = with_term(nearby_words(corpus, window=window), terms, "word1", "a")
-    pairs = with_term(pairs, terms, "word2", "b").dropna(subset=["a", "b"])
-    both_ways = F.array(F.expr("(a AS term, b AS context)"), F.expr("(b AS term, a AS context)"))
-    in_context = pairs.select(F.inline(both_ways)).where(F.col("context") < N_CONTEXTS)
-    return in_context.groupBy("term", "context").agg(F.count("*").alias("n"))
+    unordered = materialize(
+        with_term(pairs, terms, "word2", "b")
+        .where((F.col("a") != F.col("b")) & (F.least("a", "b") < N_CONTEXTS))
+        .groupBy(F.greatest("a", "b").alias("term"), F.least("a", "b").alias("context"))
+        .agg(F.count("*").alias("n"))
+    )
+    mirrored = unordered.where(F.col("term") < N_CONTEXTS).toDF("context", "term", "n")
+    return unordered.unionByName(mirrored)
 
 
 def _ppmi_rows(counts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordfall.functions.aggregates import total
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import with_row_numbers
 from wordfall.operators.common.skew import lookup_join
@@ -22,6 +23,9 @@ from wordfall.operators.text.bigrams import FREQUENT_ABOVE, line_words
 LONGEST_COUNTED = 3
 GROWTH_PER_PASS = 6
 CONTEXTS_PER_BLOCK = 10_000
+BROADCAST_BYTES = 16 * 2**20
+
+_BYTES_PER_ROW = 64
 
 
 def maximal_phrases(
@@ -32,13 +36,14 @@ def maximal_phrases(
     A phrase is frequent if it occurs more than `more_than` times, overlaps included. Returns
     (phrase, n_words, n).
     """
-    line = F.monotonically_increasing_id().alias("line")
-    lines = materialize(line_words(texts, text).select(line, "words")).where(F.size("words") > 1)
+    distinct = line_words(texts, text).groupBy("words").agg(F.count("*").alias("n"))
+    numbered = distinct.withColumn("line", F.monotonically_increasing_id())
+    lines = materialize(numbered).where(F.size("words") > 1)
     places = lines.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
     counted = materialize(_frequent_short_phrases(places, more_than))
 
     seeds = counted.where(F.col("n_words") == LONGEST_COUNTED).selectExpr("phrase AS context")
-    seeded = lookup_join(_cut(places, LONGEST_COUNTED), seeds, ["context"], "left_semi")
+    seeded = _look_up(_cut(places, LONGEST_COUNTED), seeds, "left_semi")
     longest = _longest_frequent_phrases(_contexts(lines, seeded, more_than), more_than)
     return _maximal_short_phrases(counted).unionByName(_maximal_long_phrases(longest, more_than))
 
@@ -54,13 +59,21 @@ def _cut(places: DataFrame, width: Column | int) -> DataFrame:
     return places.withColumns(cut).drop("words")
 
 
+def _look_up(cut: DataFrame, contexts: DataFrame, how: str) -> DataFrame:
+    """Join places with materialized, distinct contexts; without a shuffle if those are few."""
+    size = contexts.agg(total(F.octet_length("context") + _BYTES_PER_ROW)).first()[0]
+    if size <= BROADCAST_BYTES:
+        return cut.join(F.broadcast(contexts), "context", how)
+    return lookup_join(cut, contexts, ["context"], how)
+
+
 def _frequent_short_phrases(places: DataFrame, more_than: int) -> DataFrame:
     widths = places.withColumn("width", F.explode(F.sequence(F.lit(2), F.lit(LONGEST_COUNTED))))
     return (
         _cut(widths, F.col("width"))
         .where("is_full")
         .groupBy(F.col("context").alias("phrase"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .where(F.col("n") > more_than)
         .select("phrase", F.size(F.split("phrase", " ")).cast("bigint").alias("n_words"), "n")
     )
@@ -73,7 +86,7 @@ def _maximal_short_phrases(counted: DataFrame) -> DataFrame:
 
 
 def _contexts(lines: DataFrame, open_places: DataFrame, more_than: int) -> DataFrame:
-    """(context, before) for each place (line, start), long enough to hold its longest phrase."""
+    """(context, before, n) for each place (line, start), long enough for its longest phrase."""
     settled, width = [], LONGEST_COUNTED
     while True:
         width *= GROWTH_PER_PASS
@@ -82,8 +95,8 @@ def _contexts(lines: DataFrame, open_places: DataFrame, more_than: int) -> DataF
         cut = _cut(open_lines.withColumn("start", F.explode("start")), width)
         too_short = materialize(_contexts_to_extend(cut, more_than))
         if too_short.isEmpty():
-            return reduce(DataFrame.unionByName, settled, cut).select("context", "before")
-        judged = materialize(lookup_join(cut, too_short, ["context"], "left"))
+            return reduce(DataFrame.unionByName, settled, cut).select("context", "before", "n")
+        judged = materialize(_look_up(cut, too_short, "left"))
         settled.append(judged.where("occurrences IS NULL").drop("occurrences"))
         open_places = judged.where("occurrences IS NOT NULL")
 
@@ -98,9 +111,9 @@ def _contexts_to_extend(cut: DataFrame, more_than: int) -> DataFrame:
     return (
         cut.where("is_full")
         .groupBy("context", "before")
-        .count()
+        .agg(F.sum("n").alias("n"))
         .groupBy("context")
-        .agg(F.when(is_left_open, F.sum("count")).alias("occurrences"))
+        .agg(F.when(is_left_open, F.sum("n")).alias("occurrences"))
         .where(F.col("occurrences") > more_than)
     )
 
@@ -111,7 +124,7 @@ def _longest_frequent_phrases(contexts: DataFrame, more_than: int) -> DataFrame:
     With one row per occurrence, a phrase is frequent if a row shares it with the row `more_than`
     places further down. Copies beyond that many tell nothing, so the first copy carries the count.
     """
-    counted = contexts.groupBy("context", "before").agg(F.count("*").alias("n"))
+    counted = contexts.groupBy("context", "before").agg(F.sum("n").alias("n"))
     copy = F.explode(F.sequence(F.lit(0), F.least(F.col("n") - 1, F.lit(more_than))))
     copies = counted.withColumn("copy", copy).withColumn("n", F.expr("if(copy = 0, n, 0)"))
     # With the closing space, "a b" sorts next to "a b c" even if a word holds a control character.
