@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.numbers import rounded_key
 
+# The mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.0
 
 # Distances that agree to this many decimals are tied, so float noise never decides a ranking.

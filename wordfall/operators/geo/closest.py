@@ -27,6 +27,7 @@ from wordfall.operators.common.skew import SALT, hot_keys, lookup_join, salted
 from wordfall.operators.geo import grid
 from wordfall.operators.geo.points import POSITION, suffixed, thin_poles
 
+# How many pairs the reports list.
 CLOSEST_PAIRS = 15
 
 _POINT_PAIR = ("id1", "name1", "id2", "name2", "distance")

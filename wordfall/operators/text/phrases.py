@@ -20,11 +20,17 @@ from wordfall.operators.common.ranking import with_row_numbers
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.bigrams import FREQUENT_ABOVE, line_words
 
+# Phrases of up to this many words are counted directly.
 LONGEST_COUNTED = 3
+
+# Each pass makes the contexts that are still frequent this many times longer.
 GROWTH_PER_PASS = 6
+
+# The sorted contexts are compared with their neighbours in blocks of this many rows.
 CONTEXTS_PER_BLOCK = 10_000
-BROADCAST_BYTES = 16 * 2**20
 
+# Contexts are broadcast if their text, plus an overhead per row, is measured at no more than this.
+BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_ROW = 64
 
 

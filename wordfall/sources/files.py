@@ -54,14 +54,18 @@ def stream_deliveries(
 
 
 def read_json(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool = True,
+    mode: str = "FAILFAST",
 ) -> DataFrame:
-    """One row per record of trusted JSON files. A malformed file fails the job.
+    """One row per record of trusted JSON files. In the default `mode` a broken file fails the job.
 
     Each file holds one array, or one record per line if not `multiline`. Without a `schema`
     Spark infers one in an extra pass over the files.
     """
-    return spark.read.json(path, schema, multiLine=multiline, mode="FAILFAST")
+    return spark.read.json(path, schema, multiLine=multiline, mode=mode)
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:

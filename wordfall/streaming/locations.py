@@ -11,6 +11,9 @@ from wordfall.operators.geo.points import usable_locations
 from wordfall.sources.store import Store
 from wordfall.streaming.sink import ensure_tables, start_batches
 
+# Every batch reads all stored places, so their folders are merged once there are this many.
+BATCHES_PER_COMPACTION = 64
+
 
 def start_closest_pairs(
     locations: DataFrame, store: Store, every: str | None = None, k: int = CLOSEST_PAIRS
@@ -23,6 +26,8 @@ def start_closest_pairs(
 
     def write(batch: DataFrame) -> None:
         known = store.read("places")
+        if len(store.paths("places")) >= BATCHES_PER_COMPACTION:
+            known = store.replace("places", known.distinct())
         added = store.append("places", usable_locations(batch).distinct())
         pairs = update_closest_sites(store.read("closest_pairs"), known, added, k)
         store.replace("closest_pairs", pairs)
