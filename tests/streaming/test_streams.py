@@ -181,8 +181,8 @@ def test_each_faulty_change_raises_one_alert(spark, tmp_path):
 
 def test_closest_pairs_span_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(locations, "BATCHES_PER_COMPACTION", 2)
-    places = brute_force.awkward_sites(1)
-    rows = location_rows([*places, (0.0, 0.0), (0.0, 1e-9), (45.0, 405.0)])
+    places = [*brute_force.awkward_sites(1), (0.0, 1e-9)]
+    rows = location_rows([*places, (0.0, 0.0), (45.0, 405.0)])
     batches = [rows[100:103], rows[::2], rows[1::2], rows[::3]]
     store = run(spark, tmp_path, locations.start_closest_pairs, "extra_locations", batches)
     assert_rows(store.read("closest_pairs"), brute_force.site_pairs(places)[:15])

@@ -89,15 +89,14 @@ class KdTree:
             radius = np.minimum(radius, np.partition(at_home, k - 1)[:, k - 1] + slack)
 
         def enter(depth, query, node, near, far):
+            # Every node has k points, so a query need not look beyond its far corner.
             np.minimum.at(radius, query, far + slack)
             return near <= radius[query]
 
         query, point, distance = self._scan(queries, *self.boxes.descend(queries, enter), radius)
-        found = np.bincount(query, minlength=len(radius))
-        kth = distance[np.lexsort((distance, query))][(found.cumsum() - found + k - 1)[found >= k]]
-        radius[found >= k] = kth + slack
+        radius = np.minimum(_kth_smallest(query, distance, k, len(radius)) + slack, limit)
         best = distance <= radius[query]
-        return query[best], point[best], np.where(found >= k, radius, limit)
+        return query[best], point[best], radius
 
     def count_within(self, queries: np.ndarray, radius: float) -> np.ndarray:
         """How many points lie within `radius` of each query. Enclosed nodes are counted whole."""
@@ -119,7 +118,9 @@ class KdTree:
 
         A node whose points all have a label that the query has already met is not entered.
         """
-        changes, met = np.cumsum(np.diff(labels, prepend=0) != 0), [np.empty(0, np.int64)]
+        changes = np.cumsum(np.diff(labels, prepend=0) != 0)
+        # A meeting of a query with a label is kept as the one number query * size + label.
+        met = [np.empty(0, np.int64)]
 
         def enter(depth, query, node, near, far):
             bounds, entered = self._bounds(depth), near <= radius
@@ -173,5 +174,13 @@ class KdTree:
         return query[visit], self._leaf_members[leaf[visit], place], distances[visit, place]
 
 
+def _kth_smallest(query: np.ndarray, values: np.ndarray, k: int, n_queries: int) -> np.ndarray:
+    """The `k`-th smallest value of each query, or infinity if it has fewer."""
+    counts = np.bincount(query, minlength=n_queries)
+    ascending = np.append(values[np.lexsort((values, query))], np.inf)
+    starts = counts.cumsum() - counts
+    return ascending[np.where(counts >= k, starts + k - 1, -1)]
+
+
 def _norm(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("i...,i...->...", vectors, vectors))

@@ -88,11 +88,13 @@ def as_table_function(search: Search, schema: StructType) -> Callable[..., pa.Ta
     arrow_schema = to_arrow_schema(schema)
 
     def meet(visits: pa.Table, sites: pa.Table) -> pa.Table:
-        visits, sites, parts = visits.combine_chunks(), sites.combine_chunks(), []
-        for visit, found in search(visits, sites) if visits.num_rows and sites.num_rows else ():
+        if not visits.num_rows or not sites.num_rows:
+            return arrow_schema.empty_table()
+        visits, parts = visits.combine_chunks(), []
+        for visit, found in search(visits, sites.combine_chunks()):
             own = visits.take(visit).columns[: len(arrow_schema) - len(found)]
             parts.append(pa.table([*own, *found], schema=arrow_schema))
-        return pa.concat_tables(parts) if parts else arrow_schema.empty_table()
+        return pa.concat_tables(parts)
 
     return meet
 
@@ -134,6 +136,7 @@ def _sample_positions(sites: DataFrame, n_sites: int, n_tiles: int) -> np.ndarra
     """Between one and two times `SAMPLE_PER_TILE` positions per tile, or all if there are fewer."""
     fraction = min(1.0, 1.5 * n_tiles * SAMPLE_PER_TILE / max(n_sites, 1))
     sample = sites.select(*AXES).sample(fraction, seed=0).toArrow()
+    # Without any sites, an arbitrary point makes one empty tile.
     return positions(sample) if sample.num_rows else np.zeros((len(AXES), 1))
 
 
