@@ -52,6 +52,9 @@ FEATURES = (
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.1, 1e-3
 _PRIOR_BINS = 1000
 
+# Trigrams count as repeated within each stretch of this many words, so length is no fault.
+_STRETCH_WORDS = 512
+
 # A ratio starts from the trusted documents' usual one, with the weight of this much text.
 _PSEUDO_COUNTS = {"words": 20, "letters": 100, "bytes": 120}
 
@@ -91,7 +94,7 @@ def fit_quality_model(
     The weights are fitted on at most `max_examples` trusted and as many unlabelled documents. The
     prior, unless given, is estimated from all documents.
 
-    Null and blank texts take no part. Documents with equal counts, such as copies, are one
+    Null and blank texts take no part. Equal texts, such as repeated rows, are one
     example, so that no text outvotes the others. A null id is never trusted. Other columns are
     ignored. With no trusted document, as in an empty table, every text with a word scores 0.5.
     """
@@ -116,19 +119,20 @@ def fit_quality_model(
 
 
 def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The linear weights with the least non-negative risk under the logistic loss:
+    """The linear weights with the least non-negative risk under the logistic loss.
 
-    prior * loss(positives as good) + max(0, loss(unlabelled as bad) - prior * loss(positives as bad))
+    The risk on good texts is prior * loss(positives as good), and that on bad ones is
+    loss(unlabelled as bad) - prior * loss(positives as bad). A step that finds the latter below
+    zero raises it again instead of lowering the sum.
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         of_positives, of_unlabelled = positives @ weights, unlabelled @ weights
         on_good = -prior * sigmoid(-of_positives) @ positives / len(positives)
-        as_bad = np.logaddexp(0, of_unlabelled).mean(), np.logaddexp(0, of_positives).mean()
-        if as_bad[0] <= prior * as_bad[1]:
-            return on_good
-        on_all = sigmoid(of_unlabelled) @ unlabelled / len(unlabelled)
-        return on_good + on_all - prior * sigmoid(of_positives) @ positives / len(positives)
+        on_bad = sigmoid(of_unlabelled) @ unlabelled / len(unlabelled)
+        on_bad -= prior * sigmoid(of_positives) @ positives / len(positives)
+        bad_risk = np.logaddexp(0, of_unlabelled).mean() - prior * np.logaddexp(0, of_positives).mean()
+        return on_good + on_bad if bad_risk >= 0 else -on_bad
 
     return _descend(gradient, positives.shape[1])
 
@@ -143,7 +147,8 @@ def count_features(block: TextBlock) -> np.ndarray:
     previous = np.roll(hashes, 1)
     trigrams = np.where(nth > 1, mix(mix(np.roll(previous, 1)) + previous), nth.view(np.uint64))
     commonest, _ = _repetition(hashes, words.bounds)
-    _, n_trigrams = _repetition(mix(trigrams + hashes), words.bounds)
+    stretch = (nth // _STRETCH_WORDS).view(np.uint64)
+    _, n_trigrams = _repetition(mix(trigrams + hashes + stretch), words.bounds)
 
     def in_bytes(flags: np.ndarray) -> np.ndarray:
         return count_per_row(flags, block.bounds)
@@ -193,17 +198,18 @@ def _as_counts(column: pa.Array) -> np.ndarray:
 
 
 def _examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The distinct `counts` of the documents, and whether a `trusted` one has them."""
+    """The `counts` of each distinct text, and whether a `trusted` document has it."""
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
         counts = per_text(texts, count_features).astype(np.int32).ravel()
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * 2 * len(FEATURES), counts)
 
-    counted = materialize(docs.select("doc_id", features("text").alias("counts")))
+    described = features("text").alias("counts"), F.xxhash64("text").alias("text_hash")
+    counted = materialize(docs.select("doc_id", *described))
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     marked = lookup_join(counted.where(F.element_at("counts", -1) > 0), marks, ["doc_id"], "left")
-    return marked.groupBy("counts").agg((F.count("trusted") > 0).alias("trusted"))
+    return marked.groupBy("text_hash", "counts").agg((F.count("trusted") > 0).alias("trusted"))
 
 
 def _fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
