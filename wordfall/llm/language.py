@@ -137,8 +137,10 @@ class _Words:
         """The hashes of the features of some distinct words, and the word of each."""
         if order == WORD:
             return self.hashes[words], words
-        counts = np.maximum(self._spaces[words + 1] - self._spaces[words] + 2 - order, 0)
-        first = ranges(self._spaces[words], counts)
+        # A space on its own says nothing about a word.
+        start, end = self._spaces[words] + (order == 1), self._spaces[words + 1] + (order > 1)
+        counts = np.maximum(end - start + 1 - order, 0)
+        first = ranges(start, counts)
         hashes = hash_spans(self._spelled, self._characters[first], self._characters[first + order])
         return hashes, np.repeat(words, counts)
 
