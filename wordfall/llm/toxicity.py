@@ -38,8 +38,8 @@ N_FOLDS = 4
 STEM_BYTES = 6
 NEARBY_WORDS = 5
 
-# The strengths from which a term counts as mild, strong and severe.
-TIERS = (0.5, 0.75, 0.9)
+# The least strength of a term in each tier of the lexicon.
+TIERS = {"mild": 0.5, "strong": 0.75, "severe": 0.9}
 
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
@@ -73,7 +73,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            inputs = per_text(texts, lambda block: dense_features(block, self.lexicon))
+            inputs = per_text(texts, lambda block: _inputs(block, self.lexicon))
             margins = np.mean([trees.margins(inputs) for trees in self.ensembles], axis=0)
             # A trace of the raw score keeps the ranking inside the calibration's flat steps.
             scores = 0.999 * np.interp(margins, *self.calibration) + 0.001 * sigmoid(margins)
@@ -112,8 +112,8 @@ def fit_toxicity_model(
     return ToxicityModel(lexicon, ensembles, fit_isotonic(margins, toxic))
 
 
-def dense_features(block: TextBlock, lexicon: Lexicon) -> np.ndarray:
-    """One row of features per text. The last is its number of words."""
+def dense_features(block: TextBlock, lexicon: Lexicon) -> dict[str, np.ndarray]:
+    """Each feature's value for every text. Most are rates per word, and the last is `n_words`."""
     kinds, lowered = block.characters()
     words, hashes, stems = _terms(block, kinds, lowered)
     n_words, n_bytes, text = np.diff(words.bounds), np.diff(block.bounds), rows_of(words.bounds)
@@ -129,7 +129,7 @@ def dense_features(block: TextBlock, lexicon: Lexicon) -> np.ndarray:
 
     of_words, of_stems = lexicon.strength_of(hashes), lexicon.strength_of(stems)
     strength = np.maximum(of_words, of_stems)
-    hit = strength >= TIERS[0]
+    hit = strength >= TIERS["mild"]
     addressed = np.isin(hashes, _second_person())
     closeness = _closeness(np.flatnonzero(hit), np.flatnonzero(addressed), text)
 
@@ -138,26 +138,28 @@ def dense_features(block: TextBlock, lexicon: Lexicon) -> np.ndarray:
     disguised = in_word(odd[letter[odd + 1]])
     stretched = letter[2:] & (lowered[2:] == lowered[1:-1]) & (lowered[2:] == lowered[:-2])
     shouted = (kinds[words.ends - 1] == UPPER) & (kinds[words.ends - 2] == UPPER)
-    return np.column_stack(
-        [
-            *(per_word(strength >= tier) for tier in TIERS),
-            *(per_word(of_words >= tier) for tier in TIERS),
-            *(count_per_row(strength >= tier, words.bounds) for tier in TIERS),
-            reduce_rows(np.maximum, strength, words.bounds),
-            per_word(addressed),
-            per_word(closeness >= 1 / (1 + NEARBY_WORDS)),
-            reduce_rows(np.maximum, closeness, words.bounds),
-            per_byte(kinds == UPPER),
-            per_word(shouted),
-            per_byte(kinds == PUNCTUATION),
-            per_byte(kinds == SYMBOL),
-            per_word(is_among(lowered, b"!?"), block.bounds),
-            per_word(disguised),
-            per_word(disguised & hit),
-            per_word(stretched, block.bounds),
-            n_words,
-        ]
-    )
+    return {
+        **{f"{name}_terms": per_word(strength >= tier) for name, tier in TIERS.items()},
+        **{f"{name}_words": per_word(of_words >= tier) for name, tier in TIERS.items()},
+        **{f"n_{name}": count_per_row(strength >= tier, words.bounds) for name, tier in TIERS.items()},
+        "strongest_term": reduce_rows(np.maximum, strength, words.bounds),
+        "second_person": per_word(addressed),
+        "addressed_terms": per_word(closeness >= 1 / (1 + NEARBY_WORDS)),
+        "closest_address": reduce_rows(np.maximum, closeness, words.bounds),
+        "capitals": per_byte(kinds == UPPER),
+        "shouted_words": per_word(shouted),
+        "punctuation": per_byte(kinds == PUNCTUATION),
+        "symbols": per_byte(kinds == SYMBOL),
+        "exclamations": per_word(is_among(lowered, b"!?"), block.bounds),
+        "disguised_words": per_word(disguised),
+        "disguised_terms": per_word(disguised & hit),
+        "stretched_letters": per_word(stretched, block.bounds),
+        "n_words": n_words,
+    }
+
+
+def _inputs(block: TextBlock, lexicon: Lexicon) -> np.ndarray:
+    return np.column_stack(list(dense_features(block, lexicon).values()))
 
 
 def _terms(
@@ -219,11 +221,11 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
 
     strengths = F.array(*map(strength, [None, *range(N_FOLDS)]))
     rated = counts.select("term", strengths.alias("strengths"), F.array_max(strengths).alias("best"))
-    table = rated.where(F.col("best") >= TIERS[0]).orderBy(F.desc("best"), "term").limit(max_terms)
+    table = rated.where(F.col("best") >= TIERS["mild"]).orderBy(F.desc("best"), "term").limit(max_terms)
     table = table.toArrow()
     terms = pd.Index(table["term"].to_numpy())
     values = table["strengths"].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS + 1)
-    return [Lexicon(terms, np.where(column >= TIERS[0], column, 0)) for column in values.T]
+    return [Lexicon(terms, np.where(column >= TIERS["mild"], column, 0)) for column in values.T]
 
 
 def _out_of_fold_features(
@@ -236,7 +238,7 @@ def _out_of_fold_features(
             for fold, lexicon in enumerate(lexicons):
                 for rows, block in in_blocks([batch.filter(batch["fold"].to_numpy() == fold)]):
                     toxic = rows["toxic"].to_numpy(zero_copy_only=False)
-                    values = np.column_stack([dense_features(block, lexicon), toxic, rows["fold"]])
+                    values = np.column_stack([_inputs(block, lexicon), toxic, rows["fold"]])
                     bounds = np.arange(len(values) + 1) * values.shape[1]
                     yield pa.record_batch({"row": pa.ListArray.from_arrays(bounds, values.ravel())})
 
