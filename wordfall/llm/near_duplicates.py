@@ -146,7 +146,7 @@ def _seat_strays(circles: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _n_strips(size: Column) -> Column:
-    return F.ceil(F.sum(size) / SHINGLES_PER_STRIP)
+    return F.least(F.ceil(F.sum(size) / SHINGLES_PER_STRIP), F.count("*"))
 
 
 def _own(n_strips: str) -> Column:
