@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import ODD_RECORDS, lines, record, records, table
 from wordfall.operators.common.lineage import materialize
-from wordfall.operators.models import finds, genres, terms, topics, word_vectors
+from wordfall.operators.models import finds, genres, topics, word_vectors
+from wordfall.operators.models.similar_words import similar_words
 
 THEMES = {theme: [f"{theme}{i}" for i in range(12)] for theme in ("sea", "sky", "ore")}
 
@@ -95,10 +96,21 @@ def test_one_training_genre_is_always_predicted_and_none_never(corpus):
     assert_rows(untrained.select("predicted_genre").distinct(), [(None,)])
 
 
-def test_frequent_terms_need_both_a_count_and_a_share(spark):
-    corpus = lines(spark, ["a " * 80, "b " * 12, "c " * 5, "d " * 3])
-    assert terms.frequent_terms(corpus) == ["a", "b", "c"]
-    assert terms.frequent_terms(corpus, one_in=10) == ["a", "b"]
+def test_a_huge_unlabelled_file_does_not_drown_the_telling_words(spark, corpus):
+    huge = spark.range(4000).selectExpr("100L", "string(NULL)", "repeat('the ', 2500)")
+    result = genres.classify_genres(corpus.union(huge)).where("file_id < 90")
+    expected = [(i, list(THEMES)[i % 3]) for i in range(90)]
+    assert_rows(result.select("file_id", "predicted_genre"), expected)
+
+
+def test_the_commonest_and_the_rarest_words_of_many_files_take_part_in_topics(spark):
+    line = "if(id % 2 = 0, 'sea wave', 'sky cloud') || if(id = 7, ' once', '') AS line"
+    found = topics.discover_topics(
+        spark.range(3000).selectExpr("id AS file_id", line), 2, 3, steps=6
+    )
+    leading = sorted(words.split(", ") for _, words in rows_of(found.words))
+    assert leading[0] == ["cloud", "sky", "once"] and leading[1][:2] == ["sea", "wave"]
+    assert found.mixes.count() == 6000
 
 
 def test_topics_recover_the_themes(corpus):
@@ -125,10 +137,29 @@ def test_words_that_share_neighbours_are_most_similar(spark, corpus):
     assert known.pop("loner") == [0, 0, 0]
     assert [math.hypot(*vector) for vector in known.values()] == pytest.approx([1] * 36)
 
-    similar = word_vectors.similar_words(vectors, k=4).where("word != 'loner'")
+    similar = similar_words(vectors, k=4)
     assert similar.count() == 36 * 4
     for word, pos, other, similarity in rows_of(similar):
         cosines = sorted(np.dot(known[word], known[w]) for w in known if w != word)
         assert other != word
         assert other[:3] == word[:3]
         assert similarity == pytest.approx(cosines[-pos], abs=1e-5)
+
+
+def test_a_rare_shared_neighbour_counts_among_many_commoner_words(spark):
+    rng = random.Random(3)
+    common = [" ".join(f"c{rng.randrange(1200)}" for _ in range(8)) for _ in range(3000)]
+    vectors = word_vectors.word_vectors(lines(spark, common + ["cat pet", "dog pet"] * 5))
+    best = similar_words(vectors).where("word = 'cat' AND pos = 1").first()
+    assert (best.similar_word, best.similarity) == ("dog", pytest.approx(1, abs=1e-5))
+
+
+def test_searching_a_few_lists_finds_nearly_all_of_the_most_similar(spark):
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + rng.normal(size=(3000, 16))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    rows = [(str(i), point) for i, point in enumerate(points.tolist())]
+    found = similar_words(table(spark, rows, "word string, vector array<float>"))
+    exact = np.argsort(-points @ points.T)[:, 1:6]
+    hits = [int(other) in exact[int(word)] for word, _, other, _ in rows_of(found)]
+    assert len(hits) == exact.size and np.mean(hits) >= 0.95

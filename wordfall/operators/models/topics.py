@@ -1,19 +1,26 @@
-"""Discovering the topics of a corpus by latent Dirichlet allocation."""
+"""Discovering the topics of a corpus by latent Dirichlet allocation.
 
+Every word of every file takes part in every step. Words are hashed into a fixed number of
+features, so the model's size does not depend on the vocabulary, which stays a table.
+"""
+
+import math
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wordfall.functions.constants import constant
 from wordfall.operators.common.lineage import materialize
-from wordfall.operators.models.terms import file_vectors, frequent_terms
-from wordfall.operators.text.words import LIST_SEPARATOR
-from wordfall.sources.tables import literal_table, on_all_cores
-
-FILES_PER_STEP = 1000
+from wordfall.operators.common.ranking import top_per_group
+from wordfall.operators.common.skew import lookup_join
+from wordfall.operators.text.words import LIST_SEPARATOR, word_counts
+from wordfall.sources.tables import on_all_cores
 
 
 class Topics(NamedTuple):
@@ -28,51 +35,99 @@ def discover_topics(
     n_topics: int = 8,
     n_leading: int = 10,
     steps: int = 20,
-    stop_share: float = 0.03,
+    n_features: int = 2**15,
 ) -> Topics:
     """Each topic's leading words, and each file's shares of the topics, which add up to 1.
 
-    The most frequent `stop_share` of the terms are treated as function words and ignored. A file
-    without any other term has the same share of every topic.
+    A word weighs less the more files have it. A file without words has the same share of every
+    topic.
     """
-    terms = frequent_terms(corpus)
-    terms = terms[int(len(terms) * stop_share) :]
-    files = on_all_cores(materialize(file_vectors(corpus, terms)))
-    leading, shares = [""] * n_topics, F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if terms:
-        model = _online_lda(n_topics, steps, files.count()).fit(files)
-        leading = _leading_words(model.topicsMatrix().toArray(), terms, n_leading)
-        files = model.transform(files).withColumn("mix", vector_to_array("topicDistribution"))
-        shares = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(shares)
-
-    mixes = files.select("file_id", F.posexplode(shares).alias("topic", "share"))
-    schema = "topic bigint, leading_words string"
+    files = materialize(corpus.select("file_id").distinct())
+    weights = materialize(_word_weights(corpus, files.count(), n_topics))
+    vectors = on_all_cores(materialize(_hashed_vectors(weights, n_features)))
+    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
+    mixes = vectors.select("file_id", even.alias("mix"))
+    if not weights.isEmpty():
+        inferred = _full_batch_lda(n_topics, steps).fit(vectors).transform(vectors)
+        mixes = materialize(inferred.select("file_id", vector_to_array("mix").alias("mix")))
+
+    shares = F.posexplode(F.nvl("mix", even)).alias("topic", "share")
+    of_files = files.join(mixes, "file_id", "left").select("file_id", shares)
     return Topics(
-        words=literal_table(corpus.sparkSession, enumerate(leading), schema),
-        mixes=mixes.withColumn("topic", F.col("topic").cast("bigint")),
+        words=_leading_words(weights, mixes, n_topics, n_leading),
+        mixes=of_files.withColumn("topic", F.col("topic").cast("bigint")),
     )
 
 
-def _online_lda(n_topics: int, steps: int, n_files: int) -> LDA:
-    """A learner whose steps together see as many files as there are, and more of a small corpus.
+def _word_weights(corpus: DataFrame, n_files: int, n_topics: int) -> DataFrame:
+    """(file_id, word, weight) by TF-IDF. A word far rarer than a topic gains nothing more by it."""
+    counts = materialize(word_counts(corpus, by=["file_id"]))
+    rarity = F.least(F.log((n_files + 1) / F.count("*")), F.lit(math.log(4 * n_topics)))
+    rated = lookup_join(counts, counts.groupBy("word").agg(rarity.alias("rarity")), ["word"])
+    return rated.select("file_id", "word", ((1 + F.log("n")) * F.col("rarity")).alias("weight"))
+
+
+def _hashed_vectors(weights: DataFrame, n_features: int) -> DataFrame:
+    """One sparse vector `features` per file, with at most `n_features` entries."""
+    hashed = F.pmod(F.xxhash64("word"), F.lit(n_features))
+    # Features without a word are skipped in the numbering, or their prior would drown small topics.
+    used = np.sort(weights.select(hashed).distinct().toArrow()[0].to_numpy())
+    numbers = np.searchsorted(used, np.arange(n_features)).tolist()
+    feature = constant(numbers, "array<int>")[hashed].alias("feature")
+    sums = weights.groupBy("file_id", feature).agg(F.sum("weight").alias("weight"))
+    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
+    vector = _sparse_vector(len(used), entries["feature"], entries["weight"])
+    return sums.groupBy("file_id").agg(vector.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON parser reads its storage format."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    as_json = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
 
-    Flat priors keep the first steps from committing files to topics that are still random.
-    """
+
+def _full_batch_lda(n_topics: int, steps: int) -> LDA:
+    """Flat priors keep the first steps from committing files to topics that are still random."""
     return LDA(
         k=n_topics,
         maxIter=steps,
-        subsamplingRate=min(1.0, max(1 / steps, FILES_PER_STEP / n_files)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[1.0],
         topicConcentration=1.0,
         optimizeDocConcentration=False,
+        topicDistributionCol="mix",
         seed=0,
     )
 
 
-def _leading_words(weights: np.ndarray, terms: list[str], n_leading: int) -> list[str]:
-    """Per topic, the terms that add most to its divergence from the corpus as a whole."""
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    ranked = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:n_leading]
-    return [LIST_SEPARATOR.join(terms[term] for term in topic) for topic in ranked.T]
+def _leading_words(
+    weights: DataFrame, mixes: DataFrame, n_topics: int, n_leading: int
+) -> DataFrame:
+    """Per topic, the words that add most to the divergence of its files from the whole corpus."""
+
+    def summed(vector: str, factor: Column | int = 1) -> Column:
+        return F.array(*(F.sum(F.col(vector)[topic] * factor) for topic in range(n_topics)))
+
+    spread = lookup_join(weights, mixes, ["file_id"]).groupBy("word")
+    spread = materialize(spread.agg(summed("mix", F.col("weight")).alias("masses")))
+    totals = [total or 0.0 for total in spread.agg(summed("masses")).first()[0]]
+    overall = F.aggregate("masses", F.lit(0.0), lambda a, b: a + b) / sum(totals)
+    each = spread.select(
+        "word", overall.alias("overall"), F.posexplode("masses").alias("topic", "mass")
+    )
+    in_topic = F.col("mass") / F.lit(totals)[F.col("topic")]
+    gain = F.round(in_topic * F.log(in_topic / F.col("overall")), 12)
+    best = top_per_group(each, ["topic"], [gain.desc(), "word"], n_leading)
+
+    topics = weights.sparkSession.range(n_topics).toDF("topic")
+    listed = F.array_join(
+        F.sort_array(F.collect_list(F.struct("pos", "word")))["word"], LIST_SEPARATOR
+    )
+    return topics.join(best, "topic", "left").groupBy("topic").agg(listed.alias("leading_words"))

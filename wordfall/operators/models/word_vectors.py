@@ -1,11 +1,12 @@
-"""Word vectors from co-occurrence counts, and the words whose vectors are most alike.
+"""Word vectors from co-occurrence counts.
 
-A frequent word is described by its positive pointwise mutual information (PPMI) with the commonest
-words, and that description is reduced by a truncated SVD (Levy, Goldberg and Dagan, 2015).
-Unlike word2vec this only counts the text, so any number of executors can share the work.
+A frequent word is described by its positive pointwise mutual information (PPMI) with every word
+near it, and that description is reduced by a truncated SVD (Levy, Goldberg and Dagan, 2015).
+Contexts are first hashed, with signs, into a fixed number of columns, which keeps inner products
+(Weinberger et al., 2009). Unlike word2vec this only counts the text, so any number of executors
+can share the work, and the vocabulary stays a table.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,123 +16,107 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.operators.common.lineage import materialize
-from wordfall.operators.common.ranking import top_per_group
-from wordfall.operators.models.terms import frequent_terms, term_index, with_term
+from wordfall.operators.common.skew import hot_keys, lookup_join
 from wordfall.operators.text.bigrams import nearby_words
+from wordfall.operators.text.words import word_counts
 
 # Raising context counts to this power keeps rare contexts from dominating the PPMI.
 CONTEXT_SMOOTHING = 0.75
 
-# How many of the commonest words serve as contexts.
-N_CONTEXTS = 1000
+HASHED_COLUMNS = 1024
 
-# The contexts' Gram matrix is summed in this many parts of 4 MB, whatever the cluster's size.
-GRAM_PARTS = 4
+# The columns' Gram matrix is summed in this many parts of 4 MB, whatever the cluster's size.
+GRAM_PARTS = 16
 
-# Two blocks of this size have 64 MB of similarities.
-VECTORS_PER_BLOCK = 4000
 
+def word_vectors(
+    corpus: DataFrame, dimensions: int = 50, window: int = 4, min_count: int = 5
+) -> DataFrame:
+    """A `vector` of length 1 for each `word` with `min_count` occurrences; zeros if it has no
+    neighbours."""
+    frequent = word_counts(corpus).where(F.col("n") >= min_count)
+    words = materialize(frequent.select("word", F.xxhash64("word").alias("term")))
+    rows = materialize(
+        words.join(_ppmi_rows(_context_counts(corpus, window), words), "term", "left")
+    )
 
-def word_vectors(corpus: DataFrame, dimensions: int = 50, window: int = 4) -> DataFrame:
-    """A `vector` of length 1 for each frequent `word`; all zeros if it has no neighbours."""
-    terms = frequent_terms(corpus)
-    described = _ppmi_rows(_context_counts(corpus, terms, window))
-    words = term_index(corpus.sparkSession, terms).join(described, "term", "left")
-    rows = materialize(words.repartition(GRAM_PARTS, "term"))
-
-    gram = np.zeros((N_CONTEXTS, N_CONTEXTS))
-    for part in rows.mapInArrow(_gram_part, "gram binary").collect():
-        gram += np.frombuffer(part.gram, np.float32).reshape(gram.shape)
-    _, eigenvectors = np.linalg.eigh(gram)
+    _, eigenvectors = np.linalg.eigh(_gram_matrix(rows))
     project = partial(_project, eigenvectors[:, -dimensions:].astype(np.float32))
     return rows.mapInArrow(project, "word string, vector array<float>")
 
 
-def similar_words(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """The exact `k` other words with the greatest cosine `similarity` to each word, by `pos`.
-
-    The vectors are cut into blocks. A task multiplies two blocks and emits k rows per word, and the
-    best of those are kept. The work depends on the number of frequent words, which is bounded.
-    """
-    n_blocks = max(1, math.ceil(vectors.count() / VECTORS_PER_BLOCK))
-    own = F.pmod(F.hash("word"), F.lit(n_blocks))
-    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    asking, offered = (
-        vectors.select(*blocks, "word", "vector").toDF("i", "j", "word", "vector").groupBy("i", "j")
-        for blocks in ((own, every), (every, own))
-    )
-    contenders = asking.cogroup(offered).applyInArrow(
-        lambda one, other: _most_similar(k + 1, one, other),
-        "word string, similar_word string, similarity double",
-    )
-    others = contenders.where("word != similar_word")
-    best = top_per_group(others, ["word"], [F.desc("similarity"), "similar_word"], k)
-    return best.select("word", "pos", "similar_word", "similarity")
-
-
-def _context_counts(corpus: DataFrame, terms: list[str], window: int) -> DataFrame:
-    """How often `n` each `term` has another term, the `context`, near it, on either side."""
-    pairs = with_term(nearby_words(corpus, window=window), terms, "word1", "a")
+def _context_counts(corpus: DataFrame, window: int) -> DataFrame:
+    """How often `n` each `term` has another, the `context`, on either side. Both are hashes."""
+    ends = F.xxhash64("word1"), F.xxhash64("word2")
     unordered = materialize(
-        with_term(pairs, terms, "word2", "b")
-        .where((F.col("a") != F.col("b")) & (F.least("a", "b") < N_CONTEXTS))
-        .groupBy(F.greatest("a", "b").alias("term"), F.least("a", "b").alias("context"))
+        nearby_words(corpus, window=window)
+        .where("word1 != word2")
+        .groupBy(F.greatest(*ends).alias("term"), F.least(*ends).alias("context"))
         .agg(F.count("*").alias("n"))
     )
-    mirrored = unordered.where(F.col("term") < N_CONTEXTS).toDF("context", "term", "n")
-    return unordered.unionByName(mirrored)
-
+    return unordered.unionByName(unordered.toDF("context", "term", "n"))
+
+
+def _ppmi_rows(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each `wanted` term, a `row` of at most `HASHED_COLUMNS` entries (column, pmi)."""
+    totals = materialize(counts.groupBy("term").agg(F.sum("n").alias("n_term")))
+    weights = totals.select("term", F.col("n_term") ** CONTEXT_SMOOTHING).toDF("context", "weight")
+    # The counts are symmetric, so the hot terms are the hot contexts as well.
+    hot = hot_keys(counts, ["term"])
+    of_wanted = materialize(totals.join(wanted, "term", "left_semi"))
+    pairs = lookup_join(
+        lookup_join(counts, of_wanted, ["term"], hot=hot), weights, ["context"], hot=hot
+    )
 
-def _ppmi_rows(counts: DataFrame) -> DataFrame:
-    """Per term, a `row` of at most `N_CONTEXTS` entries (context, pmi)."""
-    per_term = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
-    per_context = counts.groupBy("context").agg((F.sum("n") ** CONTEXT_SMOOTHING).alias("weight"))
-    expected = F.col("n_term") * F.col("weight") / per_context.agg(F.sum("weight")).scalar()
-    # The totals have one row per frequent word, and `frequent_terms` bounds their number.
+    expected = F.col("n_term") * F.col("weight") / (weights.agg(F.sum("weight")).first()[0] or 1)
+    column = F.pmod("context", F.lit(HASHED_COLUMNS)).alias("column")
     return (
-        counts.join(F.broadcast(per_term), "term")
-        .join(F.broadcast(per_context), "context")
-        .withColumn("pmi", F.log(F.col("n") / expected))
-        .where("pmi > 0")
+        pairs.where(F.col("n") > expected)
+        .groupBy("term", column)
+        .agg(F.sum(F.signum("context") * F.log(F.col("n") / expected)).alias("pmi"))
         .groupBy("term")
-        .agg(F.collect_list(F.struct("context", "pmi")).alias("row"))
+        .agg(F.collect_list(F.struct("column", "pmi")).alias("row"))
     )
 
 
+def _gram_matrix(rows: DataFrame) -> np.ndarray:
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summed(matrix.T @ matrix for matrix in map(_as_matrix, batches))
+
+    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summed(_unpacked(gram) for batch in batches for gram in batch["gram"].to_pylist())
+
+    grams = rows.select("row").mapInArrow(of_partition, "gram binary")
+    parts = grams.withColumn("part", F.spark_partition_id() % GRAM_PARTS).groupBy("part")
+    collected = (
+        _unpacked(gram) for (gram,) in parts.applyInArrow(of_part, "gram binary").collect()
+    )
+    return sum(collected, np.zeros((HASHED_COLUMNS, HASHED_COLUMNS)))
+
+
+def _summed(grams: Iterator[np.ndarray]) -> pa.RecordBatch:
+    total = sum(grams, np.zeros((HASHED_COLUMNS, HASHED_COLUMNS), np.float32))
+    return pa.record_batch({"gram": [total.tobytes()]})
+
+
+def _unpacked(gram: bytes) -> np.ndarray:
+    return np.frombuffer(gram, np.float32).reshape(HASHED_COLUMNS, HASHED_COLUMNS)
+
+
 def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    matrix, entries = np.zeros((batch.num_rows, N_CONTEXTS), np.float32), batch["row"].flatten()
-    matrix[batch["row"].value_parent_indices(), entries.field("context")] = entries.field("pmi")
-    return matrix
+    """The rows, scaled to length 1 so that common words do not take over the SVD."""
+    matrix, entries = np.zeros((batch.num_rows, HASHED_COLUMNS), np.float32), batch["row"].flatten()
+    matrix[batch["row"].value_parent_indices(), entries.field("column")] = entries.field("pmi")
+    return _unit_rows(matrix)
 
 
-def _gram_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gram = np.zeros((N_CONTEXTS, N_CONTEXTS), np.float32)
-    for matrix in map(_as_matrix, batches):
-        gram += matrix.T @ matrix
-    yield pa.record_batch({"gram": [gram.tobytes()]})
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-30)
 
 
 def _project(basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A faint random projection gives a direction to words whose contexts the SVD has left out.
+    basis = basis + 1e-4 * np.random.default_rng(0).standard_normal(basis.shape, np.float32)
     for batch in batches:
-        vectors = _as_matrix(batch) @ basis
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
-        as_lists = pa.array(list(vectors), pa.list_(pa.float32()))
-        yield pa.record_batch({"word": batch["word"], "vector": as_lists})
-
-
-def _most_similar(n_best: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
-    """The `n_best` most similar offered words of each asking word."""
-    rows = best = np.empty(0, int)
-    similarity, n_best = np.empty((0, 0)), min(n_best, offered.num_rows)
-    if asking.num_rows and offered.num_rows:
-        one, other = (np.stack(side["vector"].to_numpy()) for side in (asking, offered))
-        similarity = one @ other.T
-        rows = np.repeat(np.arange(asking.num_rows), n_best)
-        best = similarity.argpartition(-n_best)[:, -n_best:].ravel()
-    return pa.table(
-        {
-            "word": asking["word"].take(rows),
-            "similar_word": offered["word"].take(best),
-            "similarity": similarity[rows, best].astype(np.float64),
-        }
-    )
+        vectors = pa.array(list(_unit_rows(_as_matrix(batch) @ basis)), pa.list_(pa.float32()))
+        yield pa.record_batch({"word": batch["word"], "vector": vectors})

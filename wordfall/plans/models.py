@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordfall.operators.models import finds, genres, next_word, topics
 from wordfall.operators.models import word_vectors as embedding
+from wordfall.operators.models.similar_words import similar_words
 from wordfall.operators.text.bigrams import word_pairs
 from wordfall.plans import sql
 from wordfall.plans.inputs import catalog, corpus, distinct_uploads, open_store
@@ -50,7 +51,7 @@ def next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a vector for each frequent word, and list each word's five most similar words."""
     vectors = embedding.word_vectors(corpus(spark, data_dir))
-    return embedding.similar_words(open_store(spark, output).publish("word_vectors", vectors))
+    return similar_words(open_store(spark, output).publish("word_vectors", vectors))
 
 
 def file_topics(spark: SparkSession, data_dir: str) -> DataFrame:
