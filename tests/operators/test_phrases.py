@@ -38,3 +38,8 @@ def test_a_part_of_a_frequent_phrase_is_dropped_even_if_it_also_stands_alone(spa
 def test_a_control_character_does_not_split_the_occurrences_of_a_phrase(spark):
     texts = ["a b c d", "a b c d e"] * 6 + ["a b c d\x01"]
     assert_rows(maximal_phrases(lines(spark, texts)), [("a b c d", 4, 12)])
+
+
+def test_a_periodic_line_of_100_000_words_has_its_exact_phrase(spark):
+    found = maximal_phrases(lines(spark, ["tick tock " * 50_000]))
+    assert_rows(found, [(("tick tock " * 49_990).strip(), 99_980, 11)])

@@ -1,38 +1,40 @@
 """The longest phrases that are still frequent, with no limit on their length.
 
-Short phrases are simply counted. Going on one length at a time would take as many passes as the
-longest phrase has words, so the longer ones are found as in a distributed suffix array:
-
-1. Every place where one can start gets a *context*: the words from there on, cut off once they are
-   too many to be frequent. The cut moves out geometrically, so there are few passes.
-2. The contexts are sorted. All occurrences of a phrase are then adjacent, so the longest frequent
-   phrase at a place follows from the few rows around it.
+Short phrases are simply counted. Each place where a frequent one starts then searches for how far
+its phrase stays frequent, in strides that first grow and then shrink geometrically, so the number
+of passes is logarithmic. A stride is known by a 128-bit name made from the names of shorter ones,
+and a phrase by a name made from its strides. A pass therefore costs the same at every length, and
+text is built only for the phrases that are reported.
+
+Places with the same name form a group and move together. When some of a group move further than
+the rest, they leave a *witness* behind: a copy of one place that counts for nothing. A group that
+ends up with a witness has a phrase that a longer frequent one starts with.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.functions.aggregates import total
 from wordfall.operators.common.lineage import materialize
-from wordfall.operators.common.ranking import with_row_numbers
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.bigrams import FREQUENT_ABOVE, line_words
 
 # Phrases of up to this many words are counted directly.
 LONGEST_COUNTED = 3
 
-# Each pass makes the contexts that are still frequent this many times longer.
-GROWTH_PER_PASS = 6
-
-# The sorted contexts are compared with their neighbours in blocks of this many rows.
-CONTEXTS_PER_BLOCK = 10_000
+# A pass tries up to this many strides, and a stride is that many times as long as one a level down.
+STRIDES_PER_PASS = 16
 
-# Contexts are broadcast if their text, plus an overhead per row, is measured at no more than this.
+# Names are broadcast if their text, plus an overhead per row, is measured at no more than this.
 BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_ROW = 64
 
+# A place's phrase is the `length` words from index `start` of its line, after the word `before`.
+# `n` is how often the line occurs, or 0 for a witness. `level` sets the length of its next strides.
+_PLACE = ("start", "before", "n", "name", "length", "level", "rising")
+
 
 def maximal_phrases(
     texts: DataFrame, text: str = "line", more_than: int = FREQUENT_ABOVE
@@ -45,40 +47,40 @@ def maximal_phrases(
     distinct = line_words(texts, text).groupBy("words").agg(F.count("*").alias("n"))
     numbered = distinct.withColumn("line", F.monotonically_increasing_id())
     lines = materialize(numbered).where(F.size("words") > 1)
-    places = lines.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-    counted = materialize(_frequent_short_phrases(places, more_than))
-
-    seeds = counted.where(F.col("n_words") == LONGEST_COUNTED).selectExpr("phrase AS context")
-    seeded = _look_up(_cut(places, LONGEST_COUNTED), seeds, "left_semi")
-    longest = _longest_frequent_phrases(_contexts(lines, seeded, more_than), more_than)
-    return _maximal_short_phrases(counted).unionByName(_maximal_long_phrases(longest, more_than))
-
-
-def _cut(places: DataFrame, width: Column | int) -> DataFrame:
-    """Replace `words` by up to `width` of them from `start` on, and by the word `before` those."""
-    start = F.col("start")
-    cut = {
-        "context": F.array_join(F.slice("words", start, width), " "),
-        "before": F.get("words", start - 2),
-        "is_full": start + width - 1 <= F.size("words"),
+    starts = lines.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - 2)))
+    counted = materialize(_frequent_short_phrases(starts, more_than))
+
+    seeds = counted.where(F.col("n_words") == LONGEST_COUNTED).selectExpr("phrase AS name")
+    first = {
+        "before": F.get("words", F.col("start") - 1),
+        "name": _phrase(F.lit(LONGEST_COUNTED)),
+        "length": F.lit(LONGEST_COUNTED),
+        "level": F.lit(0),
+        "rising": F.lit(True),
     }
-    return places.withColumns(cut).drop("words")
+    places = _with_name_in(starts.withColumns(first).select("line", *_PLACE), seeds)
+    longest = _maximal_long_phrases(lines, _search(lines, places, more_than), more_than)
+    return _maximal_short_phrases(counted).unionByName(longest)
+
 
+def _phrase(length: Column) -> Column:
+    return F.array_join(F.slice("words", F.col("start") + 1, length), " ")
 
-def _look_up(cut: DataFrame, contexts: DataFrame, how: str) -> DataFrame:
-    """Join places with materialized, distinct contexts; without a shuffle if those are few."""
-    size = contexts.agg(total(F.octet_length("context") + _BYTES_PER_ROW)).first()[0]
+
+def _with_name_in(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows with one of some materialized, distinct names; unshuffled if those are few."""
+    size = names.agg(total(F.octet_length("name") + _BYTES_PER_ROW)).first()[0]
     if size <= BROADCAST_BYTES:
-        return cut.join(F.broadcast(contexts), "context", how)
-    return lookup_join(cut, contexts, ["context"], how)
+        return rows.join(F.broadcast(names.select("name")), "name", "left_semi")
+    return lookup_join(rows, names.select("name"), ["name"], "left_semi")
 
 
-def _frequent_short_phrases(places: DataFrame, more_than: int) -> DataFrame:
-    widths = places.withColumn("width", F.explode(F.sequence(F.lit(2), F.lit(LONGEST_COUNTED))))
+def _frequent_short_phrases(starts: DataFrame, more_than: int) -> DataFrame:
+    lengths = F.explode(F.sequence(F.lit(2), F.lit(LONGEST_COUNTED)))
     return (
-        _cut(widths, F.col("width"))
-        .where("is_full")
-        .groupBy(F.col("context").alias("phrase"))
+        starts.withColumn("length", lengths)
+        .where(F.col("start") + F.col("length") <= F.size("words"))
+        .groupBy(_phrase(F.col("length")).alias("phrase"))
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > more_than)
         .select("phrase", F.size(F.split("phrase", " ")).cast("bigint").alias("n_words"), "n")
@@ -91,90 +93,111 @@ def _maximal_short_phrases(counted: DataFrame) -> DataFrame:
     return counted.where(F.col("n_words") < LONGEST_COUNTED).join(parts, "phrase", "left_anti")
 
 
-def _contexts(lines: DataFrame, open_places: DataFrame, more_than: int) -> DataFrame:
-    """(context, before, n) for each place (line, start), long enough for its longest phrase."""
-    settled, width = [], LONGEST_COUNTED
+def _search(lines: DataFrame, places: DataFrame, more_than: int) -> DataFrame:
+    """The places and their witnesses, once none can add another word."""
+    # strides[level][i] names the stride of that level from word i on, if the line is long enough.
+    lines, settled = lines.select("line", F.array("words").alias("strides")), []
     while True:
-        width *= GROWTH_PER_PASS
-        starts = open_places.groupBy("line").agg(F.collect_list("start").alias("start"))
-        open_lines = materialize(lines.join(starts, "line"))
-        cut = _cut(open_lines.withColumn("start", F.explode("start")), width)
-        too_short = materialize(_contexts_to_extend(cut, more_than))
-        if too_short.isEmpty():
-            return reduce(DataFrame.unionByName, settled, cut).select("context", "before", "n")
-        judged = materialize(_look_up(cut, too_short, "left"))
-        settled.append(judged.where("occurrences IS NULL").drop("occurrences"))
-        open_places = judged.where("occurrences IS NOT NULL")
-
-
-def _contexts_to_extend(cut: DataFrame, more_than: int) -> DataFrame:
-    """The contexts that are frequent at full width, unless one word precedes all `occurrences`.
-
-    Every phrase that starts with such a context grows to the left and is of no interest. That
-    settles all but the first place of a reprinted passage, however long it is.
+        by_line = places.groupBy("line").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+        lines = materialize(lines.join(by_line, "line").withColumn("strides", _needed_strides()))
+        places = materialize(_advance(lines, more_than))
+        settled.append(places.where("level < 0"))
+        promising = materialize(_promising_groups(places.where("level >= 0"), more_than))
+        if promising.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        lines, places = lines.drop("places"), _with_name_in(places, promising)
+
+
+def _promising_groups(places: DataFrame, more_than: int) -> DataFrame:
+    """The names of the frequent groups, unless one word precedes all their places.
+
+    Every phrase of such a group grows to the left. That settles all but the first place of a
+    reprinted passage, however long it is.
     """
+    by_word = places.where("n > 0").groupBy("name", "before").agg(F.sum("n").alias("n"))
     is_left_open = (F.count("*") > 1) | (F.count("before") == 0)
-    return (
-        cut.where("is_full")
-        .groupBy("context", "before")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("context")
-        .agg(F.when(is_left_open, F.sum("n")).alias("occurrences"))
-        .where(F.col("occurrences") > more_than)
-    )
+    judged = by_word.groupBy("name").agg((is_left_open & (F.sum("n") > more_than)).alias("open"))
+    return judged.where("open").select("name")
 
 
-def _longest_frequent_phrases(contexts: DataFrame, more_than: int) -> DataFrame:
-    """The longest frequent `phrase` that each context starts with, and whether it `grows_right`.
+def _stride_words(level: Column) -> Column:
+    return F.pow(F.lit(STRIDES_PER_PASS), level).cast("bigint")
 
-    With one row per occurrence, a phrase is frequent if a row shares it with the row `more_than`
-    places further down. Copies beyond that many tell nothing, so the first copy carries the count.
-    """
-    counted = contexts.groupBy("context", "before").agg(F.sum("n").alias("n"))
-    copy = F.explode(F.sequence(F.lit(0), F.least(F.col("n") - 1, F.lit(more_than))))
-    copies = counted.withColumn("copy", copy).withColumn("n", F.expr("if(copy = 0, n, 0)"))
-    # With the closing space, "a b" sorts next to "a b c" even if a word holds a control character.
-    ordered = with_row_numbers(copies, [F.concat("context", F.lit(" ")), "before"], "row")
-
-    in_order = Window.partitionBy("block").orderBy("row")
-    words, phrase = F.split("context", " "), F.col("phrase")
-    longer = F.concat(phrase, F.lit(" "))
-    above, below = F.lag(phrase).over(in_order), F.lead(phrase).over(in_order)
-    return (
-        ordered.withColumn("block", _blocks_within(more_than + 1))
-        .withColumn("further", F.lead("context", more_than).over(in_order))
-        .withColumn("shared", _shared_words(words, F.split("further", " ")))
-        .withColumn("n_words", F.max("shared").over(in_order.rowsBetween(-more_than, 0)))
-        .withColumn("phrase", F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), " "))
-        .withColumn(
-            "grows_right", (above.startswith(longer) | below.startswith(longer)).eqNullSafe(True)
-        )
-        .where(F.col("block") == _block_of(F.col("row")))
+
+def _strides_from(start: Column, level: Column) -> Column:
+    """The names of the consecutive strides from `start` on, as far as the line and a pass go."""
+    names = F.col("strides")[level]
+    starts = F.sequence(
+        start, start + (STRIDES_PER_PASS - 1) * _stride_words(level), _stride_words(level)
     )
+    return F.array_compact(F.transform(starts, lambda at: F.get(names, at.try_cast("int"))))
 
 
-def _maximal_long_phrases(longest: DataFrame, more_than: int) -> DataFrame:
-    grows_left = F.col("before").isNotNull() & (F.col("n") > more_than)
-    return (
-        longest.groupBy("phrase", "n_words", "before")
-        .agg(F.sum("n").alias("n"), F.bool_or("grows_right").alias("grows_right"))
-        .groupBy("phrase", "n_words")
-        .agg(F.sum("n").alias("n"), F.bool_or(grows_left | F.col("grows_right")).alias("grows"))
-        .where(~F.col("grows"))
-        .drop("grows")
-    )
+def _needed_strides() -> Column:
+    """A line's strides, with one more level if one of its places has risen to that."""
+    top = F.size("strides") - 1
+    n_starts = F.size(F.col("strides")[0]) - _stride_words(top + 1) + 1
+    starts = F.slice(F.col("strides")[0], 1, F.greatest(n_starts, F.lit(0)).cast("int"))
+    longer = F.transform(starts, lambda _, i: F.md5(F.array_join(_strides_from(i, top), " ")))
+    has_risen = F.array_max("places.level") > top
+    return F.when(has_risen, F.array_append("strides", longer)).otherwise(F.col("strides"))
 
 
-def _block_of(row: Column) -> Column:
-    return F.floor(row / CONTEXTS_PER_BLOCK)
+def _advance(lines: DataFrame, more_than: int) -> DataFrame:
+    """One pass: each place takes as many strides as keep its phrase frequent within its group."""
 
+    def looking_ahead(place: Column) -> Column:
+        return place.withField(
+            "ahead", _strides_from(place["start"] + place["length"], place["level"])
+        )
 
-def _blocks_within(rows: int) -> Column:
-    """A row's own block, and any other that needs it as one of the `rows` beyond its edge."""
-    return F.explode(F.sequence(_block_of(F.col("row") - rows), _block_of(F.col("row") + rows)))
+    def name_after(taken: Column) -> Column:
+        extended = F.md5(F.concat_ws(" ", "so_far", F.slice("ahead", 1, taken)))
+        return F.when(taken > 0, extended).otherwise(F.col("so_far"))
+
+    places = lines.select("line", F.inline(F.transform("places", looking_ahead)))
+    places = places.withColumnRenamed("name", "so_far").repartition("line", "start")
+    places = materialize(places.withColumn("place", F.monotonically_increasing_id()))
+    tries = places.select("*", F.posexplode("ahead").alias("skipped", "stride"))
+    tries = tries.select("place", "n", "skipped", name_after(F.col("skipped") + 1).alias("name"))
+    groups = tries.groupBy("name", "skipped").agg(
+        F.sum("n").alias("n"), F.min("place").alias("place")
+    )
+    frequent = materialize(groups.where(F.col("n") > more_than))
+
+    furthest = _with_name_in(tries, frequent).groupBy("place").agg(
+        (F.max("skipped") + 1).alias("taken")
+    )
+    witnesses = places.join(frequent.selectExpr("place", "skipped AS taken"), "place")
+    moved = places.join(furthest, "place", "left").fillna(0, ["taken"])
+    rising = F.col("rising") & (F.col("taken") == STRIDES_PER_PASS)
+    after = {
+        "name": name_after(F.col("taken")),
+        "length": (F.col("length") + F.col("taken") * _stride_words(F.col("level"))).cast("int"),
+        "level": F.col("level") + F.when(rising, 1).otherwise(-1),
+        "rising": rising,
+    }
+    everyone = moved.unionByName(witnesses.withColumn("n", F.lit(0)))
+    return everyone.withColumns(after).select("line", *_PLACE)
 
 
-def _shared_words(one: Column, other: Column) -> Column:
-    """How many words two arrays have in common at their start."""
-    same = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _maximal_long_phrases(lines: DataFrame, places: DataFrame, more_than: int) -> DataFrame:
+    grows_left = F.col("before").isNotNull() & (F.col("n") > more_than)
+    maximal = (
+        places.groupBy("name", "length", "before")
+        .agg(
+            F.sum("n").alias("n"),
+            F.bool_or(F.col("n") == 0).alias("grows_right"),
+            F.min(F.struct("line", "start")).alias("first"),
+        )
+        .groupBy("name", "length")
+        .agg(
+            F.sum("n").alias("n"),
+            F.bool_or(grows_left | F.col("grows_right")).alias("grows"),
+            F.min("first").alias("first"),
+        )
+        .where(~F.col("grows") & (F.col("n") > more_than))
+    )
+    found = maximal.select("first.*", "length", "n").join(lines.select("line", "words"), "line")
+    n_words = F.col("length").cast("bigint").alias("n_words")
+    return found.select(_phrase(F.col("length")).alias("phrase"), n_words, "n")
