@@ -2,12 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tests.support.plans import assert_scalable, explained
 from tests.support.sessions import local_session, settings
 from tests.support.tables import ODD_TABLES, write_tables
 from wordfall.operators.common import components, skew
 from wordfall.operators.geo import distance_tables, grid, nearest, tiles
-from wordfall.operators.models import word_vectors
+from wordfall.operators.models import similar_words
 from wordfall.operators.text import phrases, sketches
 
 
@@ -41,10 +44,10 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(tiles, "SAMPLE_PER_TILE", 4)
     monkeypatch.setattr(tiles, "QUERIES_PER_TASK", 25)
     monkeypatch.setattr(tiles, "QUERIES_PER_CHUNK", 16)
-    monkeypatch.setattr(phrases, "CONTEXTS_PER_BLOCK", 17)
+    monkeypatch.setattr(phrases, "STRIDES_PER_PASS", 5)
     monkeypatch.setattr(phrases, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(sketches, "PARTITIONS_PER_SUMMARY", 2)
-    monkeypatch.setattr(word_vectors, "VECTORS_PER_BLOCK", 3)
+    monkeypatch.setattr(similar_words, "QUERIES_PER_TASK", 10)
     uncombined = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,3 +61,20 @@ def any_limits(request):
     """Run a test once as it is and once with `tiny_limits`."""
     if request.param == "tiny limits":
         request.getfixturevalue("tiny_limits")
+
+
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Check the plan of every checkpoint and every Parquet write, also inside streams."""
+    checkpoint, parquet = DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def check_and_checkpoint(rows):
+        assert_scalable(explained(rows))
+        return checkpoint(rows)
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(explained(writer._df))
+        return parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", check_and_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)

@@ -1,38 +1,17 @@
 """What the queries must not do at any scale, checked on every plan that they run."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
+from tests.support.plans import UNPARTITIONED_WINDOW, assert_scalable, explained
 from wordfall.plans.registry import QUERIES
 
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-UNPARTITIONED_WINDOW = re.compile(r"Window \[.*\n(?:.*(?:Sort|Limit) .*\n)+.*SinglePartition")
 
-
-def explained(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
-
-@pytest.mark.usefixtures("any_limits")
+@pytest.mark.usefixtures("any_limits", "scalable_plans")
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_row_wise_python_or_global_window(spark, data_dirs, name, monkeypatch):
-    plans, checkpoint = [], DataFrame.checkpoint
-
-    def explain_and_checkpoint(rows):
-        plans.append(explained(rows))
-        return checkpoint(rows)
-
-    monkeypatch.setattr(DataFrame, "checkpoint", explain_and_checkpoint)
-    plans.append(explained(QUERIES[name](spark, data_dirs["odd"])))
-    for plan in plans:
-        assert not [operator for operator in UNSCALABLE if operator in plan]
-        assert not UNPARTITIONED_WINDOW.search(plan)
+def test_no_cross_join_row_wise_python_or_global_window(spark, data_dirs, name):
+    assert_scalable(explained(QUERIES[name](spark, data_dirs["odd"])))
 
 
 def test_a_global_window_would_be_noticed(spark):
