@@ -1,9 +1,12 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.tables import sites, table
+from wordfall.operators.geo import tiles
 from wordfall.operators.geo.clusters import density_clusters, field_profiles, strewn_fields
 
 
@@ -47,3 +50,33 @@ def test_a_crowd_with_a_billion_near_pairs_is_clustered_without_listing_them(spa
     crowd = spark.range(50_000).selectExpr(*lattice)
     found = density_clusters(crowd).groupBy("n_near", "kind", "cluster_lat", "cluster_lon").count()
     assert_rows(found, [(50_000, "core", 10.0, 0.0, 50_000)])
+
+
+@pytest.mark.usefixtures("tiny_limits")
+def test_crowds_cut_into_narrow_and_overfull_tiles_agree_with_plain_dbscan(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILES", 16)
+    monkeypatch.setattr(tiles, "SITES_PER_TILE", 5)
+    rng, centres = random.Random(0), [0.0, 0.0105, 0.0225, 0.05]
+    places = [(5 + rng.random() / 500, lon + rng.random() / 500) for lon in centres * 100]
+    places += [(5 + rng.random() / 20, rng.random() / 20) for _ in range(12)]
+    assert_rows(density_clusters(sites(spark, places)), brute_force.density_clusters(places))
+
+
+@pytest.mark.parametrize(
+    ("limit", "values", "cluster"),
+    [("TILES_PER_CORE", [8, 64], density_clusters), ("SITES_PER_TILE", [160, 20], strewn_fields)],
+)
+def test_more_tiles_do_not_make_a_crowd_travel_more(spark, monkeypatch, limit, values, cluster):
+    lattice = ["10 + id % 100 * 3e-4 AS lat", "id div 100 * 1.5e-4 AS lon", "1 AS n"]
+    n_visits, visits_of = [], tiles._visits
+
+    def count_visits(*arguments):
+        n_visits[-1] += visits_of(*arguments).count()
+        return visits_of(*arguments)
+
+    monkeypatch.setattr(tiles, "_visits", count_visits)
+    for value in values:
+        monkeypatch.setattr(tiles, limit, value)
+        n_visits.append(0)
+        cluster(spark.range(20_000).selectExpr(*lattice))
+    assert n_visits[1] <= n_visits[0] <= 8 * 20_000

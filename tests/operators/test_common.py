@@ -38,7 +38,9 @@ class TestSkew:
         lookup = table(spark, [("hot", 1), ("k3", 2), ("new", 3), (None, 4)], "key string, v int")
         assert_rows(skew.lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
-    def test_a_salted_join_equals_a_plain_join(self, spark, skewed):
+    @pytest.mark.parametrize("max_hot_keys", [1, 100])
+    def test_a_salted_join_equals_a_plain_join(self, spark, skewed, max_hot_keys, monkeypatch):
+        monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
         partners = table(spark, [("hot", 1), ("hot", 2), ("k3", 3), (None, 4)], "key string, v int")
         joined = skew.salted_join(skewed, partners, ["key"]).select("key", "i", "v")
         assert_rows(joined, skewed.join(partners, "key"))

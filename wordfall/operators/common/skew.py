@@ -13,12 +13,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordfall.operators.common.lineage import materialize
+
 # A key is hot if it has more rows than one task should handle: one core's share of all rows,
 # within these bounds.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-# Any key after this many hotter ones holds too small a share to matter and is shuffled as usual.
+# Any key after this many hotter ones holds too small a share of the rows to upset a shuffle.
 MAX_HOT_KEYS = 10_000
 
 SALT = "_salt"
@@ -73,15 +75,19 @@ def salted_join(
     rows: DataFrame,
     partners: DataFrame,
     keys: Sequence[str],
-    hot: HotKeys | None = None,
+    rows_per_task: int | None = None,
     both_large: bool = False,
 ) -> DataFrame:
     """A many-to-many inner join in which each slice of a hot key of `rows` meets all partners.
 
     `both_large` rules out a broadcast, for sides that Spark underestimates because they explode.
+    A key's work can be quadratic here, so every hot key is split, also beyond `MAX_HOT_KEYS`.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if hot:
+    hot = hot_keys(rows, keys, rows_per_task)
+    if len(hot) >= MAX_HOT_KEYS:
+        rows, partners = _salted_by_table(rows, partners, keys, rows_per_task or MIN_ROWS_PER_TASK)
+        keys = [*keys, SALT]
+    elif hot:
         rows, partners = salted(rows, keys, hot), replicated(partners, keys, hot)
         keys = [*keys, SALT]
     return rows.join(partners.hint("merge") if both_large else partners, list(keys)).drop(SALT)
@@ -101,6 +107,19 @@ def replicated(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), _slices(keys, hot) - 1)))
 
 
+def _salted_by_table(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """`salted` and `replicated` for any number of hot keys, whose slices come from a join."""
+    slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias(SALT))
+    slices, n_slices = materialize(slices.where(F.col(SALT) > 1)), F.nvl(SALT, F.lit(1))
+    rows, partners = (lookup_join(side, slices, keys, "left") for side in (rows, partners))
+    return (
+        rows.withColumn(SALT, F.pmod(F.xxhash64(F.lit(SALT), "*"), n_slices)),
+        partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_slices - 1))),
+    )
+
+
 def _slices(keys: Sequence[str], hot: HotKeys) -> Column:
     """The number of slices of a row's key. Being powers of two, these take few set lookups."""
     by_slices = defaultdict(list)

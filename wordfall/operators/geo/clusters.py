@@ -3,6 +3,9 @@
 The pairs within a step of each other are never listed, since a crowded field has quadratically
 many. Each tile first merges its own sites into *pieces*. A site that comes within a step of
 several pieces joins them, and only that much smaller graph is resolved across the cluster.
+
+Nor does a site visit every tile of a crowd. Tiles that lie wholly within its step are counted
+unseen, and linked narrow tiles make one piece, whose sites do not visit each other.
 """
 
 from collections.abc import Iterator
@@ -13,13 +16,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordfall.functions.constants import constant
 from wordfall.functions.sphere import cartesian, chord_km, haversine_km, mean_position
 from wordfall.operators.common.components import connected_components, label_components
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
-from wordfall.operators.geo.kdtree import KdTree
+from wordfall.operators.geo.kdtree import BoxTree, KdTree
 from wordfall.operators.geo.points import POSITION
-from wordfall.operators.geo.tiles import Tiling, chunks, positions, search_tiles, tile_sites
+from wordfall.operators.geo.tiles import (
+    Tiling,
+    chunks,
+    describe_tiles,
+    index_by_position,
+    positions,
+    search_tiles,
+    tile_sites,
+)
+
+# Tiles are made of whole cubes this many steps wide, as long as that does not overfill them.
+GRAIN_STEPS = 4
 
 
 def strewn_fields(sites: DataFrame, step_km: float = 1.0) -> DataFrame:
@@ -70,9 +85,11 @@ def density_clusters(sites: DataFrame, step_km: float = 1.0, min_sites: int = 5)
     form a cluster, named by its smallest core site (cluster_lat, cluster_lon). A border site joins
     the cluster with the smallest name within its reach.
     """
-    step, tiling = chord_km(step_km), _number_and_tile(sites.select(*POSITION))
+    step = chord_km(step_km)
+    tiling = _number_and_tile(sites.select(*POSITION), step)
     counted = _with_near_counts(tiling, step).withColumn("links", F.col("n_near") >= min_sites)
-    members = _chains_in_reach(tiling._replace(sites=counted), step)
+    cores = describe_tiles(counted.where("links"), tiling.sample, len(tiling.sizes))
+    members = _chains_in_reach(counted, cores, step)
 
     names = members.where("links").groupBy("chain").agg(F.min(F.struct(*POSITION)).alias("name"))
     named = (
@@ -91,35 +108,94 @@ def _flattened(position: str) -> list[Column]:
 
 
 def _field_members(sites: DataFrame, step_km: float) -> DataFrame:
-    tiling = _number_and_tile(sites.withColumn("links", F.lit(True)))
-    return _chains_in_reach(tiling, chord_km(step_km))
+    tiling = _number_and_tile(sites.withColumn("links", F.lit(True)), chord_km(step_km))
+    return _chains_in_reach(tiling.sites, tiling, chord_km(step_km))
 
 
-def _number_and_tile(sites: DataFrame) -> Tiling:
+def _number_and_tile(sites: DataFrame, step: float) -> Tiling:
     sites = materialize(sites.withColumns({"site": F.monotonically_increasing_id(), **cartesian()}))
-    return tile_sites(sites, sites.count())
+    return tile_sites(sites, sites.count(), GRAIN_STEPS * step)
 
 
 def _with_near_counts(tiling: Tiling, step: float) -> DataFrame:
     """The tiled sites with the number `n_near` of sites within a step."""
+    look_around = partial(
+        _enclosed_and_cut, tiling.boxes, np.append(0, tiling.sizes.cumsum()), step
+    )
+
+    def route(queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        _, query, tile = look_around(positions(queries))
+        return query, tile, np.full(len(query), step)
+
     queries = tiling.sites.withColumnRenamed("tile", "home")
-    counts = search_tiles(queries, tiling, lambda _: step, partial(_count_near, step), "n bigint")
-    summed = counts.groupBy(*queries.columns).agg(F.sum("n").alias("n_near"))
+    unseen = queries.withColumn("n", index_by_position(lambda origins: look_around(origins)[0]))
+    counts = search_tiles(queries, tiling, route, partial(_count_near, step), "n bigint")
+    summed = counts.union(unseen).groupBy(*queries.columns).agg(F.sum("n").alias("n_near"))
     return materialize(summed.withColumnRenamed("home", "tile"))
 
 
-def _chains_in_reach(tiling: Tiling, step: float) -> DataFrame:
-    """The sites with each `chain` that they are within a step of.
+def _enclosed_and_cut(
+    boxes: BoxTree, sites_before: np.ndarray, step: float, origins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each origin's number of sites in tiles wholly within a step, and the (query, tile) that are
+    partly so."""
+    counts = np.zeros(origins.shape[1], np.int64)
+
+    def enter(depth, query, node, near, far):
+        sizes = np.diff(sites_before[:: (len(sites_before) - 1) >> depth])
+        np.add.at(counts, query[far <= step], sizes[node[far <= step]])
+        return (near <= step) & (far > step)
+
+    return counts, *boxes.descend(origins, enter)
+
+
+def _crowds(tiling: Tiling, step: float) -> np.ndarray:
+    """For each tile no wider than a step, a negative piece that those with linked anchors share.
+    For other tiles, 0."""
+    low, high = tiling.boxes.levels[-1]
+    narrow = np.flatnonzero(np.linalg.norm(high - low, axis=0) <= step)
+    crowds = np.zeros(len(tiling.sizes), np.int64)
+    if len(narrow):
+        anchors = KdTree(tiling.anchors[:, narrow])
+        crowds[narrow[anchors.order]] = -1 - _label_pieces(anchors, step)
+    return crowds
 
-    Chains are made of the sites for which the column `links` is true. Such a site has exactly one
-    row; any other has as many as the pieces that it touches.
+
+def _outside_own_crowd(
+    boxes: BoxTree, crowds: np.ndarray, step: float, queries: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The route to the tiles within a step, except those of the query's own `crowd`."""
+    own, changes = queries["crowd"].to_numpy(), np.cumsum(np.diff(crowds, prepend=0) != 0)
+
+    def enter(depth, query, node, near, far):
+        first, last = node * (len(crowds) >> depth), (node + 1) * (len(crowds) >> depth) - 1
+        is_home = (own[query] < 0) & (crowds[first] == own[query]) & (
+            changes[first] == changes[last]
+        )
+        return (near <= step) & ~is_home
+
+    query, tile = boxes.descend(positions(queries), enter)
+    return query, tile, np.full(len(query), step)
+
+
+def _chains_in_reach(sites: DataFrame, linking: Tiling, step: float) -> DataFrame:
+    """The tiled sites with each `chain` that they are within a step of.
+
+    Chains are made of the `linking` sites, those for which the column `links` is true. Such a site
+    has exactly one row; any other has as many as the pieces that it touches.
     """
-    linking = tiling._replace(sites=tiling.sites.where("links"))
-    search = partial(_touch_pieces, step)
-    touches = search_tiles(tiling.sites.drop("tile"), linking, lambda _: step, search, "piece long")
+    crowds = _crowds(linking, step)
+    crowd = constant(crowds.tolist(), "array<bigint>")[F.col("tile")]
+    queries = sites.withColumn("crowd", F.when(F.col("links"), crowd).otherwise(0)).drop("tile")
+    route = partial(_outside_own_crowd, linking.boxes, crowds, step)
+    touches = search_tiles(
+        queries, linking, route, partial(_touch_pieces, crowds, step), "piece long"
+    )
+    touches = touches.union(queries.where("crowd < 0").withColumn("piece", F.col("crowd")))
     # A site touches only a few pieces in each of the tiles that it reaches.
     first_piece = F.min("piece").over(Window.partitionBy("site"))
-    touches = materialize(touches.withColumn("first_piece", first_piece))
+    touches = touches.repartition("site").distinct().withColumn("first_piece", first_piece)
+    touches = materialize(touches.drop("crowd"))
 
     joins = touches.where("links").selectExpr("first_piece AS a", "piece AS b")
     merged = connected_components(joins).withColumnRenamed("node", "piece")
@@ -134,11 +210,13 @@ def _count_near(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[tupl
         yield chunk, [tree.count_within(origins[:, chunk], step)]
 
 
-def _touch_pieces(step: float, visits: pa.Table, sites: pa.Table) -> Iterator[tuple]:
-    """The pieces of a tile that each visitor touches. A piece is named by its lowest `site`."""
+def _touch_pieces(
+    crowds: np.ndarray, step: float, visits: pa.Table, sites: pa.Table
+) -> Iterator[tuple]:
+    """The pieces of a tile that each visitor touches, named by their crowd or lowest `site`."""
     tree, origins = KdTree(positions(sites)), positions(visits)
     pieces = _label_pieces(tree, step)
-    names = np.full(tree.size, np.iinfo(np.int64).max)
+    names = np.full(tree.size, crowds[sites["tile"][0].as_py()] or np.iinfo(np.int64).max)
     np.minimum.at(names, pieces, sites["site"].to_numpy()[tree.order])
     for chunk in chunks(visits.num_rows):
         query, piece = tree.labels_within(origins[:, chunk], step, pieces)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordfall.functions.sphere import AXES, SLACK_KM, cartesian, chord_km, haversine_km
 from wordfall.operators.common.lineage import materialize, with_costly_columns
-from wordfall.operators.common.skew import hot_keys, salted_join
+from wordfall.operators.common.skew import salted_join
 from wordfall.operators.geo.points import suffixed
 
 CELL = tuple(f"cell_{axis}" for axis in AXES)
@@ -25,7 +25,7 @@ POINTS_PER_TASK = 5000
 
 
 class RadiusIndex:
-    """Many sites, laid out on the grid once, for any number of joins within `radius_km`.
+    """Many sites on the grid, to be joined with other positions within `radius_km`.
 
     The sites should be a table or materialized. They are never replicated, and their crowded cells
     are split.
@@ -34,12 +34,11 @@ class RadiusIndex:
     def __init__(self, sites: DataFrame, radius_km: float):
         self._radius_km, self._reach = radius_km, _reach_for(radius_km)
         self._settled = in_own_cell(with_costly_columns(sites, **cartesian()), self._reach)
-        self._crowded = hot_keys(self._settled, CELL, POINTS_PER_TASK)
 
     def join(self, others: DataFrame) -> DataFrame:
         """Each site with each of `others` in the radius. Their columns end in 1 and 2."""
         reaching = in_cells_reached(with_costly_columns(others, **cartesian()), self._reach)
-        pairs = salted_join(self._settled, reaching, CELL, self._crowded)
+        pairs = salted_join(self._settled, reaching, CELL, POINTS_PER_TASK)
         return with_distance(pairs, self._reach).where(F.col("distance") <= self._radius_km)
 
 
@@ -72,8 +71,7 @@ def in_cells_reached(rows: DataFrame, reach: Column, by: Sequence[str] = ()) ->
 
 def join_cells(rows: DataFrame, partners: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join two large sides on `by` and `CELL`, splitting the cells that are crowded with `rows`."""
-    keys = [*by, *CELL]
-    return salted_join(rows, partners, keys, hot_keys(rows, keys, POINTS_PER_TASK), both_large=True)
+    return salted_join(rows, partners, [*by, *CELL], POINTS_PER_TASK, both_large=True)
 
 
 def with_distance(pairs: DataFrame, reach: Column) -> DataFrame:

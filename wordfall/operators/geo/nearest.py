@@ -22,6 +22,7 @@ from wordfall.operators.geo.tiles import (
     positions,
     search_tiles,
     tile_sites,
+    within_reach,
 )
 
 # Up to this many targets are sent to every task, which spares the queries a shuffle.
@@ -87,7 +88,7 @@ def _candidates(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
         tiling = tile_sites(targets, n_targets)
         # The sample consists of targets, so the distance to its k-th nearest is reach enough.
         reach_of = partial(_radius_of_nearest, k, _tree_for(k, tiling.sample))
-        pairs = search_tiles(queries, tiling, reach_of, search, found)
+        pairs = search_tiles(queries, tiling, within_reach(tiling.boxes, reach_of), search, found)
     return pairs.drop(*AXES).withColumn("distance", haversine_km("lat1", "lon1", "lat2", "lon2"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wordfall.functions.constants import constant
 from wordfall.functions.sphere import AXES
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import SALT, hot_keys, replicated, salted
@@ -28,20 +29,18 @@ SITES_PER_TILE = 200_000
 # Tiles are hashed to partitions, which only evens out with several for each.
 TILES_PER_CORE = 8
 
-# A task takes this many visits, or that many per site of an average tile if the tiles are larger.
-QUERIES_PER_TASK = 400_000
-QUERIES_PER_SITE = 3
+QUERIES_PER_TASK = 600_000
 
 # Together these bound the sample at about three million positions (75 MB). With more sites than
-# the tiles are meant to hold, the tiles grow.
+# the tiles are meant to hold, each tile is searched in several slices.
 MAX_TILES = 2**16
 SAMPLE_PER_TILE = 32
 
 # Searching this many queries at a time keeps the intermediate arrays in the processor's cache.
 QUERIES_PER_CHUNK = 1024
 
-# Takes a matrix of query positions and returns how far each one has to look, as a chord.
-Reach = Callable[[np.ndarray], np.ndarray | float]
+# Takes a batch of queries. Returns the query and the tile of each visit, and how far to look there.
+Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 # Takes a tile's visits, which are queries with their `reach`, and its sites. Yields pairs of an
 # array of visit indexes and a list of columns with what was found for those visits.
@@ -49,37 +48,71 @@ Search = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, list]]]
 
 
 class Tiling(NamedTuple):
-    """Sites with their `tile`, the sample behind the tiles, their boxes and their mean size."""
+    """Sites with their `tile`, the sample behind the tiles, and each tile's box, number of sites
+    and `anchors`: the position of one of them."""
 
     sites: DataFrame
     sample: np.ndarray
     boxes: BoxTree
-    mean_size: int
+    sizes: np.ndarray
+    anchors: np.ndarray
 
 
-def tile_sites(sites: DataFrame, n_sites: int) -> Tiling:
-    """Cut `n_sites` materialized sites with the columns x, y and z into tiles."""
+def tile_sites(sites: DataFrame, n_sites: int, grain_km: float | None = None) -> Tiling:
+    """Cut `n_sites` materialized sites with the columns x, y and z into tiles.
+
+    No border cuts through a cube of side `grain_km`, unless it holds more than a tile should. A
+    crowd is then not divided any further merely because there are more cores.
+    """
     cores = sites.sparkSession.sparkContext.defaultParallelism
     wanted = max(n_sites / SITES_PER_TILE, TILES_PER_CORE * cores)
     n_tiles = min(2 ** math.ceil(math.log2(wanted)), MAX_TILES)
     cuts = KdTree(_sample_positions(sites, n_sites, n_tiles), SAMPLE_PER_TILE)
-    tiled = materialize(sites.withColumn("tile", index_by_position(cuts.leaf_of)))
-    return Tiling(tiled, cuts.points, _tile_boxes(tiled, 2**cuts.depth), n_sites >> cuts.depth)
+    tile_of = _by_whole_cubes(cuts, n_sites, grain_km) if grain_km else cuts.leaf_of
+    tiled = materialize(sites.withColumn("tile", index_by_position(tile_of)))
+    return describe_tiles(tiled, cuts.points, 2**cuts.depth)
+
+
+def describe_tiles(tiled: DataFrame, sample: np.ndarray, n_tiles: int) -> Tiling:
+    """The tiling of materialized sites that have their `tile`."""
+    corners = [F.array(*map(edge, AXES)) for edge in (F.min, F.max)]
+    figures = tiled.groupBy("tile").agg(
+        *corners, F.count("*"), F.array(*(F.min_by(a, F.xxhash64(*AXES)) for a in AXES))
+    )
+    low, high, anchors = np.full((3, len(AXES), n_tiles), np.inf)
+    high, sizes = -high, np.zeros(n_tiles, np.int64)
+    for tile, *described in figures.collect():
+        low[:, tile], high[:, tile], sizes[tile], anchors[:, tile] = described
+    return Tiling(tiled, sample, BoxTree(low, high), sizes, anchors)
+
+
+def within_reach(boxes: BoxTree, reach_of: Callable[[np.ndarray], np.ndarray]) -> Route:
+    """The route to every tile within the chord that `reach_of` gives for a query's position."""
+
+    def route(queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        reach = reach_of(positions(queries))
+        query, tile = boxes.leaves_within(positions(queries), reach)
+        return query, tile, reach[query]
+
+    return route
 
 
 def search_tiles(
-    queries: DataFrame, tiling: Tiling, reach_of: Reach, search: Search, found: StructType | str
+    queries: DataFrame, tiling: Tiling, route: Route, search: Search, found: StructType | str
 ) -> DataFrame:
     """The queries (x, y, z, ...) with the columns `found`, once for each thing that `search` finds.
 
-    A query visits every tile within its reach. A tile that too many visit is copied, and the
-    visits are dealt among the copies.
+    A tile with far more sites than it should have is dealt into slices, which are all visited. One
+    that too many visit is copied, and the visits are dealt among the copies.
     """
-    schema = StructType([*queries.schema, *as_struct(found)])
-    visits = materialize(_visits(queries, tiling.boxes, reach_of))
-    busy = hot_keys(visits, ["tile"], max(QUERIES_PER_TASK, QUERIES_PER_SITE * tiling.mean_size))
-    dealt = salted(visits, ["tile"], busy).groupBy("tile", SALT)
-    copied = replicated(tiling.sites, ["tile"], busy).groupBy("tile", SALT)
+    schema, keys = StructType([*queries.schema, *as_struct(found)]), ["tile", "slice"]
+    slices = np.maximum(tiling.sizes // (2 * SITES_PER_TILE), 1)
+    visits = materialize(_visits(queries, route, slices))
+    n_slices = constant(slices.tolist(), "array<int>")[F.col("tile")]
+    sites = tiling.sites.withColumn("slice", F.pmod(F.xxhash64(*AXES), n_slices))
+    busy = hot_keys(visits, keys, QUERIES_PER_TASK)
+    dealt = salted(visits, keys, busy).groupBy(*keys, SALT)
+    copied = replicated(sites, keys, busy).groupBy(*keys, SALT)
     return dealt.cogroup(copied).applyInArrow(as_table_function(search, schema), schema)
 
 
@@ -119,30 +152,38 @@ def index_by_position(index_of: Callable[[np.ndarray], np.ndarray]) -> Column:
     return F.arrow_udf(apply, "bigint")(*AXES)
 
 
-def _visits(queries: DataFrame, boxes: BoxTree, reach_of: Reach) -> DataFrame:
+def _visits(queries: DataFrame, route: Route, slices: np.ndarray) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins = positions(batch)
-            reach = np.full(batch.num_rows, reach_of(origins))
-            query, tile = boxes.leaves_within(origins, reach)
-            visits = batch.take(query).append_column("tile", pa.array(tile))
-            yield visits.append_column("reach", pa.array(reach[query]))
+            query, tile, reach = route(batch)
+            for nth in range(slices[tile].max(initial=0)):
+                sent = np.flatnonzero(slices[tile] > nth)
+                more = [tile[sent], np.full(len(sent), nth), reach[sent]]
+                yield pa.record_batch([*batch.take(query[sent]).columns, *more], schema.names)
 
-    schema = StructType([*queries.schema, *as_struct("tile bigint, reach double")])
+    schema = StructType([*queries.schema, *as_struct("tile bigint, slice bigint, reach double")])
     return queries.mapInArrow(send, schema)
 
 
+def _by_whole_cubes(cuts: KdTree, n_sites: int, side: float) -> Callable[[np.ndarray], np.ndarray]:
+    """The tile of each position's cube, or its own if the sample shows the cube is too full."""
+
+    def cube_of(points: np.ndarray) -> np.ndarray:
+        return np.array([2**42, 2**21, 1]) @ np.floor(points / side).astype(np.int64)
+
+    cubes, counts = np.unique(cube_of(cuts.points), return_counts=True)
+    too_full = cubes[counts * n_sites > SITES_PER_TILE * cuts.size]
+
+    def tile_of(points: np.ndarray) -> np.ndarray:
+        centres = (np.floor(points / side) + 0.5) * side
+        return cuts.leaf_of(np.where(np.isin(cube_of(points), too_full), points, centres))
+
+    return tile_of
+
+
 def _sample_positions(sites: DataFrame, n_sites: int, n_tiles: int) -> np.ndarray:
     """Between one and two times `SAMPLE_PER_TILE` positions per tile, or all if there are fewer."""
     fraction = min(1.0, 1.5 * n_tiles * SAMPLE_PER_TILE / max(n_sites, 1))
     sample = sites.select(*AXES).sample(fraction, seed=0).toArrow()
     # Without any sites, an arbitrary point makes one empty tile.
     return positions(sample) if sample.num_rows else np.zeros((len(AXES), 1))
-
-
-def _tile_boxes(tiled: DataFrame, n_tiles: int) -> BoxTree:
-    corners = [F.array(*map(edge, AXES)) for edge in (F.min, F.max)]
-    low, high = np.full((len(AXES), n_tiles), np.inf), np.full((len(AXES), n_tiles), -np.inf)
-    for tile, lowest, highest in tiled.groupBy("tile").agg(*corners).collect():
-        low[:, tile], high[:, tile] = lowest, highest
-    return BoxTree(low, high)
