@@ -93,3 +93,13 @@ def test_misuse_is_reported(spark, tmp_path):
         store.append("t", counts(spark).drop("n"))
     with pytest.raises(ValueError, match="does not have the columns"), store.commit():
         store.upsert("t", counts(spark), ["key"])
+
+
+def test_appended_folders_are_merged_by_generation(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wordfall.sources.store.APPENDS_PER_COMPACTION", 2)
+    for number in range(7):
+        store = Store(spark, str(tmp_path))
+        with store.commit():
+            store.append("numbers", spark.range(number, number + 1))
+    assert_rows(store.read("numbers"), [(number,) for number in range(7)])
+    assert [spark.read.parquet(path).count() for path in store.paths("numbers")] == [4, 2, 1]

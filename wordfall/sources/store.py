@@ -4,14 +4,15 @@ Every write goes to a new folder `<store>/<table>/<version>-<random>`. A job's w
 visible together when it adds a small manifest that lists the current folders of each table. A job
 that stops earlier leaves the last results intact, and its partial output is never read.
 
-A folder is written through one `Store` object at a time, which several streams may share.
+A folder is written through one `Store` object at a time, which several streams may share. A
+second writer is noticed only where renames are atomic, which on object stores they are not.
 """
 
 import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -19,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordfall.sources.file_system import Folder
 from wordfall.sources.schemas import as_struct
 from wordfall.sources.tables import literal_table
 
 # How many upserts a table collects before they are folded into one folder.
 UPSERTS_PER_COMPACTION = 16
 
+# This many appended folders are merged into one, as are that many merged ones, and so on.
+APPENDS_PER_COMPACTION = 16
+
 _MANIFESTS = "_manifests"
 _VERSION = "_version"
 
@@ -35,7 +40,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._files = _Files(spark, self.folder)
+        self._files = Folder(spark, self.folder)
         self._manifest = {"version": 0, "notes": {}, "tables": {}}
         self._draft = None
         self._committing = threading.RLock()
@@ -54,10 +59,11 @@ class Store:
         """A table's Parquet folders. After upserts they also hold a key's older `_version`s."""
         return [f"{self.folder}/{part}" for part in self._table(name)["parts"]]
 
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of a table."""
+    def read(self, name: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The committed rows of a table. `only` picks keys before their versions are compared."""
         table = self._table(name)
         rows = self._scan(table["schema"], table["parts"])
+        rows = only(rows) if only else rows
         if table["keys"] and len(table["parts"]) > 1:
             rows = _latest(rows, table["keys"])
         return rows.drop(_VERSION)
@@ -91,9 +97,23 @@ class Store:
         """Make `rows` the whole table and return them as written."""
         return self._write(name, rows, kept=[], partition_by=partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table and return them as written."""
-        return self._write(name, rows, kept=self._draft_parts(name))
+    def append(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+        """Add `rows` to a table and return them as written. Each folder is in the order `sort_by`.
+
+        Folders are merged with others of their generation. Both their number and the times that a
+        row is rewritten therefore grow only with the logarithm of the number of appends.
+        """
+        generations, n = self._tables().get(name, {}).get("generations", []), APPENDS_PER_COMPACTION
+        while len(generations) >= n and generations[-n] == generations[-1]:
+            parts = self._draft_parts(name)
+            merged = self._scan(self._tables()[name]["schema"], parts[-n:])
+            merged = merged.sort(*sort_by) if sort_by else merged.hint("rebalance")
+            self._write(name, merged, kept=parts[:-n])
+            generations = [*generations[:-n], generations[-1] + 1]
+        rows = rows.sort(*sort_by) if sort_by else rows
+        written = self._write(name, rows, kept=self._draft_parts(name))
+        self._tables()[name]["generations"] = [*generations, 0]
+        return written
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let `rows`, one per key, supersede the rows with those keys, and return them as written.
@@ -172,42 +192,3 @@ def _files_of(manifest: dict) -> set[str]:
 def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [F.max_by(name, _VERSION).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*values).select(*rows.columns)
-
-
-class _Files:
-    """Small files below a folder, on whichever file system Spark reaches it through."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark._jvm
-        self._folder = folder
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._new_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, subfolder: str) -> list[str]:
-        if not self._fs.exists(self._path(subfolder)):
-            return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(subfolder))]
-
-    def read(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def add(self, name: str, text: str) -> None:
-        """Write a new file so that it appears whole or not at all."""
-        pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._fs.rename(pending, self._path(name)):
-            raise OSError(f"Could not create {self._folder}/{name}")
-
-    def remove(self, name: str) -> None:
-        self._fs.delete(self._path(name), True)
-
-    def _path(self, name: str):
-        return self._new_path(f"{self._folder}/{name}")
