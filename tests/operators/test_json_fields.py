@@ -55,3 +55,12 @@ def test_drift_counts_records_and_files_per_kind_and_month(spark):
             (february, "a", "string", 1, 1),
         ],
     )
+
+
+def test_names_that_join_to_one_path_are_one_leaf_and_count_once_per_record(spark):
+    content = '[{"a.b": 1, "a": {"b": 2.5}, "c": 1, "c.d": true}, {"a.b": 3}]'
+    files = table(spark, [(1, "f", day(1), content)], "meteorite_files")
+    assert_rows(infer_schema(files), [("a.b", "double"), ("c", "bigint"), ("c.d", "boolean")])
+    assert_rows(
+        schema_drift(files).where("path = 'a.b'"), [(date(2024, 1, 1), "a.b", "number", 2, 1)]
+    )

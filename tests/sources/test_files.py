@@ -5,7 +5,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_rows
-from wordfall.sources.files import read_deliveries, read_json, read_lines, read_whole_files
+from wordfall.sources.files import (
+    list_deliveries,
+    read_json,
+    read_lines,
+    read_whole_files,
+    with_contents,
+)
 
 
 def write(folder, contents):
@@ -30,18 +36,25 @@ def test_every_file_is_one_row_whatever_its_name_or_size(spark, tmp_path):
     assert files.select("path").distinct().count() == 4
 
 
+def test_subfolders_are_read_and_hidden_names_are_not(spark, tmp_path):
+    write(tmp_path / "may", {"a.json": "a", ".b.json": "b"})
+    write(tmp_path / "_pending", {"c.json": "c"})
+    assert_rows(read_whole_files(spark, str(tmp_path)).select("content"), [("a",)])
+
+
 def test_a_folder_without_files_has_no_rows(spark, tmp_path):
     assert read_whole_files(spark, str(tmp_path)).count() == 0
 
 
 def test_the_delivery_id_is_the_number_that_a_name_ends_in(spark, tmp_path):
     folder = write(tmp_path, {"finds-2024-02-21-440.json": "a", "7.json": "", "-3.json": "b"})
-    assert_rows(read_deliveries(spark, folder), [(440, "a"), (7, ""), (-3, "b")])
+    deliveries = with_contents(list_deliveries(spark, folder)).drop("path")
+    assert_rows(deliveries, [(440, "a"), (7, ""), (-3, "b")])
 
 
 def test_a_file_without_a_delivery_id_is_an_error(spark, tmp_path):
     with pytest.raises(PySparkException, match="No delivery id in the file name"):
-        read_deliveries(spark, write(tmp_path, {"finds.json": "[]"})).collect()
+        list_deliveries(spark, write(tmp_path, {"finds.json": "[]"})).collect()
 
 
 def test_trusted_json_is_read_with_an_inferred_or_a_declared_schema(spark, tmp_path):

@@ -15,17 +15,21 @@ def is_record_array(content: Column | str) -> Column:
     """Whether a text is exactly one well-formed JSON array of objects. Never null.
 
     Spark's parser stops after the first value and takes a lone object for an array. Parsing the
-    text as the first item of an outer array, followed by an end mark, exposes both cases.
+    text as the first item of an outer array, followed by an end mark, exposes both cases. The mark
+    is the text's own digest, which the text cannot contain. Spark's parser also refuses numbers of
+    over 1000 digits and over 1000 levels of nesting.
     """
-    framed = F.concat(F.lit("["), content, F.lit(f',[{{"{_END_MARK}":true}}]]'))
-    parsed = F.from_json(framed, f"array<array<struct<{_END_MARK}:boolean>>>", _STANDARD_JSON)
+    digest = F.sha2(content, 256)
+    framed = F.concat(F.lit("["), content, F.lit(f',[{{"{_END_MARK}":"'), digest, F.lit('"}]]'))
+    parsed = F.from_json(framed, f"array<array<struct<{_END_MARK}:string>>>", _STANDARD_JSON)
 
     def is_whole(outer: Column) -> Column:
         all_objects = F.forall(F.get(outer, 0), lambda record: record.isNotNull())
-        return (F.size(outer) == 2) & F.get(F.get(outer, 1), 0)[_END_MARK] & all_objects
+        is_marked = F.get(F.get(outer, 1), 0)[_END_MARK] == digest
+        return (F.size(outer) == 2) & is_marked & all_objects
 
     # As the argument of a lambda the text is parsed once, not once for each condition.
-    return F.coalesce(F.exists(F.array(parsed), is_whole), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(content) & F.exists(F.array(parsed), is_whole), F.lit(False))
 
 
 def records_in(content: Column | str) -> Column:
@@ -38,7 +42,12 @@ def records_in(content: Column | str) -> Column:
     return F.transform(
         F.from_json(quoted, f"array<struct<{RECORD_AS_TEXT}>>", _STANDARD_JSON),
         lambda record: record.withField(
-            "geolocation.coordinates",
-            F.transform(record["geolocation"]["coordinates"], lambda item: number(item)),
+            "geolocation", with_numeric_coordinates(record["geolocation"])
         ),
     )
+
+
+def with_numeric_coordinates(geolocation: Column) -> Column:
+    """A geolocation that was read as text, with numbers or nulls for its coordinates."""
+    numbers = F.transform(geolocation["coordinates"], lambda item: number(item))
+    return geolocation.withField("coordinates", numbers)

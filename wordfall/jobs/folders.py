@@ -16,4 +16,4 @@ def count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_folder_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The leaves (path, data_type) of the merged schema of the valid JSON array files."""
-    return infer_schema(valid_files(read_whole_files(spark, folder, with_empty=False)))
+    return infer_schema(valid_files(read_whole_files(spark, folder)))

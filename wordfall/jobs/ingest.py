@@ -4,34 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.records.deliveries import (
+    checked_files,
     delivery_log,
     flatten_records,
     records_of,
     rejected_files,
     unpack,
 )
-from wordfall.sources.files import read_deliveries
+from wordfall.sources.files import list_deliveries, with_contents
 from wordfall.sources.store import Store
 
 
 def load_json_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Load the files whose delivery id is not in the log yet, and return all stored records.
 
-    A file's delivery id is the number that its name ends in.
+    A file's delivery id is the number that its name ends in. Files in the log are not read again.
     """
     store = Store(spark, output_folder)
-    deliveries = read_deliveries(spark, input_folder)
+    deliveries = list_deliveries(spark, input_folder)
     if "deliveries" in store:
         deliveries = deliveries.join(store.read("deliveries"), "delivery_id", "left_anti")
     with store.commit():
-        add_deliveries(store, deliveries)
+        add_deliveries(store, with_contents(deliveries).drop("path"))
     return store.read("records")
 
 
 def add_deliveries(store: Store, deliveries: DataFrame) -> None:
     """Within a commit, store the records of the valid files, the other files whole, and the log."""
     # Rebalancing keeps many small deliveries from turning into as many small Parquet files.
-    unpacked = materialize(unpack(deliveries).hint("rebalance"))
+    unpacked = materialize(unpack(checked_files(deliveries)).hint("rebalance"))
     store.append("records", flatten_records(records_of(unpacked, ["delivery_id"])))
     store.append("quarantine", rejected_files(unpacked))
     store.append("deliveries", delivery_log(unpacked))

@@ -19,16 +19,20 @@ def valid_files(files: DataFrame) -> DataFrame:
     return files.where(is_record_array("content"))
 
 
-def unpack(files: DataFrame) -> DataFrame:
-    """One row per `record` of each file, and one with a null record for a file that has none.
+def checked_files(files: DataFrame) -> DataFrame:
+    """All files, with whether each `is_valid`."""
+    return files.withColumn("is_valid", is_record_array("content"))
 
-    `is_valid` tells whether the file is valid. Only an invalid one keeps its `content`.
+
+def unpack(checked: DataFrame) -> DataFrame:
+    """One row per `record` of each checked file, and one with a null record for a file without any.
+
+    Only an invalid file keeps its `content`.
     """
     is_valid = F.col("is_valid")
-    return files.withColumn("is_valid", is_record_array("content")).select(
-        *(name for name in files.columns if name != "content"),
+    return checked.select(
+        *(name for name in checked.columns if name != "content"),
         F.when(~is_valid, F.col("content")).alias("content"),
-        is_valid,
         F.explode_outer(F.when(is_valid, records_in("content"))).alias("record"),
     )
 

@@ -5,12 +5,12 @@ tallies. Spark's own inference gives no counts, takes "" for null and lets broke
 """
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
@@ -29,7 +29,7 @@ _NUMBERS = ["integer", "fraction"]
 
 
 def field_tallies(valid_files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by one row per (path, depth, kind) with its count `n`.
+    """Replace each file's `content` by one row per (path, depth, kind) that `n` records have.
 
     `path` lists the nested field names. `depth` is 0 for the field's own value, 1 for the items of
     an array in it, and so on. An empty array counts as holding a null. Objects inside arrays are
@@ -43,22 +43,28 @@ def infer_schema(valid_files: DataFrame) -> DataFrame:
     """One row (path, data_type) per leaf of the schema that fits all records. Arrays are leaves.
 
     A field with mixed kinds of values, or only nulls, is a string leaf, even if some are objects.
+    Leaves whose names join to the same path, as "a.b" and "b" inside "a" do, are one leaf.
     """
-    kinds = F.collect_set(F.nullif("kind", F.lit("null"))).alias("kinds")
-    levels = field_tallies(valid_files.select("content")).groupBy("path", "depth").agg(kinds)
-    # The type is decided at the first depth that holds anything but arrays.
-    fields = materialize(
-        levels.select("path", "depth", _merged_type(F.col("kinds")).alias("type"))
-        .where("type != 'array'")
-        .groupBy("path")
-        .agg(F.min("depth").alias("depth"), F.min_by("type", "depth").alias("type"))
-    )
-    leaves = fields.where("depth > 0 OR type != 'object'")
+    kinds = field_tallies(valid_files.select("content")).select("path", "depth", "kind")
+    kinds = materialize(kinds.distinct())
+    leaves = materialize(_field_types(kinds).where("depth > 0 OR type != 'object'").select("path"))
+    visible = kinds.join(leaves, "path").join(_paths_below(leaves), "path", "left_anti")
     depth, item_type = F.col("depth"), F.replace("type", F.lit("object"), F.lit("string"))
     data_type = F.concat(F.repeat(F.lit("array<"), depth), item_type, F.repeat(F.lit(">"), depth))
-    return leaves.join(_paths_below(leaves), "path", "left_anti").select(
-        F.array_join("path", ".").alias("path"), data_type.alias("data_type")
-    )
+    joined = visible.withColumn("path", F.array_join("path", "."))
+    return _field_types(joined).select("path", data_type.alias("data_type"))
+
+
+def schema_leaves(schema: StructType) -> list[tuple[str, str]]:
+    """The rows of `infer_schema` for a schema that Spark has inferred."""
+    leaves, pending = {}, [(field.name, field.dataType) for field in schema]
+    while pending:
+        path, data_type = pending.pop()
+        if isinstance(data_type, StructType):
+            pending += [(f"{path}.{field.name}", field.dataType) for field in data_type]
+        elif leaves.setdefault(path, data_type.simpleString()) != data_type.simpleString():
+            leaves[path] = "string"
+    return sorted(leaves.items())
 
 
 def schema_drift(valid_files: DataFrame) -> DataFrame:
@@ -79,6 +85,15 @@ def schema_drift(valid_files: DataFrame) -> DataFrame:
     )
 
 
+def _field_types(kinds: DataFrame) -> DataFrame:
+    """Each path's `type`, which is decided at the first `depth` that holds anything but arrays."""
+    merged = _merged_type(F.collect_set(F.nullif("kind", F.lit("null")))).alias("type")
+    levels = kinds.groupBy("path", "depth").agg(merged).where("type != 'array'")
+    return levels.groupBy("path").agg(
+        F.min("depth").alias("depth"), F.min_by("type", "depth").alias("type")
+    )
+
+
 def _merged_type(kinds: Column) -> Column:
     def all_in(*allowed: str) -> Column:
         return F.size(F.array_except(kinds, F.lit(list(allowed)))) == 0
@@ -104,27 +119,37 @@ def _paths_below(leaves: DataFrame) -> DataFrame:
 
 
 def _tally_files(contents: pd.Series) -> pd.Series:
-    return contents.map(lambda content: list(_tally(json.loads(content))))
+    return contents.map(lambda content: _tally(json.loads(content)))
 
 
-def _tally(records: list[dict]) -> Iterator[dict]:
-    pending = _fields_of(records, [])
+def _tally(records: list[dict]) -> list[dict]:
+    # A record is counted once for all the fields whose names join to the same path, and
+    # once for both kinds of number.
+    tally, counted = [], defaultdict(set)
+    pending = _fields_of(list(enumerate(records)), [])
     while pending:
         path, depth, values = pending.pop()
-        kinds = Counter(map(type, values))
-        for kind, n in kinds.items():
-            yield {"path": path, "depth": depth, "kind": _KINDS[kind], "n": n}
-        if list in kinds:
-            items = [item for value in values if isinstance(value, list) for item in value]
-            pending.append((path, depth + 1, items or [None]))
-        if dict in kinds and depth == 0:
-            pending += _fields_of([value for value in values if isinstance(value, dict)], path)
-
-
-def _fields_of(objects: list[dict], path: list[str]) -> list[tuple[list[str], int, list]]:
+        by_kind = defaultdict(list)
+        for numbered in values:
+            by_kind[type(numbered[1])].append(numbered)
+        for kind, alike in by_kind.items():
+            known = counted[".".join(path), depth, float if kind is int else kind]
+            others = {record for record, _ in alike} - known
+            known |= others
+            tally.append({"path": path, "depth": depth, "kind": _KINDS[kind], "n": len(others)})
+        if list in by_kind:
+            items = [(record, item) for record, array in by_kind[list] for item in array or [None]]
+            pending.append((path, depth + 1, items))
+        if dict in by_kind and depth == 0:
+            pending += _fields_of(by_kind[dict], path)
+    return tally
+
+
+def _fields_of(objects: list[tuple[int, dict]], path: list[str]) -> list[tuple[list, int, list]]:
+    """The path, the depth 0 and the values of each field, each with its record's number."""
     fields = defaultdict(list)
-    for members in objects:
+    for record, members in objects:
         for name, value in members.items():
-            fields[name].append(value)
+            fields[name].append((record, value))
     # A JSON escape can spell half a surrogate pair, which is not valid in a Spark string.
     return [([*path, name.encode(errors="replace").decode()], 0, fields[name]) for name in fields]

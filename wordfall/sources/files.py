@@ -1,11 +1,26 @@
-"""Folders of plain text files and of JSON files."""
+"""Folders of plain text files and of JSON files.
 
-from pyspark.sql import DataFrame, SparkSession
+Files that are read whole are listed and read by the tasks, through pyarrow. Their names therefore
+never pass through one machine's plan, empty files are seen, and a file can be skipped unread.
+"""
+
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordfall.functions.aggregates import total
+from wordfall.operators.common.lineage import materialize
+from wordfall.sources.file_system import Folder
 from wordfall.sources.tables import FILES_PER_BATCH, file_stream, literal_table
 
+# A task reads about this many bytes of whole files, where opening one counts as some more.
+BYTES_PER_TASK, _BYTES_TO_OPEN = 64 << 20, 16 << 10
+
 # The number that a file name ends in, as in "finds-2024-02-21-440.json" or "440.json".
 _TRAILING_NUMBER = r"((?:(?<=/)-)?\d+)\.[^/\d]*$"
 
@@ -27,30 +42,50 @@ def stream_lines(
     return file_stream(spark, files_per_batch).text(folder).toDF("line")
 
 
-def read_whole_files(spark: SparkSession, folder: str, with_empty: bool = True) -> DataFrame:
-    """One row (path, content) per file of a folder; for files of zero bytes only `with_empty`."""
-    files = spark.read.text(folder, wholetext=True).selectExpr(_PATH, "value AS content")
-    if not with_empty:
-        return files
-    # Scans pass over empty files, so these are the listed paths that a scan of paths lacks.
-    listed = literal_table(spark, ([path] for path in files.inputFiles()), "uri string")
-    spelled_alike = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("path"))
-    scanned = spark.read.format("binaryFile").load(folder).selectExpr(_PATH)
-    empty = spelled_alike.join(scanned, "path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit("")))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row (path, size) for a file, or for each file in a folder and its subfolders.
+
+    Names that start with "_" or "." are left out, as Spark's readers do.
+    """
+    files = _list_entries(literal_table(spark, [[Folder(spark, path).uri()]], "path string"))
+    subfolders = files.where("size IS NULL")
+    while not subfolders.isEmpty():
+        deeper = _list_entries(
+            subfolders.select("path").repartition(spark.sparkContext.defaultParallelism)
+        )
+        files, subfolders = files.union(deeper), deeper.where("size IS NULL")
+    return files.where("size IS NOT NULL")
+
 
+def with_contents(files: DataFrame) -> DataFrame:
+    """Replace the `size` of listed files by their `content`. Compressed files are unpacked."""
+    files = materialize(files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = files.agg(total(F.col("size") + _BYTES_TO_OPEN)).first()[0] // BYTES_PER_TASK
+    # Being "nondeterministic" keeps Spark from reading a file again for each use of its content.
+    content = F.arrow_udf(_read_files, "binary").asNondeterministic()("path").cast("string")
+    dealt = files.repartition(max(cores, n_tasks), "path")
+    return dealt.drop("size").withColumn("content", content)
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (delivery_id, content) per file. The id is the number that its name ends in."""
-    return _as_deliveries(read_whole_files(spark, folder))
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (path, content) per file of a folder."""
+    return with_contents(list_files(spark, folder))
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (delivery_id, path, size) per file. The id is the number that its name ends in."""
+    return list_files(spark, folder).select(_delivery_id(), "path", "size")
 
 
 def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """`read_deliveries` as a stream. A stream does not notice files of zero bytes."""
-    files = file_stream(spark, files_per_batch).text(folder, wholetext=True)
-    return _as_deliveries(files.selectExpr(_PATH, "value AS content"))
+    """The files that arrive in a folder as a stream (delivery_id, content), but for empty ones."""
+    files = file_stream(spark, files_per_batch).text(
+        folder, wholetext=True, recursiveFileLookup=True
+    )
+    return files.selectExpr(_PATH, "value AS content").select(_delivery_id(), "content")
 
 
 def read_json(
@@ -68,9 +103,38 @@ def read_json(
     return spark.read.json(path, schema, multiLine=multiline, mode=mode)
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    delivery_id = F.coalesce(
-        F.regexp_extract("path", _TRAILING_NUMBER, 1).try_cast("bigint"),
+def _delivery_id() -> Column:
+    return F.coalesce(
+        F.regexp_extract(F.url_decode("path"), _TRAILING_NUMBER, 1).try_cast("bigint"),
         F.raise_error(F.format_string("No delivery id in the file name: %s", "path")),
-    )
-    return files.select(delivery_id.alias("delivery_id"), "content")
+    ).alias("delivery_id")
+
+
+def _list_entries(folders: DataFrame) -> DataFrame:
+    """The materialized (path, size) of what some folders hold. A subfolder has no size."""
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
+            files, path = FileSystem.from_uri(uri)
+            if (itself := files.get_file_info(path)).is_file:
+                sizes = {uri: itself.size}
+            else:
+                inside = files.get_file_info(FileSelector(path))
+                shown = (entry for entry in inside if not entry.base_name.startswith(("_", ".")))
+                sizes = {f"{uri}/{quote(entry.base_name)}": entry.size for entry in shown}
+            columns = pa.array([*sizes], pa.string()), pa.array([*sizes.values()], pa.int64())
+            yield pa.record_batch(list(columns), ["path", "size"])
+
+    return materialize(folders.mapInArrow(look_into, "path string, size bigint"))
+
+
+def _read_files(uris: pa.Array) -> pa.Array:
+    contents, folders = [], {}
+    for uri in uris.to_pylist():
+        folder, _, name = uri.rpartition("/")
+        if folder not in folders:
+            folders[folder] = FileSystem.from_uri(folder)
+        files, path = folders[folder]
+        with files.open_input_stream(f"{path}/{unquote(name)}") as stream:
+            contents.append(stream.read())
+    return pa.array(contents, pa.binary())
