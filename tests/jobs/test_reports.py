@@ -1,15 +1,16 @@
 """The input files are made up for these tests, and some are broken on purpose."""
 
+import gzip
 import json
 
 import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_rows
-from tests.support.failures import stopped_at_commit
+from tests.support.failures import stopped_at_commit, stopped_at_rename
 from wordfall.jobs.folders import count_lines, infer_folder_schema
 from wordfall.jobs.ingest import load_json_folder
-from wordfall.jobs.record_report import run_record_report
+from wordfall.jobs.record_report import run_bulk_report, run_record_report
 from wordfall.jobs.text_report import run_text_report
 from wordfall.sources.store import Store
 
@@ -59,15 +60,16 @@ def test_the_text_report_is_the_same_after_a_stop_and_after_a_rerun(spark, text_
         ("anagram_groups", "no", 22, None, "no, on"),
         ("frequent_bigrams", "on no", 11, None, None),
     ]
-    with stopped_at_commit(1):
+    with stopped_at_rename(3):
         run_text_report(spark, str(text_folder), output)
-    assert "top_words" not in Store(spark, output)
     for _ in range(2):
         assert_rows(run_text_report(spark, str(text_folder), output), expected)
+        published = spark.read.parquet(f"{output}/top_words", recursiveFileLookup=True)
+        assert_rows(published, [("no", 11), ("on", 11), ("meteor", 1)])
 
 
 def test_the_record_report_publishes_ordered_results_and_skipped_files(spark, json_folder, output):
-    with stopped_at_commit(1):
+    with stopped_at_rename(3):
         run_record_report(spark, str(json_folder), output)
     assert_rows(
         run_record_report(spark, str(json_folder), output),
@@ -81,15 +83,43 @@ def test_the_record_report_publishes_ordered_results_and_skipped_files(spark, js
             ("locations", 4, 40.0),
         ],
     )
-    store = Store(spark, output)
-    skipped = [path.rpartition("/")[2] for (path,) in store.read("skipped_files").collect()]
+    def read(result):
+        return spark.read.parquet(f"{output}/{result}")
+
+    skipped = [path.rpartition("/")[2] for (path,) in read("skipped_files").collect()]
     assert sorted(skipped) == ["finds-3.json", "finds-4.json"]
-    assert_rows(store.read("fall_counts"), [("Found", 2), ("Fell", 1)], ordered=True)
-    assert_rows(store.read("missing_coordinates").select("id"), [("10",), ("1",)], ordered=True)
-    pairs = store.read("closest_pairs").select("id1", "id2")
+    assert_rows(read("fall_counts"), [("Found", 2), ("Fell", 1)], ordered=True)
+    assert_rows(read("missing_coordinates").select("id"), [("10",), ("1",)], ordered=True)
+    pairs = read("closest_pairs").select("id1", "id2")
     assert_rows(pairs, [("1", "9"), ("10", "9"), ("1", "10")], ordered=True)
 
 
+@pytest.mark.parametrize("layout", ["array", "lines"])
+def test_a_bulk_export_gives_the_same_figures_in_both_layouts(spark, tmp_path, output, layout):
+    records = [*RECORDS, {"id": "7", "ID": None, "geolocation": "unknown", "at": {"x": "]}"}}]
+    texts = {"array": json.dumps(records, indent=1), "lines": "\n".join(map(json.dumps, records))}
+    (tmp_path / "export.json").write_text(texts[layout])
+    figures = run_bulk_report(spark, str(tmp_path / "export.json"), layout, output)
+    assert_rows(figures, [(layout, 4, 9, 3, 3, 1, 4, 20.0, brute_force.distance((0, 0), (0, 3)))])
+    missing = spark.read.parquet(f"{output}/missing_coordinates").select("id")
+    assert_rows(missing, [("7",), ("10",), ("1",)], ordered=True)
+
+
+def test_a_file_cannot_forge_its_own_end(spark, json_folder):
+    for number, mark in [(5, "true"), (6, '""')]:
+        forged = f'[{{"forged":1}}],[{{"__end_of_file__":{mark}}}]] <html>'
+        (json_folder / f"finds-{number}.json").write_text(forged)
+    (json_folder / "finds-7.json").write_bytes(b'[{"forged": "\xff"}]')
+    assert infer_folder_schema(spark, str(json_folder)).where("path = 'forged'").count() == 0
+
+
+def test_a_loaded_file_is_not_opened_again(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    for content in [gzip.compress(b'[{"id": "a"}]'), b"not gzip any more"]:
+        (tmp_path / "in" / "1.json.gz").write_bytes(content)
+        assert_rows(load_json_folder(spark, str(tmp_path / "in"), output).select("id"), [("a",)])
+
+
 def test_loading_a_folder_again_adds_only_its_new_files(spark, json_folder, output):
     def load():
         return load_json_folder(spark, str(json_folder), output).select("delivery_id", "id", "mass")

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from wordfall.sources.file_system import Folder
 from wordfall.sources.store import Store
 
 
@@ -26,3 +27,17 @@ def stopped_at_commit(number, once_visible=False):
 
     with patch.object(Store, "commit", commit), pytest.raises(Exception, match="by the test"):
         yield
+
+
+@contextmanager
+def stopped_at_rename(number):
+    """Expect the block to fail just before it puts its `number`-th result in place."""
+    real_rename, renames = Folder.rename, count(1)
+
+    def rename(*arguments):
+        if next(renames) == number:
+            raise InterruptedError("stopped by the test")
+        real_rename(*arguments)
+
+    with patch.object(Folder, "rename", rename), pytest.raises(InterruptedError):
+        yield

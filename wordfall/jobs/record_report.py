@@ -1,21 +1,28 @@
-"""The record report: seven results about the records in a folder of JSON array files."""
+"""The record report: seven results about the records of delivered files or of a bulk export."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize
+from wordfall.functions.json_text import with_numeric_coordinates
+from wordfall.operators.common.lineage import materialize, scratch_folder
 from wordfall.operators.geo.closest import closest_pairs
 from wordfall.operators.geo.locations import append_locations
 from wordfall.operators.geo.points import points
-from wordfall.operators.records.deliveries import records_of, rejected_files, unpack, valid_files
-from wordfall.operators.records.json_fields import infer_schema
+from wordfall.operators.records.deliveries import checked_files, records_of, unpack
+from wordfall.operators.records.json_fields import infer_schema, schema_leaves
 from wordfall.operators.records.quality import coordinate_mismatches, missing_coordinates
 from wordfall.operators.records.summaries import average_mass, category_counts
-from wordfall.sources.files import read_whole_files
-from wordfall.sources.store import Store
+from wordfall.sources.files import read_json, read_whole_files
+from wordfall.sources.json_arrays import array_records
+from wordfall.sources.results import publish_results
+from wordfall.sources.schemas import RECORD_AS_TEXT
+from wordfall.sources.tables import literal_table
 
-# The key figure that the overview gives for each published table.
+LAYOUTS = ("array", "lines")
+
+# The key figure that the overview gives for each published result.
 _FIGURES = {
     "schema": "NULL",
     "average_mass": "max(avg_mass)",
@@ -26,34 +33,81 @@ _FIGURES = {
     "locations": "avg(latitude)",
 }
 
+# The figures of a bulk export: the result that each is taken from, and how.
+_BULK_FIGURES = {
+    "n_records": ("fall_counts", "nvl(sum(n), 0)"),
+    "n_fields": ("schema", "count(*)"),
+    "n_falls": ("fall_counts", "count(*)"),
+    "n_missing": ("missing_coordinates", "count(*)"),
+    "n_mismatched": ("coordinate_mismatches", "count(*)"),
+    "n_locations": ("locations", "count(*)"),
+    "avg_mass": ("average_mass", "max(avg_mass)"),
+    "max_distance": ("closest_pairs", "max(distance)"),
+}
+
 
 def run_record_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Publish the schema, mean mass, fall counts, coordinate problems, closest pairs and locations.
 
-    Each result is a table of its own in the store at `output_folder`, and together they replace
-    those of any earlier run. Files that are not one well-formed array of objects contribute
-    nothing and are listed in the table `skipped_files`. Returns an overview of what was written,
-    as rows (section, n_rows, figure).
+    Each result is a Parquet folder of its own in `output_folder`, in place of any earlier run's.
+    Files that are not one well-formed array of objects contribute nothing and are listed in
+    `skipped_files`. Returns an overview of what was written, as rows (section, n_rows, figure).
     """
-    files = read_whole_files(spark, input_folder)
-    unpacked = materialize(unpack(files).hint("rebalance"))
-    records = records_of(unpacked)
-
-    store = Store(spark, output_folder)
-    with store.commit():
-        store.replace("skipped_files", rejected_files(unpacked).select("path"))
-        store.replace("schema", infer_schema(valid_files(files)))
-        store.replace("average_mass", average_mass(records))
-        store.replace("fall_counts", category_counts(records))
-        store.replace("missing_coordinates", missing_coordinates(records))
-        store.replace("coordinate_mismatches", coordinate_mismatches(records))
-        store.replace("closest_pairs", closest_pairs(points(records)))
-        store.replace("locations", append_locations(records))
-
+    files = materialize(checked_files(read_whole_files(spark, input_folder)))
+    results = _results(
+        materialize(records_of(unpack(files))), infer_schema(files.where("is_valid"))
+    )
+    results["skipped_files"] = files.where("NOT is_valid").select("path")
+    written = publish_results(spark, output_folder, results)
     overview = (
-        store.read(section).selectExpr(
+        written[section].selectExpr(
             f"'{section}' AS section", "count(*) AS n_rows", f"double({figure}) AS figure"
         )
         for section, figure in _FIGURES.items()
     )
     return reduce(DataFrame.union, overview)
+
+
+def run_bulk_report(spark: SparkSession, export: str, layout: str, output_folder: str) -> DataFrame:
+    """Publish the seven results of the record report for a trusted export of any size.
+
+    `export` is a file or a folder of files that each hold one JSON array, in the layout 'array',
+    or one record per line, in 'lines'. Both are split over many tasks, and broken JSON fails the
+    job. Returns one row of figures about what was written.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"The layout must be one of {LAYOUTS}")
+    if layout == "array":
+        arrays, export = export, scratch_folder(spark, "json-lines")
+        array_records(spark, arrays).write.text(export)
+    as_text = read_json(spark, export, RECORD_AS_TEXT, multiline=False, mode="PERMISSIVE")
+    records = as_text.withColumn("geolocation", with_numeric_coordinates(F.col("geolocation")))
+
+    results = _results(materialize(records), _inferred_leaves(spark, export))
+    written = publish_results(spark, output_folder, results)
+    figures = (
+        written[result].selectExpr(figure).scalar().alias(name)
+        for name, (result, figure) in _BULK_FIGURES.items()
+    )
+    return spark.range(1).select(F.lit(layout).alias("layout"), *figures)
+
+
+def _inferred_leaves(spark: SparkSession, json_lines: str) -> DataFrame:
+    # Fields that differ only in case are different fields, which a session of its own can allow.
+    exact, leaves = spark.newSession(), []
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    if not spark.read.text(json_lines).isEmpty():
+        leaves = schema_leaves(read_json(exact, json_lines, multiline=False).schema)
+    return literal_table(spark, leaves, "path string, data_type string")
+
+
+def _results(records: DataFrame, schema: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "schema": schema,
+        "average_mass": average_mass(records),
+        "fall_counts": category_counts(records),
+        "missing_coordinates": missing_coordinates(records),
+        "coordinate_mismatches": coordinate_mismatches(records),
+        "closest_pairs": closest_pairs(points(records)),
+        "locations": append_locations(records),
+    }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.text import bigrams, words
 from wordfall.sources.files import read_lines
-from wordfall.sources.store import Store
+from wordfall.sources.results import publish_results
 from wordfall.sources.tables import on_all_cores
 
 # How each published table appears in the combined report.
@@ -24,8 +24,8 @@ _SECTIONS = {
 def run_text_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Publish top words, longest words, mean word length, anagram groups and frequent bigrams.
 
-    Each result is a table of its own in the store at `output_folder`. The five replace those of
-    any earlier run together. Returns them as written, combined into one table with the columns
+    Each result is a Parquet folder of its own in `output_folder`, in place of any earlier run's.
+    Returns them as written, combined into one table with the columns
     (section, item, n, avg_length, words).
     """
     # One pass over the text serves all five results.
@@ -33,16 +33,16 @@ def run_text_report(spark: SparkSession, input_folder: str, output_folder: str)
     followers = materialize(bigrams.follower_counts(lines))
     counts = materialize(followers.groupBy(F.col("word1").alias("word")).agg(F.sum("n").alias("n")))
 
-    store = Store(spark, output_folder)
-    with store.commit():
-        store.replace("top_words", words.top_words(counts))
-        store.replace("longest_words", words.longest_words(counts))
-        store.replace("average_word_length", words.average_word_length(counts, weight="n"))
-        store.replace("anagram_groups", words.anagram_groups(counts))
-        store.replace("frequent_bigrams", bigrams.frequent_bigrams(followers.dropna()))
-
+    results = {
+        "top_words": words.top_words(counts),
+        "longest_words": words.longest_words(counts),
+        "average_word_length": words.average_word_length(counts, weight="n"),
+        "anagram_groups": words.anagram_groups(counts),
+        "frequent_bigrams": bigrams.frequent_bigrams(followers.dropna()),
+    }
+    written = publish_results(spark, output_folder, results)
     sections = (
-        store.read(section).selectExpr(f"'{section}' AS section", *columns)
+        written[section].selectExpr(f"'{section}' AS section", *columns)
         for section, columns in _SECTIONS.items()
     )
     return reduce(lambda report, rows: report.unionByName(rows, allowMissingColumns=True), sections)
