@@ -5,15 +5,19 @@ import time
 from datetime import date
 from functools import partial
 
+import pytest
+
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.failures import stopped_at_commit
 from tests.support.tables import ODD_TEXTS, day, point, record, sites, write_table
-from wordfall.sources.files import stream_lines
+from wordfall.sources.files import stream_deliveries, stream_lines
 from wordfall.sources.store import Store
 from wordfall.sources.tables import stream_table
 from wordfall.streaming import locations, records, text
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 def run(spark, tmp_path, start, table, batches):
     """Feed a stream one file per batch. One batch fails before its commit, and one just after."""
@@ -154,6 +158,18 @@ def test_each_file_is_ingested_or_quarantined_once(spark, tmp_path):
     assert_rows(store.read("quarantine"), [(2, "f", day(1), None), (4, "f", day(1), good[:-1])])
 
 
+def test_an_empty_file_is_rejected_once_even_if_it_arrives_alone(spark, tmp_path):
+    store, inbox = Store(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, content in enumerate(["", "[]", ""]):
+        (inbox / f"{number}.json").write_text(content)
+        stream = stream_deliveries(spark, str(inbox))
+        records.start_record_ingest(stream, store, folder=str(inbox)).awaitTermination()
+    log = store.read("deliveries").select("delivery_id", "status")
+    assert_rows(log, [(0, "rejected"), (1, "loaded"), (2, "rejected")])
+    assert_rows(store.read("quarantine"), [(0, ""), (2, "")])
+
+
 def test_figures_follow_corrections_and_deletions(spark, tmp_path):
     def change(update_id, op, month, id, fall=None, mass=None):
         return (update_id, op, day(month), day(6), *record(id, fall=fall, mass=mass))
@@ -180,13 +196,13 @@ def test_each_faulty_change_raises_one_alert(spark, tmp_path):
 
 
 def test_closest_pairs_span_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(locations, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("wordfall.sources.store.APPENDS_PER_COMPACTION", 3)
     places = [*brute_force.awkward_sites(1), (0.0, 1e-9)]
     rows = location_rows([*places, (0.0, 0.0), (45.0, 405.0)])
     batches = [rows[100:103], rows[::2], rows[1::2], rows[::3]]
     store = run(spark, tmp_path, locations.start_closest_pairs, "extra_locations", batches)
     assert_rows(store.read("closest_pairs"), brute_force.site_pairs(places)[:15])
-    assert_rows(store.read("places").distinct(), places)
+    assert_rows(store.read("places").drop("area").distinct(), places)
     assert len(store.paths("places")) == 2
 
 

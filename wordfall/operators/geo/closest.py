@@ -6,7 +6,7 @@ few points, or its own neighbours on the curve would have lowered the bound. A g
 bound then finds every pair that can be among the first k.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,13 +71,17 @@ def closest_sites_by(sites: DataFrame, group: str) -> DataFrame:
 
 
 def update_closest_sites(
-    pairs: DataFrame, known: DataFrame, added: DataFrame, k: int = CLOSEST_PAIRS
+    pairs: DataFrame,
+    known_within: Callable[[float], DataFrame],
+    added: DataFrame,
+    k: int = CLOSEST_PAIRS,
 ) -> DataFrame:
-    """The `k` closest pairs once sites are `added` to `known` ones, whose closest are `pairs`.
+    """The `k` closest pairs once sites are `added` to known ones, whose closest are `pairs`.
 
     The last of `pairs` and the bound of the added sites both limit how far apart a new pair can
-    be. Neither set is crowded at that distance, so the join is linear. All three inputs should be
-    tables or materialized.
+    be, and `known_within` must give at least the known sites that near to an added one. Neither
+    set is crowded at that distance, so the join is linear. All inputs should be tables or
+    materialized.
     """
     added = thin_poles(added, k + 1)
     limit_km = arc_km(_overall_reach(added.withColumns(cartesian()), k))
@@ -87,7 +91,7 @@ def update_closest_sites(
 
     one, other = (F.expr(f"struct(lat{side} AS lat, lon{side} AS lon)") for side in "12")
     new_pairs = (
-        grid.RadiusIndex(known.unionByName(added), limit_km + SLACK_KM)
+        grid.RadiusIndex(known_within(limit_km + SLACK_KM).unionByName(added), limit_km + SLACK_KM)
         .join(added)
         .where(one != other)
         .select(F.least(one, other).alias("first"), F.greatest(one, other).alias("second"))

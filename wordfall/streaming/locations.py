@@ -1,9 +1,14 @@
-"""Distance checks on arriving locations (location_id, latitude, longitude)."""
+"""Distance checks on arriving locations (location_id, latitude, longitude).
+
+Both streams keep their other side sorted by area, and a batch reads only the areas that it reaches.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wordfall.operators.common.lineage import materialize
+from wordfall.operators.geo.areas import sites_around, with_area
 from wordfall.operators.geo.closest import CLOSEST_PAIRS, update_closest_sites
 from wordfall.operators.geo.density import nearby_sites
 from wordfall.operators.geo.grid import RadiusIndex
@@ -11,9 +16,6 @@ from wordfall.operators.geo.points import usable_locations
 from wordfall.sources.store import Store
 from wordfall.streaming.sink import ensure_tables, start_batches
 
-# Every batch reads all stored places, so their folders are merged once there are this many.
-BATCHES_PER_COMPACTION = 64
-
 
 def start_closest_pairs(
     locations: DataFrame, store: Store, every: str | None = None, k: int = CLOSEST_PAIRS
@@ -26,15 +28,15 @@ def start_closest_pairs(
 
     def write(batch: DataFrame) -> None:
         known = store.read("places")
-        if len(store.paths("places")) >= BATCHES_PER_COMPACTION:
-            known = store.replace("places", known.distinct())
-        added = store.append("places", usable_locations(batch).distinct())
-        pairs = update_closest_sites(store.read("closest_pairs"), known, added, k)
+        arrived = with_area(usable_locations(batch).distinct())
+        added = store.append("places", arrived, sort_by=["area"]).drop("area")
+        known_within = partial(sites_around, known, added)
+        pairs = update_closest_sites(store.read("closest_pairs"), known_within, added, k)
         store.replace("closest_pairs", pairs)
 
     ensure_tables(
         store,
-        places="lat double, lon double",
+        places="lat double, lon double, area bigint",
         closest_pairs="lat1 double, lon1 double, lat2 double, lon2 double, distance double",
     )
     return start_batches(locations, store, "closest_pairs", write, every)
@@ -50,12 +52,16 @@ def start_location_matches(
 ) -> StreamingQuery:
     """Append to the table `matches`, for each location, how many `sites` lie within `radius_km`.
 
-    `distance` is to the nearest of them. The sites are laid out once, when the query starts.
+    `distance` is to the nearest of them. The sites are stored once, as the table `sites`, when
+    the query first starts.
     """
-    index = RadiusIndex(materialize(sites), radius_km)
+    if "sites" not in store:
+        with store.commit():
+            store.append("sites", with_area(sites), sort_by=["area"])
 
     def write(batch: DataFrame) -> None:
-        store.append("matches", nearby_sites(batch, index))
+        near = sites_around(store.read("sites"), usable_locations(batch), radius_km)
+        store.append("matches", nearby_sites(batch, RadiusIndex(near, radius_km)))
 
     ensure_tables(store, matches="location_id bigint, n_sites bigint, distance double")
     return start_batches(locations, store, "matches", write, every)

@@ -8,11 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordfall.functions.numbers import number
 from wordfall.jobs.ingest import add_deliveries
-from wordfall.operators.records.changes import DELETE, latest_changes, live_records
+from wordfall.operators.common.lineage import materialize
+from wordfall.operators.records.changes import DELETE
 from wordfall.operators.records.quality import with_coordinate_problem
 from wordfall.operators.records.tallies import TALLIES, fall_mass, update_tallies
+from wordfall.sources.files import list_deliveries
 from wordfall.sources.store import Store
 from wordfall.streaming.sink import ensure_tables, start_batches
+from wordfall.streaming.transitions import value_transitions
 
 _FALL_MASS = "fall string, n bigint, avg_mass double"
 _DELIVERY_LOG = (
@@ -21,31 +24,42 @@ _DELIVERY_LOG = (
 
 
 def start_record_ingest(
-    deliveries: DataFrame, store: Store, every: str | None = None
+    deliveries: DataFrame, store: Store, every: str | None = None, *, folder: str | None = None
 ) -> StreamingQuery:
-    """Load JSON files (delivery_id, content) into `records`, `quarantine` and `deliveries`."""
+    """Load JSON files (delivery_id, content) into `records`, `quarantine` and `deliveries`.
+
+    A file of zero bytes starts a batch but gives it no row. If the stream comes from a `folder`,
+    each batch therefore also takes in that folder's empty files which are not in quarantine yet.
+    """
+
+    def write(batch: DataFrame) -> None:
+        if folder:
+            empty = list_deliveries(store.spark, folder).where("size = 0")
+            if "quarantine" in store:
+                empty = empty.join(store.read("quarantine"), "delivery_id", "left_anti")
+            batch = batch.unionByName(empty.select("delivery_id", F.lit("").alias("content")))
+        add_deliveries(store, batch)
+
     ensure_tables(store, deliveries=_DELIVERY_LOG)
-    return start_batches(deliveries, store, "deliveries", partial(add_deliveries, store), every)
+    return start_batches(deliveries, store, "deliveries", write, every)
 
 
 def start_fall_mass(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table `fall_mass` (fall, n, avg_mass) current over the live ids of a change feed.
 
-    Spark's state picks each id's latest change, and the table `current_changes` mirrors it. A batch
-    takes the previous versions of its ids out of the figures and puts the new ones in.
+    A batch takes the previous values of its ids out of the table `tallies` and puts the new ones
+    in. Both come from Spark's keyed state, so nothing is read about any other id.
     """
 
     def write(batch: DataFrame) -> None:
-        changed = store.upsert("current_changes", batch, ["id"])
-        replaced = store.read("current_changes").join(changed, "id", "left_semi")
-        added, removed = live_records(changed), live_records(replaced)
+        moves = materialize(batch)
+        added, removed = moves.where("sign > 0"), moves.where("sign < 0")
         tallies = store.replace("tallies", update_tallies(store.read("tallies"), added, removed))
         store.replace("fall_mass", fall_mass(tallies))
 
-    needed = ["id", "update_id", "changed_at", "op", "fall", number("mass").alias("mass")]
-    latest = latest_changes(changes.select(*needed))
-    ensure_tables(store, current_changes=latest.schema, tallies=TALLIES, fall_mass=_FALL_MASS)
-    return start_batches(latest, store, "fall_mass", write, every, "update")
+    transitions = value_transitions(changes.withColumn("mass", number("mass")), ["fall", "mass"])
+    ensure_tables(store, tallies=TALLIES, fall_mass=_FALL_MASS)
+    return start_batches(transitions, store, "fall_mass", write, every)
 
 
 def start_coordinate_alerts(

@@ -1,12 +1,15 @@
 """Word statistics over arriving text."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordfall.functions.text import length_of, signature_of, words_of
 from wordfall.operators.text.bigrams import FREQUENT_ABOVE, bigram_counts, frequent_bigrams
-from wordfall.operators.text.words import LIST_SEPARATOR, tokens, word_counts
+from wordfall.operators.text.words import LIST_SEPARATOR, word_counts
 from wordfall.sources.store import Store
 from wordfall.streaming.sink import start_upserts
 
@@ -33,8 +36,10 @@ def start_anagram_groups(
     lines: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table `anagram_groups` (signature, n, words) of two or more words current."""
-    groups = tokens(lines).groupBy(signature_of("word").alias("signature"))
-    shared = groups.agg(F.count("*").alias("n"), F.collect_set("word").alias("words")).where(
+    words = lines.select(words_of("line").alias("words"))
+    counts = words.mapInArrow(_count_in_task, "word string, n bigint")
+    groups = counts.groupBy(signature_of("word").alias("signature"))
+    shared = groups.agg(F.sum("n").alias("n"), F.collect_set("word").alias("words")).where(
         F.size("words") > 1
     )
     listed = shared.withColumn("words", F.array_join(F.sort_array("words"), LIST_SEPARATOR))
@@ -58,3 +63,9 @@ def start_daily_words(lines: DataFrame, store: Store, every: str | None = None)
         F.max(length_of("word")).alias("max_length"),
     )
     return start_upserts(daily, store, "daily_words", ["written_on", "genre"], every)
+
+
+def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word counts per batch of lines. A stream in update mode allows no second aggregation."""
+    for batch in batches:
+        yield pa.record_batch(batch[0].flatten().value_counts().flatten(), ["word", "n"])
