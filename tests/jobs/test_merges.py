@@ -3,7 +3,13 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.failures import stopped_at_commit
 from tests.support.tables import day, lines, point, record, records, table
-from wordfall.jobs.merges import merge_catalog_updates, merge_locations, merge_uploads
+from wordfall.jobs.merges import (
+    merge_catalog_updates,
+    merge_history,
+    merge_locations,
+    merge_uploads,
+)
+from wordfall.operators.records.history import as_of
 from wordfall.sources.store import Store
 
 
@@ -44,6 +50,57 @@ def test_late_changes_never_undo_newer_ones_even_across_restarts(spark, tmp_path
     assert_rows(merge(), [*expected, ("added", "end of month", 8)])
 
 
+def test_a_small_month_writes_only_its_own_changes(spark, tmp_path):
+    store, catalog = Store(spark, str(tmp_path)), records(
+        spark, [record(str(i)) for i in range(100)]
+    )
+    feed = [
+        change(1, "upsert", day(1), day(1), "5", "new"),
+        change(2, "delete", day(2), day(2), "6"),
+    ]
+    merged = merge_catalog_updates(store, catalog, table(spark, feed, "meteorite_updates"))
+    assert_rows(merged.groupBy("name").count(), [("n", 98), ("new", 1)])
+    assert store.paths("catalog")[0].rpartition("/")[2].startswith("000001")
+    assert store.read("catalog_changes").count() == 2
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path):
+    catalog = [record("a", name="first")] * 2 + [record(None, name="no id")]
+    feed = [
+        change(1, "upsert", day(1, 20), day(1, 20), "a", "third"),
+        change(2, "upsert", day(1, 10), day(2, 5), "a", "late second"),
+        change(3, "delete", day(1, 20), day(2, 5), "a"),
+        change(4, "upsert", day(2, 6), day(2, 6), "a", "back"),
+        change(5, "delete", day(2, 6), day(2, 6), None),
+    ]
+
+    def merge():
+        updates = table(spark, feed * 2, "meteorite_updates")
+        return merge_history(Store(spark, str(tmp_path)), records(spark, catalog), updates)
+
+    with stopped_at_commit(3):
+        merge()
+    for _ in range(2):
+        assert_rows(
+            merge().select("name", "valid_from", "valid_to", "status"),
+            [("first", None, day(1, 10), "replaced")] * 2
+            + [
+                ("late second", day(1, 10), day(1, 20), "replaced"),
+                ("third", day(1, 20), day(1, 20), "deleted"),
+                ("back", day(2, 6), None, "current"),
+                ("no id", None, None, "current"),
+            ],
+        )
+    history = merge().where("id = 'a'")
+    for time, names in [
+        (day(1, 9), ["first"] * 2),
+        (day(1, 10), ["late second"]),
+        (day(1, 20), []),
+    ]:
+        assert [row.name for row in as_of(history, time).collect()] == names
+
+
 def test_no_upload_is_counted_twice_and_the_corpus_is_read_once(spark, tmp_path):
     uploads = [(1, "f", day(1), "a b")] * 2 + [(2, "f", day(2), "a b"), (3, "f", day(2), None)]
 

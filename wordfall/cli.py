@@ -3,16 +3,18 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordfall.jobs.folders import count_lines, infer_folder_schema
 from wordfall.jobs.ingest import load_json_folder
-from wordfall.jobs.record_report import run_record_report
+from wordfall.jobs.record_report import LAYOUTS, run_bulk_report, run_record_report
 from wordfall.jobs.text_report import run_text_report
 from wordfall.jobs.word_index import look_up
 from wordfall.operators.geo.points import sites
+from wordfall.operators.records.history import as_of
 from wordfall.plans.inputs import catalog
 from wordfall.plans.registry import QUERIES
 from wordfall.session import create_session
@@ -65,7 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in FOLDER_JOBS.items():
         command = add_command(name, _run_folder_job, job.__doc__.splitlines()[0])
         command.add_argument("input", help="folder of input files")
-        command.add_argument("output", help="folder of the store to write to")
+        command.add_argument("output", help="folder to write to")
+
+    command = add_command("bulk-report", _run_bulk_report, run_bulk_report.__doc__.splitlines()[0])
+    command.add_argument("input", help="the exported file, or a folder of them")
+    command.add_argument("layout", choices=LAYOUTS, help="one array per file, or JSON Lines")
+    command.add_argument("output", help="folder to write to")
 
     for name, summary in FOLDER_SUMMARIES.items():
         command = add_command(name, _summarize_folder, summary.__doc__)
@@ -83,13 +90,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help='keep running and poll this often, as in "1 minute"')
     command.add_argument("--catalog", help="folder of the input tables to match locations against")
 
-    command = add_command("show", _read_stored, "Print a stored table.")
-    command.add_argument("store", help="folder of the store")
+    command = add_command("show", _read_stored, "Print a stored table or a result of a report.")
+    command.add_argument("store", help="folder of the store or report")
     command.add_argument("table", help="name of the table")
 
     command = add_command("look-up", _look_up_word, "Print the files that hold a word.")
     command.add_argument("store", help="folder that the query inverted_index has written to")
     command.add_argument("word", help="the word, in lower case")
+
+    command = add_command("as-of", _catalog_as_of, "Print the catalogue as it stood at a time.")
+    command.add_argument("store", help="folder that the query catalog_history has written to")
+    command.add_argument("time", type=datetime.fromisoformat, help="such as 2024-03-01T12:00")
     return parser
 
 
@@ -97,6 +108,10 @@ def _run_folder_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return FOLDER_JOBS[args.command](spark, args.input, args.output)
 
 
+def _run_bulk_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return run_bulk_report(spark, args.input, args.layout, args.output)
+
+
 def _summarize_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return FOLDER_SUMMARIES[args.command](spark, args.input)
 
@@ -111,14 +126,23 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     start, read_stream = STREAMS[args.table]
-    known = {"sites": sites(catalog(spark, args.catalog))} if args.catalog else {}
+    options = {"sites": sites(catalog(spark, args.catalog))} if args.catalog else {}
+    if read_stream is stream_deliveries:
+        options["folder"] = args.input
     store = Store(spark, args.output)
-    start(read_stream(spark, args.input), store, args.every, **known).awaitTermination()
+    start(read_stream(spark, args.input), store, args.every, **options).awaitTermination()
     return store.read(args.table)
 
 
 def _read_stored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Store(spark, args.store).read(args.table)
+    store = Store(spark, args.store)
+    if args.table in store:
+        return store.read(args.table)
+    return spark.read.parquet(f"{args.store}/{args.table}")
+
+
+def _catalog_as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return as_of(Store(spark, args.store).read("history"), args.time)
 
 
 def _look_up_word(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -5,27 +5,83 @@ merge and the record of it are one commit, so a job can be repeated or restarted
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.geo.locations import LOCATION_KEY, as_locations, record_locations
-from wordfall.operators.records.changes import apply_changes, as_versioned, live_records
+from wordfall.operators.records.changes import (
+    apply_changes,
+    as_versioned,
+    latest_changes,
+    live_records,
+)
+from wordfall.operators.records.history import (
+    EVENT_FIELDS,
+    VERSION_KEY,
+    first_versions,
+    revised_versions,
+)
 from wordfall.operators.text.words import tokens, word_counts
 from wordfall.sources.store import Store
 
+COMPACTION_SHARE = 0.1
+
 
 def merge_catalog_updates(store: Store, records: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply a change feed to the table `catalog` month by month, and return its live records.
+    """Apply a change feed to the stored catalogue month by month, and return `read_catalog`.
 
-    `update_id` is the change that a record came from, or null if none has touched it.
+    A month commits only its winning upserts and tombstones, to the table `catalog_changes`. Those
+    are folded into the table `catalog` once they amount to `COMPACTION_SHARE` of it.
     """
     if "catalog" not in store:
-        store.publish("catalog", as_versioned(records))
+        with store.commit():
+            store.declare("catalog_changes", store.replace("catalog", as_versioned(records)).schema)
+    columns = store.read("catalog").columns
     for receipt, changes in _unmerged_months(store, updates, "update_id"):
         with store.commit(**receipt):
-            store.replace("catalog", apply_changes(store.read("catalog"), changes))
-    return live_records(store.read("catalog"))
+            store.append("catalog_changes", latest_changes(changes.select(*columns)))
+
+    base, pending = store.read("catalog"), store.read("catalog_changes")
+    if pending.count() > COMPACTION_SHARE * base.count():
+        with store.commit():
+            store.replace("catalog", apply_changes(base, pending))
+            store.replace("catalog_changes", pending.limit(0))
+    return read_catalog(store)
+
+
+def read_catalog(store: Store) -> DataFrame:
+    """The live records of a stored catalogue, with the `update_id` that each came from, or null."""
+    base, pending = store.read("catalog"), store.read("catalog_changes")
+    return live_records(base if pending.isEmpty() else apply_changes(base, pending))
+
+
+def merge_history(store: Store, records: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add a change feed to the table `history` of versions month by month, and return it.
+
+    A month writes its own versions and those whose end it moves, which for a late change is one in
+    the past. The table `history_events` lists the changes so far. See `as_of` for time travel.
+    """
+    if "history" not in store:
+        with store.commit():
+            store.upsert("history", first_versions(records), VERSION_KEY)
+            store.declare("history_events", updates.select(*EVENT_FIELDS).schema)
+
+    for receipt, arrivals in _unmerged_months(store, updates, "update_id", "history's "):
+        events, changes = store.read("history_events"), arrivals.dropna(subset="id")
+        unseen = materialize(
+            changes.dropDuplicates(["update_id"]).join(events, "update_id", "left_anti")
+        )
+        ids = materialize(unseen.select("id").distinct())
+        touched = partial(lookup_join, lookup=ids, keys=["id"], how="left_semi")
+        revised = revised_versions(store.read("history", only=touched), touched(events), unseen)
+        with store.commit(**receipt):
+            store.upsert("history", revised, VERSION_KEY)
+            store.append("history_events", unseen.select(*EVENT_FIELDS))
+    return store.read("history")
 
 
 def merge_uploads(store: Store, corpus: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -75,7 +131,9 @@ def merge_locations(store: Store, records: DataFrame, entries: DataFrame) -> Dat
     return store.read("locations")
 
 
-def _unmerged_months(store: Store, feed: DataFrame, key: str) -> Iterator[tuple[dict, DataFrame]]:
+def _unmerged_months(
+    store: Store, feed: DataFrame, key: str, owner: str = ""
+) -> Iterator[tuple[dict, DataFrame]]:
     """The rows of each month of `arrived_at` that is still to merge, and a receipt to commit.
 
     The receipt is a checksum of the month's keys, so a month that has grown since comes up again.
@@ -83,7 +141,7 @@ def _unmerged_months(store: Store, feed: DataFrame, key: str) -> Iterator[tuple[
     checksum = F.sum(F.xxhash64(key).cast("decimal(38, 0)")).cast("string")
     months = feed.groupBy(F.trunc("arrived_at", "month")).agg(checksum).collect()
     for month, digest in sorted(months):
-        note = f"{key}s of {month:%Y-%m}"
+        note = f"{owner}{key}s of {month:%Y-%m}"
         if store.note(note) != digest:
             arrived_at, start = F.col("arrived_at"), F.lit(month)
             in_month = (arrived_at >= start) & (arrived_at < F.add_months(start, 1))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordfall.functions.records import nested_position
-from wordfall.jobs.merges import merge_catalog_updates
+from wordfall.jobs.merges import merge_catalog_updates, merge_history
 from wordfall.jobs.validation import publish_validated
 from wordfall.operators.records import json_fields, quality, summaries
+from wordfall.operators.records.consolidation import consolidate
 from wordfall.operators.records.deliveries import valid_files
 from wordfall.plans import sql
 from wordfall.plans.inputs import catalog, open_store
@@ -200,6 +201,42 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     return merged.select(*TEXT_FIELDS, lon.alias("geo_lon"), lat.alias("geo_lat"), "update_id")
 
 
+CATALOG_HISTORY_SQL = f"""
+    WITH changes AS (SELECT DISTINCT * FROM meteorite_updates WHERE id IS NOT NULL),
+    versions AS (
+        SELECT *, lead({{'time': changed_at, 'op': op}})
+                      OVER (PARTITION BY id ORDER BY changed_at, update_id) AS successor
+        FROM changes QUALIFY op != 'delete'
+        UNION ALL BY NAME
+        SELECT * FROM meteorites LEFT JOIN (
+            SELECT id, first({{'time': changed_at, 'op': op}} ORDER BY changed_at, update_id)
+                           AS successor
+            FROM changes GROUP BY id) USING (id))
+    SELECT id, update_id, changed_at AS valid_from, successor.time AS valid_to,
+           CASE WHEN successor IS NULL THEN 'current'
+                WHEN successor.op = 'delete' THEN 'deleted' ELSE 'replaced' END AS status,
+           {", ".join(TEXT_FIELDS[1:])}
+    FROM versions"""
+
+
+def catalog_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every record with the period in which it was valid."""
+    updates = read_table(spark, data_dir, "meteorite_updates")
+    versions = merge_history(open_store(spark, output), catalog(spark, data_dir), updates)
+    return versions.select("id", "update_id", "valid_from", "valid_to", "status", *TEXT_FIELDS[1:])
+
+
+def catalog_consolidation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store one record per find as `finds`, and each id with that of its find as `find_ids`."""
+    store, resolved = open_store(spark, output), consolidate(catalog(spark, data_dir))
+    with store.commit():
+        store.replace("finds", resolved.finds)
+        store.replace("find_ids", resolved.ids)
+    return store.read("finds").drop("geolocation")
+
+
 SCHEMA_DRIFT_SQL = f"""
     SELECT date_trunc('month', arrived_at)::DATE AS arrival_month, path,
            CASE WHEN type = 'VARCHAR' THEN 'string'
