@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordfall.functions.aggregates import total
+from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.documents import postings
 from wordfall.sources.store import Store
 
+# Up to this many words of a lookup become a filter that Parquet can skip rows by.
+WORDS_PER_FILTER = 1000
+
 
 def build_index(store: Store, corpus: DataFrame, buckets: int = 16) -> DataFrame:
-    """Publish the table `postings` and return it as stored.
+    """Publish the tables `postings` and `index_sizes`, and return the former as stored.
 
     Words are hashed into `buckets` folders and sorted within them, so a lookup opens one folder
     and skips most of it by Parquet's statistics. A common word is split over files by `file_id`.
@@ -17,7 +23,9 @@ def build_index(store: Store, corpus: DataFrame, buckets: int = 16) -> DataFrame
     rows = postings(corpus).withColumn("bucket", _bucket_of(F.col("word"), buckets))
     with store.commit(index_buckets=buckets):
         laid_out = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        store.replace("postings", laid_out, partition_by=["bucket"])
+        written = store.replace("postings", laid_out, partition_by=["bucket"])
+        files = written.select("bucket", "_metadata.file_path", "_metadata.file_size").distinct()
+        store.replace("index_sizes", files.groupBy("bucket").agg(F.sum("file_size").alias("bytes")))
     return store.read("postings").drop("bucket")
 
 
@@ -28,5 +36,36 @@ def look_up(store: Store, word: str) -> DataFrame:
     return found.drop("bucket")
 
 
+def look_up_all(store: Store, words: DataFrame) -> DataFrame:
+    """The postings of each distinct `word` of a table, with that table's other columns.
+
+    A word that the index lacks has one row, without a file and with counts of 0. Only the folders
+    of the words' buckets are opened, and the table `lookups` gains a row that sets their size
+    beside that of the whole index.
+    """
+    words = materialize(words)
+    bucket = _bucket_of(F.col("word"), store.note("index_buckets"))
+    n_words, buckets = words.agg(F.count("*"), F.collect_set(bucket)).first()
+    is_opened = F.col("bucket").isin(buckets)
+    opened = store.read("postings").where(is_opened).drop("bucket")
+    if n_words <= WORDS_PER_FILTER:
+        opened = opened.where(
+            F.col("word").isin([word for (word,) in words.select("word").collect()])
+        )
+
+    report = store.read("index_sizes").agg(
+        F.lit(n_words).cast("bigint").alias("n_words"),
+        F.count_if(is_opened).alias("buckets_read"),
+        F.count("*").alias("index_buckets"),
+        total(F.when(is_opened, F.col("bytes"))).alias("bytes_read"),
+        total(F.col("bytes")).alias("index_bytes"),
+    )
+    with store.commit():
+        store.append("lookups", report)
+    absent = words.join(opened.select("word").distinct(), "word", "left_anti")
+    answers = lookup_join(opened, words, ["word"]).unionByName(absent, allowMissingColumns=True)
+    return answers.fillna(0, ["n", "n_lines"])
+
+
 def _bucket_of(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")

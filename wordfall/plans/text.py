@@ -1,11 +1,13 @@
 """Queries over the tables `corpus_lines` and `text_uploads`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordfall.functions.text import words_of
 from wordfall.jobs.merges import merge_uploads
-from wordfall.jobs.word_index import build_index
+from wordfall.jobs.word_index import build_index, look_up_all
 from wordfall.operators.text import bigrams as pairs
-from wordfall.operators.text import documents, pagerank, phrases, sketches, words
+from wordfall.operators.text import documents, pagerank, phrases, sketches, spelling, words
 from wordfall.plans import sql
 from wordfall.plans.inputs import corpus, distinct_uploads, open_store
 from wordfall.sources.tables import read_table
@@ -237,6 +239,31 @@ def inverted_index(spark: SparkSession, data_dir: str, output: str | None = None
     return build_index(open_store(spark, output), corpus(spark, data_dir))
 
 
+WORD_LOOKUP_SQL = f"""
+    SELECT word, file_id, coalesce(n, 0) AS n, coalesce(n_lines, 0) AS n_lines, first_line_no,
+           n_uploads
+    FROM (
+        SELECT word, count(DISTINCT upload_id) AS n_uploads
+        FROM {sql.tokens(sql.UPLOADS, "content")} GROUP BY word)
+    LEFT JOIN ({INVERTED_INDEX_SQL}) USING (word)"""
+
+
+def word_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The files that hold each word of the uploads, from a stored index that is built only once."""
+    store = open_store(spark, output)
+    if "index_sizes" not in store:
+        build_index(store, corpus(spark, data_dir))
+    held = F.explode(F.array_distinct(words_of("content"))).alias("word")
+    asked = distinct_uploads(spark, data_dir).select(held).groupBy("word")
+    return look_up_all(store, asked.agg(F.count("*").alias("n_uploads")))
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word of the uploads that the corpus lacks, the likeliest one within two edits."""
+    asked = words.word_counts(distinct_uploads(spark, data_dir), "content")
+    return spelling.spelling_suggestions(asked, words.word_counts(corpus(spark, data_dir)))
+
+
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
