@@ -114,8 +114,8 @@ def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: fl
     within = np.diag(pairs)
     lines = growth(pairs, before[:, None]).sum(axis=0) + growth(pairs, after).sum(axis=1)
     crossing = growth(within + before, after + doubled) - growth(within, after)
-    entering = growth(pairs.sum(axis=0), before.sum() + doubled)
-    return lines + crossing - entering - growth(pairs.sum(axis=1), after.sum() + doubled)
+    entering = growth(pairs.sum(axis=0) + after, before.sum() + doubled)
+    return lines + crossing - entering - growth(pairs.sum(axis=1) + before, after.sum() + doubled)
 
 
 def _n_tasks(rows: DataFrame) -> int:
