@@ -20,7 +20,9 @@ def test_matches_equal_those_of_comparing_all_pairs(spark):
     rows = [(100, f"{LONG_TEXT} {items[0][1]}"), (101, items[3][1].upper().replace(" ", ",\n"))]
     for i in range(60):
         passage = edited(rng.choice(items)[1], {rng.randrange(40) for _ in range(i % 3)}, i)
-        rows.append((i, f"{prose(i, rng.randrange(500))} {passage} {prose(-i, rng.randrange(500))}"))
+        rows.append(
+            (i, f"{prose(i, rng.randrange(500))} {passage} {prose(-i, rng.randrange(500))}")
+        )
     rows += [*ODD_TEXTS, (None, items[2][1]), rows[3]]
     items += [items[4], (None, items[6][1]), (20, None), (21, "..."), (22, "Ko!")]
 

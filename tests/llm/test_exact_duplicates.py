@@ -53,7 +53,9 @@ def test_the_directory_doubles_only_for_a_bucket_with_a_single_slot():
     assert Directory(set(directory.slots.tolist())).slots.tolist() == [4, 4, 10, 11, 6, 6, 7, 7]
 
 
-def test_later_batches_meet_stored_texts_and_rewrite_only_their_buckets(spark, tmp_path, monkeypatch):
+def test_later_batches_meet_stored_texts_and_rewrite_only_their_buckets(
+    spark, tmp_path, monkeypatch
+):
     def reopened():
         return TextIndex(spark, str(tmp_path), bucket_bytes=4000)
 

@@ -72,7 +72,9 @@ def test_a_small_sample_has_every_language_and_identifies_new_texts(spark):
 
 def test_odd_texts_are_judged_whole(spark, model):
     late_majority = prose(0, 2000, "bb") + " " + LONG_TEXT
-    found = predictions(spark, model, [*(text for _, text in ODD_TEXTS), "́ 12", "漢", late_majority])
+    found = predictions(
+        spark, model, [*(text for _, text in ODD_TEXTS), "́ 12", "漢", late_majority]
+    )
     assert {found[text] for text in [None, "", " \t\n", "?!", "́ 12"]} == {("und", 0.0)}
     assert found["漢"] == ("aa", pytest.approx(1 / 3))
     assert found[late_majority] == ("aa", pytest.approx(1))

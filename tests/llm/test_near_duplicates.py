@@ -44,7 +44,12 @@ def test_clusters_equal_those_of_comparing_all_pairs(spark):
         texts += [variant, edited(variant, [rng.randrange(300)], f"w{i}")][: 1 + (i % 3 == 0)]
     texts += [edited(prose("chain", 200), range(5, 20 * i, 20), "c") for i in range(10)]
     texts += [prose(i, 60) for i in range(100, 140)] + [prose(100, 60).upper(), "KO!"]
-    rows = [*enumerate(texts), *ODD_TEXTS, (9100, LONG_TEXT + " The end."), (9101, LONG_TEXT[:400_000])]
+    rows = [
+        *enumerate(texts),
+        *ODD_TEXTS,
+        (9100, LONG_TEXT + " The end."),
+        (9101, LONG_TEXT[:400_000]),
+    ]
 
     found = find_near_duplicates(documents(spark, rows)).collect()
     assert_rows([row[:3] for row in found], clusters_from_all_pairs(rows))
@@ -61,7 +66,9 @@ def test_samples_agree_as_often_as_vectors_are_similar():
     both = Vectors(np.tile(shingles, 2), np.append(one, other), np.array([0, 600, 1200]), None)
     [similarity] = both.similarities(0, np.array([1]))
     assert similarity == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum())
-    samples = weighted_samples(shingles, one, 4000), weighted_samples(shingles[::-1], other[::-1], 4000)
+    samples = weighted_samples(shingles, one, 4000), weighted_samples(
+        shingles[::-1], other[::-1], 4000
+    )
     assert np.mean(samples[0] == samples[1]) == pytest.approx(similarity, abs=0.025)
 
 

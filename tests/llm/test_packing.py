@@ -45,7 +45,9 @@ def test_a_plan_places_every_token_once_and_fills_all_windows_but_one(lengths, t
     placed, gaps = Counter(), []
     for context, windows in plan_windows(lengths, tiers):
         gaps += [context - sum(piece.length for piece in window) for window in windows]
-        placed.update((p.doc, p.start + i) for window in windows for p in window for i in range(p.length))
+        placed.update(
+            (p.doc, p.start + i) for window in windows for p in window for i in range(p.length)
+        )
     assert placed == Counter((doc, i) for doc, length in enumerate(lengths) for i in range(length))
     assert not any(gaps[:-1]) and all(0 <= gap < tiers[-1] for gap in gaps)
 
@@ -71,7 +73,9 @@ def test_pieces_add_up_to_the_documents(spark):
     found, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
-        found.update((piece.doc_id, piece.doc_tokens, *placed) for placed in enumerate(ids, piece.start))
+        found.update(
+            (piece.doc_id, piece.doc_tokens, *placed) for placed in enumerate(ids, piece.start)
+        )
         assert piece.offset == filled[piece.sequence_id] and piece.length == len(ids)
         filled[piece.sequence_id] += piece.length
     assert found == expected

@@ -12,7 +12,8 @@ from wordfall.llm.text_blocks import TextBlock
 def spoiled(text, how):
     """Junk that is made up for the test: shouting, symbols, one word over and over, or a menu."""
     words = text.split()
-    return ["!! ".join(words).upper(), "### ".join(words), f"{words[0]} " * len(words), " | ".join(words)][how]
+    stuck = f"{words[0]} " * len(words)
+    return ["!! ".join(words).upper(), "### ".join(words), stuck, " | ".join(words)][how]
 
 
 @pytest.mark.parametrize("one_in", [2, 8])

@@ -55,4 +55,8 @@ def test_ragged_arrays():
     unpacked = from_binary(to_binary(values, bounds)[2:], "<u2")
     assert [part.tolist() for part in unpacked] == [[9], [0, 0, 1, 1]]
     assert ranges(np.array([4, 9, 1]), np.array([2, 0, 1])).tolist() == [4, 5, 1]
-    assert [part.tolist() for part in grouped(np.array([3, 0, 3]))] == [[1, 0, 2], [0, 3], [0, 1, 3]]
+    assert [part.tolist() for part in grouped(np.array([3, 0, 3]))] == [
+        [1, 0, 2],
+        [0, 3],
+        [0, 1, 3],
+    ]

@@ -43,7 +43,11 @@ def test_held_out_documents_are_told_apart(corpus, model):
 
 def test_disguised_inflected_and_late_insults_count(spark, model):
     start = prose("start", 60)
-    texts = [f"{start} gr0bn1k $narfl3", f"{start} BLOTWITS, snarfles!", LONG_TEXT + " dunklo" * 4000]
+    texts = [
+        f"{start} gr0bn1k $narfl3",
+        f"{start} BLOTWITS, snarfles!",
+        LONG_TEXT + " dunklo" * 4000,
+    ]
     scores = documents(spark, list(enumerate(texts))).select(model.score("text")).collect()
     assert all(score >= 0.7 for (score,) in scores)
 
@@ -62,7 +66,9 @@ def test_with_no_toxic_example_nothing_is_toxic(spark, rows, labels):
 
 def test_features_of_hand_worked_texts():
     word = TextBlock(pa.array(["grobnik"]))
-    lexicon = Lexicon(pd.Index(hash_spans(word.data, np.array([1]), np.array([8]))), np.array([0.8]))
+    lexicon = Lexicon(
+        pd.Index(hash_spans(word.data, np.array([1]), np.array([8]))), np.array([0.8])
+    )
     block = TextBlock(pa.array(["YOU are sooo gr0bnik!!", "Grobnik", "you"]))
     features = {name: values.tolist() for name, values in dense_features(block, lexicon).items()}
     assert features["strong_terms"] == [0.25, 1, 0] and features["severe_terms"] == [0, 0, 0]

@@ -44,7 +44,9 @@ def test_pages_survive_the_round_trip_and_single_records_can_be_fetched(spark, t
     folder, noon = tmp_path / "an archive", datetime(2024, 5, 6, 12, tzinfo=timezone.utc)
     index = write_archive(table(spark, "pages", PAGES), str(folder), 3, 2000, 9000, noon).collect()
     records = {row.record_id: row for row in read_archive(spark, str(folder)).collect()}
-    restored = [(r.page_id, records[r.refers_to or r.record_id].payload.decode()) for r in records.values()]
+    restored = [
+        (r.page_id, records[r.refers_to or r.record_id].payload.decode()) for r in records.values()
+    ]
     assert_rows(restored, [(page_id, html or "") for page_id, _, html in PAGES])
     assert {r.record_type for r in records.values() if r.payload_bytes < 3} == {"response"}
     assert {r.date for r in records.values()} == {"2024-05-06T12:00:00Z"}
@@ -59,7 +61,9 @@ def test_pages_survive_the_round_trip_and_single_records_can_be_fetched(spark, t
     for path in bundles:
         path.write_bytes(b"broken" + path.read_bytes()[6:])
     wanted = next(row.record_id for row in index if row.frame and row.offset)
-    fetched = read_archive(spark, str(folder), spark.createDataFrame([[wanted]], "record_id string"))
+    fetched = read_archive(
+        spark, str(folder), spark.createDataFrame([[wanted]], "record_id string")
+    )
     assert fetched.collect() == [records[wanted]]
 
 
@@ -69,7 +73,8 @@ def test_the_seek_table_has_the_standard_layout():
     assert [writer.append(record) for record in (b"ab", b"cde", b"f")] == [(0, 0), (0, 2), (1, 0)]
     writer.finish()
     content = sink.getvalue().to_pybytes()
-    assert content[-33:-25].hex() == "5e2a4d1819000000" and content[-9:].hex() == "0200000000b1ea928f"
+    assert content[-33:-25].hex() == "5e2a4d1819000000"
+    assert content[-9:].hex() == "0200000000b1ea928f"
     reader = SeekableReader(pa.BufferReader(content))
     assert [reader.frame(number) for number in range(len(reader))] == [b"abcde", b"f"]
     with pytest.raises(ValueError, match="seek table"):
@@ -77,9 +82,14 @@ def test_the_seek_table_has_the_standard_layout():
 
 
 def test_damaged_records_are_refused(spark, tmp_path):
-    write_archive(table(spark, "pages", [(1, "https://example.org", "<p>hello</p>")]), str(tmp_path))
+    write_archive(
+        table(spark, "pages", [(1, "https://example.org", "<p>hello</p>")]), str(tmp_path)
+    )
     [content] = map(decompressed, (tmp_path / "bundles").iterdir())
-    for damaged, complaint in [(content.replace(b"hello", b"jello"), "digest"), (content[:-6], "cut")]:
+    for damaged, complaint in [
+        (content.replace(b"hello", b"jello"), "digest"),
+        (content[:-6], "cut"),
+    ]:
         with pytest.raises(ValueError, match=complaint):
             list(parse_records(damaged))
 

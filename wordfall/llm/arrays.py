@@ -58,7 +58,7 @@ def reduce_rows(operation: np.ufunc, values: np.ndarray, bounds: np.ndarray) ->
 
 
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For keys from 0 to 2**31: the stable order that sorts them, the distinct keys, their bounds."""
+    """For keys from 0 to 2**31: their stable order, the distinct keys, and those keys' bounds."""
     tagged = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     in_order = tagged >> 32
     firsts = np.flatnonzero(np.diff(in_order, prepend=-1))

@@ -22,7 +22,9 @@ class BoostedTrees:
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The log odds of each row."""
         margins, rows = np.full(len(inputs), self.base), np.arange(len(inputs))
-        for feature, threshold, leaf in zip(self.features, self.thresholds, self.leaves, strict=True):
+        for feature, threshold, leaf in zip(
+            self.features, self.thresholds, self.leaves, strict=True
+        ):
             node = np.zeros(len(inputs), np.int64)
             for _ in range(len(feature).bit_length()):
                 node = 2 * node + 1 + (inputs[rows, feature[node]] > threshold[node])

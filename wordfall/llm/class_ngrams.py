@@ -52,7 +52,9 @@ def score_with_class_ngrams(
     are unseen, and an empty table gives no rows.
     """
     if order < 1 or n_classes**order > MAX_TRANSITIONS:
-        raise ValueError(f"The order must be positive, with at most {MAX_TRANSITIONS} class n-grams")
+        raise ValueError(
+            f"The order must be positive, with at most {MAX_TRANSITIONS} class n-grams"
+        )
     training = F.lit(True) if training is None else F.nvl(training, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", training.alias("training"))
     vocabulary = learn_word_classes(texts.where("training"), n_classes)

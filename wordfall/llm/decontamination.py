@@ -11,10 +11,12 @@ is a subset of one with more, so a text is hashed and sorted once for all partit
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordfall.functions.constants import constant
 from wordfall.llm.selection import broadcast_if_few, drop_documents, text_digest
 from wordfall.operators.common.lineage import materialize, with_costly_columns
 
@@ -111,8 +113,7 @@ def _candidates(
     hashes = _map_shingles(shingle_words, F.xxhash64)
     of_docs = _sorted_hashes(_with_words(docs), "doc_key", hashes)
 
-    # As JSON the table is one literal, which Spark folds into a constant.
-    table = F.from_json(F.lit(str(bits)), "array<array<int>>")
+    table = constant(bits, "array<array<int>>")
     most_bits = F.get(F.lit([max(row) for row in bits]), F.col("partition"))
     pair_bits = F.get(F.get(table, F.col("partition")), F.col("item_partition"))
     agreeing = (
@@ -153,6 +154,8 @@ def _with_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return with_costly_columns(_with_words(texts), shingles=shingles).drop("words")
 
 
-def _map_shingles(shingle_words: int, convert) -> Column:
+def _map_shingles(shingle_words: int, convert: Callable[[Column], Column]) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    return F.transform(starts, lambda i: convert(F.concat_ws(" ", F.slice("words", i, shingle_words))))
+    return F.transform(
+        starts, lambda i: convert(F.concat_ws(" ", F.slice("words", i, shingle_words)))
+    )

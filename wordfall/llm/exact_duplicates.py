@@ -76,7 +76,8 @@ class Directory:
         owner = np.cumsum(np.diff(self.slots, prepend=self.slots[0]) != 0, dtype=np.int32)
         slots = pa.table({"slot": np.arange(len(owner)), "bucket": self.slots, "owner": owner})
         slotted = keyed.withColumn("slot", F.shiftright("key", KEY_BITS - self.depth))
-        return slotted.join(F.broadcast(keyed.sparkSession.createDataFrame(slots)), "slot").drop("slot")
+        directory = F.broadcast(keyed.sparkSession.createDataFrame(slots))
+        return slotted.join(directory, "slot").drop("slot")
 
 
 class TextIndex:
@@ -124,17 +125,23 @@ class TextIndex:
         )
         folders = self.buckets()
         directory = Directory(folders)
-        touched = [bucket for (bucket,) in directory.route(members).select("bucket").distinct().collect()]
+        touched = [
+            bucket for (bucket,) in directory.route(members).select("bucket").distinct().collect()
+        ]
         stored = self.entries(touched)
         sizes = members.drop("doc_id", "row").union(_sizes(stored)).distinct()
         filled = self._make_room(directory, materialize(sizes.drop("text_sha256")))
 
         target = f"entries-{batch:06d}-{uuid.uuid4().hex[:12]}"
-        _write_buckets(directory, _merge_copies(arriving).union(stored), f"{self._store.folder}/{target}")
+        _write_buckets(
+            directory, _merge_copies(arriving).union(stored), f"{self._store.folder}/{target}"
+        )
         folders |= {bucket: f"{target}/bucket={bucket}" for bucket in filled}
         current = [(bucket, folders.get(bucket)) for bucket in np.unique(directory.slots).tolist()]
         with self._store.commit(batches=batch + 1):
-            self._store.replace("buckets", literal_table(self._spark, current, "bucket bigint, folder string"))
+            self._store.replace(
+                "buckets", literal_table(self._spark, current, "bucket bigint, folder string")
+            )
         return _verdicts(members, self.entries(filled), batch)
 
     def _make_room(self, directory: Directory, sizes: DataFrame) -> list[int]:
@@ -201,7 +208,11 @@ def _merge_copies(entries: DataFrame) -> DataFrame:
     schema = to_arrow_schema(as_struct(ENTRY))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (batch[at : at + _CHUNK_ROWS] for batch in batches for at in range(0, len(batch), _CHUNK_ROWS))
+        chunks = (
+            batch[at : at + _CHUNK_ROWS]
+            for batch in batches
+            for at in range(0, len(batch), _CHUNK_ROWS)
+        )
         arriving = (_Entry(**row) for chunk in chunks for row in chunk.to_pylist())
         merged, n_bytes = [], 0
         for _, same_key in groupby(arriving, lambda entry: entry.key):

@@ -39,7 +39,9 @@ class Frequencies:
     languages: np.ndarray
     gains: np.ndarray
 
-    def add_mean_gains(self, hashes: np.ndarray, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    def add_mean_gains(
+        self, hashes: np.ndarray, words: np.ndarray, scores: np.ndarray
+    ) -> np.ndarray:
         """Add to each word's row of `scores` the mean gain of its known features, and say for
         every row whether there was one."""
         place = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
@@ -125,7 +127,7 @@ class _Words:
         example = np.empty(len(self.hashes), np.int64)
         example[self.which] = np.arange(len(starts))
 
-        # Each distinct word once more, between spaces, so that n-grams see where it starts and ends.
+        # Each distinct word once more, between spaces, so that n-grams see its start and end.
         n_bytes = ends[example] - starts[example] + 1
         spaces = np.append(0, np.cumsum(n_bytes))
         self._spelled = np.pad(lowered[ranges(starts[example] - 1, n_bytes)], (0, 9))
@@ -162,7 +164,9 @@ def _balanced_sample(docs: DataFrame, max_bytes: int) -> DataFrame:
     thinned = labelled.join(F.broadcast(totals), "lang").where(draw < rate).select("lang", "text")
     before = F.sum(size).over(Window.partitionBy("lang").orderBy(draw)) - size
     chosen = thinned.distinct().withColumn("before", before).where(F.col("before") < quota)
-    return chosen.drop("before").repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
+    return chosen.drop("before").repartition(
+        docs.sparkSession.sparkContext.defaultParallelism, "text"
+    )
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,9 +23,10 @@ from wordfall.llm.tokenizing import BlockTokenizer
 
 POOL_TOKENS = 4_000_000
 
+PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint"
 SEQUENCE = (
-    "sequence_id bigint, context int, step_id bigint, attention_cost bigint, ids binary, pieces "
-    "array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
+    "sequence_id bigint, context int, step_id bigint, attention_cost bigint, ids binary, "
+    f"pieces array<struct<{PIECE}>>"
 )
 
 _LENGTH = attrgetter("length")

@@ -6,6 +6,7 @@ prior times the loss on trusted ones. Keeping that difference from going negativ
 from overfitting (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -131,7 +132,8 @@ def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
         on_good = -prior * sigmoid(-of_positives) @ positives / len(positives)
         on_bad = sigmoid(of_unlabelled) @ unlabelled / len(unlabelled)
         on_bad -= prior * sigmoid(of_positives) @ positives / len(positives)
-        bad_risk = np.logaddexp(0, of_unlabelled).mean() - prior * np.logaddexp(0, of_positives).mean()
+        bad_risk = np.logaddexp(0, of_unlabelled).mean()
+        bad_risk -= prior * np.logaddexp(0, of_positives).mean()
         return on_good + on_bad if bad_risk >= 0 else -on_bad
 
     return _descend(gradient, positives.shape[1])
@@ -245,7 +247,7 @@ def _estimate_prior(examples: DataFrame, ranker: QualityModel) -> float:
     return float(prior * max(0.5, 1 - 2 * variance**0.5))
 
 
-def _descend(gradient, n_weights: int) -> np.ndarray:
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], n_weights: int) -> np.ndarray:
     """Full-batch Adam with a falling rate, and weight decay on all but the constant's weight."""
     weights, mean, square = np.zeros((3, n_weights))
     decay = _WEIGHT_DECAY * (np.arange(n_weights) > 0)

@@ -139,7 +139,8 @@ WITH texts AS (
     FROM texts
 ), shingles AS (
     SELECT DISTINCT is_item, id, version,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+           unnest([array_to_string(w[i:i + 4], ' ')
+                   FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
     FROM words WHERE len(w) > 0
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY id, version) AS size FROM shingles WHERE is_item

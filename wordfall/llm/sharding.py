@@ -4,7 +4,6 @@ Only DataFrame functions are used. The texts are read once and never shuffled, a
 from histograms, so finding a median moves no rows either.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from wordfall.functions.constants import constant
 from wordfall.llm.selection import text_digest
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
@@ -142,7 +142,9 @@ def _split_nodes(points: DataFrame, widths: dict[str, float], share: float) -> D
     return _with_node_fields(points, cuts, _CUT).withColumns(children).select(*points.columns)
 
 
-def _weighted_medians(points: DataFrame, value: Column, searches: dict[int, dict]) -> dict[int, dict]:
+def _weighted_medians(
+    points: DataFrame, value: Column, searches: dict[int, dict]
+) -> dict[int, dict]:
     """For each node, the exact cut (value, tie) with the bytes up to it nearest to those wanted.
 
     Each pass bins the range that is still in question and narrows it to one bin: by value until
@@ -179,9 +181,9 @@ def _weighted_medians(points: DataFrame, value: Column, searches: dict[int, dict
 
 
 def _with_node_fields(points: DataFrame, nodes: dict[int, dict], fields: str) -> DataFrame:
-    """Add the `fields` of each point's node, or nulls. As JSON, all nodes are one constant."""
-    listed = json.dumps([nodes.get(shard) for shard in range(max(nodes, default=0) + 1)])
-    node = F.get(F.from_json(F.lit(listed), f"array<struct<{fields}>>"), F.col("shard"))
+    """Add the `fields` of each point's node, or nulls."""
+    listed = [nodes.get(shard) for shard in range(max(nodes, default=0) + 1)]
+    node = F.get(constant(listed, f"array<struct<{fields}>>"), F.col("shard"))
     return points.select("*", F.inline(F.array(node)))
 
 

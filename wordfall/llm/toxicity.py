@@ -43,7 +43,10 @@ TIERS = {"mild": 0.5, "strong": 0.75, "severe": 0.9}
 
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
-    "you your yours yourself u ur du dich dir dein deine euch tu toi ton tes vous votre tú tus usted"
+    "you your yours yourself u ur "
+    "du dich dir dein deine euch "
+    "tu toi ton tes vous votre "
+    "tú tus usted"
 )
 
 # Characters that stand in for letters in disguised words, and those letters.
@@ -141,7 +144,10 @@ def dense_features(block: TextBlock, lexicon: Lexicon) -> dict[str, np.ndarray]:
     return {
         **{f"{name}_terms": per_word(strength >= tier) for name, tier in TIERS.items()},
         **{f"{name}_words": per_word(of_words >= tier) for name, tier in TIERS.items()},
-        **{f"n_{name}": count_per_row(strength >= tier, words.bounds) for name, tier in TIERS.items()},
+        **{
+            f"n_{name}": count_per_row(strength >= tier, words.bounds)
+            for name, tier in TIERS.items()
+        },
         "strongest_term": reduce_rows(np.maximum, strength, words.bounds),
         "second_person": per_word(addressed),
         "addressed_terms": per_word(closeness >= 1 / (1 + NEARBY_WORDS)),
@@ -220,9 +226,11 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         return toxic / (toxic + clean + 2)
 
     strengths = F.array(*map(strength, [None, *range(N_FOLDS)]))
-    rated = counts.select("term", strengths.alias("strengths"), F.array_max(strengths).alias("best"))
-    table = rated.where(F.col("best") >= TIERS["mild"]).orderBy(F.desc("best"), "term").limit(max_terms)
-    table = table.toArrow()
+    rated = counts.select(
+        "term", strengths.alias("strengths"), F.array_max(strengths).alias("best")
+    )
+    telling = rated.where(F.col("best") >= TIERS["mild"])
+    table = telling.orderBy(F.desc("best"), "term").limit(max_terms).toArrow()
     terms = pd.Index(table["term"].to_numpy())
     values = table["strengths"].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS + 1)
     return [Lexicon(terms, np.where(column >= TIERS["mild"], column, 0)) for column in values.T]

@@ -22,6 +22,7 @@ from wordfall.llm.selection import one_row_per_value
 from wordfall.llm.warc_records import format_record, parse_records
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
+from wordfall.sources.file_system import Folder
 from wordfall.sources.schemas import as_struct
 
 INDEX = "record_id string, page_id bigint, bundle string, frame int, offset bigint, length bigint"
@@ -53,7 +54,8 @@ def write_archive(
     and spaces in a url are percent-encoded. Other columns are ignored, and an empty table gives an
     archive without bundles.
     """
-    bundles, schema = _bundle_folder(pages.sparkSession, folder), to_arrow_schema(as_struct(INDEX))
+    bundles = Folder(pages.sparkSession, f"{folder}/bundles").uri()
+    schema = to_arrow_schema(as_struct(INDEX))
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,13 +84,15 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, folder: str, record_ids: DataFrame | None = None
+) -> DataFrame:
     """The rows of `RECORD` in an archive: all, or those with a `record_id` in `record_ids`.
 
     Only frames with a wanted record are read, and each once. Payloads are checked against their
     digests. A revisit has no payload, and `refers_to` is the record id of its response.
     """
-    bundles, schema = _bundle_folder(spark, folder), to_arrow_schema(as_struct(RECORD))
+    bundles, schema = Folder(spark, f"{folder}/bundles").uri(), to_arrow_schema(as_struct(RECORD))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(bundles)
@@ -97,7 +101,9 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
                 bundle = SeekableReader(source)
                 for number, places in groupby(in_bundle, itemgetter("frame")):
                     frame = bundle.frame(number)
-                    wanted = b"".join(frame[p["offset"] : p["offset"] + p["length"]] for p in places)
+                    wanted = b"".join(
+                        frame[p["offset"] : p["offset"] + p["length"]] for p in places
+                    )
                     yield pa.RecordBatch.from_pylist(list(parse_records(wanted)), schema)
 
     index = read_index(spark, folder)
@@ -113,7 +119,9 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
 def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The input of `format_record` for every page. Revisits are worked out without payloads."""
     payload = F.nvl("html", F.lit("")).cast("binary").alias("payload")
-    pages = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
+    pages = pages.select(
+        F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload
+    )
     described = {
         "content": F.sha2("payload", 256),
         "sha1": F.unhex(F.sha1("payload")),
@@ -133,9 +141,13 @@ def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     if min_revisit_bytes > 0:
         small = pages.where(F.length("payload") < min_revisit_bytes).withColumns(described)
         small = small.withColumn("row", F.monotonically_increasing_id())
-        responses = responses.unionByName(small.withColumn("record_id", _record_id("content", "row")).drop("row"))
+        responses = responses.unionByName(
+            small.withColumn("record_id", _record_id("content", "row")).drop("row")
+        )
     records = responses.unionByName(revisits, allowMissingColumns=True)
-    return records.select("record_id", "refers_to", "page_id", "url", "payload_bytes", "sha1", "payload")
+    return records.select(
+        "record_id", "refers_to", "page_id", "url", "payload_bytes", "sha1", "payload"
+    )
 
 
 def _record_id(*parts: str) -> Column:
@@ -144,13 +156,6 @@ def _record_id(*parts: str) -> Column:
     return F.regexp_replace(F.md5(F.concat_ws(" ", *parts)), groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    """The full URI of an archive's bundles, resolved the way Spark resolves that of its index."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder, "bundles")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(path).toUri().toASCIIString()
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _CHUNK_ROWS):

@@ -53,11 +53,12 @@ def parse_records(content: bytes) -> Iterator[dict]:
         payload = content[payload_at:end] if fields["warc-type"] == "response" else None
         if payload is not None and _base32(hashlib.sha1(payload).digest()) != digest:
             raise ValueError(f"The record {fields['warc-record-id']} does not match its digest")
+        target = fields["warc-target-uri"]
         yield {
             "record_id": fields["warc-record-id"],
             "record_type": fields["warc-type"],
             "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
-            "url": None if fields["warc-target-uri"] == UNKNOWN_TARGET else fields["warc-target-uri"],
+            "url": None if target == UNKNOWN_TARGET else target,
             "date": fields["warc-date"],
             "refers_to": fields.get("warc-refers-to"),
             "payload_bytes": int(http["content-length"]),
