@@ -49,7 +49,7 @@ def next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a vector for each frequent word, and list each word's five most similar words."""
+    """Store a vector for each word seen five times, and list each word's five most similar."""
     vectors = embedding.word_vectors(corpus(spark, data_dir))
     return similar_words(open_store(spark, output).publish("word_vectors", vectors))
 
