@@ -57,7 +57,10 @@ _PRIOR_BINS = 1000
 _STRETCH_WORDS = 512
 
 # A ratio starts from the trusted documents' usual one, with the weight of this much text.
-_PSEUDO_COUNTS = {"words": 20, "letters": 100, "bytes": 120}
+_PSEUDO_COUNTS = {"words": 40, "letters": 200, "bytes": 240}
+
+# A ratio's spread covers nine in ten trusted texts. Within this many spreads it tells nothing.
+_USUAL_SPREADS, _LEAST_SPREAD = 2, 0.004
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ class QualityModel:
     def inputs(self, counts: np.ndarray) -> np.ndarray:
         """A constant, and each ratio's excess and shortfall on a logarithmic scale."""
         deviation = (_ratios(counts, self.usual) - self.usual) / self.spread
-        beyond = np.maximum(np.hstack([deviation, -deviation]) - 1, 0)
+        beyond = np.maximum(np.hstack([deviation, -deviation]) - _USUAL_SPREADS, 0)
         return np.hstack([np.ones((len(counts), 1)), np.log1p(beyond / 2)])
 
 
@@ -111,11 +114,12 @@ def fit_quality_model(
 
     good, mixed = sample(examples.where("trusted"), n_trusted), sample(examples, n_all)
     usual = np.median(good[..., 0] / np.maximum(good[..., 1], 1), axis=0)
-    spread = np.quantile(np.abs(_ratios(good, usual) - usual), 0.9, axis=0) + 0.002
+    spread = np.quantile(np.abs(_ratios(good, usual) - usual), 0.9, axis=0) + _LEAST_SPREAD
     model = QualityModel(usual, spread, np.empty(0), 0.5)
     good, mixed = model.inputs(good), model.inputs(mixed)
     if prior is None:
-        prior = _estimate_prior(examples, replace(model, weights=_fit_ranker(good, mixed)))
+        ranker = replace(model, weights=_fit_ranker(good, mixed))
+        prior = _estimate_prior(_rank_histogram(examples, ranker))
     return replace(model, weights=minimize_risk(good, mixed, prior), prior=prior)
 
 
@@ -224,20 +228,24 @@ def _fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return _descend(gradient, positives.shape[1])
 
 
-def _estimate_prior(examples: DataFrame, ranker: QualityModel) -> float:
-    """The share of good documents, by the best bin of a ranking (Garg et al., 2021).
-
-    Nearly all documents above a high rank are good, so there the share of all documents is the
-    prior times the share of trusted ones. Too high a prior makes the model accept bad text while
-    too low a one merely softens its scores, so two standard errors are taken off.
-    """
+def _rank_histogram(examples: DataFrame, ranker: QualityModel) -> list[tuple[int, int, int]]:
+    """For each bin of the ranker's score, how many of all examples and of the trusted have it."""
 
     @F.arrow_udf("int")
     def rank(counts: pa.Array) -> pa.Array:
         scores = sigmoid(ranker.inputs(_as_counts(counts)) @ ranker.weights)
         return pa.array((scores * _PRIOR_BINS).astype(np.int32))
 
-    histogram = examples.groupBy(rank("counts")).agg(F.count("*"), F.count_if("trusted")).collect()
+    return examples.groupBy(rank("counts")).agg(F.count("*"), F.count_if("trusted")).collect()
+
+
+def _estimate_prior(histogram: list[tuple[int, int, int]]) -> float:
+    """The share of good documents, by the best bin of a ranking (Garg et al., 2021).
+
+    Nearly all documents above a high rank are good, so there the share of all documents is the
+    prior times the share of trusted ones. Too high a prior makes the model accept bad text while
+    too low a one merely softens its scores, so two standard errors are taken off.
+    """
     _, n_all, n_trusted = np.cumsum(sorted(histogram, reverse=True), axis=0).T
     of_all, of_trusted = n_all / n_all[-1], np.maximum(n_trusted / n_trusted[-1], 1e-9)
     slack = 1.4 * (n_all[-1] ** -0.5 + n_trusted[-1] ** -0.5)
