@@ -36,7 +36,7 @@ def find_near_duplicates(
     n_bands: int = 26,
     band_rows: int = 5,
 ) -> DataFrame:
-    """One row (doc_id, cluster_id, cluster_size, kept, text_sha256) per row of `docs` (doc_id, text).
+    """The cluster_id, cluster_size, kept and text_sha256 of each row of `docs` (doc_id, text).
 
     A cluster is the rows connected by equal texts or by a similarity of at least `threshold`
     between the vectors of `shingle_vectors`. Copies of a text count once towards document
@@ -65,12 +65,11 @@ def find_near_duplicates(
     n_texts, n_bytes = sizes.agg(F.count("*"), F.sum("bytes")).first()
     texts = one_row_per_value(docs, "text", members)
     vectors = shingle_vectors(texts, n_texts, n_bytes or 0, shingle_words, threshold)
-    nodes = materialize(
-        vectors.withColumns(
-            {"bands": _bands(n_bands, band_rows), "node": F.monotonically_increasing_id()}
-        )
-    )
-    linked = nodes.select("node", "text_sha256").join(_components(nodes, threshold), "node")
+    vectors = materialize(vectors.withColumn("node", F.monotonically_increasing_id()))
+    size = (F.length("weights") / 4 + _SHINGLES_PER_TEXT).alias("size")
+    sketches = vectors.select("node", "rarity", size, _bands(n_bands, band_rows).alias("bands"))
+    components = _components(vectors, materialize(sketches), threshold)
+    linked = vectors.select("node", "text_sha256").join(components, "node")
     return _clusters(members, materialize(linked.drop("node")))
 
 
@@ -93,9 +92,10 @@ def _bands(n_bands: int, band_rows: int) -> Column:
     return bands("shingles", "weights")
 
 
-def _components(nodes: DataFrame, threshold: float) -> DataFrame:
+def _components(vectors: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """(node, component) for the nodes that are linked to another."""
-    circles = materialize(_circles(nodes))
+    nodes = vectors.select("node", "shingles", "weights").join(sketches.drop("size"), "node")
+    circles = materialize(_circles(sketches))
     sizes = circles.groupBy("pivot").agg(_n_strips(F.col("size")).alias("n_strips"))
     circles = lookup_join(circles, sizes, ["pivot"])
     strips = F.when(F.col("node") == F.col("pivot"), _every("n_strips")).otherwise(_own("n_strips"))
@@ -116,19 +116,18 @@ def _components(nodes: DataFrame, threshold: float) -> DataFrame:
     return connected_components(links.union(more))
 
 
-def _circles(nodes: DataFrame) -> DataFrame:
+def _circles(sketches: DataFrame) -> DataFrame:
     """The distinct (pivot, node, size) of the buckets with several nodes."""
-    size = (F.length("weights") / 4 + _SHINGLES_PER_TEXT).alias("size")
-    entries = materialize(nodes.select("node", "rarity", size, "bands"))
-    entries = entries.withColumn("band", F.explode("bands")).drop("bands")
+    entries = sketches.withColumn("band", F.explode("bands")).drop("bands")
     buckets = entries.groupBy("band").agg(
         F.min(F.struct("rarity", "node"))["node"].alias("pivot"), F.count("*").alias("n")
     )
-    return lookup_join(entries, buckets.where("n > 1"), ["band"]).select("pivot", "node", "size").distinct()
+    gathered = lookup_join(entries, materialize(buckets.where("n > 1")), ["band"])
+    return gathered.select("pivot", "node", "size").distinct()
 
 
 def _seat_strays(circles: DataFrame, components: DataFrame) -> DataFrame:
-    """Seats in which each strip of the nodes apart from the pivot meets each strip of its circle."""
+    """Seats in which each strip of nodes apart from the pivot meets each strip of their circle."""
     labelled = circles.join(components, "node", "left")
     labelled = materialize(labelled.withColumn("label", F.nvl("component", "node")))
     homes = labelled.where("node = pivot").select("pivot", F.col("label").alias("home"))
@@ -139,9 +138,13 @@ def _seat_strays(circles: DataFrame, components: DataFrame) -> DataFrame:
     def seated(rows: DataFrame, stray_strips: Column, strips: Column, probe: bool) -> DataFrame:
         rows = rows.withColumn("i", F.explode(stray_strips)).withColumn("j", F.explode(strips))
         tile = F.col("i") * F.col("n_strips") + F.col("j")
-        return rows.select("pivot", tile.alias("tile"), "node", F.lit(probe).alias("probe"), "label")
+        return rows.select(
+            "pivot", tile.alias("tile"), "node", F.lit(probe).alias("probe"), "label"
+        )
 
-    probes = seated(members.where("label != home"), _own("n_stray_strips"), _every("n_strips"), True)
+    probes = seated(
+        members.where("label != home"), _own("n_stray_strips"), _every("n_strips"), True
+    )
     return probes.union(seated(members, _every("n_stray_strips"), _own("n_strips"), False))
 
 
@@ -170,7 +173,7 @@ def _link_tiles(seats: DataFrame, nodes: DataFrame, threshold: float) -> DataFra
         a, b = tile["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2).T]
         return pa.table({"a": a, "b": b})
 
-    seated = seats.join(nodes.drop("text_sha256"), "node")
+    seated = seats.join(nodes, "node")
     return seated.groupBy("pivot", "tile").applyInArrow(link, "a bigint, b bigint")
 
 
@@ -186,6 +189,6 @@ def _clusters(members: DataFrame, linked: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
     )
     kept = (F.col("row") == F.col("first_row")).alias("kept")
-    return lookup_join(placed, clusters, ["cluster"]).select(
+    return lookup_join(placed, materialize(clusters), ["cluster"]).select(
         "doc_id", "cluster_id", "cluster_size", kept, "text_sha256"
     )

@@ -73,7 +73,7 @@ def shingle_vectors(
     weight cannot be that similar to any text, and gets no row.
     """
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET), 2 * n_tasks)
+    n_buckets = max(math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET), n_tasks)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
@@ -86,8 +86,9 @@ def shingle_vectors(
     # The fixed order lets a retried task form the same blocks again.
     digest = F.unhex(text_digest(F.col("text"))).alias("digest")
     ordered = texts.select(digest, "text").sortWithinPartitions("digest")
-    posted = ordered.mapInArrow(post, f"bucket bigint, {_PARCEL}")
-    counted = posted.groupBy("bucket").applyInArrow(_count, _PARCEL)
+    posted = ordered.mapInArrow(post, f"bucket int, {_PARCEL}")
+    buckets = posted.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    counted = buckets.applyInArrow(_count, _PARCEL)
     vectors = counted.groupBy("block").applyInArrow(
         weigh, "text_sha256 binary, shingles binary, weights binary, rarity double"
     )
@@ -103,16 +104,22 @@ def _post(
     text, which = pairs >> 32, pairs & 0xFFFFFFFF
     # Shingles are numbered as they appear, so each one's first posting sets a new record.
     first = np.diff(np.maximum.accumulate(which), prepend=-1) > 0
-    postings = {"shingle": distinct[which], "text": text, "tf": tf, "df": np.bincount(which)[which] * first}
+    postings = {
+        "shingle": distinct[which],
+        "text": text,
+        "tf": tf,
+        "df": np.bincount(which)[which] * first,
+    }
 
     salt = mix(np.array([block + 1], np.uint64))
     order, buckets, parcels = grouped((postings["shingle"] + salt * ~first) % n_buckets)
     parcels = np.append(parcels, parcels[-1])
     roster = np.empty(len(digests), _ROSTER)
-    roster["digest"], roster["n_shingles"] = from_binary(digests, "<u8")[0].reshape(-1, 4), np.diff(bounds)
+    roster["digest"] = from_binary(digests, "<u8")[0].reshape(-1, 4)
+    roster["n_shingles"] = np.diff(bounds)
     return pa.record_batch(
         {
-            "bucket": np.append(buckets, int(salt[0]) % n_buckets),
+            "bucket": np.append(buckets, int(salt[0]) % n_buckets).astype(np.int32),
             "block": np.full(len(buckets) + 1, block),
             **{
                 name: to_binary(postings[name].astype(dtype)[order], parcels)
@@ -142,7 +149,9 @@ def _weigh(parcels: pa.Table, n_texts: int, min_shared: float) -> pa.Table:
         return 1 + np.log((1 + n_texts) / (1 + df))
 
     roster = from_binary(parcels["roster"], "u1")[0].view(_ROSTER)
-    shingle, text, tf, df = (from_binary(parcels[name], dtype)[0] for name, dtype in _POSTING.items())
+    shingle, text, tf, df = (
+        from_binary(parcels[name], dtype)[0] for name, dtype in _POSTING.items()
+    )
     _, which = np.unique(shingle, return_inverse=True)
     weight = tf * idf(np.bincount(which, df))[which]
     order = np.argsort(text.astype(np.int64) << 32 | which)
