@@ -1,7 +1,9 @@
 import random
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +119,11 @@ class TestSharedFolder:
     def test_a_single_machine_may_leave_it_unset(self, tmp_path, monkeypatch):
         monkeypatch.setattr(lineage.tempfile, "tempdir", str(tmp_path))
         assert lineage.shared_folder(self.session("local[2]", {})).startswith(str(tmp_path))
+
+
+def test_scratch_tables_last_for_their_block_only(spark):
+    with lineage.scratch_tables(spark) as keep:
+        kept = keep(spark.range(3))
+        files = [Path(urlparse(uri).path) for uri in kept.inputFiles()]
+        assert kept.count() == 3 and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordfall.sources.file_system import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -34,6 +38,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose results are Parquet tables that last for the block.
+
+    Those suit large results that are read several times, and Spark knows their true sizes when it
+    chooses a join. Whatever is to outlive the block must be materialized inside it.
+    """
+    folder, name = shared_folder(spark), f"tables-{uuid.uuid4().hex}"
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        Folder(spark, folder).remove(name)
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, but each value is computed once however many filters then read it.
 

@@ -1,9 +1,11 @@
 """Telling a file's genre from its words."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.lineage import materialize, scratch_tables
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.words import word_counts
 
@@ -15,41 +17,41 @@ def classify_genres(corpus: DataFrame, hold_out_every: int = 5) -> DataFrame:
     from, so they measure the model. That is complement naive Bayes on logarithmic counts (Rennie
     et al., 2003), which is not swayed by one genre or file having far more text than the others.
     It is a table with a row for every training word, and files are scored by a join with it. A
-    file without any such word gets the genre with the most text.
+    file without any such word gets the genre with the most files.
     """
     files = corpus.groupBy("file_id").agg(F.min("genre").alias("genre"))
-    files = materialize(files.withColumn("held_out", F.col("file_id") % hold_out_every == 0))
-    counts = materialize(word_counts(corpus, by=["file_id"]).withColumn("n", F.log1p("n")))
-    training = files.where("genre IS NOT NULL AND NOT held_out").select("file_id", "genre")
-    seen = lookup_join(counts, training, ["file_id"]).unionByName(
-        training, allowMissingColumns=True
-    )
-    seen = materialize(seen.groupBy("word", "genre").agg(F.sum("n").alias("n")))
-    genres = materialize(seen.groupBy("genre").agg(F.nvl(F.sum("n"), F.lit(0.0)).alias("size")))
-
-    largest = genres.orderBy(F.desc("size"), "genre").limit(1).select("genre").scalar()
-    guessed = files.join(_best_genres(counts, seen.dropna(), genres), "file_id", "left")
-    return guessed.withColumn("predicted_genre", F.nvl("predicted_genre", largest))
-
-
-def _best_genres(counts: DataFrame, seen: DataFrame, genres: DataFrame) -> DataFrame:
+    with scratch_tables(corpus.sparkSession) as keep:
+        files = keep(files.withColumn("held_out", F.col("file_id") % hold_out_every == 0))
+        counts = keep(word_counts(corpus, by=["file_id"]).withColumn("n", F.log1p("n")))
+        training = files.where("genre IS NOT NULL AND NOT held_out").select("file_id", "genre")
+        seen = lookup_join(counts, training, ["file_id"]).groupBy("word", "genre")
+        best = _best_genres(counts, keep(seen.agg(F.sum("n").alias("n"))), keep)
+
+        by_size = training.groupBy("genre").count().orderBy(F.desc("count"), "genre")
+        predicted = F.nvl("predicted_genre", by_size.limit(1).select("genre").scalar())
+        guessed = files.join(best, "file_id", "left")
+        return materialize(guessed.withColumn("predicted_genre", predicted))
+
+
+def _best_genres(
+    counts: DataFrame, seen: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Of the genres that share a word with a file, that whose complement explains it worst."""
     model = seen.groupBy("word").agg(
         F.sum("n").alias("in_all"), F.collect_list(F.struct("genre", "n")).alias("in_genres")
     )
-    met = lookup_join(counts.withColumnRenamed("n", "weight"), materialize(model), ["word"])
+    model = keep(model)
+    smoothed_total = model.agg(F.sum(F.col("in_all") + 1)).first()[0] or 0.0
+    genres = keep(seen.groupBy("genre").agg(F.log(smoothed_total - F.sum("n")).alias("per_word")))
+
+    met = lookup_join(counts.withColumnRenamed("n", "weight"), model, ["word"])
     # An entry without a genre adds up the weight of all the file's known words.
     met = met.select("file_id", "weight", "in_all", F.inline(F.array_append("in_genres", None)))
     rarer_elsewhere = F.log1p("in_all") - F.log1p(F.col("in_all") - F.col("n"))
     sums = met.groupBy("file_id", "genre").agg(
         F.sum(F.col("weight") * F.nvl(rarer_elsewhere, F.lit(1.0))).alias("evidence")
     )
-    sums = materialize(sums)
-    lengths = sums.where("genre IS NULL").selectExpr("file_id", "evidence AS length")
-    scored = lookup_join(sums.dropna(), genres, ["genre"])
-    smoothed_total = seen.agg(F.sum("n") + F.count_distinct("word")).scalar()
-    score = F.col("evidence") + F.col("length") * F.log(smoothed_total - F.col("size"))
-    ranked = scored.join(lengths, "file_id").withColumn(
-        "rank", F.struct(-F.round(score, 6), "genre")
-    )
-    return ranked.groupBy("file_id").agg(F.min_by("genre", "rank").alias("predicted_genre"))
+    length = F.max(F.when(F.isnull("genre"), F.col("evidence"))).over(Window.partitionBy("file_id"))
+    scored = sums.withColumn("length", length).join(genres, "genre")
+    rank = F.struct(-F.round(F.col("evidence") + F.col("length") * F.col("per_word"), 6), "genre")
+    return scored.groupBy("file_id").agg(F.min_by("genre", rank).alias("predicted_genre"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordfall.functions.constants import constant
-from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.lineage import materialize, scratch_tables
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.words import LIST_SEPARATOR, word_counts
@@ -34,7 +34,7 @@ def discover_topics(
     corpus: DataFrame,
     n_topics: int = 8,
     n_leading: int = 10,
-    steps: int = 20,
+    steps: int = 10,
     n_features: int = 2**15,
 ) -> Topics:
     """Each topic's leading words, and each file's shares of the topics, which add up to 1.
@@ -43,25 +43,24 @@ def discover_topics(
     topic.
     """
     files = materialize(corpus.select("file_id").distinct())
-    weights = materialize(_word_weights(corpus, files.count(), n_topics))
-    vectors = on_all_cores(materialize(_hashed_vectors(weights, n_features)))
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    mixes = vectors.select("file_id", even.alias("mix"))
-    if not weights.isEmpty():
-        inferred = _full_batch_lda(n_topics, steps).fit(vectors).transform(vectors)
-        mixes = materialize(inferred.select("file_id", vector_to_array("mix").alias("mix")))
+    mixes = files.withColumn("mix", even)
+    with scratch_tables(corpus.sparkSession) as keep:
+        counts = keep(word_counts(corpus, by=["file_id"]))
+        weights = keep(_word_weights(counts, files.count(), n_topics))
+        if not weights.isEmpty():
+            vectors = materialize(on_all_cores(materialize(_hashed_vectors(weights, n_features))))
+            inferred = _full_batch_lda(n_topics, steps).fit(vectors).transform(vectors)
+            mixes = materialize(inferred.select("file_id", vector_to_array("mix").alias("mix")))
+        leading = materialize(_leading_words(weights, mixes, n_topics, n_leading))
 
     shares = F.posexplode(F.nvl("mix", even)).alias("topic", "share")
     of_files = files.join(mixes, "file_id", "left").select("file_id", shares)
-    return Topics(
-        words=_leading_words(weights, mixes, n_topics, n_leading),
-        mixes=of_files.withColumn("topic", F.col("topic").cast("bigint")),
-    )
+    return Topics(leading, of_files.withColumn("topic", F.col("topic").cast("bigint")))
 
 
-def _word_weights(corpus: DataFrame, n_files: int, n_topics: int) -> DataFrame:
+def _word_weights(counts: DataFrame, n_files: int, n_topics: int) -> DataFrame:
     """(file_id, word, weight) by TF-IDF. A word far rarer than a topic gains nothing more by it."""
-    counts = materialize(word_counts(corpus, by=["file_id"]))
     rarity = F.least(F.log((n_files + 1) / F.count("*")), F.lit(math.log(4 * n_topics)))
     rated = lookup_join(counts, counts.groupBy("word").agg(rarity.alias("rarity")), ["word"])
     return rated.select("file_id", "word", ((1 + F.log("n")) * F.col("rarity")).alias("weight"))
@@ -93,12 +92,16 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 
 def _full_batch_lda(n_topics: int, steps: int) -> LDA:
-    """Flat priors keep the first steps from committing files to topics that are still random."""
+    """A learner whose every step sees all files, and so needs no memory of the steps before.
+
+    Flat priors keep the first steps from committing files to topics that are still random.
+    """
     return LDA(
         k=n_topics,
         maxIter=steps,
         subsamplingRate=1.0,
         learningOffset=1.0,
+        learningDecay=0.01,
         docConcentration=[1.0],
         topicConcentration=1.0,
         optimizeDocConcentration=False,

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.lineage import materialize, scratch_tables
 from wordfall.operators.common.skew import hot_keys, lookup_join
 from wordfall.operators.text.bigrams import nearby_words
 from wordfall.operators.text.words import word_counts
@@ -35,38 +35,37 @@ def word_vectors(
     """A `vector` of length 1 for each `word` with `min_count` occurrences; zeros if it has no
     neighbours."""
     frequent = word_counts(corpus).where(F.col("n") >= min_count)
-    words = materialize(frequent.select("word", F.xxhash64("word").alias("term")))
-    rows = materialize(
-        words.join(_ppmi_rows(_context_counts(corpus, window), words), "term", "left")
-    )
+    with scratch_tables(corpus.sparkSession) as keep:
+        words = keep(frequent.select("word", F.xxhash64("word").alias("term")))
+        unordered = keep(_pair_counts(corpus, window))
+        counts = unordered.unionByName(unordered.toDF("context", "term", "n"))
+        totals = keep(counts.groupBy("term").agg(F.sum("n").alias("n_term")))
+        described = _ppmi_rows(counts, totals, totals.join(words, "term", "left_semi"))
+        rows = materialize(words.join(described, "term", "left"))
 
     _, eigenvectors = np.linalg.eigh(_gram_matrix(rows))
     project = partial(_project, eigenvectors[:, -dimensions:].astype(np.float32))
     return rows.mapInArrow(project, "word string, vector array<float>")
 
 
-def _context_counts(corpus: DataFrame, window: int) -> DataFrame:
-    """How often `n` each `term` has another, the `context`, on either side. Both are hashes."""
+def _pair_counts(corpus: DataFrame, window: int) -> DataFrame:
+    """How often `n` two different words, as the hashes `term` > `context`, are near each other."""
     ends = F.xxhash64("word1"), F.xxhash64("word2")
-    unordered = materialize(
+    return (
         nearby_words(corpus, window=window)
         .where("word1 != word2")
         .groupBy(F.greatest(*ends).alias("term"), F.least(*ends).alias("context"))
         .agg(F.count("*").alias("n"))
     )
-    return unordered.unionByName(unordered.toDF("context", "term", "n"))
 
 
-def _ppmi_rows(counts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each `wanted` term, a `row` of at most `HASHED_COLUMNS` entries (column, pmi)."""
-    totals = materialize(counts.groupBy("term").agg(F.sum("n").alias("n_term")))
+def _ppmi_rows(counts: DataFrame, totals: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each `wanted` row of `totals`, a `row` of up to `HASHED_COLUMNS` (column, pmi)."""
     weights = totals.select("term", F.col("n_term") ** CONTEXT_SMOOTHING).toDF("context", "weight")
     # The counts are symmetric, so the hot terms are the hot contexts as well.
     hot = hot_keys(counts, ["term"])
-    of_wanted = materialize(totals.join(wanted, "term", "left_semi"))
-    pairs = lookup_join(
-        lookup_join(counts, of_wanted, ["term"], hot=hot), weights, ["context"], hot=hot
-    )
+    pairs = lookup_join(counts, wanted, ["term"], hot=hot)
+    pairs = lookup_join(pairs, weights, ["context"], hot=hot)
 
     expected = F.col("n_term") * F.col("weight") / (weights.agg(F.sum("weight")).first()[0] or 1)
     column = F.pmod("context", F.lit(HASHED_COLUMNS)).alias("column")
