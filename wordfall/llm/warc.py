@@ -8,6 +8,7 @@ bundles that the index names belong to the archive, so those of failed attempts
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -75,7 +76,8 @@ def write_archive(
                 bundle.finish()
             yield pa.record_batch(list(zip(*places, strict=True)), schema)
 
-    _planned(pages, min_revisit_bytes).mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    planned = _planned(pages, min_revisit_bytes, f"{bundles} {date}")
+    planned.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return read_index(pages.sparkSession, folder)
 
 
@@ -116,8 +118,9 @@ def read_archive(
     return places.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, RECORD)
 
 
-def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _planned(pages: DataFrame, min_revisit_bytes: int, archive: str) -> DataFrame:
     """The input of `format_record` for every page. Revisits are worked out without payloads."""
+    record_id = partial(_record_id, archive)
     payload = F.nvl("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.select(
         F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload
@@ -134,15 +137,15 @@ def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     originals = heads.groupBy("content").agg(F.max(F.struct("page_id", "url", "row")).alias("best"))
     revisits = lookup_join(heads, originals, ["content"]).where("row != best.row")
     revisits = revisits.withColumns(
-        {"record_id": _record_id("content", "row"), "refers_to": _record_id("content")}
+        {"record_id": record_id("content", "row"), "refers_to": record_id("content")}
     )
     responses = one_row_per_value(shareable, "payload", heads).withColumns(described)
-    responses = responses.withColumn("record_id", _record_id("content"))
+    responses = responses.withColumn("record_id", record_id("content"))
     if min_revisit_bytes > 0:
         small = pages.where(F.length("payload") < min_revisit_bytes).withColumns(described)
         small = small.withColumn("row", F.monotonically_increasing_id())
         responses = responses.unionByName(
-            small.withColumn("record_id", _record_id("content", "row")).drop("row")
+            small.withColumn("record_id", record_id("content", "row")).drop("row")
         )
     records = responses.unionByName(revisits, allowMissingColumns=True)
     return records.select(
@@ -150,10 +153,12 @@ def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _record_id(*parts: str) -> Column:
-    """A name-based UUID of the columns `parts`, as a WARC record id."""
+def _record_id(archive: str, *parts: str) -> Column:
+    """A name-based UUID of an archive's name and the columns `parts`, as a WARC record id."""
     groups = r"^(.{8})(.{4}).(.{3}).(.{3})(.{12})$"
-    return F.regexp_replace(F.md5(F.concat_ws(" ", *parts)), groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        F.md5(F.concat_ws(" ", F.lit(archive), *parts)), groups, "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
