@@ -1,4 +1,7 @@
-"""What the queries must not do at any scale, checked on every plan that they run."""
+"""What the queries must not do at any scale, checked on every plan that they run.
+
+Under the default limits, the tests of their results check the same.
+"""
 
 import re
 
@@ -8,7 +11,7 @@ from tests.support.plans import UNPARTITIONED_WINDOW, assert_scalable, explained
 from wordfall.plans.registry import QUERIES
 
 
-@pytest.mark.usefixtures("any_limits", "scalable_plans")
+@pytest.mark.usefixtures("tiny_limits", "scalable_plans")
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_cross_join_row_wise_python_or_global_window(spark, data_dirs, name):
     assert_scalable(explained(QUERIES[name](spark, data_dirs["odd"])))

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.plans import assert_scalable, explained
 from tests.support.sessions import settings
 from wordfall.operators.geo.points import usable
 from wordfall.plans import geo, models, text
 from wordfall.plans.registry import QUERIES
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
@@ -33,7 +36,9 @@ def records_per_site(spark, data_dir):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_a_query_matches_its_sql(spark, data_dirs, name, tables):
-    assert_matches_sql(QUERIES[name](spark, data_dirs[tables]), STATEMENTS[name], data_dirs[tables])
+    result = QUERIES[name](spark, data_dirs[tables])
+    assert_scalable(explained(result))
+    assert_matches_sql(result, STATEMENTS[name], data_dirs[tables])
 
 
 @pytest.mark.parametrize("name", ["catalog_upsert", "schema_drift", "record_validation"])
@@ -48,6 +53,7 @@ def test_results_do_not_depend_on_the_sessions_zone_or_ansi_mode(spark, data_dir
 def test_a_query_without_sql_copes_with_odd_and_empty_tables(spark, data_dirs, name):
     odd, empty = (QUERIES[name](spark, data_dirs[tables]) for tables in ("odd", "empty"))
     always_there = {"approx_vocabulary_size": 1, "approx_distance_histogram": 21}
+    assert_scalable(explained(odd))
     assert odd.dtypes == empty.dtypes
     assert odd.collect()
     assert len(empty.collect()) == always_there.get(name, 0)

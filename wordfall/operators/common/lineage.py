@@ -32,6 +32,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_folder` that is removed again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        shared, _, name = folder.rpartition("/")
+        Folder(spark, shared).remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in a reliable checkpoint, cutting their lineage."""
     shared_folder(rows.sparkSession)
@@ -45,17 +56,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     Those suit large results that are read several times, and Spark knows their true sizes when it
     chooses a join. Whatever is to outlive the block must be materialized inside it.
     """
-    folder, name = shared_folder(spark), f"tables-{uuid.uuid4().hex}"
 
     def keep(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{name}/{uuid.uuid4().hex}"
+        path = f"{folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    try:
+    with temporary_folder(spark, "tables") as folder:
         yield keep
-    finally:
-        Folder(spark, folder).remove(name)
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
