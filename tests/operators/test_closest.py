@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pytest
 
@@ -6,6 +7,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.tables import sites, table
 from wordfall.operators.geo import closest, grid
+from wordfall.operators.geo.areas import sites_around, with_area
 from wordfall.operators.geo.distance_tables import pair_distances
 
 pytestmark = pytest.mark.usefixtures("any_limits")
@@ -67,7 +69,8 @@ def test_adding_sites_gives_the_closest_pairs_of_all(spark, n_known):
     places = random.Random(8).sample(brute_force.awkward_sites(8), 300)
     known, added = places[:n_known], places[n_known // 2 :]
     pairs = closest.closest_sites(sites(spark, known))
-    updated = closest.update_closest_sites(pairs, sites(spark, known), sites(spark, added))
+    known_within = partial(sites_around, with_area(sites(spark, known)), sites(spark, added))
+    updated = closest.update_closest_sites(pairs, known_within, sites(spark, added))
     assert_rows(updated, brute_force.site_pairs(places)[:15], ordered=True)
 
 
