@@ -39,7 +39,7 @@ def tiny_limits(tiny_limits, monkeypatch):
     monkeypatch.setattr(selection, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(sharding, "HISTOGRAM_BINS", 32)
     monkeypatch.setattr(packing, "POOL_TOKENS", 20_000)
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 30_000)
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(class_ngrams, "BROADCAST_WORDS", 10)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_STRIP", 2_000)

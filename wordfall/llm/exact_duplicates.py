@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wordfall.llm.selection import kept_documents, text_digest
-from wordfall.operators.common.lineage import materialize, scratch_folder, with_costly_columns
+from wordfall.operators.common.lineage import materialize, temporary_folder, with_costly_columns
 from wordfall.operators.common.skew import lookup_join
 from wordfall.sources.schemas import as_struct
 from wordfall.sources.store import Store
@@ -42,9 +42,9 @@ def normalized(text: Column) -> Column:
 
 
 def find_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """`TextIndex.insert` into a new index in the session's shared folder."""
-    spark = docs.sparkSession
-    return TextIndex(spark, scratch_folder(spark, "text-index")).insert(docs)
+    """`TextIndex.insert` into a new index in the session's shared folder, which is then removed."""
+    with temporary_folder(docs.sparkSession, "text-index") as folder:
+        return materialize(TextIndex(docs.sparkSession, folder).insert(docs))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordfall.llm.arrays import bounds_of, ranges, rows_of, to_binary
+from wordfall.llm.arrays import bounds_of, rows_of, to_binary
 from wordfall.llm.text_blocks import in_blocks
 from wordfall.llm.tokenizing import BlockTokenizer
 
-POOL_TOKENS = 4_000_000
+POOL_TOKENS = 2_000_000
 
 PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint"
 SEQUENCE = (
@@ -83,7 +83,7 @@ def pack_documents(
                 yield _sequences(doc_ids, ids, lengths, context, windows, per_step, next_id)
                 next_id += len(windows)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, SEQUENCE)
 
 
@@ -205,7 +205,8 @@ def _sequences(
         [doc_ids.take(doc), start, length, doc_tokens[doc], offset],
         ["doc_id", "start", "length", "doc_tokens", "offset"],
     )
-    packed_ids = ids[ranges(bounds_of(doc_tokens)[doc] + start, length)]
+    first = bounds_of(doc_tokens)[doc] + start
+    packed_ids = np.concatenate([ids[own] for own in map(slice, first, first + length)])
     nth = np.arange(len(windows))
     return pa.record_batch(
         {

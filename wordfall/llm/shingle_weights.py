@@ -37,7 +37,7 @@ SHINGLE_TYPE, WEIGHT_TYPE = "<u8", "<f4"
 # Weights are rounded to 32 bits, so similarities are compared with this much leeway.
 TOLERANCE = 1e-6
 
-TEXT_BYTES_PER_BUCKET = 8 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
 
 # `df` is the number of texts with the shingle in a block's first posting of it, else 0.
 _POSTING = {"shingle": SHINGLE_TYPE, "text": "<u2", "tf": "<u4", "df": "<u4"}

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from wordfall.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # The kinds of character. Those from DIGIT on make up words, and those from LOWER on are letters.
 SPACE, CONTROL, SYMBOL, PUNCTUATION, DIGIT, LOWER, UPPER = range(7)
@@ -77,11 +77,14 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
     for batch in batches:
         for rows in _block_slices(batch["text"]):
             yield batch[rows], TextBlock(batch["text"][rows])
+            # Arrow would hold on to a block's freed buffers, which numpy cannot reuse.
+            pa.default_memory_pool().release_unused()
 
 
 def per_text(texts: pa.Array, compute: Callable[[TextBlock], np.ndarray]) -> np.ndarray:
     """The rows that `compute` gives for the texts, taken block by block."""
-    return np.concatenate([compute(TextBlock(texts[rows])) for rows in _block_slices(texts)])
+    blocks = in_blocks([pa.record_batch({"text": texts})])
+    return np.concatenate([compute(block) for _, block in blocks])
 
 
 def translate(data: np.ndarray, table: bytes) -> np.ndarray:

@@ -2,10 +2,11 @@
 
 import json
 import string
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wordfall.llm.arrays import bounds_of, from_binary, to_binary
@@ -14,7 +15,7 @@ from wordfall.llm.text_blocks import SYMBOL, TextBlock, is_among
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_CALL = 2_000
 
 
@@ -29,11 +30,11 @@ class BlockTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of_word: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         self._token_bytes = _token_lengths(json.loads(definition))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their bounds. Bytes that are not UTF-8 are read as U+FFFD."""
+        """The ids of all texts, which must be valid UTF-8, and their bounds."""
         begins = np.zeros(block.bounds[-1] + 1, bool)
         if self._token_bytes is not None:
             begins[1:] = _ends_a_word(block)[: len(begins) - 1]
@@ -43,31 +44,34 @@ class BlockTokenizer:
         # The space that a block puts before each text has become a word of its own.
         spaces = np.searchsorted(cuts, block.bounds)
         used = np.delete(words.indices.to_numpy(), spaces[:-1])
-        ids, bounds = from_binary(self._ids_of(words.dictionary.to_pylist()).take(used), ID_TYPE)
+        ids, bounds = from_binary(self._ids_of(words.dictionary).take(used), ID_TYPE)
         return ids, bounds[spaces - np.arange(len(spaces))]
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._ids_of_word.get, words))
-        missing = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            encoded = self._encode([words[place].decode(errors="replace") for place in places])
-            remember = len(self._ids_of_word) < REMEMBERED_WORDS
-            for place, ids in zip(places, encoded, strict=True):
-                found[place] = ids
-                if remember and len(ids) <= 64:
-                    self._ids_of_word[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, which are remembered while there is room."""
+        known = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[known.drop_null()] = np.flatnonzero(known.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode, calls)])
+        if ids.nbytes <= REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         if self._token_bytes is None:
-            encodings = encode(words, add_special_tokens=False)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        [encoding] = encode([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        _, word_bounds = from_binary(pa.array(words), "u1")
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
-        return to_binary(ids, bounds).to_pylist()
+            encodings = (encode([word.decode()])[0] for word in words.to_pylist())
+            return pa.array([np.array(e.ids, ID_TYPE).tobytes() for e in encodings], pa.binary())
+        # Words go to the tokenizer as one string wherever it is sure to cut them apart again.
+        data, bounds = from_binary(words, "u1")
+        last, following = data[bounds[1:-1] - 1], data[bounds[1:-1]]
+        joined = np.flatnonzero((last > ord(" ")) & (last < 0x7F) & (following == ord(" ")))
+        runs = to_binary(data, np.delete(bounds, joined + 1)).cast(pa.string()).to_pylist()
+        ids = np.array(encode([runs], is_pretokenized=True)[0].ids, ID_TYPE)
+        return to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 
 def _ends_a_word(block: TextBlock) -> np.ndarray:
