@@ -156,20 +156,21 @@ def _advance(lines: DataFrame, more_than: int) -> DataFrame:
         return F.when(taken > 0, extended).otherwise(F.col("so_far"))
 
     places = lines.select("line", F.inline(F.transform("places", looking_ahead)))
-    places = places.withColumnRenamed("name", "so_far").repartition("line", "start")
-    places = materialize(places.withColumn("place", F.monotonically_increasing_id()))
-    tries = places.select("*", F.posexplode("ahead").alias("skipped", "stride"))
-    tries = tries.select("place", "n", "skipped", name_after(F.col("skipped") + 1).alias("name"))
-    groups = tries.groupBy("name", "skipped").agg(
-        F.sum("n").alias("n"), F.min("place").alias("place")
-    )
+    places = places.withColumnRenamed("name", "so_far")
+    keys = {"place": F.monotonically_increasing_id(), "outlook": name_after(F.size("ahead"))}
+    places = materialize(places.withColumns(keys))
+    # Places with the same strides ahead, as all along a periodic line, are tried once.
+    merged = F.sum("n").alias("n"), F.min("place").alias("place")
+    outlooks = materialize(places.groupBy("outlook", "so_far", "ahead").agg(*merged))
+    tries = outlooks.select("*", F.posexplode("ahead").alias("skipped", "stride"))
+    tries = tries.withColumn("name", name_after(F.col("skipped") + 1))
+    groups = tries.groupBy("name", "skipped").agg(*merged)
     frequent = materialize(groups.where(F.col("n") > more_than))
 
-    furthest = _with_name_in(tries, frequent).groupBy("place").agg(
-        (F.max("skipped") + 1).alias("taken")
-    )
+    passed = _with_name_in(tries, frequent).groupBy("outlook")
+    furthest = passed.agg((F.max("skipped") + 1).alias("taken"))
+    moved = lookup_join(places, furthest, ["outlook"], "left").fillna(0, ["taken"])
     witnesses = places.join(frequent.selectExpr("place", "skipped AS taken"), "place")
-    moved = places.join(furthest, "place", "left").fillna(0, ["taken"])
     rising = F.col("rising") & (F.col("taken") == STRIDES_PER_PASS)
     after = {
         "name": name_after(F.col("taken")),
