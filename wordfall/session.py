@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,6 +14,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Joins skip sorting where one side's partitions turn out to be small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch of texts is held several times over, outside the heap, on its way to Python.
+    ARROW_BATCH_BYTES: "4m",
     # The streams never discard late rows, so their state can outgrow the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
