@@ -113,7 +113,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 def _block_slices(texts: pa.Array) -> list[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1
+    # Equal parts, so that a batch just over the size of a block leaves no tiny rest.
+    n_blocks, starts = max(round(sizes.sum() / BLOCK_BYTES), 1), bounds_of(sizes)
+    cuts = np.flatnonzero(np.diff(starts[:-1] * n_blocks // max(starts[-1], 1))) + 1
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
