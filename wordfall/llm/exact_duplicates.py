@@ -241,7 +241,7 @@ def _chain(same_key: Iterable[_Entry]) -> list[_Entry]:
 def _verdicts(members: DataFrame, entries: DataFrame, batch: int) -> DataFrame:
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "row")
     firsts = members.groupBy("text_sha256").agg(F.min_by("row", precedence).alias("first_row"))
-    groups = entries.drop("key", "text").join(firsts, "text_sha256")
+    groups = materialize(entries.drop("key", "text").join(firsts, "text_sha256"))
     kept = (F.col("batch") == batch) & (F.col("row") == F.col("first_row"))
     return lookup_join(members, groups, ["text_sha256"]).select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
