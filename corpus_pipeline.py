@@ -18,7 +18,7 @@ from wordfall.llm.quality import fit_quality_model
 from wordfall.llm.queries import GOOD_FROM
 from wordfall.llm.tables import read_table, spread
 from wordfall.operators.common.lineage import scratch_folder
-from wordfall.session import create_session
+from wordfall.session import ARROW_BATCH_BYTES, SETTINGS, create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,28 +27,35 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and blank texts go. Repeated rows stay or go together. If no document is marked as good,
     all that have a word stay.
     """
-    docs, trusted = spread(docs), read_table(spark, sf_dir, "labels").where("quality = 1")
+    docs = _prepared(spark, docs)
+    trusted = read_table(spark, sf_dir, "labels").where("quality = 1")
     return docs.where(fit_quality_model(docs, trusted).score("text") >= GOOD_FROM)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each text, white space aside: that with the smallest id, and null ids last."""
-    return drop_exact_duplicates(spread(docs))
+    return drop_exact_duplicates(_prepared(spark, docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each cluster of similar texts: that with the smallest id, and null ids last."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_prepared(spark, docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no item of `benchmark`, which null and empty texts never do."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_prepared(spark, docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, with their token ids and their places in the sequences."""
-    return sequence_pieces(pack_documents(spread(docs)))
+    return sequence_pieces(pack_documents(_prepared(spark, docs)))
+
+
+def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage's input on all cores, in a session that hands texts to Python in small batches."""
+    spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
+    return spread(docs)
 
 
 # All but the last return the columns that they are given, and each gives no rows for no rows.
