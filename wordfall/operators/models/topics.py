@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordfall.functions.constants import constant
+from wordfall.functions.numbers import rounded_key
 from wordfall.operators.common.lineage import materialize, scratch_tables
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.common.skew import lookup_join
@@ -126,8 +127,8 @@ def _leading_words(
         "word", overall.alias("overall"), F.posexplode("masses").alias("topic", "mass")
     )
     in_topic = F.col("mass") / F.lit(totals)[F.col("topic")]
-    gain = F.round(in_topic * F.log(in_topic / F.col("overall")), 12)
-    best = top_per_group(each, ["topic"], [gain.desc(), "word"], n_leading)
+    each = each.withColumn("gain", in_topic * F.log(in_topic / F.col("overall")))
+    best = top_per_group(each, ["topic"], [rounded_key("gain", 12).desc(), "word"], n_leading)
 
     topics = weights.sparkSession.range(n_topics).toDF("topic")
     listed = F.array_join(
