@@ -58,6 +58,24 @@ def test_clusters_equal_those_of_comparing_all_pairs(spark):
     assert sum(row.cluster_size for row in kept) == len(rows)
 
 
+def test_near_copies_are_found_however_many_there_are(spark):
+    original = prose("original", 150)
+    copies = [edited(original, {10 + i % 60, 80 + i % 53}, f"v{i}") for i in range(300)]
+    texts = [original, *copies, *(prose(i, 40) for i in range(600))]
+    found = find_near_duplicates(documents(spark, list(enumerate(texts))))
+    expected = [(i, 0 if i <= len(copies) else i) for i in range(len(texts))]
+    assert_rows(found.select("doc_id", "cluster_id"), expected)
+
+
+def test_stock_passages_and_repeated_lines_do_not_decide(spark):
+    footers, body, line = [prose(name, 30) for name in "ab"], prose("body", 150), prose("line", 8)
+    texts = [f"{body} {footer}" for footer in footers]
+    texts += [prose("refrain", 300) + f" {line}" * times for times in (3, 30)]
+    texts += [f"{prose(i, 20)} {footers[i % 2]}" for i in range(100)]
+    found = find_near_duplicates(documents(spark, list(enumerate(texts))))
+    assert_rows(found.where("NOT kept").select("doc_id", "cluster_id"), [(1, 0), (3, 2)])
+
+
 def test_samples_agree_as_often_as_vectors_are_similar():
     rng = np.random.default_rng(0)
     shingles = rng.integers(0, 2**64, 600, np.uint64)
