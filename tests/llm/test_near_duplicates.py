@@ -18,14 +18,21 @@ def shingle_counts(text):
     return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words))))
 
 
+def weighted(counts, idf):
+    tf = {shingle: 1 + math.log(n) for shingle, n in counts.items()}
+    ceiling = sum(tf[shingle] * idf[shingle] for shingle in tf) / max(sum(tf.values()), 1)
+    return Counter({shingle: tf[shingle] * min(idf[shingle], ceiling) for shingle in tf})
+
+
 def clusters_from_all_pairs(rows):
     counts = {text or "": shingle_counts(text or "") for _, text in rows}
     df = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in df.items()}
-    total = {text: sum(n * idf[s] for s, n in own.items()) for text, own in counts.items()}
+    vectors = {text: weighted(own, idf) for text, own in counts.items()}
+    total = {text: vector.total() for text, vector in vectors.items()}
     cluster = {text: {text} for text in counts}
     for a, b in combinations(sorted(counts, key=len), 2):
-        common = sum(n * idf[shingle] for shingle, n in (counts[a] & counts[b]).items())
+        common = (vectors[a] & vectors[b]).total()
         if common and common / (total[a] + total[b] - common) >= 0.8:
             merged = cluster[a] | cluster[b]
             cluster.update(dict.fromkeys(merged, merged))

@@ -42,7 +42,9 @@ TEXT_BYTES_PER_BUCKET = 4 << 20
 # `df` is the number of texts with the shingle in a block's first posting of it, else 0.
 _POSTING = {"shingle": SHINGLE_TYPE, "text": "<u2", "tf": "<u4", "df": "<u4"}
 _PARCEL = ", ".join(["block bigint", *(f"{name} binary" for name in [*_POSTING, "roster"])])
-_ROSTER = np.dtype([("digest", "<u8", 4), ("n_shingles", "<i8")])
+
+# A text's `mass` is the sum of the damped counts of all its shingles.
+_ROSTER = np.dtype([("digest", "<u8", 4), ("mass", "<f8")])
 
 
 def shingles_of(block: TextBlock, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +69,14 @@ def shingle_vectors(
 ) -> DataFrame:
     """(text_sha256, shingles, weights, rarity) for `n_texts` distinct texts of `n_bytes` in all.
 
-    A shingle weighs its count times 1 + ln((1 + n_texts) / (1 + texts with it)), and `rarity` is
-    the mean of that factor. The shingles that no other text has are merged into one, which changes
-    no weighted Jaccard similarity. A text whose other shingles have less than `min_shared` of its
-    weight cannot be that similar to any text, and gets no row.
+    A shingle weighs TF times IDF. TF is 1 + ln(count), so a refrain cannot outweigh its text. IDF
+    is 1 + ln((1 + n_texts) / (1 + texts with it)), but at most the text's `rarity`, which is its
+    mean IDF weighted by TF. Without that ceiling an edit would count for more the more near copies
+    a text has, and the largest groups would be the ones to fall apart.
+
+    The shingles that no other text has are merged into one, which changes no weighted Jaccard
+    similarity. A text whose other shingles have less than `min_shared` of its weight cannot be
+    that similar to any text, and gets no row.
     """
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET), n_tasks)
@@ -116,7 +122,7 @@ def _post(
     parcels = np.append(parcels, parcels[-1])
     roster = np.empty(len(digests), _ROSTER)
     roster["digest"] = from_binary(digests, "<u8")[0].reshape(-1, 4)
-    roster["n_shingles"] = np.diff(bounds)
+    roster["mass"] = np.bincount(text, _damped(tf), minlength=len(roster))
     return pa.record_batch(
         {
             "bucket": np.append(buckets, int(salt[0]) % n_buckets).astype(np.int32),
@@ -130,6 +136,10 @@ def _post(
     )
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts, dtype=float)
+
+
 def _count(parcels: pa.Table) -> pa.Table:
     """A bucket's parcels with corpus-wide frequencies, less the shingles of a single text."""
     postings = {name: from_binary(parcels[name], dtype)[0] for name, dtype in _POSTING.items()}
@@ -153,18 +163,21 @@ def _weigh(parcels: pa.Table, n_texts: int, min_shared: float) -> pa.Table:
         from_binary(parcels[name], dtype)[0] for name, dtype in _POSTING.items()
     )
     _, which = np.unique(shingle, return_inverse=True)
-    weight = tf * idf(np.bincount(which, df))[which]
     order = np.argsort(text.astype(np.int64) << 32 | which)
-    shingle, tf, weight = shingle[order], tf[order].astype(np.int64), weight[order].astype(float)
+    shingle, tf = shingle[order], _damped(tf[order])
+    shared_idf = idf(np.bincount(which, df))[which[order]]
     bounds = bounds_of(np.bincount(text, minlength=len(roster)))
 
-    shared = reduce_rows(np.add, weight, bounds)
-    own = (roster["n_shingles"] - reduce_rows(np.add, tf, bounds)) * idf(1)
+    own_tf = np.maximum(roster["mass"] - reduce_rows(np.add, tf, bounds), 0)
+    unclipped = reduce_rows(np.add, tf * shared_idf, bounds) + own_tf * idf(1)
+    rarity = unclipped / np.maximum(roster["mass"], 1)
+    weight = tf * np.minimum(shared_idf, rarity[text[order]])
+    shared, own = reduce_rows(np.add, weight, bounds), own_tf * rarity
     with_own = bounds + np.arange(len(bounds))
     vectors = {
         "text_sha256": to_binary(roster["digest"].ravel(), 4 * np.arange(len(bounds))),
         "shingles": to_binary(np.insert(shingle, bounds[1:], roster["digest"][:, 0]), with_own),
         "weights": to_binary(np.insert(weight, bounds[1:], own).astype(WEIGHT_TYPE), with_own),
-        "rarity": (shared + own) / np.maximum(roster["n_shingles"], 1),
+        "rarity": rarity,
     }
     return pa.table(vectors).filter(shared > (min_shared - TOLERANCE) * (shared + own))
