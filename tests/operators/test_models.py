@@ -163,3 +163,20 @@ def test_searching_a_few_lists_finds_nearly_all_of_the_most_similar(spark):
     exact = np.argsort(-points @ points.T)[:, 1:6]
     hits = [int(other) in exact[int(word)] for word, _, other, _ in rows_of(found)]
     assert len(hits) == exact.size and np.mean(hits) >= 0.95
+
+
+@pytest.mark.parametrize("n, dimensions, n_probes", [(2500, 50, 16), (2500, 3, 1), (12, 4, 1)])
+def test_the_most_similar_are_found_beyond_the_nearest_lists(
+    spark, monkeypatch, n, dimensions, n_probes
+):
+    if n_probes == 1:
+        # With a shelf for each list, the radii alone decide what is searched.
+        monkeypatch.setattr(f"{similar_words.__module__}.VECTORS_PER_SHELF", 1)
+    points = np.random.default_rng(0).normal(size=(n, dimensions))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    rows = [(str(i), point) for i, point in enumerate(points.tolist())]
+    found = similar_words(table(spark, rows, "word string, vector array<float>"), 5, n_probes)
+    cosines, of_found = points @ points.T, np.full((n, 5), np.nan)
+    for word, pos, other, _ in rows_of(found):
+        of_found[int(word), pos - 1] = cosines[int(word), int(other)]
+    np.testing.assert_allclose(of_found, -np.sort(-cosines)[:, 1:6], atol=1e-6)

@@ -1,7 +1,8 @@
 """The words whose vectors are most alike, found through an inverted file.
 
-Each vector is listed under its nearest centroid, and each word searches the lists of its few
-nearest centroids exactly. A sample only places the centroids; every vector is in a list.
+Each vector is listed under its nearest centroid. A word's few nearest lists give a floor that its
+most similar words must reach, and it then searches every list whose centroid and radius allow a
+similarity that high, so the result is exact. A sample only places the centroids.
 """
 
 import math
@@ -22,14 +23,21 @@ SAMPLE_PER_LIST = 32
 
 QUERIES_PER_TASK = 50_000
 
+# Short lists share a shelf of about this many vectors, so that a word travels once for them all.
+VECTORS_PER_SHELF = 2_000
+
+# More than a similarity can be off by in single precision.
+_ROUNDING = 1e-5
+
 _K_MEANS_STEPS = 5
 _SIMILARITIES_PER_CHUNK = 4_000_000
 
 
 def similar_words(vectors: DataFrame, k: int = 5, n_probes: int = 16) -> DataFrame:
-    """For each word, the `k` others with the greatest cosine `similarity` in `n_probes` lists.
+    """For each word, the `k` others with the greatest cosine `similarity`, numbered by `pos`.
 
-    They are numbered by `pos`. A zero vector has no direction, so it is like no other.
+    Vectors have length 1, or are zero: those have no direction, so they are like no other.
+    `n_probes` lists give a word's floor, which changes the work but not the result.
     """
     directed = materialize(vectors.where(F.exists("vector", lambda x: x != 0)))
     centroids = _centroids(directed)
@@ -42,13 +50,33 @@ def similar_words(vectors: DataFrame, k: int = 5, n_probes: int = 16) -> DataFra
         return pa.array(best, pa.list_(pa.int32()))
 
     probing = materialize(directed.withColumn("lists", nearest_lists("vector")))
-    asking = probing.select("word", "vector", F.explode("lists").alias("list"))
     # Of words with the same vector only the first k + 1 can be among anyone's best.
     offered = top_per_group(probing, ["vector"], ["word"], k + 1)
-    offered = offered.select("word", "vector", F.col("lists")[0].alias("list"))
-    busy = hot_keys(asking, ["list"], QUERIES_PER_TASK)
-    dealt = salted(asking, ["list"], busy).groupBy("list", SALT)
-    copied = replicated(offered, ["list"], busy).groupBy("list", SALT)
+    offered = materialize(offered.select("word", "vector", F.col("lists")[0].alias("list")))
+
+    asking = probing.select("word", "vector", F.explode("lists").alias("list"))
+    near = _search(asking.withColumn("floor", F.lit(-1.0)), offered, "list", k)
+    floors = near.where(F.col("pos") == k).select("word", F.col("similarity").alias("floor"))
+    floored = probing.select("word", "vector").join(floors, "word", "left").fillna({"floor": -1.0})
+
+    radii = _radii(offered, centroids)
+    n_shelves = max(math.ceil(offered.count() / VECTORS_PER_SHELF), 1)
+
+    @F.arrow_udf("array<int>")
+    def shelves_in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        lists = _lists_in_reach(_as_matrix(vectors), floors.to_numpy(), centroids, radii)
+        return pa.array([np.unique(row % n_shelves) for row in lists], pa.list_(pa.int32()))
+
+    routed = materialize(floored.withColumn("shelves", shelves_in_reach("vector", "floor")))
+    asking = routed.select("word", "vector", "floor", F.explode("shelves").alias("shelf"))
+    return _search(asking, offered.withColumn("shelf", F.col("list") % n_shelves), "shelf", k)
+
+
+def _search(asking: DataFrame, offered: DataFrame, key: str, k: int) -> DataFrame:
+    """Each asking word's `k` best among the offered ones that share a `key` and reach its floor."""
+    busy = hot_keys(asking, [key], QUERIES_PER_TASK)
+    dealt = salted(asking, [key], busy).groupBy(key, SALT)
+    copied = replicated(offered, [key], busy).groupBy(key, SALT)
     contenders = dealt.cogroup(copied).applyInArrow(
         lambda one, other: _most_similar(k + 1, one, other),
         "word string, similar_word string, similarity double",
@@ -58,6 +86,44 @@ def similar_words(vectors: DataFrame, k: int = 5, n_probes: int = 16) -> DataFra
     return best.select("word", "pos", "similar_word", "similarity")
 
 
+def _radii(offered: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """The widest angle between each centroid and a vector of its list."""
+
+    @F.arrow_udf("double")
+    def angle(vectors: pa.Array, lists: pa.Array) -> pa.Array:
+        products = _directions(_as_matrix(vectors)) * _directions(centroids[lists.to_numpy()])
+        return pa.array(_angles(products.sum(axis=1)))
+
+    radii = np.full(len(centroids), -np.inf)
+    for number, radius in offered.groupBy("list").agg(F.max(angle("vector", "list"))).collect():
+        radii[number] = radius
+    return radii
+
+
+def _lists_in_reach(
+    queries: np.ndarray, floors: np.ndarray, centroids: np.ndarray, radii: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each query, the lists that can hold a vector as similar as its floor.
+
+    No vector of a list is at a smaller angle than that to the centroid less the radius.
+    """
+    centres, reach = _directions(centroids), _angles(floors - 2 * _ROUNDING)
+    step = _SIMILARITIES_PER_CHUNK // max(len(centres), 1) + 1
+    for start in range(0, len(queries), step):
+        least = _angles(_directions(queries[start : start + step]) @ centres.T) - radii
+        yield from map(np.flatnonzero, least <= reach[start : start + step, None])
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Rows of length 1 in double precision, which small angles need."""
+    precise = vectors.astype(float)
+    return precise / np.linalg.norm(precise, axis=1, keepdims=True)
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
 def _centroids(vectors: DataFrame) -> np.ndarray:
     """As many directions as the root of the number of vectors, by spherical k-means on a sample."""
     n_vectors = vectors.count()
@@ -76,14 +142,15 @@ def _centroids(vectors: DataFrame) -> np.ndarray:
 
 
 def _most_similar(n_best: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
-    """The `n_best` most similar offered words of each asking word."""
+    """The `n_best` most similar offered words of each asking word, from its `floor` up."""
     one, other = (_as_matrix(side["vector"].combine_chunks()) for side in (asking, offered))
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for rows, best, similarity in _best(one, other, n_best):
         found.append((np.repeat(rows, best.shape[1]), best.ravel(), similarity.ravel()))
     rows, best, similarity = map(np.concatenate, zip(*found, strict=True))
     words = {"word": asking["word"].take(rows), "similar_word": offered["word"].take(best)}
-    return pa.table({**words, "similarity": similarity})
+    high_enough = similarity >= asking["floor"].to_numpy()[rows] - _ROUNDING
+    return pa.table({**words, "similarity": similarity}).filter(high_enough)
 
 
 def _best(queries: np.ndarray, targets: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, ...]]:
