@@ -13,6 +13,7 @@ from wordfall.llm import (
     sharding,
     text_blocks,
     tokenizing,
+    word_classes,
 )
 from wordfall.llm.tables import TABLES
 
@@ -42,4 +43,5 @@ def tiny_limits(tiny_limits, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 30_000)
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(class_ngrams, "BROADCAST_WORDS", 10)
+    monkeypatch.setattr(word_classes, "BROADCAST_RANKS", 10)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_STRIP", 2_000)

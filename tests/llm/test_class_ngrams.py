@@ -65,6 +65,20 @@ def test_words_inside_and_outside_the_core_are_classed_by_their_role(spark):
     assert classes_of([b"rarity", b""], vocabulary) == {b"rarity": RARE_CLASS, b"": END_CLASS}
 
 
+@pytest.mark.usefixtures("any_limits")
+def test_words_without_a_core_neighbour_are_classed_by_their_other_neighbours(spark):
+    # Two made-up kinds of sentence, whose middle words touch none of the four commonest.
+    rng = random.Random(0)
+    forms = ["a b{} c{} d{} e", "v w{} x{} y{} z"]
+    rows = [(i, forms[i % 2].format(*rng.choices(range(6), k=3))) for i in range(400)]
+    vocabulary = learn_word_classes(documents(spark, rows), n_classes=16, n_core_words=4)
+    one, other = (
+        set(classes_of([f"{role}{i}".encode() for i in range(6)], vocabulary).values())
+        for role in "cx"
+    )
+    assert one.isdisjoint(other) and RARE_CLASS not in one | other
+
+
 @pytest.mark.parametrize("order, limits", [(2, "spark"), (3, "tiny_limits")])
 def test_scores_equal_those_of_counting_token_by_token(spark, request, order, limits):
     request.getfixturevalue(limits)

@@ -2,25 +2,31 @@
 
 An exchange moves a word to the class where it raises the likelihood of the class bigram model the
 most (Kneser and Ney, 1993). The commonest words shape the classes, so they are exchanged one at a
-time until none moves. Every other word is too light to change a class, so all of those are then
-exchanged at once, across the cluster. All counts cover the whole corpus.
+time until none moves. The other words are light, so they are exchanged at once, across the cluster,
+by the current classes of all their neighbours. Both kinds of exchange then take turns, on recounted
+class bigrams, until the likelihood levels off. All counts cover the whole corpus.
 
-Words are known by 64-bit hashes.
+Words are known by 64-bit hashes, and during the exchange by their `rank` in frequency. The end has
+rank 0, and all words too rare to place share the last.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.llm.arrays import from_binary, grouped, to_binary
 from wordfall.llm.text_blocks import TextBlock, hash_spans, in_blocks, is_among
 from wordfall.operators.common.lineage import materialize
-from wordfall.sources.tables import literal_table
+from wordfall.operators.common.ranking import with_row_numbers
+from wordfall.operators.common.skew import lookup_join
 
 # The token that ends every text, and stands before its first word.
 END = 0
@@ -31,6 +37,18 @@ END_CLASS, RARE_CLASS, FIRST_WORD_CLASS = range(3)
 WORDS_PER_BUCKET = 20_000
 _MAX_SWEEPS = 20
 
+# Up to this many words are ranked inside the tasks, at 8 bytes each, and more by joins.
+BROADCAST_RANKS = 2_000_000
+
+# The likelihood has levelled off once a turn lowers the perplexity by less than this share.
+_TOLERANCE = 1e-3
+
+# A word is light if it has at most this share of the tokens of the smallest class.
+_LIGHT_SHARE = 0.1
+
+_LINKS_PER_BUCKET, _BUCKETS_PER_TASK, _WORDS_PER_ROW = 1_000_000, 8, 256
+_LINKS = "bucket bigint, size bigint, links binary"
+
 
 def tokens_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of a block and their bounds: words between ASCII white space with A-Z in lower
@@ -54,33 +72,48 @@ def learn_word_classes(
     partial = texts.mapInArrow(_count_words, "word bigint, n bigint")
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     placeable = (F.col("n") >= min_count) & (F.col("word") != END)
-    commonest = counts.where(placeable).orderBy(F.desc("n"), "word").limit(n_core_words).collect()
+    ranked = with_row_numbers(counts.where(placeable), [F.desc("n"), "word"], "rank")
+    commonest = ranked.where(F.col("rank") <= n_core_words).toArrow().sort_by("rank")
+    others = ranked.where(F.col("rank") > n_core_words)
+    n_others, n_occurrences = others.agg(F.count("*"), F.sum("n")).first()
 
-    core = pd.Index([END, *(row["word"] for row in commonest)])
+    core = pd.Index([END, *commonest["word"].to_pylist()])
     bigrams = _core_bigrams(texts, core)
     start = FIRST_WORD_CLASS + np.arange(len(commonest)) % (n_classes - FIRST_WORD_CLASS)
     classes = exchange(bigrams, np.concatenate([[END_CLASS], start, [RARE_CLASS]]), n_classes)
-    members = np.eye(n_classes)[classes]
-    n_buckets = max(math.ceil(counts.count() / WORDS_PER_BUCKET), _n_tasks(docs))
-    others = _exchange_others(texts, core, classes, members.T @ bigrams @ members, n_buckets)
-
-    of_core = zip(core.tolist(), classes[:-1].tolist(), strict=True)
-    placed = others.union(literal_table(docs.sparkSession, of_core, others.schema))
-    usable = F.when(placeable | (F.col("word") == END), F.col("word_class")).otherwise(RARE_CLASS)
-    return materialize(counts.join(placed, "word").withColumn("word_class", usable))
-
-
-def exchange(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    classes = np.pad(classes.astype(np.uint8), (0, n_others), constant_values=RARE_CLASS)
+    if n_others:
+        load = max(n_others / WORDS_PER_BUCKET, 2 * n_occurrences / _LINKS_PER_BUCKET)
+        n_buckets = max(math.ceil(load), _n_tasks(docs))
+        links = materialize(_links(texts, ranked, len(core), len(classes) - 1, n_buckets))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        links = links.coalesce(max(math.ceil(load / _BUCKETS_PER_TASK), cores))
+        classes = _exchange_in_turns(links, bigrams, classes, n_classes)
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
+
+    @F.arrow_udf("int")
+    def class_of(ranks: pa.Array) -> pa.Array:
+        return pa.array(shared.value[ranks.to_numpy()].astype(np.int32))
+
+    placed = ranked.select("word", "n", class_of("rank").alias("word_class"))
+    fixed = F.when(F.col("word") == END, END_CLASS).otherwise(RARE_CLASS)
+    return materialize(placed.union(counts.where(~placeable).select("word", "n", fixed)))
+
+
+def exchange(
+    bigrams: np.ndarray, classes: np.ndarray, n_classes: int, n_movable: int | None = None
+) -> np.ndarray:
     """Improve `classes` by moving one word at a time, given all words' matrix of bigram counts.
 
     The log likelihood is, but for a constant, the sum of x log x over the class bigram counts less
-    that over their row and column totals. Classes below `FIRST_WORD_CLASS` keep their words.
+    that over their row and column totals. Classes below `FIRST_WORD_CLASS` keep their words, and
+    only the first `n_movable` words move.
     """
     classes, members = classes.copy(), np.eye(n_classes)[classes]
     pairs = members.T @ bigrams @ members
     for _ in range(_MAX_SWEEPS):
         at_start = classes.copy()
-        for word in np.flatnonzero(classes >= FIRST_WORD_CLASS):
+        for word in np.flatnonzero(classes[:n_movable] >= FIRST_WORD_CLASS):
             old, doubled = classes[word], bigrams[word, word]
             before = np.bincount(classes, bigrams[:, word], n_classes)
             after = np.bincount(classes, bigrams[word], n_classes)
@@ -150,47 +183,225 @@ def sum_cells(partial: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return counts
 
 
-def _exchange_others(
-    texts: DataFrame, core: pd.Index, classes: np.ndarray, pairs: np.ndarray, n_buckets: int
+def _links(
+    texts: DataFrame, ranked: DataFrame, n_core: int, rare: int, n_buckets: int
 ) -> DataFrame:
-    """The best (word, word_class) for each word outside the core, by its neighbours' classes.
+    """All neighbours of the words outside the core, in rows of a few words' `ranks`.
 
-    For a word that is light beside the classes, the gain of an exchange is the log likelihood of
-    its neighbours under the new class. Only core neighbours count, as the others are moving too.
+    A link is a slot, a neighbour's rank and a count `n`. Slot 2i holds what stands before word i
+    of the row, and slot 2i + 1 what follows it.
     """
-    n_classes = len(pairs)
-    settled = np.arange(n_classes) != RARE_CLASS
-    profiles = [(side + 0.5) * settled[:, None] for side in (pairs, pairs.T)]
-    shares = np.vstack([side / side.sum(axis=0) for side in profiles])
-    log_shares = np.log(shares, where=shares > 0, out=np.zeros_like(shares))[:, FIRST_WORD_CLASS:]
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        owners, neighbours = np.concatenate([second, first]), np.concatenate([first, second])
+        at = np.flatnonzero((owners >= n_core) & (owners < rare))
+        nth, bucket = np.divmod(owners[at] - n_core, n_buckets)
+        order, buckets, bounds = grouped(bucket)
+        at = at[order]
+        packed = _packed(2 * nth[order] + (at >= len(n)), neighbours[at], np.tile(n, 2)[at], bounds)
+        return pa.record_batch({"bucket": buckets, **packed})
+
+    def merged(rows: pa.Table) -> pa.Table:
+        slots, neighbours, n = _unpacked(rows)
+        links, which = np.unique(slots << 32 | neighbours, return_inverse=True)
+        row, slots = np.divmod(links >> 32, 2 * _WORDS_PER_ROW)
+        ranks = np.arange(n_core + rows["bucket"][0].as_py(), rare, n_buckets, dtype="<i8")
+        edges = np.arange(math.ceil(len(ranks) / _WORDS_PER_ROW) + 1)
+        packed = _packed(slots, links & 0xFFFFFFFF, np.bincount(which, n), row.searchsorted(edges))
+        ranks = to_binary(ranks, np.minimum(edges * _WORDS_PER_ROW, len(ranks)))
+        return pa.table({"ranks": ranks, **packed})
+
+    if rare <= BROADCAST_RANKS:
+        words = ranked.select("word", "rank").toArrow().sort_by("rank")["word"].to_numpy()
+        shared = texts.sparkSession.sparkContext.broadcast(np.insert(words, 0, END))
+
+        def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = pd.Index(shared.value)
+            for _, block in in_blocks(batches):
+                ranks = index.get_indexer(tokens_of(block)[0]) % (rare + 1)
+                pairs, n = np.unique(np.roll(ranks, 1) << 32 | ranks, return_counts=True)
+                yield dealt(pairs >> 32, pairs & 0xFFFFFFFF, n)
+
+        gathered = texts.mapInArrow(from_texts, _LINKS)
+    else:
+
+        def from_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield dealt(*(column.to_numpy() for column in batch.columns))
+
+        gathered = _ranked_bigrams(texts, ranked, rare).mapInArrow(from_bigrams, _LINKS)
+    schema = "ranks binary, size bigint, links binary"
+    return gathered.groupBy("bucket").applyInArrow(merged, schema)
+
+
+def _ranked_bigrams(texts: DataFrame, ranked: DataFrame, rare: int) -> DataFrame:
+    """The ranks of the `first` and `second` token of each distinct bigram, and its count `n`."""
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in in_blocks(batches):
             tokens, _ = tokens_of(block)
-            class_of = classes[core.get_indexer(tokens)]
-            at = np.flatnonzero(class_of == RARE_CLASS)
-            which, words = pd.factorize(tokens[at])
-            seen = which << 16 | class_of[at - 1] << 8 | class_of[at + 1]
-            seen, n = np.unique(seen, return_counts=True)
-            order, buckets, bounds = grouped((words % n_buckets)[seen >> 16])
-            fields = words[seen >> 16], seen.astype("<u2"), n.astype("<u4")
-            packed = [to_binary(field[order], bounds) for field in fields]
-            yield pa.record_batch([buckets, *packed], ["bucket", "words", "neighbours", "n"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, contexts = np.empty(0, np.int64), np.zeros((0, 2 * n_classes))
-        for batch in batches:
-            arrived, neighbours, n = (
-                from_binary(batch[name], dtype)[0]
-                for name, dtype in [("words", "<i8"), ("neighbours", "<u2"), ("n", "<u4")]
-            )
-            which, words = pd.factorize(np.concatenate([words, arrived]))
-            first_cell = which[len(contexts) :] * 2 * n_classes
-            contexts = np.pad(contexts, [(0, len(words) - len(contexts)), (0, 0)])
-            for column in (neighbours >> 8, n_classes + (neighbours & 0xFF)):
-                np.add.at(contexts.ravel(), first_cell + column, n.astype(float))
-        best = FIRST_WORD_CLASS + (contexts @ log_shares).round(6).argmax(axis=1)
-        yield pa.record_batch({"word": words, "word_class": best.astype(np.int32)})
-
-    gathered = texts.mapInArrow(gather, "bucket bigint, words binary, neighbours binary, n binary")
-    return gathered.groupBy("bucket").applyInArrow(place, "word bigint, word_class int")
+            yield pa.record_batch({"first": np.roll(tokens, 1), "second": tokens})
+
+    pairs = texts.mapInArrow(pair_up, "first bigint, second bigint")
+    pairs = pairs.groupBy("first", "second").agg(F.count("*").alias("n"))
+    for side in ("first", "second"):
+        ranks = ranked.select(F.col("word").alias(side), "rank")
+        pairs = lookup_join(materialize(pairs), ranks, [side], "left")
+        rank = F.when(F.col(side) == END, 0).otherwise(F.nvl("rank", F.lit(rare)))
+        pairs = pairs.withColumn(side, rank).select("first", "second", "n")
+    return pairs
+
+
+def _packed(
+    slots: np.ndarray, neighbours: np.ndarray, n: np.ndarray, bounds: np.ndarray
+) -> dict[str, pa.Array]:
+    """The `size` and compressed `links` of each row. Like bytes go together, as most are zero."""
+    fields = np.stack([slots, neighbours, n], axis=1, dtype="<u4", casting="unsafe").view("u1")
+    codec = pa.Codec("zstd")
+    links = [codec.compress(fields[a:b].T.tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+    return {"size": pa.array(np.diff(bounds)), "links": pa.array(links, pa.binary())}
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The slots, neighbours and counts of all `_packed` rows."""
+    codec = pa.Codec("zstd")
+    parts = [
+        np.frombuffer(codec.decompress(links, 12 * size), "u1").reshape(12, size)
+        for size, links in zip(rows["size"].to_pylist(), rows["links"].to_pylist(), strict=True)
+    ]
+    return np.ascontiguousarray(np.hstack(parts).T).view("<u4").T.astype(np.int64, order="C")
+
+
+def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ranks, slots, neighbours and counts of each row of `_links`."""
+    for batch in batches:
+        for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+            slots, neighbours, n = _unpacked(row)
+            yield from_binary(row["ranks"], "<i8")[0], slots, neighbours, n.astype(float)
+
+
+@contextmanager
+def _broadcast(links: DataFrame, classes: np.ndarray) -> Iterator[Broadcast]:
+    shared = links.sparkSession.sparkContext.broadcast(classes)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _exchange_in_turns(
+    links: DataFrame, core_bigrams: np.ndarray, classes: np.ndarray, n_classes: int
+) -> np.ndarray:
+    """Improve the `classes` of all ranks until the likelihood levels off.
+
+    Neighbours that move at once can undo each other's gain. Then a random half of the moves is
+    tried, and so on, so that no turn lowers the likelihood.
+    """
+    n_core, rng = len(core_bigrams) - 1, np.random.default_rng(0)
+    least_gain = _TOLERANCE * core_bigrams.sum()
+
+    def of_rows(classes: np.ndarray) -> np.ndarray:
+        return np.concatenate([classes[:n_core], np.arange(n_classes)])
+
+    def class_pairs(bigrams: np.ndarray, of_words: np.ndarray) -> np.ndarray:
+        members = np.eye(n_classes)[of_words]
+        return members.T @ bigrams @ members
+
+    pairs, likelihood = class_pairs(core_bigrams, classes[: n_core + 1]), -np.inf
+    while True:
+        ranks, targets, gains = _best_moves(links, classes, pairs)
+        moves = rng.permutation(len(ranks))
+        while True:
+            moved = classes.copy()
+            moved[ranks[moves]] = targets[moves]
+            bigrams = _recount(links, core_bigrams, moved, n_classes)
+            gain = _log_likelihood(class_pairs(bigrams, of_rows(moved))) - likelihood
+            if gain >= least_gain or gains[moves].sum() < 2 * least_gain:
+                break
+            moves = moves[: len(moves) // 2]
+        moved[:n_core] = exchange(bigrams, of_rows(moved), n_classes, n_core)[:n_core]
+        pairs = class_pairs(bigrams, of_rows(moved))
+        reached = _log_likelihood(pairs)
+        if reached < likelihood + least_gain:
+            return moved if reached > likelihood else classes
+        classes, likelihood = moved, reached
+
+
+def _log_likelihood(pairs: np.ndarray) -> float:
+    cells, rows, columns = (
+        (n * np.log(np.maximum(n, 1))).sum() for n in (pairs, pairs.sum(axis=1), pairs.sum(axis=0))
+    )
+    return cells - rows - columns
+
+
+def _best_moves(links: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
+    """The ranks of the words outside the core that have a better class, those, and the gains.
+
+    For a word that is light beside the classes, the gain of an exchange is that in the log
+    likelihood of its neighbours' classes; heavier words get the exact gain. A word that is not
+    placed yet always moves. If none of its neighbours is placed either, it starts in a class dealt
+    by its rank, as core words do.
+    """
+    n_classes = len(pairs)
+    shares = np.vstack([side / side.sum(axis=0) for side in (pairs + 0.5, pairs.T + 0.5)])
+    log_shares, light = np.log(shares), _LIGHT_SHARE * pairs[FIRST_WORD_CLASS:].sum(axis=1).min()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ranks, slots, neighbours, n in _link_rows(batches):
+            cells = slots * n_classes + shared.value[neighbours]
+            contexts = np.bincount(cells, n, len(ranks) * 2 * n_classes).reshape(len(ranks), -1)
+            fits, word = (contexts @ log_shares).round(6), np.arange(len(ranks))
+            old, n_tokens = shared.value[ranks], contexts[:, :n_classes].sum(axis=1)
+            for i in np.flatnonzero((n_tokens > light) & (old != RARE_CLASS)):
+                own = slice(*slots.searchsorted([2 * i, 2 * i + 1]))
+                doubled = n[own][neighbours[own] == ranks[i]].sum()
+                fits[i] = _exact_fits(pairs, contexts[i], old[i], doubled).round(6)
+            best = FIRST_WORD_CLASS + fits[:, FIRST_WORD_CLASS:].argmax(axis=1)
+            unplaced = contexts[:, [RARE_CLASS, n_classes + RARE_CLASS]].sum(axis=1)
+            adrift = (old == RARE_CLASS) & (unplaced == 2 * n_tokens)
+            best[adrift] = FIRST_WORD_CLASS + ranks[adrift] % (n_classes - FIRST_WORD_CLASS)
+            gain = fits[word, best] - fits[word, old]
+            moves = pa.record_batch({"rank": ranks, "target": best.astype(np.int16), "gain": gain})
+            yield moves.filter((gain > 0) | (old == RARE_CLASS))
+
+    with _broadcast(links, classes) as shared:
+        moves = links.mapInArrow(choose, "rank bigint, target smallint, gain double").toArrow()
+    return [column.to_numpy() for column in moves.sort_by("rank").columns]
+
+
+def _exact_fits(pairs: np.ndarray, context: np.ndarray, old: int, doubled: float) -> np.ndarray:
+    """The `_gains` of a word that is first taken out of its `old` class."""
+    before, after = context.reshape(2, -1) - doubled * (np.arange(len(pairs)) == old)
+    rest = pairs.copy()
+    _add_word(rest, old, -before, -after, -doubled)
+    return _gains(rest, before, after, doubled)
+
+
+def _recount(
+    links: DataFrame, core_bigrams: np.ndarray, classes: np.ndarray, n_classes: int
+) -> np.ndarray:
+    """All bigram counts, with a row and column per core word and per class of the other words."""
+    n_core = len(core_bigrams) - 1
+    size = n_core + n_classes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_classes * 2 * size)
+        for ranks, slots, neighbours, n in _link_rows(batches):
+            own = shared.value[ranks].astype(int)[slots >> 1]
+            pooled = n_core + shared.value[neighbours].astype(int)
+            other = np.where(neighbours < n_core, neighbours, pooled)
+            np.add.at(counts, (2 * own + (slots & 1)) * size + other, n)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    with _broadcast(links, classes) as shared:
+        sides = sum_cells(links.mapInArrow(count, "cell bigint, n double"), (n_classes, 2, size))
+    bigrams = np.zeros((size, size))
+    bigrams[:n_core, :n_core] = core_bigrams[:-1, :-1]
+    bigrams[:, n_core:], bigrams[n_core:] = sides[:, 0].T, sides[:, 1]
+    # Rare words have no links of their own: theirs are the bigrams that are left over.
+    rare = n_core + RARE_CLASS
+    bigrams[rare, n_core:] = sides[:, 0, rare]
+    bigrams[rare, :n_core] = core_bigrams[-1, :-1] - bigrams[n_core:, :n_core].sum(axis=0)
+    bigrams[:n_core, rare] = core_bigrams[:-1, -1] - bigrams[:n_core, n_core:].sum(axis=1)
+    bigrams[rare, rare] = core_bigrams[-1, -1] - bigrams[n_core:, n_core:].sum()
+    return bigrams
