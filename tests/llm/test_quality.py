@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, documents, marks, prose
+from wordfall.llm import quality
 from wordfall.llm.quality import FEATURES, count_features, fit_quality_model, minimize_risk
 from wordfall.llm.text_blocks import TextBlock
 
@@ -30,6 +31,19 @@ def test_junk_is_found_without_a_single_bad_label(spark, one_in):
     assert np.mean([(score >= 0.3) == good[i] for i, score in scores]) > 0.98
 
 
+@pytest.mark.parametrize("n_bins, tolerance", [(None, 1e-3), (60, 0.02)])
+def test_the_unlabelled_risk_covers_every_text(spark, monkeypatch, n_bins, tolerance):
+    if n_bins:
+        monkeypatch.setattr(quality, "INPUT_BINS", n_bins)
+    texts = [prose(i, 60 + i) for i in range(300)]
+    texts[200:] = [spoiled(text, i % 4) for i, text in enumerate(texts[200:])]
+    trusted = marks(spark, [(i, 1) for i in range(40)], "quality")
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_quality_model(docs, trusted, prior=0.6, max_examples=40)
+    inputs = model.inputs(count_features(TextBlock(pa.array(texts))))
+    assert model.weights == pytest.approx(minimize_risk(inputs[:40], inputs, 0.6), abs=tolerance)
+
+
 def test_the_risk_on_bad_texts_is_not_driven_below_zero():
     # With a feature for each example, the unbiased risk could fall without bound.
     positives, unlabelled = np.eye(40)[:10], np.eye(40)[10:]

@@ -6,7 +6,7 @@ prior times the loss on trusted ones. Keeping that difference from going negativ
 from overfitting (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -53,6 +53,12 @@ FEATURES = (
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.1, 1e-3
 _PRIOR_BINS = 1000
 
+# Texts are counted by their inputs in at most this many bins, which widen as far as that takes.
+INPUT_BINS = 200_000
+
+# Inputs are summed as integers with this many binary places, so the order of rows has no effect.
+_PLACES = 20
+
 # Trigrams count as repeated within each stretch of this many words, so length is no fault.
 _STRETCH_WORDS = 512
 
@@ -95,8 +101,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from `docs` (doc_id, text), of which those with a doc_id in `trusted` are good.
 
-    The weights are fitted on at most `max_examples` trusted and as many unlabelled documents. The
-    prior, unless given, is estimated from all documents.
+    The weights are fitted on at most `max_examples` trusted documents, against all documents as the
+    unlabelled ones. The prior, unless given, is estimated from all documents too.
 
     Null and blank texts take no part. Equal texts, such as repeated rows, are one
     example, so that no text outvotes the others. A null id is never trusted. Other columns are
@@ -108,35 +114,36 @@ def fit_quality_model(
         flat = np.ones(len(FEATURES))
         return QualityModel(flat, flat, np.zeros(2 * len(FEATURES) + 1), 0.5)
 
-    def sample(rows: DataFrame, n_rows: int) -> np.ndarray:
-        table = bounded_sample(rows.select("counts"), n_rows, max_examples).toArrow()
-        return _as_counts(table["counts"].combine_chunks())
-
-    good, mixed = sample(examples.where("trusted"), n_trusted), sample(examples, n_all)
+    sample = bounded_sample(examples.where("trusted").select("counts"), n_trusted, max_examples)
+    good = _as_counts(sample.toArrow()["counts"].combine_chunks())
     usual = np.median(good[..., 0] / np.maximum(good[..., 1], 1), axis=0)
     spread = np.quantile(np.abs(_ratios(good, usual) - usual), 0.9, axis=0) + _LEAST_SPREAD
     model = QualityModel(usual, spread, np.empty(0), 0.5)
-    good, mixed = model.inputs(good), model.inputs(mixed)
+    good, (mixed, shares) = model.inputs(good), _input_histogram(examples, model)
     if prior is None:
-        ranker = replace(model, weights=_fit_ranker(good, mixed))
+        ranker = replace(model, weights=_fit_ranker(good, mixed, shares))
         prior = _estimate_prior(_rank_histogram(examples, ranker))
-    return replace(model, weights=minimize_risk(good, mixed, prior), prior=prior)
+    return replace(model, weights=minimize_risk(good, mixed, prior, shares), prior=prior)
 
 
-def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def minimize_risk(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, shares: np.ndarray | None = None
+) -> np.ndarray:
     """The linear weights with the least non-negative risk under the logistic loss.
 
     The risk on good texts is prior * loss(positives as good), and that on bad ones is
     loss(unlabelled as bad) - prior * loss(positives as bad). A step that finds the latter below
-    zero raises it again instead of lowering the sum.
+    zero raises it again instead of lowering the sum. Each unlabelled row stands for its entry of
+    `shares` of all texts, by default an equal part.
     """
+    shares = np.full(len(unlabelled), 1 / len(unlabelled)) if shares is None else shares
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         of_positives, of_unlabelled = positives @ weights, unlabelled @ weights
         on_good = -prior * sigmoid(-of_positives) @ positives / len(positives)
-        on_bad = sigmoid(of_unlabelled) @ unlabelled / len(unlabelled)
+        on_bad = (shares * sigmoid(of_unlabelled)) @ unlabelled
         on_bad -= prior * sigmoid(of_positives) @ positives / len(positives)
-        bad_risk = np.logaddexp(0, of_unlabelled).mean()
+        bad_risk = shares @ np.logaddexp(0, of_unlabelled)
         bad_risk -= prior * np.logaddexp(0, of_positives).mean()
         return on_good + on_bad if bad_risk >= 0 else -on_bad
 
@@ -218,12 +225,40 @@ def _examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return marked.groupBy("text_hash", "counts").agg((F.count("trusted") > 0).alias("trusted"))
 
 
-def _fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _input_histogram(examples: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The mean inputs of each bin of examples, and its share of all examples.
+
+    Only equal inputs share a bin unless that makes more than `INPUT_BINS`. The loss is smooth, so
+    its value at a wider bin's mean is off by no more than the order of the squared width.
+    """
+    names = [f"input{i}" for i in range(2 * len(FEATURES) + 1)]
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scaled = np.rint(model.inputs(_as_counts(batch["counts"])) * 2**_PLACES)
+            yield pa.record_batch(list(scaled.T.astype(np.int32, order="C")), names)
+
+    def bins(shift: int) -> list[Column]:
+        return [F.shiftright(name, shift) for name in names]
+
+    schema = ", ".join(f"{name} int" for name in names)
+    inputs = materialize(examples.select("counts").mapInArrow(scale, schema))
+    shift = 0
+    while inputs.select(F.xxhash64(*bins(shift))).distinct().count() > INPUT_BINS:
+        shift = max(shift + 1, _PLACES - 6)
+    means = ((F.sum(name) / F.count("*") / 2**_PLACES).cast("float").alias(name) for name in names)
+    counted = inputs.groupBy(*bins(shift)).agg(*means, F.count("*").alias("n"))
+    table = counted.select(*names, "n").toArrow().sort_by([(name, "ascending") for name in names])
+    n = table["n"].to_numpy()
+    return np.array([table[name].to_numpy() for name in names], float).T, n / n.sum()
+
+
+def _fit_ranker(positives: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Weights that tell trusted from unlabelled texts, which ranks good ones above bad ones."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_trusted = sigmoid(-positives @ weights) @ positives / len(positives)
-        return sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - on_trusted
+        return (shares * sigmoid(unlabelled @ weights)) @ unlabelled - on_trusted
 
     return _descend(gradient, positives.shape[1])
 
