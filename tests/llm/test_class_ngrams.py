@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, documents
 from tests.support.compare import assert_rows
+from wordfall.llm import word_classes
 from wordfall.llm.class_ngrams import score_with_class_ngrams, transition_probabilities
 from wordfall.llm.text_blocks import TextBlock
 from wordfall.llm.word_classes import END_CLASS, RARE_CLASS, exchange, learn_word_classes, tokens_of
@@ -129,3 +130,18 @@ def test_new_text_in_the_usual_order_is_less_perplexing(spark):
 def test_without_training_rows_all_tokens_are_unseen(spark, rows):
     scores = score_with_class_ngrams(documents(spark, rows), F.lit(False))
     assert_rows(scores, [(1, 3, 0, 0, 0.0, 0.0, 1.0)][: len(rows)])
+
+
+def test_only_bigrams_beyond_the_broadcast_words_are_joined(spark, monkeypatch):
+    rows = [(i, sentence(i)) for i in range(200)] + [(200, "x y " * 5 + "rarity x")]
+    docs, joined, uncommon_bigrams = documents(spark, rows), [], word_classes._uncommon_bigrams
+    expected = learn_word_classes(docs, n_classes=6, n_core_words=10)
+
+    def watched(*arguments):
+        joined.append(uncommon_bigrams(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(word_classes, "_uncommon_bigrams", watched)
+    monkeypatch.setattr(word_classes, "BROADCAST_RANKS", 30)
+    assert_rows(learn_word_classes(docs, n_classes=6, n_core_words=10), expected)
+    assert 13 <= joined[0].count() < sum(len(tokens(text)) for _, text in rows) / 10

@@ -19,14 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.llm.arrays import from_binary, grouped, to_binary
 from wordfall.llm.text_blocks import TextBlock, hash_spans, in_blocks, is_among
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import with_row_numbers
-from wordfall.operators.common.skew import lookup_join
 
 # The token that ends every text, and stands before its first word.
 END = 0
@@ -37,7 +36,7 @@ END_CLASS, RARE_CLASS, FIRST_WORD_CLASS = range(3)
 WORDS_PER_BUCKET = 20_000
 _MAX_SWEEPS = 20
 
-# Up to this many words are ranked inside the tasks, at 8 bytes each, and more by joins.
+# This many of the commonest words are ranked inside the tasks, at 8 bytes each, the rest by joins.
 BROADCAST_RANKS = 2_000_000
 
 # The likelihood has levelled off once a turn lowers the perplexity by less than this share.
@@ -49,6 +48,9 @@ _LIGHT_SHARE = 0.1
 _LINKS_PER_BUCKET, _BUCKETS_PER_TASK, _WORDS_PER_ROW = 1_000_000, 8, 256
 _LINKS = "bucket bigint, size bigint, links binary"
 
+# A task gathers this many bigrams per bucket, up to a limit, before it sends each bucket a row.
+_BIGRAMS_PER_ROW, _MOST_GATHERED = 1000, 1_000_000
+
 
 def tokens_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of a block and their bounds: words between ASCII white space with A-Z in lower
@@ -211,45 +213,78 @@ def _links(
         ranks = to_binary(ranks, np.minimum(edges * _WORDS_PER_ROW, len(ranks)))
         return pa.table({"ranks": ranks, **packed})
 
-    if rare <= BROADCAST_RANKS:
-        words = ranked.select("word", "rank").toArrow().sort_by("rank")["word"].to_numpy()
-        shared = texts.sparkSession.sparkContext.broadcast(np.insert(words, 0, END))
-
-        def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = pd.Index(shared.value)
-            for _, block in in_blocks(batches):
-                ranks = index.get_indexer(tokens_of(block)[0]) % (rare + 1)
-                pairs, n = np.unique(np.roll(ranks, 1) << 32 | ranks, return_counts=True)
-                yield dealt(pairs >> 32, pairs & 0xFFFFFFFF, n)
-
-        gathered = texts.mapInArrow(from_texts, _LINKS)
-    else:
+    def dealt_in_bulk(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for bulk in _gathered(parts, min(_BIGRAMS_PER_ROW * n_buckets, _MOST_GATHERED)):
+            pairs, n = np.unique(bulk, return_counts=True)
+            yield dealt(pairs >> 32, pairs & 0xFFFFFFFF, n)
 
-        def from_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield dealt(*(column.to_numpy() for column in batch.columns))
+    is_common, all_common = F.col("rank") <= BROADCAST_RANKS, rare - 1 <= BROADCAST_RANKS
+    words = ranked.where(is_common).select("word", "rank").toArrow().sort_by("rank")["word"]
+    shared = texts.sparkSession.sparkContext.broadcast(np.insert(words.to_numpy(), 0, END))
 
-        gathered = _ranked_bigrams(texts, ranked, rare).mapInArrow(from_bigrams, _LINKS)
+    def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        index = pd.Index(shared.value)
+        for _, block in in_blocks(batches):
+            ranks = index.get_indexer(tokens_of(block)[0])
+            if all_common:
+                ranks[ranks < 0] = rare
+            pairs = np.roll(ranks, 1) << 32 | ranks
+            yield pairs[pairs >= 0]
+
+    gathered = texts.mapInArrow(lambda batches: dealt_in_bulk(from_texts(batches)), _LINKS)
+    if not all_common:
+        joined = _uncommon_bigrams(texts, shared, ranked.where(~is_common), rare).mapInArrow(
+            lambda batches: dealt_in_bulk(batch["pair"].to_numpy() for batch in batches), _LINKS
+        )
+        gathered = gathered.union(joined)
     schema = "ranks binary, size bigint, links binary"
     return gathered.groupBy("bucket").applyInArrow(merged, schema)
 
 
-def _ranked_bigrams(texts: DataFrame, ranked: DataFrame, rare: int) -> DataFrame:
-    """The ranks of the `first` and `second` token of each distinct bigram, and its count `n`."""
+def _gathered(parts: Iterator[np.ndarray], least: int) -> Iterator[np.ndarray]:
+    """The parts, joined into arrays of which all but the last have at `least` that many items."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= least:
+            bulk, held, size = np.concatenate(held), [], 0
+            yield bulk
+    if size:
+        yield np.concatenate(held)
+
 
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uncommon_bigrams(
+    texts: DataFrame, common: Broadcast, ranked: DataFrame, rare: int
+) -> DataFrame:
+    """A `pair` of ranks, 32 bits each, per occurrence of a bigram with a word outside `common`.
+
+    Each such word is rarer than all common ones, so none is a hot key of the joins.
+    """
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(common.value)
         for _, block in in_blocks(batches):
             tokens, _ = tokens_of(block)
-            yield pa.record_batch({"first": np.roll(tokens, 1), "second": tokens})
+            ranks = index.get_indexer(tokens)
+            at = np.flatnonzero(ranks < 0)
+            sides = {"before": ranks[at - 1], "after": ranks[at + 1]}
+            follower = pa.array(tokens[at + 1], mask=sides["after"] >= 0)
+            yield pa.record_batch({"word": tokens[at], **sides, "follower": follower})
+
+    def with_rank(rows: DataFrame) -> DataFrame:
+        found = rows.join(ranked.select("word", "rank"), "word", "left")
+        return found.drop("word").fillna(rare, ["rank"])
+
+    def pair(first: str, second: str) -> Column:
+        return F.shiftleft(first, 32).bitwiseOR(F.col(second))
 
-    pairs = texts.mapInArrow(pair_up, "first bigint, second bigint")
-    pairs = pairs.groupBy("first", "second").agg(F.count("*").alias("n"))
-    for side in ("first", "second"):
-        ranks = ranked.select(F.col("word").alias(side), "rank")
-        pairs = lookup_join(materialize(pairs), ranks, [side], "left")
-        rank = F.when(F.col(side) == END, 0).otherwise(F.nvl("rank", F.lit(rare)))
-        pairs = pairs.withColumn(side, rank).select("first", "second", "n")
-    return pairs
+    schema = "word bigint, before bigint, after bigint, follower bigint"
+    found = materialize(with_rank(texts.mapInArrow(occurrences, schema)))
+    both_sides = F.explode(F.array(pair("before", "rank"), pair("rank", "after"))).alias("pair")
+    adjacent = with_rank(found.where("after < 0").selectExpr("rank AS before", "follower AS word"))
+    beside_common = found.select(both_sides).where("pair >= 0")
+    return beside_common.union(adjacent.select(pair("before", "rank")))
 
 
 def _packed(
@@ -269,7 +304,11 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         np.frombuffer(codec.decompress(links, 12 * size), "u1").reshape(12, size)
         for size, links in zip(rows["size"].to_pylist(), rows["links"].to_pylist(), strict=True)
     ]
-    return np.ascontiguousarray(np.hstack(parts).T).view("<u4").T.astype(np.int64, order="C")
+    planes = np.hstack(parts)
+    fields = np.zeros((3, planes.shape[1], 8), "u1")
+    for byte in range(4):
+        fields[:, :, byte] = planes[byte::4]
+    return fields.view("<i8")[:, :, 0]
 
 
 def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
