@@ -4,7 +4,8 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_rows
-from tests.support.tables import ODD_TEXTS, lines
+from tests.support.tables import ODD_TEXTS, lines, table
+from wordfall.operators.text import phrase_sieve
 from wordfall.operators.text.phrases import maximal_phrases
 
 
@@ -43,3 +44,18 @@ def test_a_control_character_does_not_split_the_occurrences_of_a_phrase(spark):
 def test_a_periodic_line_of_100_000_words_has_its_exact_phrase(spark):
     found = maximal_phrases(lines(spark, ["tick tock " * 50_000]))
     assert_rows(found, [(("tick tock " * 49_990).strip(), 99_980, 11)])
+
+
+def test_rare_phrases_are_ruled_out_before_they_are_shuffled(spark):
+    rows = [(f"a b c own{i} other{i}", 1) for i in range(200)] + [("x y", 11), ("", 20)]
+    sifted = phrase_sieve.with_reach(table(spark, rows, "text string, n bigint"), 10, 6).collect()
+    assert all(row.reach[0] >= 3 and row.reach[1] >= 2 for row in sifted if row.n == 1)
+    assert sorted(row.reach for row in sifted if row.n > 1) == [[1], [2, 1]]
+    assert sum(reach - 1 for row in sifted for reach in row.reach) < 3 * 200 + 20
+
+
+def test_a_crowded_sieve_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(phrase_sieve, "MAX_CELLS", 1024)
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefghij", k=30)) for _ in range(600)]
+    assert_rows(maximal_phrases(lines(spark, texts)), brute_force.maximal_phrases(texts, 10))

@@ -1,10 +1,11 @@
 """The longest phrases that are still frequent, with no limit on their length.
 
-Short phrases are simply counted. Each place where a frequent one starts then searches for how far
-its phrase stays frequent, in strides that first grow and then shrink geometrically, so the number
-of passes is logarithmic. A stride is known by a 128-bit name made from the names of shorter ones,
-and a phrase by a name made from its strides. A pass therefore costs the same at every length, and
-text is built only for the phrases that are reported.
+Short phrases are counted, once a sieve has ruled out nearly all of the rare ones. Each place where
+one of the longest of them starts then searches for how far its phrase stays frequent, in strides
+that first grow and then shrink geometrically, so the number of passes is logarithmic. A stride is
+known by a 128-bit name made from the names of shorter ones, and a phrase by a name made from its
+strides. A pass therefore costs the same at every length, and text is built only for the phrases
+that are reported.
 
 Places with the same name form a group and move together. When some of a group move further than
 the rest, they leave a *witness* behind: a copy of one place that counts for nothing. A group that
@@ -17,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.functions.aggregates import total
-from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.lineage import materialize, scratch_tables
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.bigrams import FREQUENT_ABOVE, line_words
+from wordfall.operators.text.phrase_sieve import with_reach
 
 # Phrases of up to this many words are counted directly.
-LONGEST_COUNTED = 3
+LONGEST_COUNTED = 6
 
 # A pass tries up to this many strides, and a stride is that many times as long as one a level down.
 STRIDES_PER_PASS = 16
@@ -44,13 +46,16 @@ def maximal_phrases(
     A phrase is frequent if it occurs more than `more_than` times, overlaps included. Returns
     (phrase, n_words, n).
     """
-    distinct = line_words(texts, text).groupBy("words").agg(F.count("*").alias("n"))
-    numbered = distinct.withColumn("line", F.monotonically_increasing_id())
-    lines = materialize(numbered).where(F.size("words") > 1)
-    starts = lines.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - 2)))
-    counted = materialize(_frequent_short_phrases(starts, more_than))
+    cleaned = line_words(texts, text).select(F.concat_ws(" ", "words").alias("text"))
+    with scratch_tables(texts.sparkSession) as keep:
+        distinct = keep(cleaned.groupBy("text").agg(F.count("*").alias("n")))
+        sifted = with_reach(distinct, more_than, LONGEST_COUNTED)
+        counted = materialize(_frequent_short_phrases(sifted, more_than))
+        if counted.where(F.col("n_words") == LONGEST_COUNTED).isEmpty():
+            return _maximal_short_phrases(counted)
+        far_reaching = sifted.where(F.array_max("reach") == LONGEST_COUNTED)
+        lines = materialize(far_reaching.withColumn("line", F.monotonically_increasing_id()))
 
-    seeds = counted.where(F.col("n_words") == LONGEST_COUNTED).selectExpr("phrase AS name")
     first = {
         "before": F.get("words", F.col("start") - 1),
         "name": _phrase(F.lit(LONGEST_COUNTED)),
@@ -58,11 +63,18 @@ def maximal_phrases(
         "level": F.lit(0),
         "rising": F.lit(True),
     }
-    places = _with_name_in(starts.withColumns(first).select("line", *_PLACE), seeds)
+    places = _starts(lines, LONGEST_COUNTED).withColumns(first).select("line", *_PLACE)
+    places = _with_name_in(places, materialize(_promising_groups(places, more_than)))
     longest = _maximal_long_phrases(lines, _search(lines, places, more_than), more_than)
     return _maximal_short_phrases(counted).unionByName(longest)
 
 
+def _starts(lines: DataFrame, least: int) -> DataFrame:
+    """A row for each `start` in a line whose reach, as `most`, is at `least` so many words."""
+    starts = lines.select("*", F.posexplode("reach").alias("start", "most"))
+    return starts.drop("reach").where(F.col("most") >= least)
+
+
 def _phrase(length: Column) -> Column:
     return F.array_join(F.slice("words", F.col("start") + 1, length), " ")
 
@@ -75,11 +87,10 @@ def _with_name_in(rows: DataFrame, names: DataFrame) -> DataFrame:
     return lookup_join(rows, names.select("name"), ["name"], "left_semi")
 
 
-def _frequent_short_phrases(starts: DataFrame, more_than: int) -> DataFrame:
-    lengths = F.explode(F.sequence(F.lit(2), F.lit(LONGEST_COUNTED)))
+def _frequent_short_phrases(lines: DataFrame, more_than: int) -> DataFrame:
     return (
-        starts.withColumn("length", lengths)
-        .where(F.col("start") + F.col("length") <= F.size("words"))
+        _starts(lines, 2)
+        .withColumn("length", F.explode(F.sequence(F.lit(2), F.col("most").cast("int"))))
         .groupBy(_phrase(F.col("length")).alias("phrase"))
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > more_than)
