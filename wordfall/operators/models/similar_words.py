@@ -7,6 +7,7 @@ similarity that high, so the result is exact. A sample only places the centroids
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,16 @@ MAX_LISTS = 2**14
 SAMPLE_PER_LIST = 32
 
 QUERIES_PER_TASK = 50_000
+_WORTH_A_TASK = 2_000
 
-# Short lists share a shelf of about this many vectors, so that a word travels once for them all.
-VECTORS_PER_SHELF = 2_000
+# Lists share a shelf of about this many vectors, so that a word travels once for them all.
+VECTORS_PER_SHELF = 200_000
 
 # More than a similarity can be off by in single precision.
 _ROUNDING = 1e-5
 
 _K_MEANS_STEPS = 5
-_SIMILARITIES_PER_CHUNK = 4_000_000
+_SIMILARITIES_PER_CHUNK = 250_000
 
 
 def similar_words(vectors: DataFrame, k: int = 5, n_probes: int = 16) -> DataFrame:
@@ -55,12 +57,15 @@ def similar_words(vectors: DataFrame, k: int = 5, n_probes: int = 16) -> DataFra
     offered = materialize(offered.select("word", "vector", F.col("lists")[0].alias("list")))
 
     asking = probing.select("word", "vector", F.explode("lists").alias("list"))
-    near = _search(asking.withColumn("floor", F.lit(-1.0)), offered, "list", k)
+    radii = _radii(offered, centroids)
+    search = partial(_search, k=k, centroids=centroids, radii=radii)
+    near = search(asking.withColumn("floor", F.lit(-1.0)), offered, "list", QUERIES_PER_TASK)
     floors = near.where(F.col("pos") == k).select("word", F.col("similarity").alias("floor"))
     floored = probing.select("word", "vector").join(floors, "word", "left").fillna({"floor": -1.0})
 
-    radii = _radii(offered, centroids)
-    n_shelves = max(math.ceil(offered.count() / VECTORS_PER_SHELF), 1)
+    n_offered, cores = offered.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    n_shelves = max(math.ceil(n_offered / VECTORS_PER_SHELF), 1)
+    per_task = min(max(n_offered * n_shelves // cores, _WORTH_A_TASK), QUERIES_PER_TASK)
 
     @F.arrow_udf("array<int>")
     def shelves_in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
@@ -69,16 +74,24 @@ def similar_words(vectors: DataFrame, k: int = 5, n_probes: int = 16) -> DataFra
 
     routed = materialize(floored.withColumn("shelves", shelves_in_reach("vector", "floor")))
     asking = routed.select("word", "vector", "floor", F.explode("shelves").alias("shelf"))
-    return _search(asking, offered.withColumn("shelf", F.col("list") % n_shelves), "shelf", k)
-
-
-def _search(asking: DataFrame, offered: DataFrame, key: str, k: int) -> DataFrame:
+    return search(asking, offered.withColumn("shelf", F.col("list") % n_shelves), "shelf", per_task)
+
+
+def _search(
+    asking: DataFrame,
+    offered: DataFrame,
+    key: str,
+    per_task: int,
+    k: int,
+    centroids: np.ndarray,
+    radii: np.ndarray,
+) -> DataFrame:
     """Each asking word's `k` best among the offered ones that share a `key` and reach its floor."""
-    busy = hot_keys(asking, [key], QUERIES_PER_TASK)
+    busy = hot_keys(asking, [key], per_task)
     dealt = salted(asking, [key], busy).groupBy(key, SALT)
     copied = replicated(offered, [key], busy).groupBy(key, SALT)
     contenders = dealt.cogroup(copied).applyInArrow(
-        lambda one, other: _most_similar(k + 1, one, other),
+        lambda one, other: _most_similar(k + 1, one, other, centroids, radii),
         "word string, similar_word string, similarity double",
     )
     others = contenders.where("word != similar_word")
@@ -141,26 +154,44 @@ def _centroids(vectors: DataFrame) -> np.ndarray:
     return centroids
 
 
-def _most_similar(n_best: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
-    """The `n_best` most similar offered words of each asking word, from its `floor` up."""
+def _most_similar(
+    n_best: int, asking: pa.Table, offered: pa.Table, centroids: np.ndarray, radii: np.ndarray
+) -> pa.Table:
+    """Each asking word's `n_best` in every offered list within its reach, from its `floor` up."""
+    offered = offered.sort_by("list")
     one, other = (_as_matrix(side["vector"].combine_chunks()) for side in (asking, offered))
+    directions, floors = _directions(one), asking["floor"].to_numpy() - _ROUNDING
+    reach = _angles(floors - _ROUNDING)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for rows, best, similarity in _best(one, other, n_best):
-        found.append((np.repeat(rows, best.shape[1]), best.ravel(), similarity.ravel()))
+    lists = np.unique(offered["list"].to_numpy(), return_index=True, return_counts=True)
+    for number, start, size in zip(*lists, strict=True) if len(one) else ():
+        least = _angles(directions @ _directions(centroids[[number]])[0]) - radii[number]
+        near = np.flatnonzero(least <= reach)
+        for rows, best, similarity in _best(one[near], other[start:][:size], n_best, floors[near]):
+            row, nth = np.nonzero(similarity >= floors[near[rows], None])
+            found.append((near[rows[row]], start + best[row, nth], similarity[row, nth]))
     rows, best, similarity = map(np.concatenate, zip(*found, strict=True))
     words = {"word": asking["word"].take(rows), "similar_word": offered["word"].take(best)}
-    high_enough = similarity >= asking["floor"].to_numpy()[rows] - _ROUNDING
-    return pa.table({**words, "similarity": similarity}).filter(high_enough)
+    return pa.table({**words, "similarity": similarity})
+
 
+def _best(
+    queries: np.ndarray, targets: np.ndarray, n: int, floors: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Chunks of query indexes, with their `n` best targets in order and the similarities.
 
-def _best(queries: np.ndarray, targets: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Chunks of query indexes, with their `n` best targets in order and the similarities."""
+    Queries for which no target reaches their floor are left out.
+    """
     n, step = min(n, len(targets)), _SIMILARITIES_PER_CHUNK // max(len(targets), 1) + 1
     for start in range(0, len(queries) if n else 0, step):
         similarity = queries[start : start + step] @ targets.T
+        asked = start + np.arange(len(similarity))
+        if floors is not None:
+            is_reached = similarity.max(axis=1) >= floors[asked]
+            asked, similarity = asked[is_reached], similarity[is_reached]
         rows, best = np.arange(len(similarity))[:, None], similarity.argpartition(-n)[:, -n:]
         best = best[rows, np.argsort(-similarity[rows, best])]
-        yield start + rows[:, 0], best, similarity[rows, best]
+        yield asked, best, similarity[rows, best]
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:

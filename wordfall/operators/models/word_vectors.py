@@ -5,21 +5,32 @@ near it, and that description is reduced by a truncated SVD (Levy, Goldberg and
 Contexts are first hashed, with signs, into a fixed number of columns, which keeps inner products
 (Weinberger et al., 2009). Unlike word2vec this only counts the text, so any number of executors
 can share the work, and the vocabulary stays a table.
+
+Pairs of common words are counted under their ranks and shuffled once, tightly packed. Only the
+pairs with another word are rows that are joined with the vocabulary.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordfall.functions.aggregates import total
 from wordfall.operators.common.lineage import materialize, scratch_tables
+from wordfall.operators.common.packed_counts import PACKED_COUNTS, Counts, merge_counts, pack_counts
 from wordfall.operators.common.skew import hot_keys, lookup_join
-from wordfall.operators.text.bigrams import nearby_words
+from wordfall.operators.text.bigrams import line_words
 from wordfall.operators.text.words import word_counts
 
+# At most this many of the commonest words travel with the tasks, at 17 bytes each.
+BROADCAST_WORDS = 2_000_000
+
 # Raising context counts to this power keeps rare contexts from dominating the PPMI.
 CONTEXT_SMOOTHING = 0.75
 
@@ -28,6 +39,10 @@ HASHED_COLUMNS = 1024
 # The columns' Gram matrix is summed in this many parts of 4 MB, whatever the cluster's size.
 GRAM_PARTS = 16
 
+PAIRS_PER_BUCKET = 4_000_000
+
+_ROWS = "term bigint, row array<struct<column: smallint, pmi: float>>"
+
 
 def word_vectors(
     corpus: DataFrame, dimensions: int = 50, window: int = 4, min_count: int = 5
@@ -35,12 +50,20 @@ def word_vectors(
     """A `vector` of length 1 for each `word` with `min_count` occurrences; zeros if it has no
     neighbours."""
     frequent = word_counts(corpus).where(F.col("n") >= min_count)
+    lines = line_words(corpus).select(F.transform("words", lambda w: F.xxhash64(w)).alias("terms"))
     with scratch_tables(corpus.sparkSession) as keep:
         words = keep(frequent.select("word", F.xxhash64("word").alias("term")))
-        unordered = keep(_pair_counts(corpus, window))
-        counts = unordered.unionByName(unordered.toDF("context", "term", "n"))
-        totals = keep(counts.groupBy("term").agg(F.sum("n").alias("n_term")))
-        described = _ppmi_rows(counts, totals, totals.join(words, "term", "left_semi"))
+        totals = keep(_neighbour_totals(lines, window))
+        weights = F.sum(F.col("n_term") ** CONTEXT_SMOOTHING)
+        n_terms, n_pairs, weight = totals.agg(F.count("*"), total(F.col("n_term")), weights).first()
+        common = _commonest(totals.withColumn("wanted", F.col("n") >= min_count))
+        described = _common_rows(lines, window, common, n_pairs, weight)
+        if n_terms > len(common.value[0]):
+            unordered = keep(_uncommon_pair_counts(lines, window, common))
+            counts = unordered.unionByName(unordered.toDF("context", "term", "n"))
+            wanted = totals.where(F.col("n") >= min_count).drop("n")
+            both = described.union(_ppmi_rows(counts, totals, wanted))
+            described = both.groupBy("term").agg(F.flatten(F.collect_list("row")).alias("row"))
         rows = materialize(words.join(described, "term", "left"))
 
     _, eigenvectors = np.linalg.eigh(_gram_matrix(rows))
@@ -48,15 +71,95 @@ def word_vectors(
     return rows.mapInArrow(project, "word string, vector array<float>")
 
 
-def _pair_counts(corpus: DataFrame, window: int) -> DataFrame:
-    """How often `n` two different words, as the hashes `term` > `context`, are near each other."""
-    ends = F.xxhash64("word1"), F.xxhash64("word2")
-    return (
-        nearby_words(corpus, window=window)
-        .where("word1 != word2")
-        .groupBy(F.greatest(*ends).alias("term"), F.least(*ends).alias("context"))
-        .agg(F.count("*").alias("n"))
-    )
+def _nearby(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
+    """A batch's distinct terms, their occurrences, and the indexes of `one` and the `other` term
+    for every two different words of a line that are at most `window` places apart."""
+    indexes, terms = pd.factorize(batch["terms"].flatten().to_numpy())
+    line = np.repeat(np.arange(len(batch)), batch["terms"].value_lengths().fill_null(0))
+    pairs = []
+    for gap in range(1, window + 1):
+        at = np.flatnonzero((line[gap:] == line[:-gap]) & (indexes[gap:] != indexes[:-gap]))
+        pairs.append((indexes[at], indexes[at + gap]))
+    return terms, np.bincount(indexes), *map(np.concatenate, zip(*pairs, strict=True))
+
+
+def _neighbour_totals(lines: DataFrame, window: int) -> DataFrame:
+    """Each `term` with its occurrences `n`, and the number `n_term` of pairs that it is in."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms, n, *ends in (_nearby(batch, window) for batch in batches):
+            n_term = sum(np.bincount(end, minlength=len(terms)) for end in ends)
+            yield pa.record_batch({"term": terms, "n": n, "n_term": n_term})
+
+    counts = lines.mapInArrow(count, "term bigint, n bigint, n_term bigint")
+    return counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_term").alias("n_term"))
+
+
+def _commonest(totals: DataFrame) -> Broadcast:
+    """The arrays (term, n_term, wanted), in falling order of `n_term` and as far down a scale of
+    quarter octaves as leaves few enough words."""
+    level = F.floor(4 * F.log2(F.col("n_term") + 1))
+    levels = sorted(totals.groupBy(level).count().collect(), reverse=True)
+    n_levels = np.searchsorted(np.cumsum([n for _, n in levels]), BROADCAST_WORDS, "right")
+    common = totals.where(level.isin([row[0] for row in levels[:n_levels]]))
+    table = common.select("term", "n_term", "wanted").toArrow()
+    ranked = table.sort_by([("n_term", "descending"), ("term", "ascending")])
+    return totals.sparkSession.sparkContext.broadcast([column.to_numpy() for column in ranked])
+
+
+def _common_rows(
+    lines: DataFrame, window: int, common: Broadcast, n_pairs: int, all_weights: float
+) -> DataFrame:
+    """The `_ppmi_rows` of the common words, as far as their contexts are common too."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(math.ceil(n_pairs / PAIRS_PER_BUCKET), 4 * cores)
+    n_ranks = max(len(common.value[0]), 1)
+    # Ranks are dealt round the buckets. A pair's key is its term's bucket, place there and context.
+    width = math.ceil(n_ranks / n_buckets) * n_ranks
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+        index, wanted = pd.Index(common.value[0]), np.append(common.value[2], False)
+        for terms, _, one, other in (_nearby(batch, window) for batch in batches):
+            ranks = index.get_indexer(terms)
+            first_key = ranks % n_buckets * width + ranks // n_buckets * n_ranks
+            term, context = np.concatenate([one, other]), np.concatenate([other, one])
+            is_counted = wanted[ranks][term] & (ranks >= 0)[context]
+            yield np.unique((first_key[term] + ranks[context])[is_counted], return_counts=True)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (terms, n_term, _), (pairs, n) = common.value, merge_counts(batches)
+        ranks = np.arange(pairs[0] // width, n_ranks, n_buckets)
+        place, context = np.divmod(pairs % width, n_ranks)
+        expected = n_term[ranks][place] * n_term[context] ** CONTEXT_SMOOTHING / all_weights
+        at = np.flatnonzero(n > expected)
+        hashes = terms[context[at]]
+        cells = place[at] * HASHED_COLUMNS + hashes % HASHED_COLUMNS
+        cells, which = np.unique(cells, return_inverse=True)
+        pmi = np.bincount(which, np.sign(hashes) * np.log(n[at] / expected[at]))
+        fields = (cells % HASHED_COLUMNS).astype(np.int16), pmi.astype(np.float32)
+        places, firsts = np.unique(cells // HASHED_COLUMNS, return_index=True)
+        entries = pa.StructArray.from_arrays(fields, ["column", "pmi"])
+        rows = pa.ListArray.from_arrays(np.append(firsts, len(cells)), entries)
+        yield pa.record_batch({"term": terms[ranks[places]], "row": rows})
+
+    packed = lines.mapInArrow(lambda batches: pack_counts(keys(batches), width), PACKED_COUNTS)
+    dealt = packed.repartition(max(n_buckets // 4, cores), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(describe, _ROWS)
+
+
+def _uncommon_pair_counts(lines: DataFrame, window: int, common: Broadcast) -> DataFrame:
+    """How often `n` two words `term` > `context` are near each other, unless both are common."""
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(common.value[0])
+        for terms, _, one, other in (_nearby(batch, window) for batch in batches):
+            is_uncommon = index.get_indexer(terms) < 0
+            at = np.flatnonzero(is_uncommon[one] | is_uncommon[other])
+            ends = terms[one[at]], terms[other[at]]
+            yield pa.record_batch({"term": np.maximum(*ends), "context": np.minimum(*ends)})
+
+    pairs = lines.mapInArrow(pair_up, "term bigint, context bigint")
+    return pairs.groupBy("term", "context").agg(F.count("*").alias("n"))
 
 
 def _ppmi_rows(counts: DataFrame, totals: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -68,11 +171,11 @@ def _ppmi_rows(counts: DataFrame, totals: DataFrame, wanted: DataFrame) -> DataF
     pairs = lookup_join(pairs, weights, ["context"], hot=hot)
 
     expected = F.col("n_term") * F.col("weight") / (weights.agg(F.sum("weight")).first()[0] or 1)
-    column = F.pmod("context", F.lit(HASHED_COLUMNS)).alias("column")
+    column = F.pmod("context", F.lit(HASHED_COLUMNS)).cast("smallint").alias("column")
     return (
         pairs.where(F.col("n") > expected)
         .groupBy("term", column)
-        .agg(F.sum(F.signum("context") * F.log(F.col("n") / expected)).alias("pmi"))
+        .agg(F.sum(F.signum("context") * F.log(F.col("n") / expected)).cast("float").alias("pmi"))
         .groupBy("term")
         .agg(F.collect_list(F.struct("column", "pmi")).alias("row"))
     )
@@ -94,8 +197,8 @@ def _gram_matrix(rows: DataFrame) -> np.ndarray:
 
 
 def _summed(grams: Iterator[np.ndarray]) -> pa.RecordBatch:
-    total = sum(grams, np.zeros((HASHED_COLUMNS, HASHED_COLUMNS), np.float32))
-    return pa.record_batch({"gram": [total.tobytes()]})
+    gram = sum(grams, np.zeros((HASHED_COLUMNS, HASHED_COLUMNS), np.float32))
+    return pa.record_batch({"gram": [gram.tobytes()]})
 
 
 def _unpacked(gram: bytes) -> np.ndarray:
@@ -105,7 +208,9 @@ def _unpacked(gram: bytes) -> np.ndarray:
 def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The rows, scaled to length 1 so that common words do not take over the SVD."""
     matrix, entries = np.zeros((batch.num_rows, HASHED_COLUMNS), np.float32), batch["row"].flatten()
-    matrix[batch["row"].value_parent_indices(), entries.field("column")] = entries.field("pmi")
+    starts = batch["row"].value_parent_indices().to_numpy() * HASHED_COLUMNS
+    columns, pmi = (field.to_numpy() for field in entries.flatten())
+    np.add.at(matrix.ravel(), starts + columns, pmi)
     return _unit_rows(matrix)
 
 
