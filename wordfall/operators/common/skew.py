@@ -50,6 +50,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = N
     return {key: 2 ** math.ceil(math.log2(n / limit)) for key, n in sizes.items() if n > limit}
 
 
+def has_hot_key(keys: Sequence[str], hot: HotKeys) -> Column:
+    """Whether a row's key is one of the `hot` ones."""
+    return _hash_in(keys, hot) if hot else F.lit(False)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,23 +5,26 @@ features, so the model's size does not depend on the vocabulary, which stays a t
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wordfall.functions.aggregates import total
 from wordfall.functions.constants import constant
 from wordfall.functions.numbers import rounded_key
 from wordfall.operators.common.lineage import materialize, scratch_tables
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.common.skew import lookup_join
+from wordfall.operators.models.lda import topic_mixes
+from wordfall.operators.text.by_file import count_by_file
 from wordfall.operators.text.words import LIST_SEPARATOR, word_counts
-from wordfall.sources.tables import on_all_cores
+
+# Up to this many widespread words are broadcast, and more are joined by a shuffle.
+BROADCAST_WORDS = 200_000
 
 
 class Topics(NamedTuple):
@@ -47,12 +50,13 @@ def discover_topics(
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
     mixes = files.withColumn("mix", even)
     with scratch_tables(corpus.sparkSession) as keep:
-        counts = keep(word_counts(corpus, by=["file_id"]))
-        weights = keep(_word_weights(counts, files.count(), n_topics))
-        if not weights.isEmpty():
-            vectors = materialize(on_all_cores(materialize(_hashed_vectors(weights, n_features))))
-            inferred = _full_batch_lda(n_topics, steps).fit(vectors).transform(vectors)
-            mixes = materialize(inferred.select("file_id", vector_to_array("mix").alias("mix")))
+        counts = keep(_counts_per_file(corpus))
+        spread = keep(counts.groupBy("word").agg(F.count("*").alias("n_files")))
+        weights = _word_weights(counts, spread, files.count(), n_topics)
+        if n_entries := spread.agg(total(F.col("n_files"))).first()[0]:
+            feature, n_used = _hashed_feature(spread, n_features)
+            pieces = _in_pieces(weights.select("file_id", feature, "weight"))
+            mixes = materialize(topic_mixes(pieces, n_entries, n_used, n_topics, steps))
         leading = materialize(_leading_words(weights, mixes, n_topics, n_leading))
 
     shares = F.posexplode(F.nvl("mix", even)).alias("topic", "share")
@@ -60,55 +64,46 @@ def discover_topics(
     return Topics(leading, of_files.withColumn("topic", F.col("topic").cast("bigint")))
 
 
-def _word_weights(counts: DataFrame, n_files: int, n_topics: int) -> DataFrame:
-    """(file_id, word, weight) by TF-IDF. A word far rarer than a topic gains nothing more by it."""
-    rarity = F.least(F.log((n_files + 1) / F.count("*")), F.lit(math.log(4 * n_topics)))
-    rated = lookup_join(counts, counts.groupBy("word").agg(rarity.alias("rarity")), ["word"])
-    return rated.select("file_id", "word", ((1 + F.log("n")) * F.col("rarity")).alias("weight"))
+def _counts_per_file(corpus: DataFrame) -> DataFrame:
+    lines, merges = corpus.select("file_id", "line"), [F.sum("n").alias("n")]
+    return count_by_file(lines, lambda rows, keys: word_counts(rows, by=keys), merges)
 
 
-def _hashed_vectors(weights: DataFrame, n_features: int) -> DataFrame:
-    """One sparse vector `features` per file, with at most `n_features` entries."""
+def _word_weights(counts: DataFrame, spread: DataFrame, n_files: int, n_topics: int) -> DataFrame:
+    """(file_id, word, weight) by TF-IDF. A word far rarer than a topic gains nothing more by it."""
+    rarity, highest = F.log((n_files + 1) / F.col("n_files")), F.lit(math.log(4 * n_topics))
+    widespread = spread.select("word", rarity.alias("rarity")).where(F.col("rarity") < highest)
+    if widespread.count() <= BROADCAST_WORDS:
+        rated = counts.join(F.broadcast(widespread), "word", "left")
+    else:
+        rated = lookup_join(counts, widespread, ["word"], "left")
+    weight = (1 + F.log("n")) * F.nvl("rarity", highest)
+    return rated.select("file_id", "word", weight.alias("weight"))
+
+
+def _hashed_feature(words: DataFrame, n_features: int) -> tuple[Column, int]:
+    """The `feature` of a word, and how many of the `n_features` are in use."""
     hashed = F.pmod(F.xxhash64("word"), F.lit(n_features))
     # Features without a word are skipped in the numbering, or their prior would drown small topics.
-    used = np.sort(weights.select(hashed).distinct().toArrow()[0].to_numpy())
+    used = np.sort(words.select(hashed).distinct().toArrow()[0].to_numpy())
     numbers = np.searchsorted(used, np.arange(n_features)).tolist()
-    feature = constant(numbers, "array<int>")[hashed].alias("feature")
-    sums = weights.groupBy("file_id", feature).agg(F.sum("weight").alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
-    vector = _sparse_vector(len(used), entries["feature"], entries["weight"])
-    return sums.groupBy("file_id").agg(vector.alias("features"))
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """No built-in function makes a sparse vector, but the JSON parser reads its storage format."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
-    )
-    as_json = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+    return constant(numbers, "array<int>")[hashed].alias("feature"), len(used)
 
 
-def _full_batch_lda(n_topics: int, steps: int) -> LDA:
-    """A learner whose every step sees all files, and so needs no memory of the steps before.
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    """Fold nearby rows of a `file_id` into one row of arrays, which is far cheaper to shuffle."""
+    names = rows.drop("file_id").columns
 
-    Flat priors keep the first steps from committing files to topics that are still random.
-    """
-    return LDA(
-        k=n_topics,
-        maxIter=steps,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.01,
-        docConcentration=[1.0],
-        topicConcentration=1.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="mix",
-        seed=0,
-    )
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch.sort_by("file_id") for batch in batches):
+            files = batch["file_id"].dictionary_encode(null_encoding="encode")
+            bounds = np.searchsorted(files.indices.to_numpy(), np.arange(len(files.dictionary) + 1))
+            arrays = {name: pa.ListArray.from_arrays(bounds, batch[name]) for name in names}
+            yield pa.record_batch({"file_id": files.dictionary, **arrays})
+
+    types = dict(rows.dtypes)
+    arrays = ", ".join(f"{name} array<{types[name]}>" for name in names)
+    return rows.mapInArrow(fold, f"file_id {types['file_id']}, {arrays}")
 
 
 def _leading_words(
@@ -119,9 +114,11 @@ def _leading_words(
     def summed(vector: str, factor: Column | int = 1) -> Column:
         return F.array(*(F.sum(F.col(vector)[topic] * factor) for topic in range(n_topics)))
 
-    spread = lookup_join(weights, mixes, ["file_id"]).groupBy("word")
+    # A piece stands for up to a batch of rows, so even the largest file has few.
+    pieces = _in_pieces(weights).join(mixes.hint("merge"), "file_id")
+    spread = pieces.select("mix", F.inline(F.arrays_zip("word", "weight"))).groupBy("word")
     spread = materialize(spread.agg(summed("mix", F.col("weight")).alias("masses")))
-    totals = [total or 0.0 for total in spread.agg(summed("masses")).first()[0]]
+    totals = [mass or 0.0 for mass in spread.agg(summed("masses")).first()[0]]
     overall = F.aggregate("masses", F.lit(0.0), lambda a, b: a + b) / sum(totals)
     each = spread.select(
         "word", overall.alias("overall"), F.posexplode("masses").alias("topic", "mass")
