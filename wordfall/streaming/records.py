@@ -15,7 +15,7 @@ from wordfall.operators.records.tallies import TALLIES, fall_mass, update_tallie
 from wordfall.sources.files import list_deliveries
 from wordfall.sources.store import Store
 from wordfall.streaming.sink import ensure_tables, start_batches
-from wordfall.streaming.transitions import value_transitions
+from wordfall.streaming.transitions import STATE_BUCKETS, value_transitions
 
 _FALL_MASS = "fall string, n bigint, avg_mass double"
 _DELIVERY_LOG = (
@@ -44,11 +44,14 @@ def start_record_ingest(
     return start_batches(deliveries, store, "deliveries", write, every)
 
 
-def start_fall_mass(changes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_fall_mass(
+    changes: DataFrame, store: Store, every: str | None = None, *, buckets: int = STATE_BUCKETS
+) -> StreamingQuery:
     """Keep the table `fall_mass` (fall, n, avg_mass) current over the live ids of a change feed.
 
     A batch takes the previous values of its ids out of the table `tallies` and puts the new ones
-    in. Both come from Spark's keyed state, so nothing is read about any other id.
+    in. Both come from Spark's keyed state, of which only those ids' `buckets` are read. About one
+    bucket per thousand ids suits best, and their number must stay the same when the stream resumes.
     """
 
     def write(batch: DataFrame) -> None:
@@ -57,8 +60,14 @@ def start_fall_mass(changes: DataFrame, store: Store, every: str | None = None)
         tallies = store.replace("tallies", update_tallies(store.read("tallies"), added, removed))
         store.replace("fall_mass", fall_mass(tallies))
 
-    transitions = value_transitions(changes.withColumn("mass", number("mass")), ["fall", "mass"])
-    ensure_tables(store, tallies=TALLIES, fall_mass=_FALL_MASS)
+    weighed = changes.withColumn("mass", number("mass"))
+    transitions = value_transitions(weighed, ["fall", "mass"], buckets)
+    if store.note("state_buckets", buckets) != buckets:
+        raise ValueError(f"This stream was started with {store.note('state_buckets')} buckets")
+    if "tallies" not in store:
+        with store.commit(state_buckets=buckets):
+            store.declare("tallies", TALLIES)
+            store.declare("fall_mass", _FALL_MASS)
     return start_batches(transitions, store, "fall_mass", write, every)
 
 

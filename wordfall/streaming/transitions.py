@@ -1,5 +1,6 @@
 """Turning a stream of upserts and deletes into the values that come and go."""
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -10,13 +11,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordfall.operators.records.changes import DELETE
 
-_STATE = "changed_at bigint, update_id bigint, value string"
+# Ids share this many rows of state. The number is fixed for the life of a stream's checkpoint.
+STATE_BUCKETS = 4096
 
+# A JSON object from each id of a bucket to the [changed_at, update_id, value] of its latest change.
+_STATE = "latest string"
 
-def value_transitions(changes: DataFrame, fields: list[str]) -> DataFrame:
+_OLDEST = -(2**63)
+
+
+def value_transitions(
+    changes: DataFrame, fields: list[str], buckets: int = STATE_BUCKETS
+) -> DataFrame:
     """The `fields` of each id's latest change as it comes (`sign` 1) and goes (`sign` -1).
 
-    Spark's keyed state remembers each id's latest change, so a batch touches only its own ids.
+    Spark's keyed state remembers each id's latest change. Ids are hashed into `buckets`, since a
+    call into Python costs as much as hundreds of ids do, and a batch touches only its own buckets.
     Deletes have no value. Older and repeated changes, and those without an id, give no rows.
     """
     value = F.when(F.col("op") != DELETE, F.to_json(F.struct(*fields)))
@@ -26,7 +36,9 @@ def value_transitions(changes: DataFrame, fields: list[str]) -> DataFrame:
     )
     transitions = (
         narrow.mapInArrow(_latest_in_each_batch, narrow.schema)
-        .groupBy("id")
+        .fillna(_OLDEST, ["changed_at", "update_id"])
+        .withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
             _follow, "sign int, value string", _STATE, "append", GroupStateTimeout.NoTimeout
         )
@@ -43,11 +55,16 @@ def _latest_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _follow(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    arrived = (row[1:] for frame in frames for row in frame.to_numpy().tolist())
-    changed_at, update_id, value = max(arrived, key=lambda change: change[:2])
-    *version, previous = state.get if state.exists else [None]
-    if [changed_at, update_id] > version:
-        state.update((changed_at, update_id, value))
-        moves = [(sign, moved) for sign, moved in [(-1, previous), (1, value)] if moved is not None]
-        if value != previous:
-            yield pd.DataFrame(moves, columns=["sign", "value"])
+    latest, previous = json.loads(state.get[0]) if state.exists else {}, {}
+    for frame in frames:
+        for key, changed_at, update_id, value, _ in frame.to_numpy().tolist():
+            *version, replaced = latest.get(key, [None])
+            if [changed_at, update_id] > version:
+                previous.setdefault(key, replaced)
+                latest[key] = changed_at, update_id, value
+    if previous:
+        state.update((json.dumps(latest, separators=(",", ":")),))
+    changed = [(old, latest[key][2]) for key, old in previous.items() if old != latest[key][2]]
+    moves = [move for old, new in changed for move in [(-1, old), (1, new)] if move[1] is not None]
+    if moves:
+        yield pd.DataFrame(moves, columns=["sign", "value"])
