@@ -1,10 +1,13 @@
+import json
+import tracemalloc
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.tables import day, table
-from wordfall.operators.records.json_fields import infer_schema, schema_drift
+from wordfall.operators.records.json_fields import _tally_files, infer_schema, schema_drift
 
 # The values that a field takes in two made-up files, and the leaves that follow from them.
 FIELDS = {
@@ -64,3 +67,16 @@ def test_names_that_join_to_one_path_are_one_leaf_and_count_once_per_record(spar
     assert_rows(
         schema_drift(files).where("path = 'a.b'"), [(date(2024, 1, 1), "a.b", "number", 2, 1)]
     )
+
+
+def test_a_batch_of_files_is_never_held_as_python_objects():
+    contents = pa.array([json.dumps([{f"field{i}": "x" * 100 for i in range(10)}])] * 1000)
+    assert len(_tally_files(contents[:0])) == 0
+    tracemalloc.start()
+    try:
+        tallies = _tally_files(contents)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tallies.value_lengths().to_pylist() == [10] * 1000
+    assert peak < contents.nbytes / 4

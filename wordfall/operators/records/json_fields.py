@@ -6,8 +6,9 @@ tallies. Spark's own inference gives no counts, takes "" for null and lets broke
 
 import json
 from collections import defaultdict
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +17,11 @@ from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.skew import lookup_join
 
 _TALLY = "array<struct<path: array<string>, depth: int, kind: string, n: bigint>>"
+_ARROW_TALLY = pa.list_(
+    pa.struct(
+        {"path": pa.list_(pa.string()), "depth": pa.int32(), "kind": pa.string(), "n": pa.int64()}
+    )
+)
 _KINDS = {
     dict: "object",
     list: "array",
@@ -26,6 +32,7 @@ _KINDS = {
     type(None): "null",
 }
 _NUMBERS = ["integer", "fraction"]
+_TALLIES_PER_PART = 100
 
 
 def field_tallies(valid_files: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def field_tallies(valid_files: DataFrame) -> DataFrame:
     an array in it, and so on. An empty array counts as holding a null. Objects inside arrays are
     not looked into.
     """
-    tallies = F.inline(F.pandas_udf(_tally_files, _TALLY)("content"))
+    tallies = F.inline(F.arrow_udf(_tally_files, _TALLY)("content"))
     return valid_files.select("*", tallies).drop("content")
 
 
@@ -118,8 +125,13 @@ def _paths_below(leaves: DataFrame) -> DataFrame:
     )
 
 
-def _tally_files(contents: pd.Series) -> pd.Series:
-    return contents.map(lambda content: _tally(json.loads(content)))
+def _tally_files(contents: pa.Array) -> pa.Array:
+    """Only one file and its tally are Python objects at a time; the batch stays in Arrow."""
+    tallies = (pa.array([_tally(json.loads(text.as_py()))], _ARROW_TALLY) for text in contents)
+    parts = [pa.array([], _ARROW_TALLY)]
+    while some := list(islice(tallies, _TALLIES_PER_PART)):
+        parts.append(pa.concat_arrays(some))
+    return pa.concat_arrays(parts)
 
 
 def _tally(records: list[dict]) -> list[dict]:
