@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import table
 from wordfall.jobs import word_index
+from wordfall.operators.text import by_file
+from wordfall.operators.text.documents import postings
 from wordfall.sources.store import Store
 
 
@@ -23,3 +26,15 @@ def test_a_few_words_open_a_part_of_the_index_and_say_so(
     report = store.read("lookups").first()
     assert report.n_words == 2 >= report.buckets_read and report.index_buckets == 16
     assert 0 < report.bytes_read < report.index_bytes / 4
+
+
+@pytest.mark.usefixtures("tiny_limits")
+def test_more_text_is_counted_in_more_tasks_even_if_one_file_has_half(spark, monkeypatch):
+    monkeypatch.setattr(by_file, "TEXT_BYTES_PER_TASK", 300)
+    rows = [(max(i, 399), i, f"a w{i} a") for i in range(800)]
+    found = postings(table(spark, rows, "file_id bigint, line_no bigint, line string"))
+    expected = [(f"w{i}", file_id, 1, 1, i) for file_id, i, _ in rows]
+    expected += [("a", 399, 800, 400, 0), *(("a", i, 2, 1, i) for i in range(400, 800))]
+    assert_rows(found, expected)
+    per_task = found.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
+    assert per_task.max() < 100

@@ -12,6 +12,7 @@ from wordfall.functions.text import length_of, words_of
 from wordfall.operators.common.lineage import materialize
 from wordfall.operators.common.ranking import top_per_group
 from wordfall.operators.common.skew import lookup_join
+from wordfall.operators.text.by_file import count_by_file
 from wordfall.operators.text.words import word_counts
 
 # Scores that agree to this many decimals are tied, so float noise never decides a ranking.
@@ -37,16 +38,22 @@ def file_profiles(corpus: DataFrame) -> DataFrame:
 
 def postings(corpus: DataFrame) -> DataFrame:
     """Per word and file: the occurrences, the lines that hold the word, and the first of these."""
-    lines = corpus.select("file_id", "line_no", words_of("line").alias("words"))
+    merges = [F.sum(name).alias(name) for name in ("n", "n_lines")]
+    merges.append(F.min("first_line_no").alias("first_line_no"))
+    return count_by_file(corpus.select("file_id", "line_no", "line"), _postings_by, merges)
+
+
+def _postings_by(corpus: DataFrame, keys: list[str]) -> DataFrame:
+    lines = corpus.select(*keys, "line_no", words_of("line").alias("words"))
     # A line's distinct words are listed after its words, so one aggregation yields both counts.
     listed = lines.select(
-        "file_id",
+        *keys,
         "line_no",
         F.size("words").alias("n_words"),
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("i", "word"),
     )
     is_occurrence = F.col("i") < F.col("n_words")
-    return listed.groupBy("word", "file_id").agg(
+    return listed.groupBy("word", *keys).agg(
         F.count_if(is_occurrence).alias("n"),
         F.count_if(~is_occurrence).alias("n_lines"),
         F.min("line_no").alias("first_line_no"),
