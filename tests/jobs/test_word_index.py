@@ -38,3 +38,14 @@ def test_more_text_is_counted_in_more_tasks_even_if_one_file_has_half(spark, mon
     assert_rows(found, expected)
     per_task = found.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
     assert per_task.max() < 100
+
+
+def test_a_lookup_spans_an_index_that_many_small_tasks_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_index, "POSTINGS_PER_TASK", 50)
+    corpus = spark.range(300).selectExpr("id AS file_id", "1L AS line_no", "'iron w' || id AS line")
+    store = Store(spark, str(tmp_path))
+    word_index.build_index(store, corpus, buckets=1)
+    per_file = store.read("postings").groupBy("_metadata.file_path").count()
+    assert per_file.agg(F.max("count")).first()[0] <= 75
+    found = word_index.look_up_all(store, table(spark, [("iron",), ("w7",)], "word string"))
+    assert_rows(found, [("w7", 7, 1, 1, 1), *(("iron", i, 1, 1, 1) for i in range(300))])

@@ -1,10 +1,12 @@
 """A stored inverted index from each word to the files that hold it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordfall.functions.aggregates import total
-from wordfall.operators.common.lineage import materialize
+from wordfall.operators.common.lineage import materialize, scratch_tables
 from wordfall.operators.common.skew import lookup_join
 from wordfall.operators.text.documents import postings
 from wordfall.sources.store import Store
@@ -12,6 +14,9 @@ from wordfall.sources.store import Store
 # Up to this many words of a lookup become a filter that Parquet can skip rows by.
 WORDS_PER_FILTER = 1000
 
+# A task sorts and writes about this many postings at most.
+POSTINGS_PER_TASK = 2_000_000
+
 
 def build_index(store: Store, corpus: DataFrame, buckets: int = 16) -> DataFrame:
     """Publish the tables `postings` and `index_sizes`, and return the former as stored.
@@ -20,9 +25,11 @@ def build_index(store: Store, corpus: DataFrame, buckets: int = 16) -> DataFrame
     and skips most of it by Parquet's statistics. A common word is split over files by `file_id`.
     """
     layout = ["bucket", "word", "file_id"]
-    rows = postings(corpus).withColumn("bucket", _bucket_of(F.col("word"), buckets))
-    with store.commit(index_buckets=buckets):
-        laid_out = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    with scratch_tables(store.spark) as keep, store.commit(index_buckets=buckets):
+        rows = keep(postings(corpus)).withColumn("bucket", _bucket_of(F.col("word"), buckets))
+        cores = store.spark.sparkContext.defaultParallelism
+        n_tasks = max(math.ceil(rows.count() / POSTINGS_PER_TASK), cores)
+        laid_out = rows.repartitionByRange(n_tasks, *layout).sortWithinPartitions(*layout)
         written = store.replace("postings", laid_out, partition_by=["bucket"])
         files = written.select("bucket", "_metadata.file_path", "_metadata.file_size").distinct()
         store.replace("index_sizes", files.groupBy("bucket").agg(F.sum("file_size").alias("bytes")))
