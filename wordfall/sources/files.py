@@ -24,6 +24,8 @@ BYTES_PER_TASK, _BYTES_TO_OPEN = 64 << 20, 16 << 10
 # The number that a file name ends in, as in "finds-2024-02-21-440.json" or "440.json".
 _TRAILING_NUMBER = r"((?:(?<=/)-)?\d+)\.[^/\d]*$"
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _PATH = "_metadata.file_path AS path"
 
 
@@ -81,7 +83,13 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that arrive in a folder as a stream (delivery_id, content), but for empty ones."""
+    """The files that arrive in a folder as a stream (delivery_id, content), but for empty ones.
+
+    By default Spark starts a task per file of a batch just to look up its size. A session that has
+    no limit of its own on such tasks is given one of a task per core.
+    """
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
     files = file_stream(spark, files_per_batch).text(
         folder, wholetext=True, recursiveFileLookup=True
     )

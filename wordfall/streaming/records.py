@@ -22,6 +22,9 @@ _DELIVERY_LOG = (
     "delivery_id bigint, status string, n_records bigint, n_missing bigint, n_mismatched bigint"
 )
 
+# Spark would start a task for every 32 files, however small they are.
+_READS_PER_CORE = 2
+
 
 def start_record_ingest(
     deliveries: DataFrame, store: Store, every: str | None = None, *, folder: str | None = None
@@ -33,6 +36,7 @@ def start_record_ingest(
     """
 
     def write(batch: DataFrame) -> None:
+        batch = batch.coalesce(_READS_PER_CORE * store.spark.sparkContext.defaultParallelism)
         if folder:
             empty = list_deliveries(store.spark, folder).where("size = 0")
             if "quarantine" in store:
